@@ -1,0 +1,83 @@
+"""Upserts into plain Parquet, for clusters without a transactional table format."""
+
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from scorevane.operators.selection import last_per_key
+from scorevane.sources import files
+
+MARKER = "_COMMITTED"
+CHANGES_PER_SNAPSHOT = 16
+
+
+@dataclass
+class KeyedTable:
+    """A stored table with one current row per key.
+
+    Every upsert writes only its own rows, to a new folder ``<version>-change-<id>`` that counts once
+    its marker file exists. A stopped writer thus leaves the table as it was, and no file is ever
+    changed or removed. Readers take each key's row with the greatest ``precedence`` columns, then from
+    the latest version. Now and then the current rows are written as a ``<version>-snapshot-<id>``,
+    after which older folders are no longer read. There is one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType | str
+    keys: Sequence[str]
+    precedence: Sequence[str] = ()
+
+    def __post_init__(self):
+        if isinstance(self.schema, str):
+            self.schema = StructType.fromDDL(self.schema)
+
+    def next_version(self) -> int:
+        """The number after that of the last complete upsert; 0 for a new table."""
+        return max(map(_version, self._folders()), default=-1) + 1
+
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those before a version. ``only`` holds values of key columns to keep."""
+        folders = _in_effect([name for name in self._folders() if before is None or _version(name) < before])
+        rows = self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        if len(folders) > 1:
+            rows = rows.selectExpr("*", "substring_index(_metadata.file_path, '/', -2) AS _file")
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
+        if len(folders) > 1:
+            rows = rows.selectExpr(*self.schema.names, "bigint(substring_index(_file, '-', 1)) AS _version")
+            rows = last_per_key(rows, self.keys, ", ".join([*self.precedence, "_version"]))
+        return rows.selectExpr(*self.schema.names)
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Store rows with distinct keys. A stream passes its batch number, so a batch counts once."""
+        folders = self._folders()
+        unused = max(map(_version, folders), default=-1) + 1
+        version = unused if version is None else version
+        if version < unused:
+            # A batch run again after a stop must still be computed, or the stream's state would miss it.
+            rows.write.save(format="noop", mode="append")
+            return
+        self._commit(rows, version, "change")
+        if len(_in_effect(folders)) >= CHANGES_PER_SNAPSHOT:
+            self._commit(self.read(), version, "snapshot")
+
+    def _folders(self) -> list[str]:
+        return files.folders_holding(self.spark, self.path, MARKER)
+
+    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+        folder = f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        rows.to(self.schema.toNullable()).write.parquet(folder)
+        files.write_text(self.spark, f"{folder}/{MARKER}", "")
+
+
+def _version(folder: str) -> int:
+    return int(folder.partition("-")[0])
+
+
+def _in_effect(folders: list[str]) -> list[str]:
+    """The sorted folders from the last snapshot on."""
+    return folders[max((place for place, name in enumerate(folders) if "-snapshot-" in name), default=0) :]
