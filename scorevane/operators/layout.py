@@ -45,8 +45,9 @@ def _width(column: str, kind: str) -> str:
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few rows in hand, such as one per column. Through Arrow, no Python task is needed to read it."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
 
 
 def names_frame(spark: SparkSession, names: Iterable[str], column: str) -> DataFrame:

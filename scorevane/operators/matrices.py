@@ -36,7 +36,8 @@ def sum_over_rows(
             yield _chunk(start, task, total.ravel()[start : start + CHUNK_VALUES])
 
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    partial = frame.coalesce(cores * TASKS_PER_CORE).mapInArrow(total_of_task, _CHUNKS)
+    plainly_named = frame.toDF(*(f"c{place}" for place in range(len(frame.columns))))
+    partial = plainly_named.coalesce(cores * TASKS_PER_CORE).mapInArrow(total_of_task, _CHUNKS)
     summed = partial.repartition("chunk").sortWithinPartitions("chunk", "task").mapInArrow(_add_chunks, _CHUNKS)
     result = np.zeros(shape)
     for chunk in summed.toArrow().to_pylist():

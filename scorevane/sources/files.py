@@ -23,16 +23,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one UTF-8 file, making its folders."""
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one file, making its folders."""
     system, location = _locate(spark, path)
     stream = system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(data)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one UTF-8 file, making its folders."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file."""
     system, location = _locate(spark, path)
