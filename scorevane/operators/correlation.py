@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from scorevane.functions.sql import exprs, quote
 from scorevane.operators.columns import melt
+from scorevane.operators.layout import broadcast_if_small
 from scorevane.operators.matrices import sum_over_rows
-from scorevane.operators.ranks import medians, ranked_values
+from scorevane.operators.ranks import MEDIAN, ranked_values
 from scorevane.workspace import checkpoint
 
 QUANTILES = 1024
@@ -17,53 +18,46 @@ SKETCH_SIZE = 4096
 BROADCAST_RANKS = 2_000_000
 
 
-def _coefficient(x: str, y: str) -> str:
-    """The correlation of two centred columns on rows that count ``n`` times; null if one is all zero."""
-    ratio = f"try_divide(sum(n * {x} * {y}), sqrt(sum(n * {x} * {x}) * sum(n * {y} * {y})))"
+def _coefficient(xy: str, xx: str, yy: str) -> str:
+    """A correlation from the terms of its three centred sums of products; null if a side doesn't vary."""
+    ratio = f"try_divide(sum({xy}), sqrt(sum({xx}) * sum({yy})))"
     return f"IF(abs({ratio}) > 1, sign({ratio}), {ratio})"
 
 
 def pair_counts(frame: DataFrame, features: Sequence[str], target: str, *groups: str) -> DataFrame:
-    """How often (``n``) each value ``x`` of each feature meets each value ``y`` of a never-missing target."""
+    """How often (``n``) each value ``x`` of each feature meets each value ``y`` of a never-missing target, stored."""
     long = melt(frame, features, *groups, f"double({quote(target)}) AS y").withColumnRenamed("value", "x")
-    return long.groupBy(*groups, "feature_no", "x", "y").agg(F.expr("count(*) AS n"))
+    return checkpoint(long.groupBy(*groups, "feature_no", "x", "y").agg(F.expr("count(*) AS n")))
 
 
-class RankedPairs:
-    """Counted pairs ``x``, ``y``, ``n``, with both sides ranked within each group.
+def spearman(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group of counted pairs ``x``, ``y``, ``n``: the total ``n``, ``x_varies``, ``x_median`` and ``spearman``.
 
-    A feature's gaps change the ranks of the target too, which is why every group ranks both sides.
+    ``spearman`` is null if either side is constant. A feature's gaps change the ranks of the target too,
+    so every group ranks both sides. The ranks of ``y`` are summed per value of ``x`` before that is
+    ranked, which spares a second join. ``pairs`` is read twice.
     """
-
-    def __init__(self, pairs: DataFrame, groups: Sequence[str]):
-        self.groups = list(groups)
-        self.pairs = checkpoint(pairs)
-        sides = self.pairs.selectExpr(*groups, "n", "stack(2, 'x', x, 'y', y) AS (side, value)")
-        self._ranks = ranked_values(sides, [*groups, "side"], "n")
-
-    def spearman(self) -> DataFrame:
-        """Per group: ``n``, ``x_varies`` and ``spearman``, which is null if either side is constant."""
-        ranked = self.pairs
-        for side in ("x", "y"):
-            ranks = self._ranks.where(f"side = '{side}'")
-            ranks = ranks.selectExpr(*self.groups, f"value AS {side}", f"rank AS {side}_rank")
-            ranked = ranked.join(ranks, [*self.groups, side], "left")
-        return ranked.groupBy(*self.groups).agg(
-            *exprs("sum(n) AS n", "min(x) < max(x) AS x_varies", f"{_coefficient('x_rank', 'y_rank')} AS spearman")
+    y_ranks = ranked_values(pairs.withColumnRenamed("y", "value"), groups, "n")
+    y_ranks = broadcast_if_small(y_ranks.selectExpr(*groups, "value AS y", "rank AS y_rank"))
+    met = pairs.join(y_ranks, [*groups, "y"]).withColumnRenamed("x", "value")
+    ranked = ranked_values(met, groups, "n", "sum(n * y_rank) AS y_sum", "sum(n * y_rank * y_rank) AS y_squares")
+    return ranked.groupBy(*groups).agg(
+        *exprs(
+            "sum(n) AS n",
+            "count(*) > 1 AS x_varies",
+            f"{MEDIAN} AS x_median",
+            f"{_coefficient('rank * y_sum', 'n * rank * rank', 'y_squares')} AS spearman",
         )
+    )
 
-    def pearson(self) -> DataFrame:
-        """Per group: ``pearson``, null if either side is constant."""
-        means = self.pairs.groupBy(*self.groups).agg(
-            *exprs("sum(n * x) / sum(n) AS x_mean", "sum(n * y) / sum(n) AS y_mean")
-        )
-        coefficient = _coefficient("(x - x_mean)", "(y - y_mean)")
-        centred = self.pairs.join(means, self.groups).groupBy(*self.groups)
-        return centred.agg(F.expr(f"IF(min(x) < max(x) AND min(y) < max(y), {coefficient}, NULL) AS pearson"))
 
-    def x_medians(self) -> DataFrame:
-        """Per group: the exact ``median`` of ``x``, read off the ranks at no further cost."""
-        return medians(self._ranks.where("side = 'x'"), self.groups)
+def pearson(pairs: DataFrame, groups: Sequence[str], *aggregates: str) -> DataFrame:
+    """Per group of counted pairs: ``pearson``, null if either side is constant, and ``aggregates``."""
+    means = pairs.groupBy(*groups).agg(*exprs("sum(n * x) / sum(n) AS x_mean", "sum(n * y) / sum(n) AS y_mean"))
+    centred = pairs.join(broadcast_if_small(means), list(groups)).selectExpr("*", "x - x_mean AS dx", "y - y_mean AS dy")
+    coefficient = _coefficient("n * dx * dy", "n * dx * dx", "n * dy * dy")
+    defined = f"IF(min(x) < max(x) AND min(y) < max(y), {coefficient}, NULL) AS pearson"
+    return centred.groupBy(*groups).agg(*exprs(defined, *aggregates))
 
 
 def pearson_with_target(frame: DataFrame, features: Sequence[str], target: str) -> DataFrame:

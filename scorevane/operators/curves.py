@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from scorevane.functions.sql import exprs
 from scorevane.operators.ordering import with_neighbours
-from scorevane.operators.ranks import medians, ranked_values
+from scorevane.operators.ranks import MEDIAN, ranked_values
 
 
 def with_slope(points: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -29,8 +29,11 @@ def with_slope(points: DataFrame, groups: Sequence[str]) -> DataFrame:
 def elasticity(points: DataFrame, groups: Sequence[str]) -> DataFrame:
     """``n_points``, ``avg_abs_elasticity`` and the exact ``median_elasticity`` of each curve that has slopes."""
     slopes = with_slope(points, groups).where("slope IS NOT NULL").selectExpr(*groups, "slope AS value")
-    ranked = ranked_values(slopes, groups)
-    means = ranked.groupBy(*groups).agg(
-        *exprs("sum(n) AS n_points", "sum(n * abs(value)) / sum(n) AS avg_abs_elasticity")
+    curves = ranked_values(slopes, groups).groupBy(*groups)
+    return curves.agg(
+        *exprs(
+            "sum(n) AS n_points",
+            "sum(n * abs(value)) / sum(n) AS avg_abs_elasticity",
+            f"{MEDIAN} AS median_elasticity",
+        )
     )
-    return means.join(medians(ranked, groups).withColumnRenamed("median", "median_elasticity"), list(groups))

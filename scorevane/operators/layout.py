@@ -16,12 +16,12 @@ BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for the costly step that follows.
+    """Give every core a share of a scan that would leave half of them idle in the costly step that follows.
 
     A large input has enough splits already and isn't shuffled. ``keys`` should identify rows.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *map(quote, keys))
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *map(quote, keys))
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:

@@ -1,32 +1,49 @@
 """Exact order statistics over groups of any size.
 
-A window sorts each group in one task. These operators cut the ordered rows into range slices, work
-inside each slice, and pass one summary row per slice and group along to the next.
+A window sorts each group in one task, which is done only for a frame whose rows were counted and are
+few. A larger one is cut into range slices of equal size, whatever its groups. Windows run inside each
+slice, and one summary row per slice and group carries the rest across.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorevane.functions.sql import exprs, quote
-from scorevane.workspace import checkpoint
+from scorevane.operators.layout import broadcast_if_small
+from scorevane.workspace import checkpoint, measured_checkpoint
 
+WINDOW_LIMIT_SETTING = "spark.scorevane.windowRows"
+WINDOW_LIMIT = 200_000
+SLICE_ROWS = 4_000_000
 HISTOGRAM_BITS = 12
 
+_ACROSS_SLICES = "PARTITION BY _group ORDER BY _slice"
 
-def _sliced(frame: DataFrame, groups: Sequence[str], order: Sequence[str], *windowed: str) -> DataFrame:
-    """Add ``_part`` (group and slice) and the ``windowed`` columns, whose window is written ``{slice}``.
 
-    Range bounds come from a sample, so the result is stored: all later steps see the same slices.
-    """
-    part = f"struct(struct({', '.join(groups)}) AS key, spark_partition_id() AS slice) AS _part"
-    window = f"PARTITION BY _part ORDER BY {', '.join(order)}"
-    sliced = frame.repartitionByRange(*exprs(*groups, *order)).selectExpr("*", part)
-    return checkpoint(sliced.selectExpr("*", *(column.replace("{slice}", window) for column in windowed)))
+def _counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """The frame, stored, and the number of slices to cut it into; 0 if a plain window will do."""
+    spark = frame.sparkSession
+    frame, measured = measured_checkpoint(frame, "count(*) AS rows")
+    if measured["rows"] <= int(spark.conf.get(WINDOW_LIMIT_SETTING, str(WINDOW_LIMIT))):
+        return frame, 0
+    return frame, max(math.ceil(measured["rows"] / SLICE_ROWS), spark.sparkContext.defaultParallelism)
+
+
+def _window(groups: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)}"
 
 
-_ACROSS_SLICES = "PARTITION BY _part.key ORDER BY _part.slice"
+def _sliced(frame: DataFrame, slices: int, groups: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, str]:
+    """The frame with ``_slice`` and ``_group``, and the window over one group in one slice.
+
+    Range bounds come from a sample, so the caller must store the result before using it twice.
+    """
+    ranged = frame.repartitionByRange(slices, *exprs(*groups, *order))
+    ranged = ranged.selectExpr("*", "spark_partition_id() AS _slice", f"struct({', '.join(groups)}) AS _group")
+    return ranged.repartitionById(slices, "_slice"), _window(["_slice", "_group"], order)
 
 
 def with_running_total(frame: DataFrame, groups: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
@@ -34,21 +51,26 @@ def with_running_total(frame: DataFrame, groups: Sequence[str], order: Sequence[
 
     ``order`` is ascending and must tell the rows of a group apart.
     """
-    sliced = _sliced(
-        frame,
-        groups,
-        order,
-        f"sum({weight}) OVER ({{slice}} ROWS UNBOUNDED PRECEDING) AS _through",
-        "lead(false, 1, true) OVER ({slice}) AS _ends_slice",
-    )
-    offsets = sliced.where("_ends_slice").selectExpr(
-        "_part",
-        f"sum(_through) OVER ({_ACROSS_SLICES}) - _through AS _offset",
-        "sum(_through) OVER (PARTITION BY _part.key) AS total",
-    )
-    return sliced.join(offsets, "_part").selectExpr(
-        *map(quote, frame.columns), f"_offset + _through - {weight} AS before", "total"
+
+    def before(window: str) -> str:
+        return f"sum({weight}) OVER ({window} ROWS UNBOUNDED PRECEDING) - {weight} AS before"
+
+    frame, slices = _counted(frame)
+    if not slices:
+        total = f"sum({weight}) OVER (PARTITION BY {', '.join(groups)}) AS total"
+        return frame.selectExpr("*", before(_window(groups, order)), total)
+
+    sliced, window = _sliced(frame, slices, groups, order)
+    sliced = checkpoint(sliced.selectExpr("*", before(window)))
+    sizes = sliced.groupBy("_slice", "_group").agg(F.expr(f"sum({weight}) AS _size"))
+    offsets = sizes.selectExpr(
+        "_slice",
+        "_group",
+        f"sum(_size) OVER ({_ACROSS_SLICES}) - _size AS _offset",
+        "sum(_size) OVER (PARTITION BY _group) AS total",
     )
+    joined = sliced.join(broadcast_if_small(offsets), ["_slice", "_group"])
+    return joined.selectExpr(*map(quote, frame.columns), "_offset + before AS before", "total")
 
 
 def with_rank(frame: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -59,21 +81,30 @@ def with_rank(frame: DataFrame, groups: Sequence[str], order: Sequence[str]) ->
 
 def with_neighbours(frame: DataFrame, groups: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Add ``previous`` and ``next``: the never-null ``value`` of the adjacent rows, null at a group's ends."""
-    sliced = _sliced(
-        frame, groups, order, f"lag({value}) OVER ({{slice}}) AS _lag", f"lead({value}) OVER ({{slice}}) AS _lead"
-    )
-    ends = sliced.where("_lag IS NULL OR _lead IS NULL").groupBy("_part")
+
+    def adjacent(rows: DataFrame, window: str) -> DataFrame:
+        return rows.selectExpr("*", f"lag({value}) OVER ({window}) AS previous", f"lead({value}) OVER ({window}) AS next")
+
+    frame, slices = _counted(frame)
+    if not slices:
+        return adjacent(frame, _window(groups, order))
+
+    sliced = checkpoint(adjacent(*_sliced(frame, slices, groups, order)))
+    ends = sliced.where("previous IS NULL OR next IS NULL").groupBy("_slice", "_group")
     ends = ends.agg(
         *exprs(
-            f"max({value}) FILTER (WHERE _lag IS NULL) AS _first",
-            f"max({value}) FILTER (WHERE _lead IS NULL) AS _last",
+            f"max({value}) FILTER (WHERE previous IS NULL) AS _first",
+            f"max({value}) FILTER (WHERE next IS NULL) AS _last",
         )
     )
     beyond = ends.selectExpr(
-        "_part", f"lag(_last) OVER ({_ACROSS_SLICES}) AS _below", f"lead(_first) OVER ({_ACROSS_SLICES}) AS _above"
+        "_slice",
+        "_group",
+        f"lag(_last) OVER ({_ACROSS_SLICES}) AS _below",
+        f"lead(_first) OVER ({_ACROSS_SLICES}) AS _above",
     )
-    return sliced.join(beyond, "_part").selectExpr(
-        *map(quote, frame.columns), "coalesce(_lag, _below) AS previous", "coalesce(_lead, _above) AS next"
+    return sliced.join(broadcast_if_small(beyond), ["_slice", "_group"]).selectExpr(
+        *map(quote, frame.columns), "coalesce(previous, _below) AS previous", "coalesce(next, _above) AS next"
     )
 
 

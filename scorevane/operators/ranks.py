@@ -5,26 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorevane.functions.sql import exprs
 from scorevane.operators.columns import melt
 from scorevane.operators.ordering import with_running_total
 
+# The aggregate that gives the median of a group's ``ranked_values``: for an even count, the mean of the middle two.
+MEDIAN = "avg(IF(2 * before <= total AND 2 * (before + n) >= total, value, NULL))"
 
-def ranked_values(values: DataFrame, groups: Sequence[str], weight: str = "1") -> DataFrame:
-    """One row per group and distinct ``value``, with its count ``n``, ``before``, ``total`` and ``rank``.
+
+def ranked_values(values: DataFrame, groups: Sequence[str], weight: str = "1", *aggregates: str) -> DataFrame:
+    """One row per group and distinct ``value``: its count ``n``, ``before``, ``total``, ``rank`` and ``aggregates``.
 
     Ties share their mean rank. Ranks are centred on zero, which is how correlations need them.
     """
-    counts = values.groupBy(*groups, "value").agg(F.expr(f"sum({weight}) AS n"))
+    counts = values.groupBy(*groups, "value").agg(*exprs(f"sum({weight}) AS n", *aggregates))
     return with_running_total(counts, groups, ["value"], "n").selectExpr("*", "before + (n - total) / 2 AS rank")
 
 
-def medians(ranked: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The ``median`` per group of ``ranked_values``: the mean of the two middle values for an even count."""
-    middle = ranked.where("2 * before <= total AND 2 * (before + n) >= total")
-    return middle.groupBy(*groups).agg(F.expr("avg(value) AS median"))
-
-
 def column_medians(frame: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each feature, skipping null and NaN; None for a feature without values."""
-    found = dict(medians(ranked_values(melt(frame, features), ["feature_no"]), ["feature_no"]).collect())
+    ranked = ranked_values(melt(frame, features), ["feature_no"])
+    found = dict(ranked.groupBy("feature_no").agg(F.expr(MEDIAN)).collect())
     return {name: found.get(place) for place, name in enumerate(features)}

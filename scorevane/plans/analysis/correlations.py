@@ -51,8 +51,8 @@ def regional_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate drivers ranked by rank correlation with the score within each region."""
     rows = read_scored_rows(spark, data_dir).where("state IS NOT NULL")
     features = numeric_columns(rows, NOT_DRIVERS)
-    pairs = correlation.RankedPairs(correlation.pair_counts(rows, features, TARGET, "state"), ["state", "feature_no"])
-    defined = pairs.spearman().where("spearman IS NOT NULL")
+    pairs = correlation.pair_counts(rows, features, TARGET, "state")
+    defined = correlation.spearman(pairs, ["state", "feature_no"]).where("spearman IS NOT NULL")
     named = defined.selectExpr("state", f"{feature_name(features)} AS feature", "n", "spearman")
     return named.selectExpr("*", f"row_number() OVER (PARTITION BY state ORDER BY {strongest_first('spearman')}) AS rank")
 
@@ -82,11 +82,13 @@ def series_correlations(survey: DataFrame, series: DataFrame) -> DataFrame:
     """
     scored = survey.where(f"{VALID_MONTH} AND {is_present('nps')}").groupBy("year", "month", "nps").count()
     scores = scored.selectExpr(f"{MONTH_START} AS month", "nps AS y", "count AS n")
-    pairs = scores.join(F.broadcast(series.withColumnRenamed("value", "x")), "month")
-    ranked = correlation.RankedPairs(pairs, ["series"])
-    months = ranked.pairs.groupBy("series").agg(F.expr("int(count(DISTINCT month)) AS n_months"))
-    joined = ranked.spearman().join(months, "series").join(ranked.pearson(), "series")
-    return joined.selectExpr("series", "n", "n_months", "pearson", "spearman")
+    pairs = checkpoint(scores.join(F.broadcast(series.withColumnRenamed("value", "x")), "month"))
+    by_rank, by_value = concurrently(
+        survey.sparkSession,
+        lambda: correlation.spearman(pairs, ["series"]),
+        lambda: correlation.pearson(pairs, ["series"], "int(count(DISTINCT month)) AS n_months"),
+    )
+    return by_rank.join(by_value, "series").selectExpr("series", "n", "n_months", "pearson", "spearman")
 
 
 def tone_and_macro_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

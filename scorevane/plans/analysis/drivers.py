@@ -106,7 +106,7 @@ def driver_analysis_job(
     folder = output_folder(spark, out_dir, "driver-analysis")
     settings = StudySettings(target, date_columns, max_features, valid_share, seed)
     study = DriverStudy(read_input(spark, data_dir, "feature_rows", source), settings)
-    summary = checkpoint(study.summary().coalesce(1).sortWithinPartitions("rank"))
+    summary = checkpoint(study.summary().sort("rank"))
     write_table(summary, f"{folder}/drivers_summary.csv", "overwrite")
     leaders = summary.selectExpr("*", f"{printable_label('feature')} AS label").sort("rank").take(LEADERS)
     files.write_text(spark, f"{folder}/report.txt", report_text(study, leaders))

@@ -12,7 +12,7 @@ from scorevane.functions.sql import exprs, is_present, quote
 from scorevane.models.additive import AdditiveFit, fit_additive, permutation_drops, with_prediction
 from scorevane.models.significance import correlation_p_value
 from scorevane.operators.columns import fill_missing, numeric_columns
-from scorevane.operators.correlation import RankedPairs, pair_counts, rank_correlation_matrix
+from scorevane.operators.correlation import pair_counts, rank_correlation_matrix, spearman
 from scorevane.operators.layout import small_frame, spread
 from scorevane.operators.split import with_row_id, with_split
 from scorevane.session import concurrently
@@ -83,10 +83,9 @@ class DriverStudy:
     def candidates(self) -> list[Candidate]:
         """All candidates, the strongest rank correlation first."""
         names = numeric_columns(self.rows, (KEY, self.target, *self.settings.date_columns))
-        pairs = RankedPairs(pair_counts(spread(self.rows, KEY), names, self.target), ["feature_no"])
-        found, medians = concurrently(self.spark, pairs.spearman().where("x_varies").collect, pairs.x_medians().collect)
-        medians = dict(medians)
-        found = [Candidate(names[r.feature_no], r.n, r.spearman or 0.0, medians[r.feature_no]) for r in found]
+        pairs = pair_counts(spread(self.rows, KEY), names, self.target)
+        found = spearman(pairs, ["feature_no"]).where("x_varies").collect()
+        found = [Candidate(names[row.feature_no], row.n, row.spearman or 0.0, row.x_median) for row in found]
         return sorted(found, key=lambda candidate: (-round(abs(candidate.spearman), 9), candidate.feature))
 
     @cached_property

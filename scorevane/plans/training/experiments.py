@@ -2,24 +2,46 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from scorevane.models.forest import ForestInputs, ForestSettings
+from scorevane.functions.sql import exprs
+from scorevane.models.forest import Forest, ForestInputs, ForestSettings
 from scorevane.models.tracking import tracked_run
 from scorevane.operators.columns import numeric_columns
 from scorevane.operators.layout import broadcast_if_small, small_frame
 from scorevane.operators.split import with_split
 from scorevane.plans.survey.features import build_feature_table
-from scorevane.plans.survey.scores import REGION_MONTH, SCORED
-from scorevane.plans.training.forest import NOT_FEATURES, fit_and_test
+from scorevane.plans.survey.scores import SCORED
+from scorevane.plans.training.forest import report_test
 from scorevane.plans.weather.regions import read_weather_by_month
 from scorevane.plans.weather.windows import WEATHER_FEATURES
 from scorevane.sources.inputs import read_input
-from scorevane.workspace import output_folder
+from scorevane.workspace import checkpoint, output_folder
 
+POOLS_PER_CONTEXT = 8
 EXAMPLE_ROWS = 5
 
 
+def fit_by_context(
+    responses: DataFrame, contexts: DataFrame, inputs: ForestInputs, settings: ForestSettings, split_seed: int
+) -> tuple[Forest, Row]:
+    """Split, fit and test on the responses whose ``context`` has a row of features in ``contexts``.
+
+    The responses of a context all have the same inputs. Its training responses are dealt into a few
+    random pools, and each pool is one row with their mean score and their number as its weight. That
+    leaves every split's gain in squared error as it is; the bootstrap draws pools, not responses. So the
+    forest's cost follows the number of contexts, and a response costs one narrow aggregate.
+    """
+    contexts = broadcast_if_small(contexts)
+    rows = with_split(responses.join(contexts, "context", "left_semi"), split_seed)
+    pool = f"pmod(xxhash64(row_id), {POOLS_PER_CONTEXT}) AS pool"
+    pools = rows.where("split = 'train'").groupBy(*exprs("context", pool))
+    pools = pools.agg(*exprs("min(row_id) AS row_id", "avg(nps) AS nps", "count(*) AS responses"))
+    forest = Forest.fit(checkpoint(pools.join(contexts, "context")), inputs, settings, weight="responses")
+    predictions = broadcast_if_small(forest.score(contexts).select("context", "prediction"))
+    return forest, report_test(rows.where("split = 'test'").join(predictions, "context"))
+
+
 def survey_to_model_job(
     spark: SparkSession,
     data_dir: str,
@@ -31,9 +53,8 @@ def survey_to_model_job(
     """Go from raw responses and side sources to a forest, saved as ``model``, and its test metrics."""
     folder = output_folder(spark, out_dir, "survey-to-model")
     table = build_feature_table(spark, data_dir, folder)
-    rows = with_split(table.rows, split_seed)
-    inputs = ForestInputs(numeric_columns(rows, NOT_FEATURES), table.states)
-    forest, metrics = fit_and_test(rows, inputs, ForestSettings(trees, max_depth))
+    inputs, settings = ForestInputs(numeric_columns(table.contexts), table.states), ForestSettings(trees, max_depth)
+    forest, metrics = fit_by_context(table.responses, table.contexts, inputs, settings, split_seed)
     forest.save(spark, f"{folder}/model")
     result = (forest.n_train, metrics.n_rows, len(inputs.names), metrics.mse, metrics.mae, metrics.r2)
     schema = "n_train BIGINT, n_test BIGINT, n_features INT, mse DOUBLE, mae DOUBLE, r2 DOUBLE"
@@ -49,16 +70,16 @@ def weather_experiment_job(
     max_depth: int = ForestSettings.max_depth,
 ) -> DataFrame:
     """Measure how much of the score weather alone explains, and append the run to the run log in ``out_dir``."""
-    settings = ForestSettings(trees, max_depth)
-    weather = broadcast_if_small(read_weather_by_month(spark, data_dir).dropna())
-    rows = read_input(spark, data_dir, "survey").where(SCORED).join(weather, REGION_MONTH)
-    rows = with_split(rows, settings.random_state)
+    inputs, settings = ForestInputs(WEATHER_FEATURES), ForestSettings(trees, max_depth)
+    context = "struct(state, year, month) AS context"
+    weather = checkpoint(read_weather_by_month(spark, data_dir).dropna().selectExpr(context, *WEATHER_FEATURES))
+    responses = read_input(spark, data_dir, "survey").where(SCORED).selectExpr(context, "row_id", "nps")
     with tracked_run(spark, output_folder(spark, out_dir, "weather-experiment"), experiment, "forest") as run:
-        forest, metrics = fit_and_test(rows, ForestInputs(WEATHER_FEATURES), settings)
+        forest, metrics = fit_by_context(responses, weather, inputs, settings, settings.random_state)
         run.log_params(asdict(settings) | {"model_type": "RandomForestRegressor"})
         run.log_metrics({"rmse": metrics.rmse, "r2": metrics.r2})
         forest.save(spark, f"{run.artifacts}/model")
-        examples = rows.where("split = 'train'").selectExpr(*WEATHER_FEATURES)
+        examples = weather.drop("context")
         run.log_json("model/signature", {"inputs": dict(examples.dtypes), "outputs": {"prediction": "double"}})
         run.log_json("model/input_example", [row.asDict() for row in examples.take(EXAMPLE_ROWS)])
     result = (forest.n_train, metrics.n_rows, metrics.rmse, metrics.r2)

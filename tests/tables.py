@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scorevane.operators.layout import BROADCAST_LIMIT_SETTING
+from scorevane.operators.ordering import WINDOW_LIMIT_SETTING
 from scorevane.plain_sql import plain_sql
 from scorevane.sources.inputs import SCHEMAS
 
@@ -43,6 +45,9 @@ HOT_KEYS = {
 }
 WITH_COPIES = ("exchange_rates", "weather_responses", "news_articles")
 
+# Settings under which no frame counts as small.
+AS_IF_LARGE = {BROADCAST_LIMIT_SETTING: "0", WINDOW_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()

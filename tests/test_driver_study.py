@@ -6,7 +6,7 @@ import pytest
 
 from scorevane.models.additive import SplineBasis
 from scorevane.plans.analysis import drivers
-from scorevane.plans.analysis.study import DriverStudy, StudySettings, choose_target, with_driver_score
+from scorevane.plans.analysis.study import DriverStudy, choose_target, with_driver_score
 from scorevane.sources.inputs import read_input
 from tests.brute_force import statistics as brute_force
 from tests.tables import assert_same, tuples

@@ -17,13 +17,13 @@ from scorevane.operators.quota import fill_quotas
 from scorevane.operators.split import with_split
 from scorevane.session import session_settings
 from tests.brute_force.statistics import spearman
-from tests.tables import tuples
+from tests.tables import AS_IF_LARGE, tuples
 
 
 @pytest.fixture(autouse=True)
 def many_slices(spark):
-    """Keep shuffles from being merged into one partition, so that groups really span slices."""
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    """Take the ways meant for large data, and keep shuffles from being merged into one partition."""
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -72,7 +72,7 @@ def test_medians_are_exact(frame, sample, rows):
 def test_spearman_with_a_continuous_target(frame, sample):
     names = ["x", "tied", "sparse"]
     expected = [spearman(sample[name], sample.y) for name in names]
-    exact = correlation.RankedPairs(correlation.pair_counts(frame, names, "y"), ["feature_no"]).spearman()
+    exact = correlation.spearman(correlation.pair_counts(frame, names, "y"), ["feature_no"])
     assert [r for _, r in tuples(exact, "feature_no", "spearman")] == pytest.approx(expected, abs=1e-12)
     assert [r for _, r in correlation.sketched_spearman(frame, names, "y").values()] == pytest.approx(expected, abs=0.003)
 
