@@ -4,7 +4,7 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import BooleanType, NumericType
 
 from scorevane.functions.sql import exprs, literal, nan_to_null, quote
 from scorevane.operators.layout import names_frame
@@ -15,9 +15,9 @@ MAX_LEVELS = 100_000
 
 
 def numeric_columns(frame: DataFrame, excluded: Collection[str] = ()) -> list[str]:
-    """The names of the numeric columns, in table order."""
+    """The names of the numeric columns, in table order. True and false count as 1 and 0."""
     fields = frame.schema.fields
-    return [f.name for f in fields if isinstance(f.dataType, NumericType) and f.name not in excluded]
+    return [f.name for f in fields if isinstance(f.dataType, NumericType | BooleanType) and f.name not in excluded]
 
 
 def _clean(name: str, kind: str) -> str:

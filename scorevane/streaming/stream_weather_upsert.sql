@@ -1,28 +1,25 @@
 -- The newest usable answer for each place and day.
 WITH bodies AS (
-    SELECT DISTINCT latitude, longitude, response_id, fetched_at,
-           json_extract(if(json_valid(body), body, NULL), 'daily') AS daily
-    FROM weather_responses WHERE http_status = 200
-), arrays AS (
+    SELECT DISTINCT latitude, longitude, response_id, fetched_at, body
+    FROM weather_responses WHERE http_status = 200 AND json_valid(body)
+), arrays AS MATERIALIZED (
     SELECT struct_pack(latitude, longitude, response_id, fetched_at) AS origin,
-           try_cast(json_extract(daily, 'time') AS VARCHAR[]) AS times,
-           try_cast(json_extract(daily, 'temperature_2m_max') AS DOUBLE[]) AS temp_max,
-           try_cast(json_extract(daily, 'temperature_2m_min') AS DOUBLE[]) AS temp_min,
-           try_cast(json_extract(daily, 'precipitation_sum') AS DOUBLE[]) AS precipitation,
-           try_cast(json_extract(daily, 'wind_speed_10m_max') AS DOUBLE[]) AS wind_speed_max,
-           try_cast(json_extract(daily, 'weathercode') AS INTEGER[]) AS weathercode,
-           try_cast(json_extract(daily, 'relative_humidity_2m_max') AS DOUBLE[]) AS humidity_max,
-           try_cast(json_extract(daily, 'relative_humidity_2m_mean') AS DOUBLE[]) AS humidity_mean,
-           try_cast(json_extract(daily, 'cloudcover_mean') AS DOUBLE[]) AS cloudcover,
-           try_cast(json_extract(daily, 'shortwave_radiation_sum') AS DOUBLE[]) AS solar_radiation,
-           try_cast(json_extract(daily, 'snowfall_sum') AS DOUBLE[]) AS snowfall
+           unnest(from_json(body, '{"daily": {
+               "time": ["VARCHAR"], "temperature_2m_max": ["DOUBLE"], "temperature_2m_min": ["DOUBLE"],
+               "precipitation_sum": ["DOUBLE"], "wind_speed_10m_max": ["DOUBLE"], "weathercode": ["INTEGER"],
+               "relative_humidity_2m_max": ["DOUBLE"], "relative_humidity_2m_mean": ["DOUBLE"],
+               "cloudcover_mean": ["DOUBLE"], "shortwave_radiation_sum": ["DOUBLE"], "snowfall_sum": ["DOUBLE"]
+           }}').daily)
     FROM bodies
-), elements AS (
-    SELECT origin.*, generate_subscripts(times, 1) AS place, unnest(COLUMNS(* EXCLUDE (origin)))
-    FROM arrays WHERE len(COLUMNS(* EXCLUDE (origin))) = len(times)
+), elements AS MATERIALIZED (
+    SELECT origin.*, generate_subscripts(time, 1) AS place, unnest(COLUMNS(* EXCLUDE (origin)))
+    FROM arrays WHERE len(COLUMNS(* EXCLUDE (origin))) = len(time)
 )
-SELECT latitude, longitude, try_cast(times AS DATE) AS day, * EXCLUDE (latitude, longitude, place, times)
+SELECT latitude, longitude, try_cast(time AS DATE) AS day, response_id, fetched_at,
+       temperature_2m_max AS temp_max, temperature_2m_min AS temp_min, precipitation_sum AS precipitation,
+       wind_speed_10m_max AS wind_speed_max, weathercode,
+       relative_humidity_2m_max AS humidity_max, relative_humidity_2m_mean AS humidity_mean,
+       cloudcover_mean AS cloudcover, shortwave_radiation_sum AS solar_radiation, snowfall_sum AS snowfall
 FROM elements
-WHERE regexp_full_match(times, '\d{4}-\d\d-\d\d') AND day IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY latitude, longitude, day ORDER BY fetched_at DESC, response_id DESC, place DESC) = 1
+WHERE regexp_full_match(time, '\d{4}-\d\d-\d\d') AND day IS NOT NULL
+QUALIFY rank() OVER (PARTITION BY latitude, longitude, day ORDER BY fetched_at DESC, response_id DESC, place DESC) = 1
