@@ -1,6 +1,8 @@
 """Operators over all columns of a wide table: gaps, profiles, melting and indicators."""
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,26 +73,27 @@ def fill_missing(frame: DataFrame, values: Mapping[str, float | None]) -> DataFr
 def profile(frame: DataFrame, subset: str) -> DataFrame:
     """Per column: ``n_rows``, ``n_missing``, exact ``n_distinct``, and whether it ``varies`` within ``subset``.
 
-    All columns share one shuffle of their distinct values. Each kind of value has its own slot, so
-    that long integers keep their last digits and doubles aren't printed.
+    Columns are melted in three groups, so that long integers keep their last digits and doubles aren't
+    printed. Only distinct values are shuffled.
     """
-    cells = []
-    for name, kind in frame.dtypes:
-        slot = "double" if kind in FLOATING else "bigint" if kind in INTEGRAL else "string"
-        slots = (f"{s}({_clean(name, kind) if s == slot else 'NULL'})" for s in ("double", "bigint", "string"))
-        cells.append(f"{len(cells)}, {', '.join(slots)}")
-    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (feature_no, real, whole, text)"
-    values = frame.selectExpr(f"{subset} AS in_subset", stacked).groupBy("feature_no", "real", "whole", "text")
-    values = values.agg(*exprs("count(*) AS n", "any(in_subset) AS in_subset"))
-    missing = "(real IS NULL AND whole IS NULL AND text IS NULL)"
-    counted = values.groupBy(F.expr(f"{feature_name(frame.columns)} AS column_name")).agg(
-        *exprs(
-            "sum(n) AS n_rows",
-            f"sum(IF({missing}, n, 0)) AS n_missing",
-            f"count_if(NOT {missing}) AS n_distinct",
-            f"count_if(in_subset AND NOT {missing}) > 1 AS varies",
+
+    def count(kind: str, names: Sequence[str]) -> DataFrame:
+        cells = (nan_to_null(quote(name)) if kind == "double" else f"{kind}({quote(name)})" for name in names)
+        long = frame.selectExpr(f"{subset} AS wanted", f"posexplode(array({', '.join(cells)})) AS (feature_no, value)")
+        values = long.groupBy("feature_no", "value").agg(*exprs("count(*) AS n", "any(wanted) AS wanted"))
+        return values.groupBy(F.expr(f"{feature_name(names)} AS column_name")).agg(
+            *exprs(
+                "sum(n) AS n_rows",
+                "sum(IF(value IS NULL, n, 0)) AS n_missing",
+                "count(value) AS n_distinct",
+                "count(IF(wanted, value, NULL)) > 1 AS varies",
+            )
         )
-    )
+
+    groups = defaultdict(list)
+    for name, kind in frame.dtypes:
+        groups["double" if kind in FLOATING else "bigint" if kind in INTEGRAL else "string"].append(name)
+    counted = reduce(DataFrame.union, (count(kind, names) for kind, names in groups.items()))
     names = names_frame(frame.sparkSession, frame.columns, "column_name")
     return names.join(F.broadcast(counted), "column_name", "left").fillna(0).fillna(False)
 

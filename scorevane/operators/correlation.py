@@ -110,15 +110,15 @@ def sketched_spearman(frame: DataFrame, features: Sequence[str], target: str) ->
     found = sorted(sketches.where("varies").selectExpr("feature_no", quantiles).collect())
     names = [features[place] for place, _ in found]
     edges = np.array([both for _, both in found])
+    # With a second edge just above each quantile, a value lands in the middle of the quantiles it ties with.
+    edges = np.sort(np.concatenate([edges, np.nextafter(edges, np.inf)], axis=-1))
 
     def moments(rows: np.ndarray) -> np.ndarray:
         result = np.zeros((len(edges), 3, 3))
         for place, both in enumerate(edges):
             present = ~np.isnan(rows[:, place])
-            ranks = [
-                np.searchsorted(side, values, "left") + np.searchsorted(side, values, "right") - QUANTILES
-                for side, values in zip(both, (rows[present, place], rows[present, -1]))
-            ]
+            sides = zip(both, (rows[present, place], rows[present, -1]))
+            ranks = [np.searchsorted(side, values, "right") - QUANTILES for side, values in sides]
             terms = np.array([np.ones(present.sum()), *ranks])
             result[place] = terms @ terms.T
         return result

@@ -9,7 +9,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 CHUNK_VALUES = 32_768
-TASKS_PER_CORE = 4
+# Every task emits a whole array, so a scan of very many splits is read by fewer tasks.
+MAX_TASKS, MAX_TASKS_PER_CORE = 1000, 4
 _CHUNKS = "chunk BIGINT, task BIGINT, data BINARY"
 
 
@@ -37,7 +38,7 @@ def sum_over_rows(
 
     cores = frame.sparkSession.sparkContext.defaultParallelism
     plainly_named = frame.toDF(*(f"c{place}" for place in range(len(frame.columns))))
-    partial = plainly_named.coalesce(cores * TASKS_PER_CORE).mapInArrow(total_of_task, _CHUNKS)
+    partial = plainly_named.coalesce(max(MAX_TASKS, cores * MAX_TASKS_PER_CORE)).mapInArrow(total_of_task, _CHUNKS)
     summed = partial.repartition("chunk").sortWithinPartitions("chunk", "task").mapInArrow(_add_chunks, _CHUNKS)
     result = np.zeros(shape)
     for chunk in summed.toArrow().to_pylist():

@@ -1,11 +1,14 @@
 """All versions of all feeds merged into one current row per month."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorevane.functions.dates import month_of
 from scorevane.functions.sql import exprs, literal, quote
+from scorevane.operators.layout import small_frame
 from scorevane.plans.macro.currency import CURRENCIES, currency_months, mean_column
 from scorevane.plans.macro.documents import BY_AGE, read_documents
 from scorevane.plans.macro.money_supply import money_supply
@@ -57,16 +60,14 @@ def current_values(documents: DataFrame, currencies: Sequence[str] = CURRENCIES)
         stacked = f"explode(CAST(map({means}) AS MAP<STRING, DOUBLE>)) AS (series, value)"
         return currency_months(documents, currencies).selectExpr("month", stacked).where("value IS NOT NULL")
 
-    first, *others = concurrently(
+    feeds = concurrently(
         documents.sparkSession,
         lambda: checkpoint(closes()),
         lambda: checkpoint(_current(page_series(documents))),
         lambda: checkpoint(_current(money_supply(documents).selectExpr("*", "'m2' AS series", "m2 AS value"))),
         lambda: checkpoint(rates()),
     )
-    for other in others:
-        first = first.unionByName(other)
-    return first
+    return reduce(DataFrame.unionByName, feeds)
 
 
 def month_table(documents: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
@@ -82,3 +83,18 @@ def macro_month_table(
     """Merge the eleven feeds and store them as ``macro_months.parquet``, which later runs can reuse."""
     table = month_table(read_documents(spark, data_dir), currencies)
     return publish(table, output_folder(spark, out_dir, "macro-months"), "macro_months.parquet")
+
+
+def macro_series_coverage(spark: SparkSession, data_dir: str, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
+    """For every series its feed, its span of months and the months it lacks within that span."""
+    spans = current_values(read_documents(spark, data_dir), currencies).groupBy("series")
+    spans = spans.agg(
+        *exprs(
+            "min(month) AS first_month",
+            "max(month) AS last_month",
+            "int(count(*)) AS n_months",
+            "int(months_between(max(month), min(month)) + 1 - count(*)) AS n_gaps",
+        )
+    )
+    known = [(name, feed) for feed, series in series_by_feed(currencies).items() for name in series]
+    return small_frame(spark, known, "series STRING, feed STRING").join(F.broadcast(spans), "series", "left").fillna(0)

@@ -27,9 +27,8 @@ def best_known(records: DataFrame) -> DataFrame:
 
 def merge_into(archive: KeyedTable, links: DataFrame) -> None:
     """Insert new links and fill the null fields of known ones. Only rows that change are written."""
-    stored = archive.read().selectExpr("url", f"struct({', '.join(FIELDS)}) AS stored")
     gains = " OR ".join(f"stored.{name} IS NULL AND {name} IS NOT NULL" for name in FIELDS)
-    changed = links.join(stored, "url", "left").where(gains)
+    changed = archive.with_stored(links).where(gains)
     archive.upsert(changed.selectExpr("url", *(f"coalesce(stored.{name}, {name}) AS {name}" for name in FIELDS)))
 
 

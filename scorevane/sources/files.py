@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -48,11 +49,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The names of the folders directly in ``parent`` that hold a file of the given name, sorted."""
-    plain_parent = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", parent)
-    system, pattern = _locate(spark, f"{plain_parent}/*/{file_name}")
-    return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or [])
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly in a folder, which may be absent, from the last to the first."""
+    system, pattern = _locate(spark, re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder) + "/*")
+    return (status.getPath().getName() for status in reversed(system.globStatus(pattern) or []))
+
+
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files at or under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getFileCount()
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from scorevane.operators.layout import broadcast_if_small
 from scorevane.operators.selection import last_per_key
 from scorevane.sources import files
+from scorevane.workspace import checkpoint
 
 MARKER = "_COMMITTED"
 CHANGES_PER_SNAPSHOT = 16
@@ -40,33 +42,49 @@ class KeyedTable:
         return max(map(_version, self._folders()), default=-1) + 1
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a version. ``only`` holds values of key columns to keep."""
-        folders = _in_effect([name for name in self._folders() if before is None or _version(name) < before])
+        """The current rows, or those before a version.
+
+        ``only`` holds values of some or all key columns. Other keys are dropped as the files are read.
+        """
+        folders = self._folders(before)
         rows = self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
         if len(folders) > 1:
-            rows = rows.selectExpr("*", "substring_index(_metadata.file_path, '/', -2) AS _file")
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
+            folder = "substring_index(_metadata.file_path, '/', -2)"
+            rows = rows.selectExpr("*", f"bigint(substring_index({folder}, '-', 1)) AS _version")
+        if only is not None and folders:
+            rows = rows.join(broadcast_if_small(only.distinct()), only.columns, "left_semi")
         if len(folders) > 1:
-            rows = rows.selectExpr(*self.schema.names, "bigint(substring_index(_file, '-', 1)) AS _version")
             rows = last_per_key(rows, self.keys, ", ".join([*self.precedence, "_version"]))
         return rows.selectExpr(*self.schema.names)
 
+    def with_stored(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Add ``stored``, the table's row with the same non-null key, as a struct; null for a new key."""
+        if self._folders(before):
+            rows = checkpoint(rows)
+        stored = self.read(before, rows.select(*self.keys)).selectExpr(*self.keys, "struct(*) AS stored")
+        return rows.join(stored, list(self.keys), "left")
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Store rows with distinct keys. A stream passes its batch number, so a batch counts once."""
-        folders = self._folders()
-        unused = max(map(_version, folders), default=-1) + 1
+        unused = self.next_version()
         version = unused if version is None else version
         if version < unused:
             # A batch run again after a stop must still be computed, or the stream's state would miss it.
             rows.write.save(format="noop", mode="append")
             return
         self._commit(rows, version, "change")
-        if len(_in_effect(folders)) >= CHANGES_PER_SNAPSHOT:
+        if len(self._folders()) > CHANGES_PER_SNAPSHOT:
             self._commit(self.read(), version, "snapshot")
 
-    def _folders(self) -> list[str]:
-        return files.folders_holding(self.spark, self.path, MARKER)
+    def _folders(self, before: int | None = None) -> list[str]:
+        """The complete folders that make up the table, from the newest back to the last snapshot."""
+        folders = []
+        for name in files.names_descending(self.spark, self.path):
+            if files.exists(self.spark, f"{self.path}/{name}/{MARKER}") and (before is None or _version(name) < before):
+                folders.append(name)
+                if "-snapshot-" in name:
+                    break
+        return folders
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
@@ -76,8 +94,3 @@ class KeyedTable:
 
 def _version(folder: str) -> int:
     return int(folder.partition("-")[0])
-
-
-def _in_effect(folders: list[str]) -> list[str]:
-    """The sorted folders from the last snapshot on."""
-    return folders[max((place for place, name in enumerate(folders) if "-snapshot-" in name), default=0) :]

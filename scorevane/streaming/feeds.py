@@ -61,7 +61,7 @@ def start_currency_months(
     def apply(batch: DataFrame, number: int) -> None:
         arrived = checkpoint(newest(spread(batch, "document_id")))
         days.upsert(arrived, number)
-        touched = days.read(only=arrived.select("month").distinct().hint("broadcast"))
+        touched = days.read(only=arrived.select("month"))
         months.upsert(monthly_means(daily_rates(touched), currencies), number)
 
     return StreamJob([for_each_batch(documents, months.path, apply, trigger)], months.read)

@@ -54,9 +54,8 @@ def start_monthly_tone(articles: DataFrame, folder: str, trigger: Trigger = UNTI
     records = with_link(articles).selectExpr("url", f"struct({BY_ARRIVAL}, {tone}) AS record")
 
     def apply(batch: DataFrame, number: int) -> None:
-        stored = links.read(before=number).withColumnRenamed("record", "replaced")
-        arrived = first_per_key(batch, ["url"], "record").join(stored, "url", "left")
-        changes = checkpoint(arrived.where("replaced IS NULL OR record < replaced"))
+        arrived = links.with_stored(first_per_key(batch, ["url"], "record"), before=number)
+        changes = checkpoint(arrived.where("stored IS NULL OR record < stored.record"))
         concurrently(
             spark,
             lambda: links.upsert(changes, number),
@@ -72,8 +71,8 @@ def start_monthly_tone(articles: DataFrame, folder: str, trigger: Trigger = UNTI
 
 def _revised_months(changes: DataFrame, totals: DataFrame) -> DataFrame:
     """The totals of the months that gain a new record or lose a replaced one."""
-    signed = changes.selectExpr("stack(2, 1L, record, -1L, replaced) AS (sign, link)").where("link.month IS NOT NULL")
-    steps = signed.selectExpr(
+    signed = changes.selectExpr("stack(2, 1L, record, -1L, stored.record) AS (sign, link)")
+    steps = signed.where("link.month IS NOT NULL").selectExpr(
         "link.month", "sign", "sign * link.points", "sign * int(link.points > 0)", "sign * int(link.points < 0)", "true"
     )
     both = totals.selectExpr("*", "false AS changed").union(steps).groupBy("month")

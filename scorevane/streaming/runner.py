@@ -1,6 +1,5 @@
 """Sources and sinks that the streaming jobs share."""
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -52,14 +51,13 @@ def replay(spark: SparkSession, data_dir: str, name: str, folder: str, batches:
     same files.
     """
     table, path = read_input(spark, data_dir, name), input_path(data_dir, name)
-    dealt, count = f"{folder}/arrivals", len(table.inputFiles())
-    if not files.exists(spark, f"{dealt}/_FILES") and count < batches:
-        count = batches * max(table.rdd.getNumPartitions(), 1)
-        table.repartition(count).write.parquet(dealt, "overwrite")
-        files.write_text(spark, f"{dealt}/_FILES", str(count))
-    if files.exists(spark, f"{dealt}/_FILES"):
-        path, count = dealt, int(files.read_text(spark, f"{dealt}/_FILES"))
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(count / batches)).parquet(path)
+    if files.count_files(spark, path) < batches:
+        path = f"{folder}/arrivals"
+        if not files.exists(spark, f"{path}.dealt"):
+            table.repartition(batches * max(table.rdd.getNumPartitions(), 1)).write.parquet(path, "overwrite")
+            files.write_text(spark, f"{path}.dealt", "")
+    per_batch = max(round(files.count_files(spark, path) / batches), 1)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
 def _writer(rows: DataFrame, path: str, trigger: Trigger) -> DataStreamWriter:

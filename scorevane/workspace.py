@@ -4,26 +4,25 @@ Whatever a job needs twice is stored there rather than on executors, so losing o
 """
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from scorevane.functions.sql import exprs
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="scorevane-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-        return shared_folder(spark)
-    return folder.rstrip("/")
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    with _CHOOSING_FOLDER:
+        if context.getCheckpointDir() is None:
+            if not named and context.master.partition("[")[0] != "local":
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="scorevane-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:

@@ -2,6 +2,7 @@ import json
 import logging
 from datetime import date, datetime
 
+import pandas as pd
 import pytest
 
 from scorevane.plans.macro import currency, enrich, money_supply, month_table, pages, stock_index
@@ -51,6 +52,17 @@ def test_enriched_news_equal_brute_force(spark, tables, tmp_path):
     assert {"title", "tone_label", "month", "m2"} <= set(written.columns) and "tone_scores" not in written.columns
 
 
+def test_series_coverage_equals_brute_force(spark, rough):
+    months = brute_force.macro_month_table(read_rows(rough, "macro_documents"))
+    coverage = month_table.macro_series_coverage(spark, rough, ["USD", "GBP"]).collect()
+    assert len(coverage) == 14
+    for row in coverage:
+        own = sorted(month["month"] for month in months if month[row.series] is not None)
+        span = pd.period_range(own[0], own[-1], freq="M") if own else []
+        assert (row.first_month, row.last_month) == (min(own, default=None), max(own, default=None))
+        assert (row.n_months, row.n_gaps) == (len(own), len(span) - len(own))
+
+
 def landed(folder, *documents: dict) -> str:
     """A table of made-up documents; each is newer than the one before it."""
     defaults = [

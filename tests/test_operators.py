@@ -119,14 +119,19 @@ def test_thinning_keeps_one_row_of_every_key(frame, sample):
     assert tuples(thinned, "id") == list(zip(sample.drop_duplicates("key").id))
 
 
-def test_nearest_dates_equal_a_search(spark):
-    days = [date(2024, 1, 1) + timedelta(n) for n in range(40)]
-    observed = [days[n] for n in (5, 5, 9, 10, 30)]
-    probes = layout.small_frame(spark, zip([*days, days[0], None]), "probe DATE")
-    seen = layout.small_frame(spark, zip([*observed, None]), "seen DATE")
-    expected = [(day, min(observed, key=lambda other: (abs(other - day), other))) for day in days]
-    assert tuples(calendar.nearest_dates(probes, seen)) == expected
-    assert tuples(calendar.nearest_dates(probes, seen.limit(0))) == [(day, None) for day in days]
+def test_nearest_join_equals_a_search(spark):
+    days = [date(1969, 12, 20) + timedelta(n) for n in range(-20, 60)]
+    observed = {"a": [days[n] for n in (0, 3, 25, 29, 30, 45)], "b": [days[-1]], None: [days[20], days[60]]}
+    probes = layout.small_frame(spark, zip([*days[20:60], None]), "probe DATE")
+    seen = layout.small_frame(spark, [(k, d) for k, own in observed.items() for d in own], "series STRING, seen DATE")
+    expected = {
+        (day, series, min(own, key=lambda other: (abs(other - day), other)))
+        for day in days[20:60]
+        for series, own in observed.items()
+    }
+    joined = tuples(calendar.nearest_join(probes, "probe", seen, "seen", ["series"]))
+    assert set(joined) == expected and len(joined) == len(expected)
+    assert tuples(calendar.nearest_join(probes.limit(0), "probe", seen, "seen", ["series"])) == []
 
 
 @pytest.mark.parametrize("short_chain", [20, 1000])
