@@ -54,7 +54,8 @@ def spearman(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
 def pearson(pairs: DataFrame, groups: Sequence[str], *aggregates: str) -> DataFrame:
     """Per group of counted pairs: ``pearson``, null if either side is constant, and ``aggregates``."""
     means = pairs.groupBy(*groups).agg(*exprs("sum(n * x) / sum(n) AS x_mean", "sum(n * y) / sum(n) AS y_mean"))
-    centred = pairs.join(broadcast_if_small(means), list(groups)).selectExpr("*", "x - x_mean AS dx", "y - y_mean AS dy")
+    centred = pairs.join(broadcast_if_small(means), list(groups))
+    centred = centred.selectExpr("*", "x - x_mean AS dx", "y - y_mean AS dy")
     coefficient = _coefficient("n * dx * dy", "n * dx * dx", "n * dy * dy")
     defined = f"IF(min(x) < max(x) AND min(y) < max(y), {coefficient}, NULL) AS pearson"
     return centred.groupBy(*groups).agg(*exprs(defined, *aggregates))

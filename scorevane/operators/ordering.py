@@ -83,7 +83,8 @@ def with_neighbours(frame: DataFrame, groups: Sequence[str], order: Sequence[str
     """Add ``previous`` and ``next``: the never-null ``value`` of the adjacent rows, null at a group's ends."""
 
     def adjacent(rows: DataFrame, window: str) -> DataFrame:
-        return rows.selectExpr("*", f"lag({value}) OVER ({window}) AS previous", f"lead({value}) OVER ({window}) AS next")
+        over = f"({value}) OVER ({window})"
+        return rows.selectExpr("*", f"lag{over} AS previous", f"lead{over} AS next")
 
     frame, slices = _counted(frame)
     if not slices:

@@ -54,7 +54,8 @@ def regional_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = correlation.pair_counts(rows, features, TARGET, "state")
     defined = correlation.spearman(pairs, ["state", "feature_no"]).where("spearman IS NOT NULL")
     named = defined.selectExpr("state", f"{feature_name(features)} AS feature", "n", "spearman")
-    return named.selectExpr("*", f"row_number() OVER (PARTITION BY state ORDER BY {strongest_first('spearman')}) AS rank")
+    rank = f"row_number() OVER (PARTITION BY state ORDER BY {strongest_first('spearman')}) AS rank"
+    return named.selectExpr("*", rank)
 
 
 def curve_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,11 +86,11 @@ class ActivityFeed(PageFeed):
         return f"filter(grids, grid -> {_column(ACTIVITY_TABLE_WORDS)} > 0)"
 
     def picks(self) -> str:
-        per_series = (
-            f"transform(get(grid, 0), (header, i) -> IF({mentions('header', words)}, {_pick(name, '1', 'i + 1')}, NULL))"
-            for name, words in self.series.items()
+        candidates = ", ".join(
+            f"IF({mentions('header', keywords)}, {_pick(name, '1', 'place + 1')}, NULL)"
+            for name, keywords in self.series.items()
         )
-        return f"array_compact(concat({', '.join(per_series)}))"
+        return f"array_compact(flatten(transform(get(grid, 0), (header, place) -> array({candidates}))))"
 
 
 # The HTML feeds with their series and header keywords.

@@ -80,7 +80,9 @@ def _revised_months(changes: DataFrame, totals: DataFrame) -> DataFrame:
     return both.agg(*exprs(*sums, "any(changed) AS changed")).where("changed")
 
 
-def stream_url_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_url_dedup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the articles into a table that has every link once, and return it."""
     folder = output_folder(spark, out_dir, "stream-links")
     return start_new_links(replay(spark, data_dir, "news_articles", folder, batches), folder).result()
@@ -94,7 +96,9 @@ def stream_weekly_counts(
     return start_weekly_counts(replay(spark, data_dir, "news_articles", folder, batches), folder).result()
 
 
-def stream_news_tone(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_news_tone(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the articles into the monthly tone of the news, and return the stored table."""
     folder = output_folder(spark, out_dir, "stream-news-tone")
     return start_monthly_tone(replay(spark, data_dir, "news_articles", folder, batches), folder).result()

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 from email.utils import parsedate_to_datetime
+from operator import itemgetter
 from xml.dom import minidom
 from xml.etree import ElementTree
 
@@ -98,7 +99,7 @@ def news_combined_job(pages):
 
 def portal_news_job(pages):
     kept, filled = {}, Counter()
-    for row in sorted(portal_results(pages), key=lambda r: (r["window_start"], r["page_no"], r["page_id"], r["position"])):
+    for row in sorted(portal_results(pages), key=itemgetter("window_start", "page_no", "page_id", "position")):
         link, week = (row["crawl_id"], row["url"]), (row["crawl_id"], row["window_start"])
         if link not in kept and filled[week] < 20:
             filled[week] += 1

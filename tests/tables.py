@@ -109,9 +109,10 @@ def workbook(**sheets: list[list]) -> bytes:
         for r, row in enumerate(rows, 1):
             cells = "".join(cell(f"{chr(65 + c)}{r}", value) for c, value in enumerate(row) if value is not None)
             lines += f'<row r="{r}">{cells}</row>'
-        parts[f"xl/worksheets/sheet{9 - place}.xml"] = f'<worksheet xmlns="m"><sheetData>{lines}</sheetData></worksheet>'
+        target = f"worksheets/sheet{9 - place}.xml"
+        parts[f"xl/{target}"] = f'<worksheet xmlns="m"><sheetData>{lines}</sheetData></worksheet>'
         listed += f'<sheet name="{escape(name)}" r:id="r{place}"/>'
-        links += f'<Relationship Id="r{place}" Type="x/worksheet" Target="worksheets/sheet{9 - place}.xml"/>'
+        links += f'<Relationship Id="r{place}" Type="x/worksheet" Target="{target}"/>'
     parts["xl/workbook.xml"] = f'<workbook xmlns="m" xmlns:r="r"><sheets>{listed}</sheets></workbook>'
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
     parts["xl/texts.xml"] = f"<sst>{''.join(shared)}</sst>"

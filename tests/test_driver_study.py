@@ -64,7 +64,8 @@ def test_permutation_losses_match_their_expected_value(study):
     valid = study.model_rows.where("split = 'valid'").toPandas()
     effects = study.fit.model.effects(valid[study.features].to_numpy())
     errors = valid.nps.to_numpy() - study.fit.model.intercept - effects.sum(axis=1)
-    expected = 2 * (effects.var(axis=0) + errors @ (effects - effects.mean(axis=0)) / len(valid)) / valid.nps.var(ddof=0)
+    covariances = errors @ (effects - effects.mean(axis=0)) / len(valid)
+    expected = 2 * (effects.var(axis=0) + covariances) / valid.nps.var(ddof=0)
 
     drops = study.permutations().toPandas()
     assert (drops.n_valid == len(valid)).all()
@@ -78,7 +79,8 @@ def test_permutation_losses_match_their_expected_value(study):
 
 
 def test_results_do_not_depend_on_order_or_partitioning(spark, small):
-    shuffled = DriverStudy(read_input(spark, small, "feature_rows").repartition(11, "state").sortWithinPartitions("cpi"))
+    rows = read_input(spark, small, "feature_rows")
+    shuffled = DriverStudy(rows.repartition(11, "state").sortWithinPartitions("cpi"))
     assert_same(shuffled.permutations(), drivers.permutation_importance(spark, small), 1e-5)
 
 
@@ -106,10 +108,12 @@ def test_analysis_finds_the_planted_drivers_and_reports_them(spark, medium, tmp_
 def test_any_csv_file_can_be_studied(spark, tmp_path):
     chance = np.random.default_rng(3)
     table = pd.DataFrame(chance.uniform(size=(400, 3)), columns=[" - rate, % p.a.", "noise `1`", "day"])
-    table["target"] = (5 - 3 * table.iloc[:, 0] + chance.normal(0, 0.05, 400)).astype(object).where(table.day > 0.1, "?")
+    target = 5 - 3 * table.iloc[:, 0] + chance.normal(0, 0.05, 400)
+    table["target"] = target.astype(object).where(table.day > 0.1, "?")
     table.assign(constant=1, note="text").to_csv(tmp_path / "table.csv", index=False)
     summary = drivers.driver_analysis_job(spark, "", source=f"{tmp_path}/table.csv", date_columns=["day"])
-    assert tuples(summary, "rank", "feature", "round(median_elasticity)") == [(1, " - rate, % p.a.", -3), (2, "noise `1`", 0)]
+    found = tuples(summary, "rank", "feature", "round(median_elasticity)")
+    assert found == [(1, " - rate, % p.a.", -3), (2, "noise `1`", 0)]
 
 
 def test_a_constant_target_explains_nothing(spark):

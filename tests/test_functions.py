@@ -17,7 +17,7 @@ CASES = {
     | dict.fromkeys(["", "—", "1e3", "NaN", "1,2,3", "5.", ".5", "1d", "٣"]),
     documents.decode_entities: {
         sample: html.unescape(sample)
-        for sample in ["&amp;lt;", "&apos;&hairsp;", "&#151;&#x42f;&#128512", "&#0;&#xD800;&#9999999;", "a&b & &;", "&lt b"]
+        for sample in ["&amp;lt;&apos;&hairsp;", "&#151;&#x42f;&#128512", "&#0;&#xD800;&#9999999;", "a&b & &; &lt b"]
     },
     dates.cell_date: {"29.02.2024": date(2024, 2, 29), "03.2024": date(2024, 3, 1), "2024-03": date(2024, 3, 1)}
     | dict.fromkeys(["29.02.2023", "3.2024", "13.2024", "2024", "2024-03-01\n", "01.01.0000"]),
@@ -33,7 +33,10 @@ CASES = {
     | dict.fromkeys(["2024-02-01 10:00:00", "2024-02-30T10:00:00Z"]),
     dates.rss_time: {"Sun, 10 Mar 2024 01:00:00 -0130": datetime(2024, 3, 10, 2, 30)}
     | dict.fromkeys(["Fri, 30 Feb 2024 01:00:00 GMT", "Sun, 10 Foo 2024 01:00:00 GMT", "недавно"]),
-    dates.portal_time: {"А, Б, 4 Дек 2024, 9:05": datetime(2024, 12, 4, 9, 5), "01 май 2024, 23:00": datetime(2024, 5, 1, 23)}
+    dates.portal_time: {
+        "А, Б, 4 Дек 2024, 9:05": datetime(2024, 12, 4, 9, 5),
+        "01 май 2024, 23:00": datetime(2024, 5, 1, 23),
+    }
     | dict.fromkeys(["4 мая 2024, 9:05", "4 дек, 9:05", "31 ноя 2024, 9:05", "с 4 дек 2024, 9:05", ""]),
     paths.extension: {"a/rows.CSV.GZ": ".gz", "a.b/.json": "", "a.b/name": "", "..x.y": ".y", "end.": ".", "a/": ""},
     paths.folder: {"a/b/c": "a/b", "c": ""},
@@ -51,7 +54,8 @@ def test_function_of_text(spark, function):
 
 
 def test_constants_and_names_come_back_unchanged(spark):
-    values = ["it's \\ \n ${env:HOME} \\u0041 %_", "", 0.1, float("-inf"), -(2**63), True, date(2024, 2, 29), None, [1, 2]]
+    texts = ["it's \\ \n ${env:HOME} \\u0041 %_", ""]
+    values = [*texts, 0.1, float("-inf"), -(2**63), True, date(2024, 2, 29), None, [1, 2]]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
     assert spark.range(1).toDF("a.`b`\n, %").selectExpr(quote("a.`b`\n, %")).first()[0] == 0
 

@@ -55,7 +55,8 @@ def test_links_equal_brute_force(spark, tables, job):
 def test_a_stopped_merge_leaves_the_archive_readable_and_a_rerun_changes_nothing(spark, small, tmp_path):
     merged = tuples(archive.news_archive_merge(spark, small, str(tmp_path)))
     stored = archive.open_archive(spark, str(tmp_path))
-    failing = stored.read().withColumns({"url": F.expr("url || '/new'"), "title": F.expr("string(raise_error('lost'))")})
+    failing = stored.read().withColumn("url", F.expr("url || '/new'"))
+    failing = failing.withColumn("title", F.expr("string(raise_error('lost'))"))
     with pytest.raises(Exception, match="lost"):
         archive.merge_into(stored, failing)
     assert tuples(stored.read()) == merged
@@ -80,7 +81,8 @@ def test_only_complete_successful_service_pages_count(spark, tmp_path):
         (0, 3, None, None, None, None),
     ]
     reported = spark.read.parquet(f"{tmp_path}/out/unusable_service_pages.parquet")
-    assert [problem for _, problem in tuples(reported, "page_id", "problem")] == 3 * ["malformed"] + ["failed", "malformed"]
+    problems = [problem for _, problem in tuples(reported, "page_id", "problem")]
+    assert problems == 3 * ["malformed"] + ["failed", "malformed"]
 
 
 def test_rss_items_are_kept_up_to_the_age_limit(spark, tmp_path):
@@ -115,7 +117,8 @@ def test_search_results_fall_back_to_the_text_of_the_link(spark, tmp_path):
     page = """<section><span class="OSrXXb"> today </span><p><a class="WlydOe" href="u"><i>by</i>
         <div class="MBeuO">a<div>b</div>\nc</div></a></p></section><a class="WlydOe"> bare\n<b>link"""
     results = collectors.search_dump_job(spark, landed(tmp_path, "search", page))
-    assert tuples(results, "position", "title", "url", "date_text") == [(1, "ab\nc", "u", "today"), (2, "bare\nlink", None, "")]
+    found = tuples(results, "position", "title", "url", "date_text")
+    assert found == [(1, "ab\nc", "u", "today"), (2, "bare\nlink", None, "")]
 
 
 def test_tiles_and_recency_at_their_limits(spark, tmp_path):
@@ -132,7 +135,8 @@ def test_tiles_and_recency_at_their_limits(spark, tmp_path):
 
 def test_a_classifier_can_replace_the_stored_scores(spark, tmp_path):
     def by_length(rows):
-        return rows.withColumn("tone_scores", F.expr("array(struct('POSITIVE' AS label, length(model_text) / 10 AS score))"))
+        scores = "array(struct('POSITIVE' AS label, length(model_text) / 10 AS score))"
+        return rows.withColumn("tone_scores", F.expr(scores))
 
     news = spark.createDataFrame([("a", " b "), (None, None)], "title STRING, desc STRING")
     assert tuples(tone.store_positivity(news, str(tmp_path), by_length)) == [("", 0.0), ("a. b", 0.4)]

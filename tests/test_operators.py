@@ -74,7 +74,8 @@ def test_spearman_with_a_continuous_target(frame, sample):
     expected = [spearman(sample[name], sample.y) for name in names]
     exact = correlation.spearman(correlation.pair_counts(frame, names, "y"), ["feature_no"])
     assert [r for _, r in tuples(exact, "feature_no", "spearman")] == pytest.approx(expected, abs=1e-12)
-    assert [r for _, r in correlation.sketched_spearman(frame, names, "y").values()] == pytest.approx(expected, abs=0.003)
+    sketched = correlation.sketched_spearman(frame, names, "y")
+    assert [r for _, r in sketched.values()] == pytest.approx(expected, abs=0.003)
 
 
 @pytest.mark.parametrize("broadcast_ranks", [0, 500, 10_000])
@@ -97,7 +98,9 @@ def test_head_takes_the_least_keys(spark, rows):
     assert tuples(ordering.head(numbers, "id", rows)) == list(zip(keys[:rows]))
 
 
-@pytest.mark.parametrize("rows, share, held_out", [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7), (50_001, 0.2, 10_001)])
+@pytest.mark.parametrize(
+    "rows, share, held_out", [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7), (50_001, 0.2, 10_001)]
+)
 def test_split_size_is_exact(spark, rows, share, held_out):
     assert with_split(spark.range(rows), 1, share, key="id").where("split = 'test'").count() == held_out
 
@@ -185,7 +188,8 @@ def test_levels_are_exact_and_in_code_point_order(spark):
 
 
 def test_r2_of_a_constant_truth(spark):
-    rows = [("exact", 0.1, 0.1)] * 3 + [("off", 0.1, 0.1), ("off", 0.1, 2.1), ("varied", 1.0, 2.0), ("varied", 5.0, 5.0)]
+    rows = [("exact", 0.1, 0.1)] * 3 + [("off", 0.1, 0.1), ("off", 0.1, 2.1)]
+    rows += [("varied", 1.0, 2.0), ("varied", 5.0, 5.0)]
     scored = layout.small_frame(spark, rows, "name STRING, nps DOUBLE, prediction DOUBLE")
     metrics = tuples(regression_metrics(scored, "name"), "name", "mse", "mae", "r2")
     assert metrics == [("exact", 0, 0, 1), ("off", 2, 1, 0), ("varied", 0.5, 0.5, 0.875)]

@@ -38,7 +38,8 @@ def test_responses_get_their_features_without_a_shuffle(spark, small, plan_of, n
 
 
 @pytest.mark.parametrize(
-    "name, parser", [("weather_window_stats", "from_json("), ("fx_monthly_wide", "from_xml("), ("pmi_monthly", "<table")]
+    "name, parser",
+    [("weather_window_stats", "from_json("), ("fx_monthly_wide", "from_xml("), ("pmi_monthly", "<table")],
 )
 def test_a_document_is_parsed_once_and_in_the_jvm(spark, small, plan_of, name, parser):
     plan = plan_of(JOBS[name](spark, small))
@@ -93,7 +94,8 @@ def test_a_cluster_must_name_its_shared_folder(master):
 def test_options_follow_the_parameters_of_a_job():
     parse = cli.build_parser().parse_args
     options = parse("macro_enrich_job --out-dir out --currencies USD GBP --month-only".split())
-    assert (options.out_dir, options.currencies, options.month_only, options.source) == ("out", ["USD", "GBP"], True, None)
+    assert (options.out_dir, options.currencies) == ("out", ["USD", "GBP"])
+    assert options.month_only and options.source is None
     assert parse("recent_articles --as-of 2024-05-01T10:00".split()).as_of == datetime(2024, 5, 1, 10)
     assert parse("split_job --test-share 0.3".split()).test_share == 0.3
     assert "driver_analysis_job" in cli.build_parser().format_help()

@@ -15,7 +15,8 @@ from scorevane.sources.workbooks import read_sheets
 from tests.tables import tuples, workbook, write_tables
 
 # Awkward texts, made up for these tests.
-TEXTS = [None, "", " ", "a\rb", "a\r\nb", "\n", '"', '""', "a\\", '\\"', "#x", " a,b ", "\\N", "null", "😀и\u0306", "x" * 10**6]
+TEXTS = [None, "", " ", "a\rb", "a\r\nb", "\n", '"', '""', "a\\", '\\"', "#x", " a,b ", "\\N", "null"]
+TEXTS += ["😀и\u0306", "x" * 10**6]
 
 
 @pytest.mark.parametrize("name", ["table.CSV", "table.parquet", "table.Json"])
@@ -118,7 +119,8 @@ def test_loading_runs_again_updates_them(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/out/runs_without_meta_file.parquet")) == [("1", "b", 1)]
     tree |= {"runs/1/a/meta.yaml": "status: 3", "runs/1/b/meta.yaml": None, "runs/1/meta.yaml": "name: first"}
     loaded = runs.run_log_job(spark, stored(tmp_path, tree), f"{tmp_path}/out")
-    assert tuples(loaded, "run_id", "experiment_name", "status", "n_params") == [("a", "first", 3, 0), ("b", "first", None, 1)]
+    found = tuples(loaded, "run_id", "experiment_name", "status", "n_params")
+    assert found == [("a", "first", 3, 0), ("b", "first", None, 1)]
 
 
 def test_logged_runs_are_found_by_name_and_id(spark, tmp_path):

@@ -91,7 +91,8 @@ def assert_one_record_per_link(links, data: str) -> None:
 
 
 def test_a_link_is_passed_on_once_across_a_crash(spark, rough, tmp_path):
-    assert_one_record_per_link(run_with_a_crash(spark, rough, "news_articles", "title", news.start_new_links, tmp_path), rough)
+    links = run_with_a_crash(spark, rough, "news_articles", "title", news.start_new_links, tmp_path)
+    assert_one_record_per_link(links, rough)
 
 
 def test_backfills_equal_their_batch_jobs(spark, tables):
