@@ -25,7 +25,8 @@ GCV_WEIGHT = 1.4
 # Linear effects that the data pins down less than this, relative to the best one, count as redundant.
 RANK_TOLERANCE = 1e-10
 NORMAL_95 = 1.959963984540054
-DESIGN_ROWS = 2048
+# A feature counts as repeating if its values come this many times each, on average.
+REPEATS = 3
 PERMUTATION_BLOCK = 4096
 
 
@@ -52,6 +53,28 @@ class SplineBasis:
         design[np.arange(len(values))[:, None, None], columns] = weights
         return design
 
+    def cross_products(self, values: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """The cross-products of the columns [basis, target, 1] over some rows.
+
+        Most features describe a month or a region and repeat together. Their part of the basis is built
+        and multiplied once per distinct combination, not once per row.
+        """
+        shared = np.array([len(np.unique(column)) * REPEATS <= len(values) for column in values.T])
+        order = np.lexsort(values[:, shared].T) if shared.any() else np.arange(len(values))
+        common, own = values[order][:, shared], values[order][:, ~shared]
+        starts = np.flatnonzero(np.r_[True, (common[1:] != common[:-1]).any(axis=1)])
+
+        by_group = SplineBasis(self.low[shared], self.high[shared]).design(common[starts])
+        by_row = SplineBasis(self.low[~shared], self.high[~shared]).design(own, spare_columns=2)
+        by_row[:, -2], by_row[:, -1] = target[order], 1
+        group_sums = np.add.reduceat(by_row, starts)
+        weighted, mixed = by_group * np.sqrt(group_sums[:, -1:]), by_group.T @ group_sums
+        products = np.block([[weighted.T @ weighted, mixed], [mixed.T, by_row.T @ by_row]])
+
+        shared_first = np.argsort(np.r_[np.repeat(~shared, SPLINES), True, True], kind="stable")
+        restore = np.argsort(shared_first)
+        return products[restore].take(restore, axis=1)
+
 
 @dataclass(frozen=True)
 class AdditiveModel:
@@ -127,11 +150,8 @@ def fit_additive(
         sums = np.zeros((2, width, width))
         for held_out in (0, 1):
             part = batch[batch[:, -1] == held_out]
-            for start in range(0, len(part), DESIGN_ROWS):
-                chunk = part[start : start + DESIGN_ROWS]
-                design = basis.design(chunk[:, :-2], spare_columns=2)
-                design[:, -2], design[:, -1] = chunk[:, -2] - centre, 1
-                sums[held_out] += design.T @ design
+            if len(part):
+                sums[held_out] = basis.cross_products(part[:, :-2], part[:, -2] - centre)
         return sums
 
     numbers = rows.selectExpr(*map(quote, features), f"double({quote(target)})", "double(split != 'train')")

@@ -1,14 +1,11 @@
 """Tone classifiers. One takes rows with ``model_text`` and adds ``tone_scores``, a list of label and score."""
 
 import json
-import posixpath
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +15,7 @@ from pyspark.sql import functions as F
 from scorevane.functions.sql import literal
 from scorevane.functions.tone import TONE_SCORES, TONES
 from scorevane.operators.layout import names_frame
+from scorevane.sources import files
 
 Classifier = Callable[[DataFrame], DataFrame]
 
@@ -25,6 +23,10 @@ Classifier = Callable[[DataFrame], DataFrame]
 MAX_TOKENS = 256
 TEXTS_PER_BATCH = 32
 
+MODEL_FILES = ("model.onnx", "tokenizer.json", "config.json")
+# The format allows no larger model in a single file.
+MAX_MODEL_BYTES = 2**31
+
 HASHED_WORDS = 2**16
 SMOOTHING = 1.0
 
@@ -65,20 +67,21 @@ class LearnedClassifier:
 class PretrainedClassifier:
     """A sequence classifier exported to ONNX. Executors need ``onnxruntime`` and ``tokenizers``.
 
-    ``folder`` lies on shared storage and holds ``model.onnx``, ``tokenizer.json`` and a ``config.json``
-    whose ``id2label`` names the classes. Each executor fetches it once, and each task loads it once.
+    ``folder`` holds ``model.onnx``, ``tokenizer.json`` and a ``config.json`` whose ``id2label`` names the
+    classes. The files are broadcast, and each task loads the model once.
     """
 
     folder: str
     max_tokens: int = MAX_TOKENS
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        folder, max_tokens = self.folder.rstrip("/"), self.max_tokens
-        rows.sparkSession.sparkContext.addFile(folder, recursive=True)
+        spark, max_tokens = rows.sparkSession, self.max_tokens
+        parts = [files.read_bytes(spark, f"{self.folder}/{name}", MAX_MODEL_BYTES) for name in MODEL_FILES]
+        shared = spark.sparkContext.broadcast(parts)
 
         @F.arrow_udf(TONE_SCORES)
         def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            network = _Network(Path(SparkFiles.get(posixpath.basename(folder))), max_tokens)
+            network = _Network(*shared.value, max_tokens)
             for texts in batches:
                 yield network.scores(texts.fill_null("").to_pylist())
 
@@ -88,20 +91,20 @@ class PretrainedClassifier:
 class _Network:
     """A loaded ONNX model with its tokenizer."""
 
-    def __init__(self, folder: Path, max_tokens: int):
+    def __init__(self, model: bytes, tokenizer: bytes, config: bytes, max_tokens: int):
         import onnxruntime
         from tokenizers import Tokenizer
 
-        config = json.loads((folder / "config.json").read_text("utf-8"))
-        self.labels = [config["id2label"][key] for key in sorted(config["id2label"], key=int)]
-        self.pad_id = config.get("pad_token_id") or 0
-        self.tokenizer = Tokenizer.from_file(str(folder / "tokenizer.json"))
+        settings = json.loads(config)
+        self.labels = [settings["id2label"][key] for key in sorted(settings["id2label"], key=int)]
+        self.pad_id = settings.get("pad_token_id") or 0
+        self.tokenizer = Tokenizer.from_buffer(tokenizer)
         self.tokenizer.no_padding()
         self.tokenizer.enable_truncation(max_tokens)
         options = onnxruntime.SessionOptions()
         # Spark already runs one task per core.
         options.intra_op_num_threads = options.inter_op_num_threads = 1
-        self.session = onnxruntime.InferenceSession(folder / "model.onnx", options, ["CPUExecutionProvider"])
+        self.session = onnxruntime.InferenceSession(model, options, ["CPUExecutionProvider"])
 
     def scores(self, texts: list[str]) -> pa.Array:
         """The class probabilities of each text. Texts of like length run together, so little is padding."""

@@ -15,7 +15,7 @@ from scorevane.workspace import checkpoint
 
 QUANTILES = 1024
 SKETCH_SIZE = 4096
-BROADCAST_RANKS = 2_000_000
+BROADCAST_RANKS = 500_000
 
 
 def _coefficient(xy: str, xx: str, yy: str) -> str:

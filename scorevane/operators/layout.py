@@ -15,13 +15,19 @@ BROADCAST_LIMIT_SETTING = "spark.scorevane.broadcastBytes"
 BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that would leave half of them idle in the costly step that follows.
+def spread(scan: DataFrame, *keys: str, below: float = 0.7) -> DataFrame:
+    """Give every core a share of a scan whose splits would occupy less than ``below`` of the cores.
 
-    A large input has enough splits already and isn't shuffled. ``keys`` should identify rows.
+    That pays before a costly step, such as parsing. A large input has enough splits already and isn't
+    shuffled. Rows are dealt in turn or, more cheaply, by ``keys`` that no two of them share.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *map(quote, keys))
+    return scan.repartition(cores, *map(quote, keys)) if scan.rdd.getNumPartitions() < below * cores else scan
+
+
+def spread_for_melting(scan: DataFrame, key: str) -> DataFrame:
+    """``spread`` for a wide table, which costs nearly as much to shuffle as to melt."""
+    return spread(scan, key, below=0.3)
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:

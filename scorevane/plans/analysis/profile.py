@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorevane.functions.sql import is_present, literal
 from scorevane.operators import columns
-from scorevane.operators.layout import spread
+from scorevane.operators.layout import spread_for_melting
 from scorevane.operators.ranks import column_medians
 from scorevane.sources.inputs import read_input
 
@@ -15,7 +15,7 @@ NOT_DRIVERS = (KEY, "month", TARGET)
 
 def read_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling file, ready to be melted on every core."""
-    return spread(read_input(spark, data_dir, "feature_rows"), KEY)
+    return spread_for_melting(read_input(spark, data_dir, "feature_rows"), KEY)
 
 
 def read_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from scorevane.models.additive import AdditiveFit, fit_additive, permutation_dro
 from scorevane.models.significance import correlation_p_value
 from scorevane.operators.columns import fill_missing, numeric_columns
 from scorevane.operators.correlation import pair_counts, rank_correlation_matrix, spearman
-from scorevane.operators.layout import small_frame, spread
+from scorevane.operators.layout import small_frame, spread, spread_for_melting
 from scorevane.operators.split import with_row_id, with_split
 from scorevane.session import concurrently
 
@@ -83,7 +83,7 @@ class DriverStudy:
     def candidates(self) -> list[Candidate]:
         """All candidates, the strongest rank correlation first."""
         names = numeric_columns(self.rows, (KEY, self.target, *self.settings.date_columns))
-        pairs = pair_counts(spread(self.rows, KEY), names, self.target)
+        pairs = pair_counts(spread_for_melting(self.rows, KEY), names, self.target)
         found = spearman(pairs, ["feature_no"]).where("x_varies").collect()
         found = [Candidate(names[row.feature_no], row.n, row.spearman or 0.0, row.x_median) for row in found]
         return sorted(found, key=lambda candidate: (-round(abs(candidate.spearman), 9), candidate.feature))

@@ -59,13 +59,13 @@ def tone_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
     """Learn the tone from four fifths of the labelled articles, and give all articles class probabilities."""
     labelled = f"coalesce({is_in('tone_label', TONES)}, false)"
     texts = with_model_text(read_input(spark, data_dir, "news_articles"))
-    texts = spread(texts.select("article_id", "tone_label", "model_text"), "article_id").distinct()
-    texts = texts.selectExpr(
+    texts = spread(texts.select("article_id", "tone_label", "model_text")).selectExpr(
         "*",
         f"{labelled} AS labelled",
         f"{labelled} AND pmod(xxhash64({seed}L, article_id), {HELD_OUT_ONE_IN}) = 0 AS held_out",
     )
-    classifier = LearnedClassifier.fit(texts.where("labelled AND NOT held_out"))
+    classifier = LearnedClassifier.fit(texts.where("labelled AND NOT held_out").distinct())
     shares = (f"tone_scores[{place}].score AS p_{tone}" for place, tone in enumerate(TONES))
-    scored = classifier(texts).selectExpr("article_id", "labelled", "held_out", *shares)
+    # Copies get equal scores, so they are dropped once their texts no longer need to be shuffled.
+    scored = classifier(texts).selectExpr("article_id", "labelled", "held_out", *shares).distinct()
     return scored.selectExpr("*", "bround(p_positive - p_negative, 4) AS positivity")

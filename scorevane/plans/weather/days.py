@@ -59,6 +59,6 @@ def current_days(parsed: DataFrame, place: Sequence[str] = PLACE) -> DataFrame:
 
 def weather_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current weather of every place and day; unusable responses are quarantined with the reason."""
-    parsed = parse_responses(spread(read_input(spark, data_dir, "weather_responses"), "response_id"))
+    parsed = parse_responses(spread(read_input(spark, data_dir, "weather_responses")))
     parsed = usable(parsed, output_folder(spark, out_dir, "weather-days"), "unusable responses")
     return current_days(parsed).drop("fetched_at")

@@ -33,7 +33,7 @@ def read_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_days(responses: DataFrame, places: DataFrame) -> DataFrame:
     """The current weather per ``state`` and ``day``. Responses for other places are dropped unparsed."""
-    wanted = spread(responses, "response_id").join(places, list(PLACE))
+    wanted = spread(responses).join(places, list(PLACE))
     return current_days(usable(parse_responses(wanted)), ["state"])
 
 

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses, and two helpers for working in any session."""
+"""The Spark session that the command line uses, and helpers for working in any session."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +24,11 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("scorevane").config(map=SETTINGS | dict(settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and put the earlier values back after it."""

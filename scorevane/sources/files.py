@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+READ_CHUNK = 32 * 1024 * 1024
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -39,16 +41,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read one small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str, limit: int = READ_CHUNK) -> bytes:
+    """Read one file of at most ``limit`` bytes."""
     system, location = _locate(spark, path)
+    size = system.getFileStatus(location).getLen()
+    if size > limit:
+        raise ValueError(f"{path} has {size} bytes; at most {limit} were expected.")
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return b"".join(stream.readNBytes(READ_CHUNK) for _ in range(0, size, READ_CHUNK))
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
 def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly in a folder, which may be absent, from the last to the first."""
     system, pattern = _locate(spark, re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder) + "/*")

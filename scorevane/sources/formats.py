@@ -1,12 +1,14 @@
 """Tables in the format that their file extension names, on any file system that Spark can reach."""
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import AtomicType, BinaryType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, StructField, StructType
 
 from scorevane.functions.paths import FORMATS
 from scorevane.functions.sql import quote
+from scorevane.session import session_settings
 from scorevane.sources.workbooks import read_sheet
 
 # Standard CSV: a header, doubled quotes, line breaks allowed inside quotes, white space kept.
@@ -70,6 +72,19 @@ def publish(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return read_table(frame.sparkSession, f"{folder}/{name}", frame.schema)
 
 
+def publish_with_header(
+    frame: DataFrame, folder: str, name: str, header: Sequence[str], schema: StructType
+) -> DataFrame:
+    """Like ``publish`` for a CSV file whose ``header`` is free text. It is opened under ``schema``."""
+    spark, path = frame.sparkSession, f"{folder}/{name}"
+    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        write_table(frame.toDF(*header), path, "overwrite")
+    # Spark warns of every file whose header isn't the schema's, but can't scan names that differ only in case.
+    names = header if len({label.casefold() for label in header}) == len(header) else schema.names
+    as_stored = StructType([StructField(label, field.dataType) for label, field in zip(names, schema)])
+    return read_table(spark, path, as_stored, lineSep="\n").toDF(*schema.names)
+
+
 def flat_columns(frame: DataFrame) -> DataFrame:
     """The columns that CSV can hold: no lists, records or bytes."""
     flat = [f for f in frame.schema if isinstance(f.dataType, AtomicType) and f.dataType != BinaryType()]

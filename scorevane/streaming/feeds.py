@@ -32,7 +32,7 @@ def start_weather_days(responses: DataFrame, folder: str, trigger: Trigger = UNT
     quarantine = open_weather_quarantine(responses, folder)
 
     def apply(batch: DataFrame, number: int) -> None:
-        parsed = parse_once(parse_responses(spread(batch, "response_id")))
+        parsed = parse_once(parse_responses(spread(batch)))
         concurrently(
             spark,
             lambda: days.upsert(current_days(usable(parsed)), number),

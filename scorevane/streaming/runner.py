@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from scorevane.session import session_settings
+from scorevane.session import is_local, session_settings
 from scorevane.sources import files
 from scorevane.sources.inputs import input_path, read_input
 from scorevane.sources.keyed_table import KeyedTable
@@ -35,8 +35,9 @@ class StreamJob:
     def result(self) -> DataFrame:
         """Wait for the queries to end and return the stored table. If one fails, the others are stopped."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in self.queries:
                 query.stop()
@@ -60,30 +61,40 @@ def replay(spark: SparkSession, data_dir: str, name: str, folder: str, batches:
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
-def _writer(rows: DataFrame, path: str, trigger: Trigger) -> DataStreamWriter:
-    return rows.writeStream.option("checkpointLocation", f"{path}.progress").trigger(**trigger)
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager:
+    return session_settings(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None})
 
 
 def state_on_disk(spark: SparkSession) -> AbstractContextManager:
-    """Queries started in this block keep their state in RocksDB, for state with a row per link or article."""
-    return session_settings(spark, _STATE_ON_DISK)
+    """Queries started in this block keep their state in RocksDB, unless the session has chosen a store.
+
+    State with a row per link or article would outgrow the heap.
+    """
+    return _unless_set(spark, _STATE_ON_DISK)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, path: str, trigger: Trigger) -> StreamingQuery:
+    # Stateful stages aren't coalesced, and Spark's default of 200 state stores would swamp one machine.
+    width = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    with _unless_set(spark, width):
+        return writer.option("checkpointLocation", f"{path}.progress").trigger(**trigger).start()
 
 
 def append_to(rows: DataFrame, path: str, trigger: Trigger) -> StreamJob:
     """Append a stream to a Parquet table. Spark's file sink shows each batch's files exactly once."""
-    query = _writer(rows, path, trigger).start(path, "parquet")
+    query = _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), path, trigger)
     return StreamJob([query], lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
 def upsert_into(groups: DataFrame, path: str, keys: Sequence[str], trigger: Trigger) -> StreamJob:
     """Keep a streaming aggregate in a ``KeyedTable``, writing after each batch only the groups it changed."""
     table = KeyedTable(groups.sparkSession, path, groups.schema, keys)
-    query = _writer(groups, path, trigger).outputMode("update").foreachBatch(table.upsert).start()
-    return StreamJob([query], table.read)
+    writer = groups.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return StreamJob([_start(groups.sparkSession, writer, path, trigger)], table.read)
 
 
 def for_each_batch(
     rows: DataFrame, path: str, apply: Callable[[DataFrame, int], None], trigger: Trigger
 ) -> StreamingQuery:
     """Call ``apply`` with each batch and its number. After a stop, the last batch may be passed again."""
-    return _writer(rows, path, trigger).foreachBatch(apply).start()
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(apply), path, trigger)

@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from scorevane.functions.sql import exprs
+from scorevane.session import is_local
 
 _CHOOSING_FOLDER = threading.Lock()
 
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _CHOOSING_FOLDER:
         if context.getCheckpointDir() is None:
-            if not named and context.master.partition("[")[0] != "local":
+            if not named and not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
             context.setCheckpointDir(named or tempfile.mkdtemp(prefix="scorevane-"))
     return (named or context.getCheckpointDir()).rstrip("/")

@@ -22,6 +22,15 @@ def test_spline_basis_equals_the_recursion():
     assert SplineBasis(np.array([3.0]), np.array([8.0])).design(x[:, None]) == pytest.approx(brute_force.splines(x))
 
 
+@pytest.mark.parametrize("repeating", [[], [1], [0, 2], [0, 1, 2]])
+def test_grouping_repeated_values_changes_no_cross_product(repeating):
+    values, target = np.hsplit(np.random.default_rng(2).uniform(size=(500, 4)), [3])
+    values[:, repeating] = values[:, repeating].round(1)
+    basis = SplineBasis(np.array([0.0, 0.1, 0.2]), np.array([1.0, 0.9, 0.2]))
+    design = np.hstack([basis.design(values), target, np.ones_like(target)])
+    assert basis.cross_products(values, target.ravel()) == pytest.approx(design.T @ design)
+
+
 def test_fit_equals_dense_least_squares(study, tables):
     rows = brute_force.scored_rows(tables)
     predicted = study.predictions().toPandas().set_index("row_id").sort_index()

@@ -1,4 +1,5 @@
 import csv
+import logging
 from datetime import date, datetime
 
 import pytest
@@ -52,6 +53,12 @@ def test_links_equal_brute_force(spark, tables, job):
     assert_same(job(spark, tables), list(getattr(brute_force, job.__name__)(*inputs)))
 
 
+def test_saved_articles_are_counted(spark, small, caplog):
+    with caplog.at_level(logging.INFO, "scorevane"):
+        saved = collectors.portal_news_job(spark, small, per_week=2)
+    assert f"Saved {saved.count()} articles" in caplog.text and tuples(saved, "max(rank)") == [(2,)]
+
+
 def test_a_stopped_merge_leaves_the_archive_readable_and_a_rerun_changes_nothing(spark, small, tmp_path):
     merged = tuples(archive.news_archive_merge(spark, small, str(tmp_path)))
     stored = archive.open_archive(spark, str(tmp_path))

@@ -142,7 +142,7 @@ def test_logged_runs_are_found_by_name_and_id(spark, tmp_path):
     latest = runs.latest_run_by_name(spark, "", str(tmp_path), "nightly", "study")
     assert tuples(latest, "run_id", "n_runs", "n_json_artifacts", "has_model") == [(run.run_id, 2, 1, False)]
     with pytest.raises(LookupError, match="no experiment named 'other'"):
-        runs.find_run(tree, "nightly", "other")
+        runs.latest_run_by_name(spark, "", str(tmp_path), experiment_name="other")
     with pytest.raises(LookupError, match="no active run named 'Nightly'"):
         runs.find_run(tree, "Nightly")
     with pytest.raises(LookupError, match="no run with the id"):
