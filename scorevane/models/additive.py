@@ -107,7 +107,7 @@ class Trial:
 
 @dataclass(frozen=True)
 class AdditiveFit:
-    """All trials, the one with the least GCV, its model and the covariance of that model's coefficients."""
+    """All trials, the one with the least GCV, its model and the sampling covariance of its coefficients."""
 
     trials: Sequence[Trial]
     chosen: Trial
@@ -220,7 +220,8 @@ def _solve(
     shrink = 1 / (data_weight + chosen.penalty * penalty_weight)
     model = AdditiveModel(list(features), basis, float(centre + target_mean), directions @ (pull * shrink))
     noise = chosen.rss / max(n - chosen.edof, 1)
-    return AdditiveFit(trials, chosen, int(valid[-1, -1]), model, noise * (directions * shrink) @ directions.T)
+    covariance = noise * (directions * data_weight * shrink**2) @ directions.T
+    return AdditiveFit(trials, chosen, int(valid[-1, -1]), model, covariance)
 
 
 def with_prediction(rows: DataFrame, model: AdditiveModel) -> DataFrame:

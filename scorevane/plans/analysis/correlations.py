@@ -10,12 +10,12 @@ from scorevane.operators import correlation
 from scorevane.operators.columns import feature_name, melt, numeric_columns
 from scorevane.operators.curves import elasticity
 from scorevane.operators.layout import names_frame, small_frame
-from scorevane.plans.analysis.profile import KEY, NOT_DRIVERS, TARGET, read_scored_rows
+from scorevane.plans.analysis.profile import NOT_DRIVERS, read_scored_rows
 from scorevane.plans.macro.documents import read_documents
 from scorevane.plans.macro.month_table import current_values, series_by_feed
 from scorevane.plans.news.articles import PUBLISHED_AT
 from scorevane.session import concurrently
-from scorevane.sources.inputs import read_input
+from scorevane.sources.inputs import KEY, TARGET, read_input
 from scorevane.workspace import checkpoint
 
 NEWS_SERIES = ("news_count", "news_positivity")

@@ -6,9 +6,8 @@ from scorevane.functions.sql import is_present, literal
 from scorevane.operators import columns
 from scorevane.operators.layout import spread_for_melting
 from scorevane.operators.ranks import column_medians
-from scorevane.sources.inputs import read_input
+from scorevane.sources.inputs import KEY, TARGET, read_input
 
-KEY, TARGET = "row_id", "nps"
 # Numeric columns that can't explain the score: the row's name, the month's number and the score itself.
 NOT_DRIVERS = (KEY, "month", TARGET)
 

@@ -16,11 +16,11 @@ from scorevane.operators.correlation import pair_counts, rank_correlation_matrix
 from scorevane.operators.layout import small_frame, spread, spread_for_melting
 from scorevane.operators.split import with_row_id, with_split
 from scorevane.session import concurrently
+from scorevane.sources.inputs import KEY, TARGET
 
 log = logging.getLogger(__name__)
 
-KEY = "row_id"
-DEFAULT_TARGETS = ("nps", "target")
+DEFAULT_TARGETS = (TARGET, "target")
 CURVE_POINTS = 100
 
 # The measures that make up the driver score, with their weights.

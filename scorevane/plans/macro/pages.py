@@ -4,6 +4,7 @@ Pages hold unrelated tables too, and headers and column order vary, so tables an
 header keywords. That search runs inside each page's row; only the chosen numbers are shuffled.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
@@ -34,18 +35,18 @@ def _pick(series: str, date_column: str, value_column: str) -> str:
 
 
 @dataclass(frozen=True)
-class PageFeed:
+class PageFeed(ABC):
     """A feed's series, each with the header keywords of its column. Subclasses say where to look."""
 
     series: Mapping[str, tuple[str, ...]]
 
+    @abstractmethod
     def tables(self) -> str:
         """An expression for those of the page's ``grids`` that are read."""
-        raise NotImplementedError
 
+    @abstractmethod
     def picks(self) -> str:
         """An expression for the series, date column and value column to read from one such ``grid``."""
-        raise NotImplementedError
 
 
 @dataclass(frozen=True)
@@ -114,10 +115,6 @@ MONTH_VALUE = """CASE series
 END"""
 
 
-def _with_grids(pages: DataFrame) -> DataFrame:
-    return pages.selectExpr("document_id", "fetched_at", "feed", f"{once(html_tables('body'))} AS grids")
-
-
 def table_cells(pages: DataFrame) -> DataFrame:
     """One row per table cell of the HTML in ``body``, with its place, text, number and date."""
     tables = pages.selectExpr("document_id", f"posexplode({html_tables('body')}) AS (t, grid)")
@@ -140,7 +137,7 @@ def page_series(documents: DataFrame, kind: type[PageFeed] = PageFeed) -> DataFr
     picks = " ".join(f"WHEN '{name}' THEN {feed.picks()}" for name, feed in feeds.items())
     page = ("document_id", "fetched_at")
 
-    pages = _with_grids(of_feeds(documents, feeds))
+    pages = of_feeds(documents, feeds).selectExpr(*page, "feed", f"{once(html_tables('body'))} AS grids")
     tables = pages.selectExpr(*page, "feed", f"posexplode(CASE feed {chosen} END) AS (table_no, grid)")
     columns = tables.selectExpr(*page, "table_no", "grid", f"inline(CASE feed {picks} END)")
     rows = columns.selectExpr("* EXCEPT (grid)", "posexplode(slice(grid, 2, size(grid))) AS (row_no, cells)")

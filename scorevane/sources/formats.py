@@ -77,10 +77,11 @@ def publish_with_header(
 ) -> DataFrame:
     """Like ``publish`` for a CSV file whose ``header`` is free text. It is opened under ``schema``."""
     spark, path = frame.sparkSession, f"{folder}/{name}"
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+    # Names that differ only in case can be written by a case-sensitive session, but not scanned by this one.
+    clash = len({label.casefold() for label in header}) < len(header)
+    with session_settings(spark, {"spark.sql.caseSensitive": "true"} if clash else {}):
         write_table(frame.toDF(*header), path, "overwrite")
-    # Spark warns of every file whose header isn't the schema's, but can't scan names that differ only in case.
-    names = header if len({label.casefold() for label in header}) == len(header) else schema.names
+    names = schema.names if clash else header
     as_stored = StructType([StructField(label, field.dataType) for label, field in zip(names, schema)])
     return read_table(spark, path, as_stored, lineSep="\n").toDF(*schema.names)
 

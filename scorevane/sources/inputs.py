@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from scorevane.functions.tone import TONE_SCORES
 from scorevane.sources.formats import read_table
 
+# The unique id of a response, and its satisfaction score.
+KEY, TARGET = "row_id", "nps"
+
 # ``household_sheet`` and ``feature_rows`` gain columns over time, so their files state their schemas.
 SCHEMAS = {
     "survey": "row_id BIGINT, start_date DATE, year INT, month INT, state STRING, code STRING, nps DOUBLE",

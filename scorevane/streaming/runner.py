@@ -52,11 +52,11 @@ def replay(spark: SparkSession, data_dir: str, name: str, folder: str, batches:
     same files.
     """
     table, path = read_input(spark, data_dir, name), input_path(data_dir, name)
-    if files.count_files(spark, path) < batches:
-        path = f"{folder}/arrivals"
-        if not files.exists(spark, f"{path}.dealt"):
-            table.repartition(batches * max(table.rdd.getNumPartitions(), 1)).write.parquet(path, "overwrite")
-            files.write_text(spark, f"{path}.dealt", "")
+    dealt, marker = f"{folder}/arrivals", f"{folder}/arrivals.dealt"
+    if not files.exists(spark, marker) and files.count_files(spark, path) < batches:
+        table.repartition(batches * max(table.rdd.getNumPartitions(), 1)).write.parquet(dealt, "overwrite")
+        files.write_text(spark, marker, "")
+    path = dealt if files.exists(spark, marker) else path
     per_batch = max(round(files.count_files(spark, path) / batches), 1)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
 

@@ -1,0 +1,4 @@
+import os
+
+# Spinning BLAS threads would fight the JVM for the cores.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from scorevane.models import additive
 from scorevane.models.additive import SplineBasis
 from scorevane.plans.analysis import drivers
 from scorevane.plans.analysis.study import DriverStudy, choose_target, with_driver_score
@@ -69,7 +71,18 @@ def test_curves_are_the_terms_of_the_model(study):
         assert curve.slope.to_numpy() == pytest.approx(np.gradient(curve.effect) / np.gradient(curve.x))
 
 
-def test_permutation_losses_match_their_expected_value(study):
+def test_bands_cover_the_true_curve_as_often_as_they_claim(spark):
+    chance = np.random.default_rng(6)
+    table = pd.DataFrame(chance.uniform(size=(4000, 30))).add_prefix("x")
+    terms = np.sin(4 * table)
+    rows = table.assign(y=terms.sum(axis=1) + chance.normal(size=4000), split="train")
+    curves = additive.fit_additive(spark.createDataFrame(pa.table(rows)), list(table), "y").curves(100).to_pandas()
+    truth = np.sin(4 * curves.x) - curves.feature.map(terms.mean())
+    assert 0.92 < truth.between(curves.band_low, curves.band_high).mean() < 0.99
+
+
+def test_permutation_losses_match_their_expected_value(study, monkeypatch):
+    monkeypatch.setattr(additive, "PERMUTATION_BLOCK", 400)
     valid = study.model_rows.where("split = 'valid'").toPandas()
     effects = study.fit.model.effects(valid[study.features].to_numpy())
     errors = valid.nps.to_numpy() - study.fit.model.intercept - effects.sum(axis=1)
