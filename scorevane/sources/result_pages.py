@@ -4,6 +4,7 @@ Their fields are defined by how elements nest, which no Spark expression can fol
 tasks read each page with Python's own HTML parser and hand the raw texts back to Spark.
 """
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, TreeBuilder
@@ -27,6 +28,7 @@ SEARCH_DATE = ("span", "OSrXXb")
 # HTML elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+_ENDLESS_NUMBER = re.compile(r"&#\d{100,}")
 _LINKS = pa.list_(pa.struct({"url": pa.string(), "title": pa.string(), "date_text": pa.string()}))
 
 
@@ -40,7 +42,8 @@ class _Page(HTMLParser):
         self._parents = {}
         self.handle_data = self._builder.data
         self.root = self._open[0]
-        self.feed(body)
+        # The parser raises on "<![" and on endless character numbers; a browser sees a comment and a bad character.
+        self.feed(_ENDLESS_NUMBER.sub("&#xFFFD", body).replace("<![", "<! ["))
         self.close()
         self._close_down_to(0)
 

@@ -1,6 +1,7 @@
 """Spreadsheet (xlsx) files, which Spark has no source for. Tasks unpack the files; Spark does the rest."""
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -18,7 +19,11 @@ from scorevane.functions.sql import exprs, literal, quote
 
 _CELL = pa.struct({"col_no": pa.int32(), "cell_text": pa.string(), "cell_number": pa.float64()})
 _ROW = pa.struct({"sheet_no": pa.int32(), "sheet_name": pa.string(), "row_no": pa.int32(), "cells": pa.list_(_CELL)})
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
+_ROWS = pa.list_(_ROW)
+
+# What a damaged archive, and damaged XML inside it, can raise.
+_BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError)
+_DAMAGE = (*_BAD_ARCHIVE, ElementTree.ParseError, LookupError, OverflowError, ValueError)
 
 # Spreadsheets store a date as the number of days since this one.
 SERIAL_EPOCH = "TIMESTAMP_NTZ'1899-12-30 00:00:00'"
@@ -68,13 +73,13 @@ def _rows(data: bytes) -> Iterator[tuple]:
 
 
 def _unpack(files: pa.Array) -> pa.Array:
-    def rows_or_none(data: bytes | None) -> list[tuple] | None:
+    def rows_or_null(data: bytes | None) -> pa.Scalar:
         try:
-            return list(_rows(data or b""))
+            return pa.scalar(list(_rows(data or b"")), _ROWS)
         except _DAMAGE:
-            return None
+            return pa.scalar(None, _ROWS)
 
-    return pa.array([rows_or_none(data.as_py()) for data in files], pa.list_(_ROW))
+    return pa.array([rows_or_null(data.as_py()) for data in files], _ROWS)
 
 
 def parse_workbooks(documents: DataFrame) -> DataFrame:
@@ -83,7 +88,7 @@ def parse_workbooks(documents: DataFrame) -> DataFrame:
     A row has ``sheet_no``, ``sheet_name``, ``row_no`` and ``cells``; a cell has ``col_no`` and either
     ``cell_text`` or ``cell_number``.
     """
-    unpack = F.arrow_udf(_unpack, from_arrow_type(pa.list_(_ROW)))
+    unpack = F.arrow_udf(_unpack, from_arrow_type(_ROWS))
     parsed = documents.withColumn("parsed", F.explode(F.array(unpack("workbook"))))
     return parsed.selectExpr("*", "IF(parsed IS NULL, 'not_a_workbook', NULL) AS problem")
 
