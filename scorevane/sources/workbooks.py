@@ -73,13 +73,13 @@ def _rows(data: bytes) -> Iterator[tuple]:
 
 
 def _unpack(files: pa.Array) -> pa.Array:
-    def rows_or_null(data: bytes | None) -> pa.Scalar:
+    def rows_or_null(data: bytes | None) -> pa.Array:
         try:
-            return pa.scalar(list(_rows(data or b"")), _ROWS)
+            return pa.array([list(_rows(data or b""))], _ROWS)
         except _DAMAGE:
-            return pa.scalar(None, _ROWS)
+            return pa.nulls(1, _ROWS)
 
-    return pa.array([rows_or_null(data.as_py()) for data in files], _ROWS)
+    return pa.chunked_array([rows_or_null(data.as_py()) for data in files], _ROWS).combine_chunks()
 
 
 def parse_workbooks(documents: DataFrame) -> DataFrame:
