@@ -11,7 +11,7 @@ from scorevane.operators.columns import numeric_columns
 from scorevane.operators.layout import broadcast_if_small, small_frame
 from scorevane.operators.split import with_split
 from scorevane.plans.survey.features import build_feature_table
-from scorevane.plans.survey.scores import SCORED
+from scorevane.plans.survey.scores import SCORED, survey_head
 from scorevane.plans.training.forest import report_test
 from scorevane.plans.weather.regions import read_weather_by_month
 from scorevane.plans.weather.windows import WEATHER_FEATURES
@@ -66,14 +66,19 @@ def weather_experiment_job(
     data_dir: str,
     out_dir: str | None = None,
     experiment: str = "weather_only",
+    first_rows: int | None = None,
     trees: int = ForestSettings.n_estimators,
     max_depth: int = ForestSettings.max_depth,
 ) -> DataFrame:
-    """Measure how much of the score weather alone explains, and append the run to the run log in ``out_dir``."""
+    """Measure how much of the score weather alone explains, and append the run to the run log in ``out_dir``.
+
+    All responses are used, unless ``first_rows`` asks for a quick trial on the start of the export.
+    """
     inputs, settings = ForestInputs(WEATHER_FEATURES), ForestSettings(trees, max_depth)
     context = "struct(state, year, month) AS context"
     weather = checkpoint(read_weather_by_month(spark, data_dir).dropna().selectExpr(context, *WEATHER_FEATURES))
-    responses = read_input(spark, data_dir, "survey").where(SCORED).selectExpr(context, "row_id", "nps")
+    survey = survey_head(spark, data_dir, first_rows) if first_rows else read_input(spark, data_dir, "survey")
+    responses = survey.where(SCORED).selectExpr(context, "row_id", "nps")
     with tracked_run(spark, output_folder(spark, out_dir, "weather-experiment"), experiment, "forest") as run:
         forest, metrics = fit_by_context(responses, weather, inputs, settings, settings.random_state)
         run.log_params(asdict(settings) | {"model_type": "RandomForestRegressor"})

@@ -11,7 +11,7 @@ from scorevane.plans.weather.days import PLACE, current_days, parse_responses
 from scorevane.session import concurrently
 from scorevane.sources.keyed_table import KeyedTable
 from scorevane.sources.quarantine import parse_once, unusable, usable
-from scorevane.streaming.runner import BATCHES, UNTIL_DRAINED, StreamJob, Trigger, for_each_batch, replay
+from scorevane.streaming.runner import BATCHES, UNTIL_DRAINED, StreamJob, Trigger, for_each_batch, read_stream
 from scorevane.workspace import checkpoint, output_folder
 
 
@@ -72,7 +72,7 @@ def stream_weather_upsert(
 ) -> DataFrame:
     """Stream the weather responses into the stored daily table, and return it."""
     folder = output_folder(spark, out_dir, "stream-weather")
-    return start_weather_days(replay(spark, data_dir, "weather_responses", folder, batches), folder).result()
+    return start_weather_days(read_stream(spark, data_dir, "weather_responses", folder, batches), folder).result()
 
 
 def stream_fx_monthly(
@@ -84,5 +84,5 @@ def stream_fx_monthly(
 ) -> DataFrame:
     """Stream the daily currency documents into monthly mean rates, and return the stored table."""
     folder = output_folder(spark, out_dir, "stream-fx")
-    documents = replay(spark, data_dir, "macro_documents", folder, batches)
+    documents = read_stream(spark, data_dir, "macro_documents", folder, batches)
     return start_currency_months(documents, folder, currencies).result()

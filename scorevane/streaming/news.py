@@ -13,7 +13,7 @@ from scorevane.plans.news.articles import BY_ARRIVAL, COLLECTION_START, PUBLISHE
 from scorevane.session import concurrently
 from scorevane.sources.keyed_table import KeyedTable
 from scorevane.streaming import runner
-from scorevane.streaming.runner import BATCHES, UNTIL_DRAINED, StreamJob, Trigger, replay
+from scorevane.streaming.runner import BATCHES, UNTIL_DRAINED, StreamJob, Trigger, read_stream
 from scorevane.workspace import checkpoint, output_folder
 
 LINK_TONES = "url STRING, record STRUCT<loaded_at: TIMESTAMP_NTZ, article_id: BIGINT, month: DATE, points: BIGINT>"
@@ -85,7 +85,7 @@ def stream_url_dedup(
 ) -> DataFrame:
     """Stream the articles into a table that has every link once, and return it."""
     folder = output_folder(spark, out_dir, "stream-links")
-    return start_new_links(replay(spark, data_dir, "news_articles", folder, batches), folder).result()
+    return start_new_links(read_stream(spark, data_dir, "news_articles", folder, batches), folder).result()
 
 
 def stream_weekly_counts(
@@ -93,7 +93,7 @@ def stream_weekly_counts(
 ) -> DataFrame:
     """Stream the articles into counts per source and seven-day tile, and return the stored table."""
     folder = output_folder(spark, out_dir, "stream-weekly-counts")
-    return start_weekly_counts(replay(spark, data_dir, "news_articles", folder, batches), folder).result()
+    return start_weekly_counts(read_stream(spark, data_dir, "news_articles", folder, batches), folder).result()
 
 
 def stream_news_tone(
@@ -101,4 +101,4 @@ def stream_news_tone(
 ) -> DataFrame:
     """Stream the articles into the monthly tone of the news, and return the stored table."""
     folder = output_folder(spark, out_dir, "stream-news-tone")
-    return start_monthly_tone(replay(spark, data_dir, "news_articles", folder, batches), folder).result()
+    return start_monthly_tone(read_stream(spark, data_dir, "news_articles", folder, batches), folder).result()

@@ -44,7 +44,7 @@ class StreamJob:
         return self.read()
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = BATCHES) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = BATCHES) -> DataFrame:
     """An input table as a stream of about ``batches`` batches.
 
     A table of enough files is streamed where it lies, and files added to it later arrive as new

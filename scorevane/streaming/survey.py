@@ -7,7 +7,7 @@ from scorevane.plans.survey.features import SIDE_FEATURES, SideSources
 from scorevane.plans.survey.scores import REGION_MONTH, monthly_scores
 from scorevane.plans.survey.validation import accepted, rejected, with_verdict
 from scorevane.plans.training.forest import saved_forest
-from scorevane.streaming.runner import BATCHES, UNTIL_DRAINED, StreamJob, Trigger, append_to, replay, upsert_into
+from scorevane.streaming.runner import BATCHES, UNTIL_DRAINED, StreamJob, Trigger, append_to, read_stream, upsert_into
 from scorevane.workspace import output_folder
 
 
@@ -38,7 +38,7 @@ def stream_survey_features(
 ) -> DataFrame:
     """Validate and enrich the survey as a stream, and return the feature table."""
     folder = output_folder(spark, out_dir, "stream-survey-features")
-    responses = replay(spark, data_dir, "survey", folder, batches)
+    responses = read_stream(spark, data_dir, "survey", folder, batches)
     return start_survey_features(responses, SideSources.read(spark, data_dir), folder).result()
 
 
@@ -47,7 +47,7 @@ def stream_nps_monthly(
 ) -> DataFrame:
     """Stream the survey into the mean score per region and month, and return the stored table."""
     folder = output_folder(spark, out_dir, "stream-nps-monthly")
-    return start_monthly_scores(replay(spark, data_dir, "survey", folder, batches), folder).result()
+    return start_monthly_scores(read_stream(spark, data_dir, "survey", folder, batches), folder).result()
 
 
 def stream_forest_scoring(
@@ -56,4 +56,4 @@ def stream_forest_scoring(
     """Stream the modelling file through the saved forest, and return the stored predictions."""
     folder = output_folder(spark, out_dir, "stream-forest-scoring")
     forest = saved_forest(spark, data_dir, model_dir)
-    return start_scoring(replay(spark, data_dir, "feature_rows", folder, batches), forest, folder).result()
+    return start_scoring(read_stream(spark, data_dir, "feature_rows", folder, batches), forest, folder).result()

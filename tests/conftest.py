@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from scorevane.session import get_session
 from tests.tables import roughen
@@ -22,7 +23,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = get_session(
+    session = SparkSession.getActiveSession() or get_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
