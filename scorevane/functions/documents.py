@@ -21,7 +21,7 @@ _TAG = rf"</?[A-Za-z][\w-]*{_ATTRIBUTES}"
 
 # Character references by what follows the ampersand. Spark searches a map from its start, so the usual
 # ones come first. The numbers 128 to 159 stand for Windows-1252 characters.
-_REFERENCES = (
+_ENTITIES = (
     {name: html5[name] for name in ("nbsp;", "amp;", "quot;", "lt;", "gt;")}
     | {f"#{code};": html.unescape(f"&#{code};") for code in range(128, 160)}
     | html5
@@ -47,9 +47,9 @@ def xml_document(body: str, fields: str) -> str:
 
 def decode_entities(text: str) -> str:
     """HTML text with named and numeric character references replaced by their characters."""
-    reference = r"#\d{1,7};?|#[xX]\p{XDigit}{1,6};?|[A-Za-z][A-Za-z0-9]*;?"
-    pieces = f"regexp_extract_all({text}, {literal(f'&(?:{reference})|&|[^&]+')}, 0)"
-    table = f"from_json({literal(json.dumps(_REFERENCES, ensure_ascii=False))}, 'MAP<STRING, STRING>')"
+    entity = r"#\d{1,7};?|#[xX]\p{XDigit}{1,6};?|[A-Za-z][A-Za-z0-9]*;?"
+    pieces = f"regexp_extract_all({text}, {literal(f'&(?:{entity})|&|[^&]+')}, 0)"
+    table = f"from_json({literal(json.dumps(_ENTITIES, ensure_ascii=False))}, 'MAP<STRING, STRING>')"
     digits = r"regexp_extract(piece, r'\p{XDigit}+', 0)"
     code = f"int(conv({digits}, IF(piece RLIKE '[xX]', 16, 10), 10))"
     numbered = f"""IF({code} BETWEEN 1 AND {0x10FFFF} AND {code} NOT BETWEEN {0xD800} AND {0xDFFF},

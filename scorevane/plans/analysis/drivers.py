@@ -1,4 +1,4 @@
-"""The results of the driver study on the modelling file.
+"""What drives the score in the modelling file: the results of the study, one function each.
 
 Each function runs the study as far as it needs to. To get several results from one fit, use ``DriverStudy``.
 """

@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 DEFAULT_TARGETS = (TARGET, "target")
 CURVE_POINTS = 100
 
-# The measures that make up the driver score, with their weights.
+# The measures that make up ``driver_score``, with their weights.
 SCORE_WEIGHTS = {"abs_spearman": 0.2, "avg_abs_elasticity": 0.4, "perm_importance_mean": 0.4}
 
 
