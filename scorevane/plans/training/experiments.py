@@ -48,7 +48,7 @@ def survey_to_model_job(
     out_dir: str | None = None,
     split_seed: int = 42,
     trees: int = ForestSettings.n_estimators,
-    max_depth: int = ForestSettings.max_depth,
+    max_depth: int | None = None,
 ) -> DataFrame:
     """Go from raw responses and side sources to a forest, saved as ``model``, and its test metrics."""
     folder = output_folder(spark, out_dir, "survey-to-model")
@@ -68,7 +68,7 @@ def weather_experiment_job(
     experiment: str = "weather_only",
     first_rows: int | None = None,
     trees: int = ForestSettings.n_estimators,
-    max_depth: int = ForestSettings.max_depth,
+    max_depth: int | None = None,
 ) -> DataFrame:
     """Measure how much of the score weather alone explains, and append the run to the run log in ``out_dir``.
 
@@ -81,7 +81,7 @@ def weather_experiment_job(
     responses = survey.where(SCORED).selectExpr(context, "row_id", "nps")
     with tracked_run(spark, output_folder(spark, out_dir, "weather-experiment"), experiment, "forest") as run:
         forest, metrics = fit_by_context(responses, weather, inputs, settings, settings.random_state)
-        run.log_params(asdict(settings) | {"model_type": "RandomForestRegressor"})
+        run.log_params(asdict(forest.settings) | {"model_type": "RandomForestRegressor"})
         run.log_metrics({"rmse": metrics.rmse, "r2": metrics.r2})
         forest.save(spark, f"{run.artifacts}/model")
         examples = weather.drop("context")
