@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def new_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name under ``parent``. That folder alone is removed when the application ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Write one file, making its folders."""
     system, location = _locate(spark, path)

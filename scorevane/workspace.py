@@ -10,9 +10,11 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from scorevane.functions.sql import exprs
-from scorevane.session import is_local
+from scorevane.session import is_local, session_settings
+from scorevane.sources.files import new_scratch_folder
 
 _CHOOSING_FOLDER = threading.Lock()
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,3 +49,22 @@ def measured_checkpoint(frame: DataFrame, *metrics: str) -> tuple[DataFrame, dic
     """Checkpoint ``frame`` and return it with the values of ``metrics``, taken in the same pass."""
     frame, observation = observed(frame, *metrics)
     return checkpoint(frame), observation.get
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table in the shared folder, which lasts as long as the application.
+
+    Unlike a checkpoint it is compressed and can be read column by column, which suits large results. The
+    shuffle files behind it are freed as soon as it is written.
+    """
+    spark = frame.sparkSession
+    path = f"{new_scratch_folder(spark, shared_folder(spark))}/table"
+    with session_settings(spark, _FREE_SHUFFLES):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def measured_store(frame: DataFrame, *metrics: str) -> tuple[DataFrame, dict]:
+    """Store ``frame`` and return it with the values of ``metrics``, taken in the same pass."""
+    frame, observation = observed(frame, *metrics)
+    return stored(frame), observation.get
