@@ -70,12 +70,14 @@ def with_text_columns(
     """Add the columns that ``step`` computes for each portion of texts. They replace columns of the same name."""
     added = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(added)
-    carried = [field for field in frame.schema if field.name.lower() not in added.names]
-    names = [field.name for field in carried]
+    # ``mapInArrow`` can't take a column with a dot or a backtick in its name.
+    plain = frame.toDF(*(name if name.isidentifier() else f"column {n}" for n, name in enumerate(frame.columns)))
+    carried = plain.drop(*added.names).schema
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches, text):
-            columns = batch.select(names).columns + record_batch(step(batch), arrow_fields).columns
-            yield pa.record_batch(columns, names=names + arrow_fields.names)
+            columns = batch.select(carried.names).columns + record_batch(step(batch), arrow_fields).columns
+            yield pa.record_batch(columns, names=carried.names + added.names)
 
-    return frame.mapInArrow(extend, StructType(carried + added.fields))
+    extended = plain.mapInArrow(extend, StructType(carried.fields + added.fields))
+    return extended.toDF(*frame.drop(*added.names).columns, *added.names)
