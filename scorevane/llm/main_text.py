@@ -4,31 +4,39 @@ The pages of a host are turned into token streams and concatenated. The suffix a
 every long substring, on how many distinct pages it stands. Blocks covered by widely repeated substrings are the
 host's template and go; the unique runs stay.
 
-Repetition can't tell everything. Reader comments and rotating adverts are unique, and an article may be posted
+A large host is dealt into shards, each with a suffix array of its own. The shards propose the substrings that
+are frequent among their pages, and then all count those proposals, so the result is that of one array.
+
+Repetition can't tell everything. Reader comments and rare adverts are unique, and an article may be posted
 twice. So what the markup calls furniture goes as well, and text that it calls the article needs far more
 repeats to count as template.
 """
 
-import itertools
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from scorevane.llm.arrays import bounds_of, lists, mix, owners, run_bounds, sums_between
-from scorevane.llm.batches import Columns, map_batches, whole_groups
+from scorevane.llm.arrays import bounds_of, bytes_of, lists, mix, owners, run_bounds, sums_between
+from scorevane.llm.batches import Columns, map_texts, record_batch
 from scorevane.llm.html_blocks import FURNITURE, PLAIN, text_blocks
 from scorevane.llm.suffix_array import suffix_array
 from scorevane.llm.urls import host_of
-from scorevane.llm.words import Words
+from scorevane.llm.words import Words, window_hashes
 from scorevane.operators.layout import broadcast_if_small
 
-RESULT = "page_id BIGINT, url STRING, text STRING, n_blocks BIGINT, n_repeated_blocks BIGINT, n_furniture_blocks BIGINT"
+PARSED = "host STRING, shard BIGINT, host_pages BIGINT, page_id BIGINT, url STRING, lines STRING, zones BINARY"
+COUNTS = pa.schema({"host": pa.string(), "fingerprint": pa.int64(), "pages": pa.int64()})
+RESULT = pa.schema(
+    {"page_id": pa.int64(), "url": pa.string(), "text": pa.string()}
+    | dict.fromkeys(("n_blocks", "n_repeated_blocks", "n_furniture_blocks"), pa.int64())
+)
+
 # What a page counts as beside its own bytes, so that a shard can't hold endless empty pages.
 PAGE_BYTES = 256
 # A repeated block with this many times the words of all its page's unique blocks is taken for the article.
@@ -39,9 +47,8 @@ COPY_RATIO = 3
 class TemplateSettings:
     """A block is template if ``min_cover`` of its words lie in substrings of ``min_tokens`` on enough pages.
 
-    Enough is ``min_pages`` and ``min_share`` of the host's distinct pages, or the article values for a block that
-    the markup puts in the main text. A host of over ``shard_bytes`` of HTML is dealt at random into shards of that
-    size, each with a suffix array of its own; the shares then hold per shard.
+    Enough is ``min_pages`` and ``min_share`` of the host's pages, or the higher article values for a block that
+    the markup puts in the main text. ``shard_bytes`` bounds the HTML in a task and doesn't change the result.
     """
 
     min_tokens: int = 8
@@ -57,100 +64,131 @@ def extract_main_text(pages: DataFrame, settings: TemplateSettings = TemplateSet
     """``page_id``, ``url`` and the main ``text`` of each row with an ``html``, one block to a line.
 
     Of a page's ``n_blocks``, ``n_repeated_blocks`` went as the host's template and ``n_furniture_blocks`` more for
-    their markup. Copies of a page count as one page, and a page isn't emptied because its article is repeated.
+    their markup. A page isn't emptied because its article is repeated.
 
-    Null or empty HTML gives an empty text. Pages without a host are treated as one host. Ids aren't interpreted,
-    so null and repeated ones each give a row. Other columns are ignored.
+    Null or empty HTML gives an empty text. Pages without a host are treated as one host. Ids aren't interpreted:
+    every row is a page, so repeated rows are copies and each gives a row. Other columns are ignored.
     """
     pages = pages.selectExpr("bigint(page_id) AS page_id", "url", "html", f"{host_of('url')} AS host")
-    shards = f"ceil(sum(coalesce(octet_length(html), 0) + {PAGE_BYTES}) / {settings.shard_bytes}) AS shards"
-    large = broadcast_if_small(pages.groupBy("host").agg(F.expr(shards)).where("shards > 1"))
-    shard = "xxhash64(host, pmod(xxhash64(page_id, url), coalesce(shards, 1))) AS shard"
-    dealt = pages.join(large, "host", "left").selectExpr(shard, "page_id", "url", "html")
+    size = f"ceil(sum(coalesce(octet_length(html), 0) + {PAGE_BYTES}) / {settings.shard_bytes}) AS shards"
+    hosts = pages.groupBy("host").agg(F.expr(size), F.count("*").alias("host_pages"))
+    divided = broadcast_if_small(hosts.where("shards > 1"))
+    shard = "pmod(xxhash64(page_id, url), coalesce(shards, 1)) AS shard"
+    dealt = pages.join(divided, "host", "left").selectExpr("host", shard, "host_pages", "page_id", "url", "html")
+    # All three passes read this one shuffle.
+    shards = map_texts(dealt, _parse, PARSED, text="html").groupBy("host", "shard")
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in whole_groups(batches, "shard"):
-            for start, end in itertools.pairwise(run_bounds(batch["shard"].to_numpy()).tolist()):
-                rows = batch[start:end]
-                yield rows["page_id"], rows["url"], *_Site(rows["html"].to_pylist()).main_texts(settings)
+    def told_to_all_shards(counts: DataFrame, share: float) -> GroupedData:
+        totals = counts.groupBy("host", "fingerprint").agg(F.sum("pages").alias("pages")).join(divided, "host")
+        frequent = totals.where(f"pages >= floor({share} * host_pages)")
+        every_shard = "explode(sequence(0L, shards - 1)) AS shard"
+        return frequent.selectExpr("host", every_shard, "fingerprint", "pages").groupBy("host", "shard")
 
-    return map_batches(dealt.repartition("shard").sortWithinPartitions("shard"), extract, RESULT)
+    def propose(rows: pa.Table) -> pa.Table:
+        return COUNTS.empty_table() if rows["host_pages"].null_count else _Shard(rows, settings).proposals()
 
+    def count(rows: pa.Table, proposals: pa.Table) -> pa.Table:
+        return _Shard(rows, settings).counts_of(proposals) if len(rows) and len(proposals) else COUNTS.empty_table()
 
-class _Site:
-    """The blocks of the pages of one host, or of one shard of it."""
+    def extract(rows: pa.Table, frequent: pa.Table) -> pa.Table:
+        return _Shard(rows, settings).main_texts(frequent) if len(rows) else RESULT.empty_table()
 
-    def __init__(self, pages: list[str | None]):
-        parsed = [text_blocks(page or "") for page in pages]
-        blocks = list(itertools.chain.from_iterable(parsed))
-        self.page_bounds = bounds_of([len(page) for page in parsed])
-        self.page_of = owners(self.page_bounds)
-        self.texts = pa.array([block.text for block in blocks], pa.string())
-        # A block's tokens are its tag and its words.
-        self.tokens = Words(pa.array([f"<{block.tag}> {block.text}" for block in blocks], pa.string()))
+    proposed = shards.applyInArrow(propose, from_arrow_schema(COUNTS))
+    counted = shards.cogroup(told_to_all_shards(proposed, settings.min_share / 2)).applyInArrow(count, proposed.schema)
+    return shards.cogroup(told_to_all_shards(counted, settings.min_share)).applyInArrow(extract, from_arrow_schema(RESULT))
 
-        # A page's content is its most definite zone that has text.
-        zones = np.array([block.zone for block in blocks], np.int64)
-        content_zone = np.full(len(pages), PLAIN)
-        np.maximum.at(content_zone, self.page_of, np.where(zones == FURNITURE, PLAIN, zones))
-        self.is_content = zones == content_zone[self.page_of]
-        self.is_article = self.is_content & (zones != PLAIN)
-        copies = self._joined(self.is_content).dictionary_encode()
-        self.distinct_pages, self.original_of = len(copies.dictionary), copies.indices.to_numpy()
 
-    def _joined(self, chosen: np.ndarray) -> pa.Array:
-        return pc.binary_join(lists(bounds_of(chosen)[self.page_bounds], self.texts.filter(chosen)), "\n")
+def _parse(batch: pa.RecordBatch) -> Columns:
+    """A page's token stream has a line for each block: its tag and its words."""
+    pages = [text_blocks(page or "") for page in batch["html"].to_pylist()]
+    lines = ["".join(f"<{block.tag}> {block.text}\n" for block in page) for page in pages]
+    return *batch.drop_columns("html").columns, lines, [bytes(block.zone for block in page) for page in pages]
 
-    def _per_page(self, values: np.ndarray) -> np.ndarray:
-        return sums_between(values, self.page_bounds)
 
-    def support(self, length: int) -> np.ndarray:
-        """For each token, the most distinct pages that share a substring of ``length`` tokens around it."""
-        page_ends = self.tokens.bounds[self.page_bounds[1:]]
-        numbers = np.arange(len(page_ends))
+class _Shard:
+    """The pages of one host, or of one shard of it, with the suffix array of their tokens."""
+
+    def __init__(self, rows: pa.Table, settings: TemplateSettings):
+        self.rows, self.settings = rows.combine_chunks().to_batches()[0], settings
+        self.zones, self.page_bounds = bytes_of(self.rows["zones"])
+        self.page_of = owners(self.page_bounds)
+        lines = pc.split_pattern(self.rows["lines"], "\n").flatten()
+        self.lines = lines.filter(pc.not_equal(lines, ""))
+        self.tokens = Words(self.lines)
+
         # A token of its own closes each page, so that no repeat runs on into the next.
-        stream = np.insert(self.tokens.hashes(), page_ends, mix(numbers))
-        page = self.original_of[owners(np.append(0, page_ends + numbers + 1))]
-
-        suffixes, bounds = suffix_array(stream, length)
-        interval = owners(bounds)
-        pairs = np.sort(interval * self.distinct_pages + page[suffixes])
-        starting_here = np.empty(len(stream), np.int64)
-        starting_here[suffixes] = np.bincount(pairs[run_bounds(pairs)[:-1]] // self.distinct_pages)[interval]
+        page_ends, numbers = self.tokens.bounds[self.page_bounds[1:]], np.arange(len(rows))
+        stream = np.insert(self.tokens.hashes(), page_ends, mix(numbers + (rows["shard"][0].as_py() << 32)))
+        self.closers = page_ends + numbers
+        self.suffixes, bounds = suffix_array(stream, settings.min_tokens)
+
+        # Each interval of the array is one substring.
+        self.interval_of = owners(bounds)
+        visits = np.sort(self.interval_of * len(rows) + owners(np.append(0, self.closers + 1))[self.suffixes])
+        self.pages = np.bincount(visits[run_bounds(visits)[:-1]] // len(rows))
+        padded = np.append(stream, np.zeros(settings.min_tokens, np.uint64))
+        self.fingerprints = window_hashes(padded, settings.min_tokens)[self.suffixes[bounds[:-1]]].view(np.int64)
+
+    def _counts(self, chosen: np.ndarray) -> pa.Table:
+        host = pa.repeat(self.rows["host"][0], chosen.sum())
+        return pa.table(record_batch([host, self.fingerprints[chosen], self.pages[chosen]], COUNTS))
+
+    def proposals(self) -> pa.Table:
+        """The substrings with half the needed share here.
+
+        All shards together withhold less than half the share of any substring, so one that is frequent in the host
+        is reported with more than the other half. Few substrings can be, however large the host is.
+        """
+        return self._counts(self.pages >= self.settings.min_share / 2 * len(self.rows))
+
+    def counts_of(self, proposals: pa.Table) -> pa.Table:
+        """The pages here on which each proposed substring stands."""
+        return self._counts(pc.is_in(self.fingerprints, proposals["fingerprint"]).to_numpy(zero_copy_only=False))
+
+    def _block_support(self, frequent: pa.Table) -> np.ndarray:
+        """For each block, the most pages on which enough of its words are repeated."""
+        in_host = frequent["pages"].take(pc.index_in(self.fingerprints, frequent["fingerprint"]))
+        starting_here = np.empty(len(self.suffixes), np.int64)
+        starting_here[self.suffixes] = np.maximum(self.pages, in_host.fill_null(0).to_numpy())[self.interval_of]
         support = starting_here.copy()
-        for shift in range(1, length):
+        for shift in range(1, self.settings.min_tokens):
             np.maximum(support[shift:], starting_here[:-shift], out=support[shift:])
-        return np.delete(support, page_ends + numbers)
-
-    def template(self, settings: TemplateSettings) -> np.ndarray:
-        """Whether each block is boilerplate of the host."""
-        support = self.support(settings.min_tokens)
-        words = self.tokens.counts - 1
-
-        def covered_on(pages: np.ndarray) -> np.ndarray:
-            repeated = support >= pages[self.tokens.text_of]
-            repeated[self.tokens.bounds[:-1]] = False
-            return sums_between(repeated, self.tokens.bounds) >= settings.min_cover * words
-
-        usual = max(settings.min_pages, math.ceil(settings.min_share * self.distinct_pages))
-        strict = max(settings.min_article_pages, math.ceil(settings.min_article_share * self.distinct_pages))
-        needed = np.where(self.is_article, strict, usual)
-        template = covered_on(needed)
-
-        # If even a page's longest block is repeated, the page is a near copy: template must be commoner than that.
-        content_words = words * self.is_content
-        longest = np.zeros(len(self.page_bounds) - 1, np.int64)
-        np.maximum.at(longest, self.page_of, content_words)
-        unique_words = self._per_page(content_words * ~template)
-        copied = template & self.is_content & (words == longest[self.page_of])
-        copied &= words > COPY_RATIO * unique_words[self.page_of]
-        copies = np.zeros(len(longest), np.int64)
-        middle = (self.tokens.bounds[:-1] + self.tokens.bounds[1:]) // 2
-        np.maximum.at(copies, self.page_of[copied], support[middle[copied]])
-        return covered_on(np.maximum(needed, copies[self.page_of] + 1))
-
-    def main_texts(self, settings: TemplateSettings) -> Columns:
-        """Each page's text, and its numbers of blocks: all, template, and other furniture."""
-        template = self.template(settings)
-        counts = np.diff(self.page_bounds), self._per_page(template), self._per_page(~template & ~self.is_content)
-        return self._joined(self.is_content & ~template), *counts
+
+        support = np.delete(support, self.closers)
+        support[self.tokens.bounds[:-1]] = 0
+        limit = support.max(initial=0) + 1
+        ascending = np.sort(self.tokens.text_of * limit + support) % limit
+        enough = np.ceil(self.settings.min_cover * (self.tokens.counts - 1)).astype(np.int64)
+        return ascending[self.tokens.bounds[1:] - np.maximum(enough, 1)]
+
+    def _per_page(self, values: np.ndarray) -> np.ndarray:
+        return sums_between(values, self.page_bounds)
+
+    def _page_maximum(self, values: np.ndarray) -> np.ndarray:
+        """For each block, the greatest of the non-negative values on its page."""
+        greatest = np.zeros(len(self.rows), values.dtype)
+        np.maximum.at(greatest, self.page_of, values)
+        return greatest[self.page_of]
+
+    def _template(self, support: np.ndarray, is_content: np.ndarray) -> np.ndarray:
+        settings, pages = self.settings, self.rows["host_pages"][0].as_py() or len(self.rows)
+        usual = max(settings.min_pages, math.ceil(settings.min_share * pages))
+        strict = max(usual, settings.min_article_pages, math.ceil(settings.min_article_share * pages))
+        repeated = support >= np.where(is_content & (self.zones != PLAIN), strict, usual)
+
+        # If even its longest block is repeated, a page is one of several copies, and template is commoner than they.
+        words = (self.tokens.counts - 1) * is_content
+        unique_words = self._per_page(words * ~repeated)[self.page_of]
+        copied = repeated & (words == self._page_maximum(words)) & (words > COPY_RATIO * unique_words)
+        return repeated & (support > self._page_maximum(support * copied))
+
+    def main_texts(self, frequent: pa.Table) -> pa.Table:
+        """The result for these pages, given the host's counts of its frequent substrings if it is divided."""
+        # A page's content is its most definite zone that has text.
+        is_content = self.zones == self._page_maximum(np.where(self.zones == FURNITURE, PLAIN, self.zones))
+        template = self._template(self._block_support(frequent), is_content)
+        kept = is_content & ~template
+        texts = pc.list_element(pc.split_pattern(self.lines.filter(kept), " ", max_splits=1), 1)
+        texts = pc.binary_join(lists(bounds_of(kept)[self.page_bounds], texts.cast(pa.string())), "\n")
+        counts = np.diff(self.page_bounds), self._per_page(template), self._per_page(~template & ~is_content)
+        return pa.table(record_batch([self.rows["page_id"], self.rows["url"], texts, *counts], RESULT))
