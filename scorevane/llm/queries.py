@@ -49,13 +49,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document. Without a ``cache_dir`` the run starts from an empty cache of its own."""
     counted = count_tokens(_texts(spark, data_dir), COUNT_MODEL, output_folder(spark, cache_dir, "token-cache"))
-    return counted.selectExpr(
-        "doc_id",
-        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
-        "n_tokens",
-        f"n_tokens > {TOKEN_LIMIT} AS over_limit",
-        "cache_hit",
-    )
+    return counted.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {TOKEN_LIMIT} AS over_limit", "cache_hit")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 from scorevane.functions.sql import exprs, literal
 from scorevane.llm.arrays import mix, run_bounds
 from scorevane.llm.batches import Columns, map_batches, map_texts, whole_groups
-from scorevane.llm.rows import DOCUMENT_KEY, attach, keyed
+from scorevane.llm.rows import DOCUMENT_KEY, keyed
 from scorevane.llm.words import Words
 from scorevane.operators.layout import broadcast_if_small
 from scorevane.operators.ordering import with_rank
 from scorevane.workspace import measured_checkpoint, stored
 
 KEY = DOCUMENT_KEY | {"variant": "xxhash64(source IS NULL, source, text)"}
-UNIT = "id BIGINT, variant BIGINT, source STRING, size BIGINT, mass BIGINT, leaves BIGINT, fraction DOUBLE"
+SIZES = "id BIGINT, variant BIGINT, doc_id BIGINT, source STRING, size BIGINT"
+# What is rounded: the ``rows`` that are equal in id, source and text.
+UNIT = f"{SIZES}, rows BIGINT, mass BIGINT, leaves BIGINT, fraction DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -50,22 +52,33 @@ class MixSettings:
 
 
 def plan_mix(documents: DataFrame, settings: MixSettings) -> DataFrame:
-    """Add ``size`` in words, the source's ``source_size`` and ``target``, and the whole number of ``copies``.
+    """For each row ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target`` and ``copies``.
 
     Sources share the volume by weight. A target stops at ``max_copies`` times its source's size, and the excess
     is shared among the others. The words taken from a source differ from its target by at most half of one
     document. The plan depends on the rows and the seed alone, not on their order or partitions.
 
     Null is a source of its own. A null or wordless text has size 0 and no copies. ``doc_id`` may be null or
-    repeated; rows equal in id, source and text are rounded as one document. Other columns pass through
-    unless the result has one of their name.
+    repeated; rows equal in id, source and text are rounded as one document. Other columns are ignored.
     """
+    row = "struct(doc_id, source, size, source_size, target, copies)"
+    return _rounded_units(documents, settings).selectExpr(f"inline(array_repeat({row}, int(rows)))")
+
+
+def mix_sources(documents: DataFrame, settings: MixSettings) -> DataFrame:
+    """The mix itself: every row of ``documents``, with all its columns, as often as ``plan_mix`` says."""
+    taken = broadcast_if_small(_rounded_units(documents, settings).where("copies > 0").select(*KEY, "copies"))
+    rows = keyed(documents, KEY, "struct(*) AS document").join(taken, list(KEY))
+    return rows.selectExpr("inline(array_repeat(document, copies))")
+
+
+def _rounded_units(documents: DataFrame, settings: MixSettings) -> DataFrame:
     sizes = map_texts(
-        keyed(documents, KEY, "string(source) AS source", "text"),
+        keyed(documents, KEY, "doc_id", "string(source) AS source", "text"),
         lambda batch: (*batch.drop_columns("text").columns, Words(batch["text"]).counts),
-        "id BIGINT, variant BIGINT, source STRING, size BIGINT",
+        SIZES,
     )
-    units = stored(sizes.groupBy(*KEY, "source", "size").agg(F.sum("size").alias("mass")))
+    units = stored(sizes.groupBy(*sizes.columns).agg(*exprs("count(*) AS rows", "sum(size) AS mass")))
     sources = units.groupBy("source").agg(
         *exprs("sum(mass) AS source_size", f"ceil(count(*) / {settings.fan_in}) AS leaves")
     )
@@ -75,19 +88,9 @@ def plan_mix(documents: DataFrame, settings: MixSettings) -> DataFrame:
     def with_source(rows: DataFrame) -> DataFrame:
         return rows.join(sources, F.expr("source <=> name"))
 
-    fractions = with_source(units).selectExpr(*KEY, "source", "size", "mass", "leaves", "rate % 1 AS fraction")
+    fractions = with_source(units).selectExpr(*units.columns, "leaves", "rate % 1 AS fraction")
     rounded = reduce(DataFrame.union, _reduction_tree(fractions, measured["leaves"] or 1, settings))
-    plan = with_source(rounded.drop("leaves")).selectExpr(
-        *KEY, "size", "source_size", "target", "int(IF(size > 0, floor(rate) + fraction, 0)) AS copies"
-    )
-    added = {name: name for name in ("size", "source_size", "target", "copies")}
-    return attach(documents, broadcast_if_small(plan), KEY, **added)
-
-
-def mix_sources(documents: DataFrame, settings: MixSettings) -> DataFrame:
-    """The mix itself: every row of ``documents``, with all its columns, as often as ``plan_mix`` says."""
-    rows = plan_mix(documents.selectExpr("doc_id", "source", "text", "struct(*) AS document"), settings)
-    return rows.selectExpr("inline(array_repeat(document, copies))")
+    return with_source(rounded).withColumn("copies", F.expr("int(IF(size > 0, floor(rate) + fraction, 0))"))
 
 
 def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:

@@ -13,9 +13,10 @@ import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorevane.functions.text import WHITE_SPACE
 from scorevane.llm.arrays import binaries, bytes_of, portions, sums_between
 from scorevane.llm.batches import Columns, map_batches
-from scorevane.llm.rows import DOCUMENT_KEY, attach, keyed
+from scorevane.llm.rows import DOCUMENT_KEY, keyed
 from scorevane.llm.tokenizer_files import read_tokenizer
 from scorevane.operators.layout import broadcast_if_small
 from scorevane.sources.files import exists
@@ -33,12 +34,10 @@ CACHE = "digest BINARY, n_tokens BIGINT"
 
 # The text within which a repeated word is encoded once, and the text handed to the library in one call.
 SHARING_BYTES, CALL_BYTES = 16 << 20, 128 << 10
-# The characters that Unicode counts as white space.
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
 
 
 def count_tokens(documents: DataFrame, tokenizer: str, cache_dir: str, normalisation: str = "exact") -> DataFrame:
-    """Add ``n_tokens`` for each ``text``, and ``cache_hit``: whether an earlier run had counted it.
+    """For each row its ``doc_id``, the ``n_bytes`` and ``n_tokens`` of its ``text``, and whether it was a ``cache_hit``.
 
     ``tokenizer`` is a ``.json`` file of the tokenizers library or a SentencePiece ``.model``. Texts are counted
     whole, without added special tokens. The cache is a Parquet table in ``cache_dir``, keyed by the SHA-256 of
@@ -46,7 +45,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache_dir: str, normalisa
     miss is encoded once and appended; entries that two runs both appended do no harm.
 
     Null counts as empty. ``doc_id`` only picks which copy of a text is encoded, and may be null or repeated.
-    Other columns pass through unless the result has one of their name.
+    Other columns are ignored.
     """
     spark, content = documents.sparkSession, NORMALISATIONS[normalisation]
     model, is_json = read_tokenizer(spark, tokenizer), tokenizer.endswith(".json")
@@ -55,7 +54,8 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache_dir: str, normalisa
     folder = f"{cache_dir.rstrip('/')}/tokenizer={version}"
 
     digest = f"unhex(sha2({content}, 256))"
-    keys = stored(keyed(documents, DOCUMENT_KEY, f"{digest} AS digest").distinct())
+    keys = keyed(documents, DOCUMENT_KEY, "doc_id", f"{digest} AS digest", "bigint(octet_length(text)) AS n_bytes")
+    keys = stored(keys.fillna({"n_bytes": 0}))
     wanted = keys.groupBy("digest").agg(F.expr("min(struct(id, variant)) AS first"))
     wanted, measured = measured_store(
         wanted.join(_read_cache(spark, folder), "digest", "left"), "count(*) AS texts", "count(n_tokens) AS hits"
@@ -69,8 +69,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache_dir: str, normalisa
         fresh = stored(_encode(texts.selectExpr(f"{digest} AS digest", f"{content} AS text"), model, is_json))
         fresh.hint("rebalance").write.parquet(folder, mode="append")
         counts = counts.union(fresh.distinct().selectExpr("*", "false AS cache_hit"))
-    found = keys.join(counts, "digest").drop("digest")
-    return attach(documents, broadcast_if_small(found), DOCUMENT_KEY, n_tokens="n_tokens", cache_hit="cache_hit")
+    return keys.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens", "cache_hit")
 
 
 def _read_cache(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import os
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,8 +9,9 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from scorevane.functions.text import WHITE_SPACE
 from scorevane.llm.queries import COUNT_MODEL, PIECE_MODEL, token_counts
-from scorevane.llm.token_counts import WHITE_SPACE, TokenCounter, count_tokens
+from scorevane.llm.token_counts import TokenCounter, count_tokens
 from scorevane.operators.layout import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, table_rows
 from tests.tables import tuples
@@ -56,8 +58,9 @@ def test_odd_rows_clashing_columns_and_no_rows(spark, tmp_path):
     rows = [(None if number % 2 else 1, text, number) for number, text in enumerate(ODD_TEXTS)] * 2
     frame = small_frame(spark, rows, "doc_id BIGINT, text STRING, digest INT").selectExpr("*", "'old' AS n_tokens")
     assert count_tokens(frame.limit(0), COUNT_MODEL, str(tmp_path)).collect() == []
-    expected = sorted(list(enumerate(library_counts(COUNT_MODEL, ODD_TEXTS))) * 2)
-    assert tuples(count_tokens(frame, str(path_of(COUNT_MODEL)), str(tmp_path)), "digest", "n_tokens") == expected
+    expected = zip([doc_id for doc_id, *_ in rows], library_counts(COUNT_MODEL, ODD_TEXTS * 2))
+    counted = count_tokens(frame, str(path_of(COUNT_MODEL)), str(tmp_path))
+    assert Counter(tuples(counted, "doc_id", "n_tokens")) == Counter(expected)
 
 
 def test_whole_table_equals_the_library(spark, medium):
