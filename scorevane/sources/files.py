@@ -75,10 +75,16 @@ def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     return (status.getPath().getName() for status in reversed(system.globStatus(pattern) or []))
 
 
-def count_files(spark: SparkSession, path: str) -> int:
-    """The number of files at or under ``path``."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the thing at ``path`` is a folder and not a file."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getFileCount()
+    return system.getFileStatus(location).isDirectory()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the files at or under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

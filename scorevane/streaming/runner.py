@@ -17,6 +17,8 @@ Trigger = Mapping[str, object]
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
 BATCHES = 3
+# The most input that a stop can make a job do again.
+BATCH_BYTES = 16 * 1024**3
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
@@ -45,20 +47,27 @@ class StreamJob:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = BATCHES) -> DataFrame:
-    """An input table as a stream of about ``batches`` batches.
+    """An input table as a stream, in about ``batches`` batches or as many more as keep each under ``BATCH_BYTES``.
 
-    A table of enough files is streamed where it lies, and files added to it later arrive as new
-    batches. One of fewer files is first dealt out into ``folder``, once, so that a restart sees the
-    same files.
+    A table that is a folder is followed where it lies, so files added to it at any time arrive as new
+    batches. A batch holds whole files, and at least one.
     """
     table, path = read_input(spark, data_dir, name), input_path(data_dir, name)
-    dealt, marker = f"{folder}/arrivals", f"{folder}/arrivals.dealt"
-    if not files.exists(spark, marker) and files.count_files(spark, path) < batches:
+    if files.exists(spark, f"{folder}/arrivals") or not files.is_folder(spark, path):
+        path = _cut_into_files(table, path, folder, batches)
+    batch_bytes = min(files.total_bytes(spark, path) // batches + 1, BATCH_BYTES)
+    return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
+def _cut_into_files(table: DataFrame, path: str, folder: str, batches: int) -> str:
+    """Deal out a table that is a single file, once. Nothing can be added to such a table, so a changed one is refused."""
+    spark, dealt, marker = table.sparkSession, f"{folder}/arrivals", f"{folder}/arrivals.dealt"
+    if not files.exists(spark, marker):
         table.repartition(batches * max(table.rdd.getNumPartitions(), 1)).write.parquet(dealt, "overwrite")
-        files.write_text(spark, marker, "")
-    path = dealt if files.exists(spark, marker) else path
-    per_batch = max(round(files.count_files(spark, path) / batches), 1)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+        files.write_text(spark, marker, files.fingerprint(spark, path))
+    if files.read_text(spark, marker) != files.fingerprint(spark, path):
+        raise ValueError(f"{path} was replaced after the stream in {folder} began. Keep a growing table in a folder.")
+    return dealt
 
 
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager:

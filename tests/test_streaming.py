@@ -12,7 +12,7 @@ from scorevane.plans.survey.scores import nps_by_region_month
 from scorevane.plans.weather.days import parse_responses
 from scorevane.sources.inputs import read_input
 from scorevane.sources.quarantine import unusable
-from scorevane.streaming import feeds, news, survey
+from scorevane.streaming import feeds, news, runner, survey
 from tests.tables import assert_same, by_plain_sql, read_rows, tuples
 
 
@@ -101,11 +101,30 @@ def test_backfills_equal_their_batch_jobs(spark, tables):
     assert_same(feeds.stream_fx_monthly(spark, tables), fx_monthly_wide(spark, tables), 1.001e-6)
 
 
-@pytest.mark.parametrize("files", [1, 7])
-def test_a_backfill_runs_in_batches_and_a_rerun_adds_nothing(spark, small, tmp_path, files):
-    read_input(spark, small, "survey").repartition(files).write.parquet(f"{tmp_path}/survey.parquet")
+def batches_run(folder: Path) -> int:
+    return len(list(folder.glob("out/*.progress/commits/[0-9]")))
+
+
+def test_files_that_land_during_a_stop_count_and_batches_stay_bounded(spark, small, tmp_path, monkeypatch):
+    rows, table = pq.read_table(f"{small}/survey.parquet"), tmp_path / "survey.parquet"
+    table.mkdir()
+    pq.write_table(rows[:1000], table / "first.parquet")
+    survey.stream_nps_monthly(spark, str(tmp_path), f"{tmp_path}/out")
+    for part in range(4):
+        pq.write_table(rows.take(list(range(1000 + part, len(rows), 4))), table / f"{part}.parquet")
+    monkeypatch.setattr(runner, "BATCH_BYTES", 100)
+    scores = survey.stream_nps_monthly(spark, str(tmp_path), f"{tmp_path}/out", batches=1)
+    assert_same(scores, nps_by_region_month(spark, small))
+    assert batches_run(tmp_path) == 5
+
+
+def test_a_single_file_runs_in_batches_once_and_must_not_change(spark, small, tmp_path):
+    rows = pq.read_table(f"{small}/survey.parquet")
+    pq.write_table(rows, tmp_path / "survey.parquet")
     for _ in range(2):
         scores = survey.stream_nps_monthly(spark, str(tmp_path), f"{tmp_path}/out")
     assert_same(scores, nps_by_region_month(spark, small))
-    assert len(list(tmp_path.glob("out/*.progress/commits/[0-9]"))) == 3
-    assert (tmp_path / "out" / "arrivals").exists() == (files == 1)
+    assert batches_run(tmp_path) == 3
+    pq.write_table(rows[:10], tmp_path / "survey.parquet")
+    with pytest.raises(ValueError, match="was replaced"):
+        survey.stream_nps_monthly(spark, str(tmp_path), f"{tmp_path}/out")
