@@ -1,5 +1,6 @@
 """Upserts into plain Parquet, for clusters without a transactional table format."""
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from scorevane.sources import files
 from scorevane.workspace import checkpoint
 
 MARKER = "_COMMITTED"
-CHANGES_PER_SNAPSHOT = 16
+FOLDERS_PER_MERGE = 16
 
 
 @dataclass
@@ -23,8 +24,9 @@ class KeyedTable:
     Every upsert writes only its own rows, to a new folder ``<version>-change-<id>`` that counts once
     its marker file exists. A stopped writer thus leaves the table as it was, and no file is ever
     changed or removed. Readers take each key's row with the greatest ``precedence`` columns, then from
-    the latest version. Now and then the current rows are written as a ``<version>-snapshot-<id>``,
-    after which older folders are no longer read. There is one writer at a time.
+    the latest version. When enough folders stand for equally many versions, they are written as one
+    ``<version>-merged<versions>-<id>`` and no longer read. A row is thus rewritten a logarithmic number of
+    times, and a small change never costs a rewrite of the table. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -46,8 +48,14 @@ class KeyedTable:
 
         ``only`` holds values of some or all key columns. Other keys are dropped as the files are read.
         """
-        folders = self._folders(before)
-        rows = self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        return self._latest(self._folders(before), only).where("_removed IS NULL").drop("_removed")
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return self.schema.toNullable().add("_removed", "boolean")
+
+    def _latest(self, folders: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        rows = self.spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{name}" for name in folders))
         if len(folders) > 1:
             folder = "substring_index(_metadata.file_path, '/', -2)"
             rows = rows.selectExpr("*", f"bigint(substring_index({folder}, '-', 1)) AS _version")
@@ -55,7 +63,7 @@ class KeyedTable:
             rows = rows.join(broadcast_if_small(only.distinct()), only.columns, "left_semi")
         if len(folders) > 1:
             rows = last_per_key(rows, self.keys, ", ".join([*self.precedence, "_version"]))
-        return rows.selectExpr(*self.schema.names)
+        return rows.selectExpr(*self._stored_schema.names)
 
     def with_stored(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Add ``stored``, the table's row with the same non-null key, as a struct; null for a new key."""
@@ -73,24 +81,41 @@ class KeyedTable:
             rows.write.save(format="noop", mode="append")
             return
         self._commit(rows, version, "change")
-        if len(self._folders()) > CHANGES_PER_SNAPSHOT:
-            self._commit(self.read(), version, "snapshot")
+        while len(latest := self._folders()[:FOLDERS_PER_MERGE]) == FOLDERS_PER_MERGE:
+            if _span(latest[-1]) >= FOLDERS_PER_MERGE * _span(latest[0]):
+                break
+            span = version - _version(latest[-1]) + _span(latest[-1])
+            self._commit(self._latest(latest), version, f"merged{span:012d}")
+
+    def replace(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Upsert ``rows``, and in the same change remove all other rows whose key columns are among ``groups``."""
+        if self._folders():
+            rows = checkpoint(rows)
+            gone = self.read(only=groups).join(rows, list(self.keys), "left_anti").selectExpr("*", "true AS _removed")
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        self.upsert(rows)
 
     def _folders(self, before: int | None = None) -> list[str]:
-        """The complete folders that make up the table, from the newest back to the last snapshot."""
-        folders = []
+        """The complete folders that make up the table, newest first, without those that were merged."""
+        folders, unread_below = [], math.inf if before is None else before
         for name in files.names_descending(self.spark, self.path):
-            if files.exists(self.spark, f"{self.path}/{name}/{MARKER}") and (before is None or _version(name) < before):
+            wanted = name[0].isdigit() and _version(name) < unread_below
+            if wanted and files.exists(self.spark, f"{self.path}/{name}/{MARKER}"):
                 folders.append(name)
-                if "-snapshot-" in name:
-                    break
+                unread_below = _version(name) - _span(name) + 1
         return folders
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.to(self.schema.toNullable()).write.parquet(folder)
+        rows.to(self._stored_schema).write.parquet(folder)
         files.write_text(self.spark, f"{folder}/{MARKER}", "")
 
 
 def _version(folder: str) -> int:
     return int(folder.partition("-")[0])
+
+
+def _span(folder: str) -> int:
+    """The number of versions, up to its own, that a folder stands for."""
+    kind = folder.split("-")[1]
+    return int(kind.removeprefix("merged")) if kind.startswith("merged") else 1
