@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from scorevane.functions.dates import article_time_text, portal_time, rss_time, service_time
-from scorevane.functions.documents import json_document, xml_document
+from scorevane.functions.documents import json_document
 from scorevane.functions.sql import literal, once
 from scorevane.functions.text import squeeze, strip
 from scorevane.operators.layout import spread
@@ -15,6 +15,7 @@ from scorevane.sources.formats import write_table
 from scorevane.sources.inputs import read_input
 from scorevane.sources.quarantine import usable
 from scorevane.sources.result_pages import portal_links, result_links, search_links
+from scorevane.sources.rss import parse_feeds
 from scorevane.workspace import measured_checkpoint, output_folder
 
 log = logging.getLogger(__name__)
@@ -38,11 +39,15 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_records(pages: DataFrame, folder: str | None = None) -> DataFrame:
     """The articles on the news service's JSON pages. Given a ``folder``, unusable pages are reported there."""
     article = "STRUCT<source: STRUCT<name: STRING>, title: STRING, url: STRING, publishedAt: STRING>"
-    answer = json_document("body", f"status: STRING, articles: ARRAY<{article}>")
-    problem = "CASE WHEN parsed IS NULL THEN 'malformed' WHEN parsed.status IS DISTINCT FROM 'ok' THEN 'failed' END"
+    # The elements are read one by one, so that an odd one costs its own fields and not the page.
+    answer = json_document("body", "status: STRING, articles: ARRAY<STRING>")
+    problem = """CASE WHEN parsed IS NULL THEN 'malformed'
+                      WHEN parsed.status IS DISTINCT FROM 'ok' THEN 'failed'
+                      WHEN parsed.articles IS NULL THEN 'no_articles' END"""
     parsed = pages.where("channel = 'api'").selectExpr("*", f"{once(answer)} AS parsed")
     parsed = usable(parsed.selectExpr("*", f"{problem} AS problem"), folder, "unusable service pages")
-    return parsed.selectExpr(*PAGE, "posexplode(parsed.articles) AS (place, item)").selectExpr(
+    elements = parsed.selectExpr(*PAGE, "posexplode(parsed.articles) AS (place, element)")
+    return elements.selectExpr("*", f"{once(f'from_json(element, {literal(article)})')} AS item").selectExpr(
         *PAGE,
         "place + 1 AS position",
         f"{service_time('item.publishedAt')} AS published_at",
@@ -54,12 +59,8 @@ def api_records(pages: DataFrame, folder: str | None = None) -> DataFrame:
 
 def rss_records(pages: DataFrame, folder: str | None = None, days: int = RSS_MAX_AGE_DAYS) -> DataFrame:
     """The RSS items at most ``days`` older than their fetch. Given a ``folder``, malformed feeds are reported."""
-    item = "STRUCT<title: STRING, link: STRING, pubDate: STRING, source: STRING>"
-    feed = xml_document("body", f"channel STRUCT<item: ARRAY<{item}>>")
-    problem = "IF(parsed IS NULL OR parsed.malformed IS NOT NULL, 'malformed', NULL)"
-    parsed = pages.where("channel = 'rss'").selectExpr("*", f"{once(feed)} AS parsed")
-    parsed = usable(parsed.selectExpr("*", f"{problem} AS problem"), folder, "malformed feeds")
-    items = parsed.selectExpr(*PAGE, "posexplode(parsed.channel.item) AS (place, item)").selectExpr(
+    parsed = usable(parse_feeds(pages.where("channel = 'rss'")), folder, "malformed feeds")
+    items = parsed.selectExpr(*PAGE, "posexplode(parsed) AS (place, item)").selectExpr(
         *PAGE,
         "place + 1 AS position",
         f"{rss_time('item.pubDate')} AS published_at",

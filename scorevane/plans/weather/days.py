@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorevane.functions.dates import iso_date
 from scorevane.functions.documents import json_document
-from scorevane.functions.sql import once
+from scorevane.functions.sql import nan_to_null, once
 from scorevane.operators.layout import spread
 from scorevane.operators.selection import last_per_key
 from scorevane.sources.inputs import read_input
@@ -32,7 +32,8 @@ MEASURES = {
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``parsed``, the arrays of each response, and ``problem``, the reason why it can't be used."""
-    fields = ", ".join(f"{array}: ARRAY<DOUBLE>" for array in MEASURES.values())
+    # Elements are read as text, so that one that isn't a number becomes null and spares the rest.
+    fields = ", ".join(f"{array}: ARRAY<STRING>" for array in MEASURES.values())
     daily = json_document("body", f"daily: STRUCT<time: ARRAY<STRING>, {fields}>") + ".daily"
     arrays = [f"parsed.{array}" for array in MEASURES.values()]
     problem = f"""CASE
@@ -48,7 +49,9 @@ def current_days(parsed: DataFrame, place: Sequence[str] = PLACE) -> DataFrame:
     """One row per place and ``day`` of the usable responses, taken whole from the newest that has the day."""
     origin = (*place, "response_id", "fetched_at")
     elements = parsed.selectExpr(*origin, "parsed", "posexplode(parsed.time) AS (position, time)")
-    values = {name: f"get(parsed.{array}, position)" for name, array in MEASURES.items()}
+    values = {
+        name: nan_to_null(f"try_cast(get(parsed.{array}, position) AS DOUBLE)") for name, array in MEASURES.items()
+    }
     values["weathercode"] = f"try_cast({values['weathercode']} AS INT)"
     days = elements.selectExpr(
         *origin, "position", f"{iso_date('time')} AS day", *(f"{value} AS {name}" for name, value in values.items())

@@ -104,6 +104,28 @@ def test_rss_items_are_kept_up_to_the_age_limit(spark, tmp_path):
     ]
 
 
+def test_an_odd_element_costs_only_itself(spark, tmp_path):
+    page = '{"status": "ok", "articles": [{"title": "a"}, 5, {"source": "x", "title": "b"}, [1], {"url": "c"}]}'
+    data = landed(tmp_path, "api", page, '{"status": "ok", "articles": 5}', '{"status": "ok", "articles": []}')
+    found = tuples(collectors.api_articles(spark, data, f"{tmp_path}/out"), "position", "title", "url")
+    assert found == [(1, "a", None), (2, None, None), (3, "b", None), (4, None, None), (5, None, "c")]
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/unusable_service_pages.parquet"), "page_id") == [(1,)]
+
+
+def test_every_rss_item_counts_wherever_it_stands(spark, tmp_path):
+    item = "<item><media:title>no</media:title><title>{}</title><pubDate>Thu, 15 Feb 2024 00:00:00 GMT</pubDate></item>"
+    feeds = [
+        f'<!DOCTYPE rss [<!ENTITY e "é">]><rss><channel>{item.format("a <b>bold</b> &e;")}</channel></rss>',
+        f'\ufeff<rdf:RDF xmlns:rdf="r" xmlns="one"><channel/>{item.format("beside")}</rdf:RDF>',
+        f"<rss><channel>{item.format('first')}</channel><channel>{item.format('second')}</channel></rss>",
+        f"<rss>{item.format('cut off')}",
+    ]
+    found = collectors.rss_articles(spark, landed(tmp_path, "rss", *feeds), f"{tmp_path}/out")
+    expected = [(0, 1, "a bold é"), (1, 1, "beside"), (2, 1, "first"), (2, 2, "second")]
+    assert tuples(found, "page_id", "position", "title") == expected
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/malformed_feeds.parquet"), "page_id") == [(3,)]
+
+
 def test_portal_results_follow_the_nesting(spark, tmp_path):
     # Deliberately untidy HTML, made up for this test.
     page = """<div class="search-item__wrap"><span class="x search-item__category">Бизнес, 4 ФЕВ 2024, 9:05</span>
