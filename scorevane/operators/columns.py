@@ -5,7 +5,6 @@ from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from scorevane.functions.sql import exprs, literal, nan_to_null, quote
@@ -95,7 +94,7 @@ def profile(frame: DataFrame, subset: str) -> DataFrame:
         groups["double" if kind in FLOATING else "bigint" if kind in INTEGRAL else "string"].append(name)
     counted = reduce(DataFrame.union, (count(kind, names) for kind, names in groups.items()))
     names = names_frame(frame.sparkSession, frame.columns, "column_name")
-    return names.join(F.broadcast(counted), "column_name", "left").fillna(0).fillna(False)
+    return names.join(counted, "column_name", "left").fillna(0).fillna(False)
 
 
 def sketch_profile(frame: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -113,7 +112,7 @@ def sketch_profile(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     sketched = sketched.withColumn("feature", F.expr(feature_name(features))).drop("feature_no")
     names = names_frame(frame.sparkSession, features, "feature")
-    return names.join(F.broadcast(sketched), "feature", "left").fillna(
+    return names.join(sketched, "feature", "left").fillna(
         {"n_present": 0, "varies": False, "distinct_estimate": 0}
     )
 

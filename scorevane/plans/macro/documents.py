@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from scorevane.functions.sql import is_in
-from scorevane.operators.layout import spread
+from scorevane.operators.layout import broadcast_if_small, spread
 from scorevane.operators.selection import last_per_key
 from scorevane.sources.formats import publish
 from scorevane.sources.inputs import read_input
@@ -29,13 +29,15 @@ def newest_answers(documents: DataFrame) -> DataFrame:
     """The newest document with any content per ``url``, with ``cache_key`` and the counts of its fetches."""
     answered = "coalesce(octet_length(body) > 0 OR octet_length(workbook) > 0, false) AS answered"
     newest = last_per_key(
-        documents.selectExpr("*", answered),
+        documents.selectExpr("url", "fetched_at", "document_id", answered),
         ["url"],
         f"answered, {BY_AGE}",
         "count(*) AS n_fetches",
         "count_if(NOT answered) AS n_empty",
     )
-    return newest.where("answered").selectExpr("sha2(url, 256) AS cache_key", "* EXCEPT (answered)")
+    # The winners are picked on narrow columns, so that no body is sorted.
+    winners = broadcast_if_small(newest.where("answered").select("document_id", "n_fetches", "n_empty"))
+    return documents.join(winners, "document_id").selectExpr("sha2(url, 256) AS cache_key", "*")
 
 
 def response_cache_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scorevane.functions.dates import month_of
 from scorevane.functions.sql import exprs, literal, quote
@@ -97,4 +96,4 @@ def macro_series_coverage(spark: SparkSession, data_dir: str, currencies: Sequen
         )
     )
     known = [(name, feed) for feed, series in series_by_feed(currencies).items() for name in series]
-    return small_frame(spark, known, "series STRING, feed STRING").join(F.broadcast(spans), "series", "left").fillna(0)
+    return small_frame(spark, known, "series STRING, feed STRING").join(spans, "series", "left").fillna(0)

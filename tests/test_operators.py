@@ -137,6 +137,15 @@ def test_nearest_join_equals_a_search(spark):
     assert tuples(calendar.nearest_join(probes.limit(0), "probe", seen, "seen", ["series"])) == []
 
 
+def test_nearest_join_does_not_walk_the_days_between_far_probes(spark):
+    far = [date(1000, 1, 1), date(2024, 1, 3), date(9999, 12, 1)]
+    probes = layout.small_frame(spark, zip(far), "probe DATE")
+    seen = spark.range(20_000).selectExpr("id DIV 2 AS series", "DATE'2024-01-01' + int(id % 2 * 4) AS seen")
+    seen = seen.selectExpr("*", "nullif(day(seen), 1) AS value")
+    joined = calendar.nearest_join(probes, "probe", seen, "seen", ["series"]).groupBy("probe", "value").count()
+    assert tuples(joined) == [(far[0], None, 10_000), (far[1], None, 10_000), (far[2], 5, 10_000)]
+
+
 @pytest.mark.parametrize("short_chain", [20, 1000])
 def test_chains_are_walked_alike_in_place_and_by_doubling(spark, short_chain):
     chance = random.Random(2)
