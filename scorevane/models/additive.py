@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorevane.functions.sql import exprs, quote
-from scorevane.operators.columns import feature_name, melt
-from scorevane.operators.matrices import as_matrix, sum_over_rows
+from scorevane.functions.sql import quote
+from scorevane.operators.matrices import sum_over_rows
 
 SPLINES = 20
 PENALTIES = tuple(10 ** (0.8 * step - 2) for step in range(6))
@@ -27,7 +26,6 @@ RANK_TOLERANCE = 1e-10
 NORMAL_95 = 1.959963984540054
 # A feature counts as repeating if its values come this many times each, on average.
 REPEATS = 3
-PERMUTATION_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -139,11 +137,11 @@ def fit_additive(
     rows: DataFrame, features: Sequence[str], target: str, penalties: Sequence[float] = PENALTIES
 ) -> AdditiveFit:
     """Fit on the rows whose ``split`` is 'train' and validate on the others. No value may be missing."""
-    bounds = melt(rows.where("split = 'train'"), [*features, target]).groupBy("feature_no")
-    bounds = np.array(sorted(bounds.agg(*exprs("min(value)", "max(value)")).collect()))
-    if not len(bounds):
+    ends = (f"array(double(min({quote(name)})), double(max({quote(name)})))" for name in (*features, target))
+    n_train, *bounds = rows.where("split = 'train'").selectExpr("count(*)", *ends).first()
+    if not n_train:
         raise ValueError("There are no training rows.")
-    basis, centre = SplineBasis(bounds[:-1, 1], bounds[:-1, 2]), bounds[-1, 1:].mean()
+    basis, centre = SplineBasis(*np.transpose(bounds[:-1])), np.mean(bounds[-1])
     width = SPLINES * len(features) + 2
 
     def cross_products(batch: np.ndarray) -> np.ndarray:
@@ -233,56 +231,3 @@ def with_prediction(rows: DataFrame, model: AdditiveModel) -> DataFrame:
         return pa.array(model.intercept + model.effects(values).sum(axis=1))
 
     return rows.withColumn("prediction", predict(*map(quote, model.features)))
-
-
-def permutation_drops(
-    rows: DataFrame, count: int, model: AdditiveModel, target: str, key: str, repeats: int, seed: int
-) -> DataFrame:
-    """The R² lost on ``count`` rows when one feature is shuffled, per ``feature`` and ``repeat_no``.
-
-    The rows are dealt into blocks by a seeded hash of the unique ``key``, and each repeat draws a fresh
-    permutation of every block. Every value is thus used once, and a row's donor is a random row of the
-    whole set, yet one shuffle serves all features and repeats. As the model is additive, a shuffled
-    feature changes only its own term.
-    """
-    blocks = max(math.ceil(count / PERMUTATION_BLOCK), 1)
-    features = len(model.features)
-
-    def shuffle_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("key")
-        numbers = as_matrix(block.drop_columns(["block", "key"]))
-        effects, truth = np.ascontiguousarray(model.effects(numbers[:, :-1])), numbers[:, -1]
-        errors = truth - model.intercept - effects.sum(axis=1)
-        generator = np.random.default_rng([seed % 2**64, block["block"][0].as_py()])
-        added = np.empty((repeats, features))
-        for repeat in range(repeats):
-            change = effects - effects[generator.permutation(len(effects))]
-            added[repeat] = 2 * errors @ change + np.einsum("rf,rf->f", change, change)
-        shifted = truth - model.intercept
-        totals = {"n": len(truth), "sse": errors @ errors, "y": shifted.sum(), "yy": shifted @ shifted}
-        return pa.Table.from_pylist([totals | {"added": added.ravel()}])
-
-    dealt = rows.selectExpr(
-        f"pmod(xxhash64('permutation', {seed}L, {quote(key)}), {blocks}L) AS block",
-        f"{quote(key)} AS key",
-        *(f"double({quote(name)}) AS v{place}" for place, name in enumerate([*model.features, target])),
-    )
-    sums = dealt.groupBy("block").applyInArrow(
-        shuffle_block, "n BIGINT, sse DOUBLE, y DOUBLE, yy DOUBLE, added ARRAY<DOUBLE>"
-    )
-    cases = sums.selectExpr("n", "sse", "y", "yy", "posexplode(added) AS (case_no, added)").groupBy("case_no")
-    spread = "(sum(yy) - sum(y) * sum(y) / sum(n))"
-
-    def r2(errors: str) -> str:
-        return f"IF({spread} > 1e-12 * sum(yy), 1 - {errors} / {spread}, double({errors} <= 1e-12 * sum(yy)))"
-
-    drops = cases.agg(
-        *exprs(
-            f"case_no % {features} AS feature_no",
-            f"int(case_no div {features}) + 1 AS repeat_no",
-            "sum(n) AS n_valid",
-            f"{r2('sum(sse)')} AS r2_base",
-            f"{r2('sum(sse)')} - {r2('sum(sse + added)')} AS r2_drop",
-        )
-    )
-    return drops.selectExpr(f"{feature_name(model.features)} AS feature", "repeat_no", "n_valid", "r2_base", "r2_drop")

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,11 @@ def as_matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], dtype=float).T
 
 
+def list_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of lists of ``width`` doubles as a matrix, with NaN for null."""
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
 def sum_over_rows(
     frame: DataFrame, statistic: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorevane.functions.sql import exprs, is_present, quote
-from scorevane.models.additive import AdditiveFit, fit_additive, permutation_drops, with_prediction
+from scorevane.models.additive import AdditiveFit, fit_additive, with_prediction
+from scorevane.models.permutation import permutation_drops
 from scorevane.models.significance import correlation_p_value
 from scorevane.operators.columns import fill_missing, numeric_columns
 from scorevane.operators.correlation import pair_counts, rank_correlation_matrix, spearman
@@ -17,6 +18,7 @@ from scorevane.operators.layout import small_frame, spread, spread_for_melting
 from scorevane.operators.split import with_row_id, with_split
 from scorevane.session import concurrently
 from scorevane.sources.inputs import KEY, TARGET
+from scorevane.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -107,7 +109,7 @@ class DriverStudy:
             lambda: with_split(self.rows, self.settings.seed, self.settings.valid_share, "valid"),
             lambda: self.features,
         )
-        return self._imputed(rows, self.target, "split")
+        return checkpoint(self._imputed(rows, self.target, "split"))
 
     @cached_property
     def fit(self) -> AdditiveFit:

@@ -5,7 +5,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from scorevane.models import additive
+from scorevane.models import additive, permutation
 from scorevane.models.additive import SplineBasis
 from scorevane.plans.analysis import drivers
 from scorevane.plans.analysis.study import DriverStudy, choose_target, with_driver_score
@@ -81,8 +81,36 @@ def test_bands_cover_the_true_curve_as_often_as_they_claim(spark):
     assert 0.92 < truth.between(curves.band_low, curves.band_high).mean() < 0.99
 
 
-def test_permutation_losses_match_their_expected_value(study, monkeypatch):
-    monkeypatch.setattr(additive, "PERMUTATION_BLOCK", 400)
+@pytest.mark.parametrize("count", [1, 2, 255, 257, 20_000])
+def test_each_repeat_permutes_all_places_afresh(count):
+    places = np.arange(count)
+    first, second = (permutation.permuted(places, count, 42, repeat) for repeat in (1, 2))
+    assert sorted(first) == sorted(second) == list(places)
+    if count > 10_000:
+        for one, other in ((places, first), (first, second), (first, np.roll(first, 1))):
+            crossings = np.histogram2d(one, other, bins=10)[0]
+            assert 140 < crossings.min() and crossings.max() < 260
+
+
+def test_permutation_losses_equal_those_of_shuffling_whole_columns(spark):
+    rows = spark.range(12_000).selectExpr("id * 3 AS row_id", "sin(id) AS a", "id / 12000 AS b", "'train' AS split")
+    rows = rows.selectExpr("*", "a + 2 * b + cos(row_id * 7) AS y")
+    model = additive.fit_additive(rows, ["a", "b"], "y").model
+    table = rows.toPandas().sort_values("row_id")
+
+    def r2(shuffled: pd.DataFrame) -> float:
+        predicted = model.intercept + model.effects(shuffled[["a", "b"]].to_numpy()).sum(axis=1)
+        return 1 - ((table.y - predicted) ** 2).mean() / table.y.var(ddof=0)
+
+    drops = permutation.permutation_drops(rows, len(table), model, "y", "row_id", 3, 42).collect()
+    assert len(drops) == 6
+    for drop in drops:
+        donors = permutation.permuted(np.arange(len(table)), len(table), 42, drop.repeat_no).argsort()
+        shuffled = table.assign(**{drop.feature: table[drop.feature].to_numpy()[donors]})
+        assert drop.r2_drop == pytest.approx(r2(table) - r2(shuffled))
+
+
+def test_permutation_losses_match_their_expected_value(study):
     valid = study.model_rows.where("split = 'valid'").toPandas()
     effects = study.fit.model.effects(valid[study.features].to_numpy())
     errors = valid.nps.to_numpy() - study.fit.model.intercept - effects.sum(axis=1)
