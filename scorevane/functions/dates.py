@@ -15,6 +15,7 @@ _CLOCK = r"\d\d:\d\d:\d\d"
 
 # Month names as the news portal abbreviates them, January first.
 RUSSIAN_MONTHS = ("янв", "фев", "мар", "апр", "май", "июн", "июл", "авг", "сен", "окт", "ноя", "дек")
+ENGLISH_MONTHS = "january february march april may june july august september october november december".split()
 
 # Conditions and keys for rows that carry integer ``year`` and ``month`` columns.
 VALID_MONTH = "(year BETWEEN 1000 AND 9999 AND month BETWEEN 1 AND 12)"
@@ -82,3 +83,22 @@ def portal_time(text: str) -> str:
     letters = "".join(sorted(set("".join(RUSSIAN_MONTHS))))
     month = f"array_position({literal(RUSSIAN_MONTHS)}, translate({name}, '{letters.upper()}', '{letters}'))"
     return f"try_cast(concat({year}, '-', {month}, '-', {day}, ' ', {clock}) AS TIMESTAMP_NTZ)"
+
+
+def typed_date(text: str, day_first: bool = True) -> str:
+    """A date as people type it: 2024-2-14, 14/02/2024, 2.14.2024, 14 Feb 2024 or February 14, 2024.
+
+    Where day and month could be either way round, ``day_first`` decides. A valid time may follow, and shifts nothing.
+    """
+    name = "(?i:" + "|".join(f"{month[:3]}(?:{month[3:]})?" for month in ENGLISH_MONTHS) + ")"
+    numeric = "|".join(rf"{_YEAR}{mark}\d\d?{mark}\d\d?|\d\d?{mark}\d\d?{mark}{_YEAR}" for mark in ("-", r"\.", "/"))
+    clock = r"[ T](?:[01]?\d|2[0-3])(?::[0-5]\d){1,2}(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?"
+    form = rf"{SPACE}*({numeric}|\d\d? {name} {_YEAR}|{name} \d\d?, {_YEAR})(?:{clock})?{SPACE}*"
+
+    def read(year: int, month: int, day: int) -> str:
+        named = f"nullif(array_position({literal([m[:3] for m in ENGLISH_MONTHS])}, lower(left(p[{month}], 3))), 0)"
+        return f"try_cast(concat(p[{year}], '-', coalesce(string({named}), p[{month}]), '-', p[{day}]) AS DATE)"
+
+    orders = [read(2, 1, 0), read(2, 0, 1)][:: 1 if day_first else -1]
+    date_of_parts = rf"IF(p[0] RLIKE r'\d{{4}}', {read(0, 1, 2)}, coalesce({', '.join(orders)}))"
+    return f"transform(array(split({whole_match(text, form, 1)}, '[-./, ]+')), p -> {date_of_parts})[0]"

@@ -1,29 +1,33 @@
 """Adding the month and the economic series to dated rows, such as news."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorevane.functions.dates import article_time, month_of
+from scorevane.functions.dates import article_time, month_of, typed_date
 from scorevane.functions.sql import quote
 from scorevane.operators.columns import columns_with_values
+from scorevane.operators.layout import broadcast_if_small
 from scorevane.plans.macro.currency import CURRENCIES
 from scorevane.plans.macro.month_table import macro_month_table, series_by_feed
-from scorevane.sources.formats import flat_columns, read_table, write_table
+from scorevane.plans.survey.uploads import SURVEY_SHEET, read_survey_sheets, survey_columns
+from scorevane.sources.formats import flat_columns, format_of, read_table, write_table
 from scorevane.sources.inputs import read_input
-from scorevane.workspace import observed, output_folder
+from scorevane.sources.sheets import Sheet, cell_headed, column_headed
+from scorevane.workspace import checkpoint, observed, output_folder
 
 log = logging.getLogger(__name__)
 
 
-def with_month(rows: DataFrame, date_column: str) -> DataFrame:
-    """Add ``month`` from a column of dates, times or date texts; null where the text is unreadable."""
+def with_month(rows: DataFrame, date_column: str, read_text: Callable[[str], str] = article_time) -> DataFrame:
+    """Add ``month`` from a column of dates, times or date texts; null where ``read_text`` can't read the text."""
     if date_column not in rows.columns:
         raise ValueError(f"There is no date column '{date_column}'; the columns are {', '.join(rows.columns)}.")
-    is_text = dict(rows.dtypes)[date_column] == "string"
-    moment = article_time(quote(date_column)) if is_text else quote(date_column)
+    kind, column = dict(rows.dtypes)[date_column], quote(date_column)
+    moment = column if kind.startswith(("date", "timestamp")) else read_text(f"string({column})")
     return rows.withColumn("month", F.expr(month_of(moment)))
 
 
@@ -36,6 +40,28 @@ def report_feeds(months: DataFrame, currencies: Sequence[str] = CURRENCIES) -> d
     return available
 
 
+def _months(
+    spark: SparkSession, data_dir: str, folder: str, currencies: Sequence[str], stored_months: str | None
+) -> DataFrame:
+    months = read_table(spark, stored_months) if stored_months else macro_month_table(spark, data_dir, folder, currencies)
+    report_feeds(months, currencies)
+    return months
+
+
+def with_series(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """Put the ``month`` of each row and that month's series last, in place of columns of their names."""
+    own = [name for name in rows.columns if name not in months.columns]
+    joined = rows.selectExpr(*map(quote, own), "month").join(broadcast_if_small(months), "month", "left")
+    return joined.selectExpr(*map(quote, own + months.columns))
+
+
+def _write_enriched(enriched: DataFrame, folder: str) -> None:
+    dates = ("count_if(month IS NULL) AS unreadable", "string(min(month)) AS first", "string(max(month)) AS last")
+    written, observation = observed(flat_columns(enriched), *dates)
+    write_table(written, f"{folder}/enriched.csv", "overwrite")
+    log.info("%(unreadable)d dates were unreadable; the months run from %(first)s to %(last)s", observation.get)
+
+
 def macro_enrich_job(
     spark: SparkSession,
     data_dir: str,
@@ -48,27 +74,50 @@ def macro_enrich_job(
 ) -> DataFrame:
     """Add the month and the economic series to every article and write them as ``enriched.csv``.
 
-    ``source`` is a file to enrich in place of the articles table. ``stored_months`` is the month table
-    of an earlier run, which saves parsing the feeds; ``month_only`` leaves the feeds out. The returned
-    frame has the articles' identifying columns and the added ones.
+    ``source`` is a file to enrich in place of the articles table; its dates may also be typed in other forms,
+    day first. ``stored_months`` is the month table of an earlier run, which saves parsing the feeds;
+    ``month_only`` leaves the feeds out. The returned frame has the articles' identifying columns and the added ones.
     """
     folder = output_folder(spark, out_dir, "macro-enrich")
     articles = read_input(spark, data_dir, "news_articles", source)
-    enriched, added = with_month(articles, date_column), ["month"]
+    enriched, added = with_month(articles, date_column, typed_date if source else article_time), ["month"]
     if not month_only:
-        if stored_months:
-            months = read_table(spark, stored_months)
-        else:
-            months = macro_month_table(spark, data_dir, folder, currencies)
-        report_feeds(months, currencies)
-        added = months.columns
-        own = [name for name in articles.columns if name not in added]
-        enriched = enriched.selectExpr(*map(quote, own), "month").join(F.broadcast(months), "month", "left")
-        enriched = enriched.selectExpr(*map(quote, own + added))
-
-    dates = ("count_if(month IS NULL) AS unreadable", "string(min(month)) AS first", "string(max(month)) AS last")
-    written, observation = observed(flat_columns(enriched), *dates)
-    write_table(written, f"{folder}/enriched.csv", "overwrite")
-    log.info("%(unreadable)d dates were unreadable; the months run from %(first)s to %(last)s", observation.get)
+        months = _months(spark, data_dir, folder, currencies, stored_months)
+        enriched, added = with_series(enriched, months), months.columns
+    _write_enriched(enriched, folder)
     identifying = [name for name in ("article_id", date_column, "url") if name in articles.columns]
     return enriched.selectExpr(*map(quote, dict.fromkeys(identifying + added)))
+
+
+def uploaded_file_enrich_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    sheet: str = SURVEY_SHEET,
+    skip_rows: int = 0,
+    date_column: str = "start_date",
+    month_first: bool = False,
+    stored_months: str | None = None,
+) -> DataFrame:
+    """Add the month and the economic series to the rows of uploaded files and write them as ``enriched.csv``.
+
+    ``source`` names workbooks or a CSV file in place of the uploaded survey workbooks. Dates may be date cells or
+    typed in many forms; 03/04/2024 is in April, unless ``month_first``. A survey's own month is kept as
+    ``survey_month``. The returned frame has the rows' identifying columns and the added ones.
+    """
+    folder, read_text = output_folder(spark, out_dir, "upload-enrich"), partial(typed_date, day_first=not month_first)
+    if source and format_of(source) != "excel":
+        rows, identifying = with_month(read_table(spark, source, inferSchema=False), date_column, read_text), [date_column]
+    else:
+        cells = read_survey_sheets(spark, data_dir, folder, Sheet(sheet, skip_rows), source)
+        if cells.where(f"{column_headed(date_column)} IS NOT NULL").isEmpty():
+            raise ValueError(f"No file has rows under a date column '{date_column}' in a sheet '{sheet}'.")
+        cell, identifying = cell_headed(date_column), ["workbook_id", "row_no"]
+        month = month_of(f"coalesce(date({cell}.cell_time), {read_text(f'{cell}.cell_text')})")
+        rows = cells.selectExpr(*identifying, *survey_columns(as_typed=True), f"{month} AS read_month")
+        rows = rows.withColumnRenamed("month", "survey_month").withColumnRenamed("read_month", "month")
+    months = _months(spark, data_dir, folder, CURRENCIES, stored_months)
+    enriched = with_series(checkpoint(rows), months)
+    _write_enriched(enriched, folder)
+    return enriched.selectExpr(*map(quote, dict.fromkeys(identifying + months.columns)))

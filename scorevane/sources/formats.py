@@ -9,7 +9,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StructField, StructType
 from scorevane.functions.paths import FORMATS
 from scorevane.functions.sql import quote
 from scorevane.session import session_settings
-from scorevane.sources.workbooks import read_sheet
+from scorevane.sources.sheets import read_sheet
 
 # Standard CSV: a header, doubled quotes, line breaks allowed inside quotes, white space kept.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -52,7 +52,7 @@ def read_table(
     """
     chosen = format_of(path, file_format)
     if chosen == "excel":
-        return read_sheet(spark, path, schema, **options)
+        return read_sheet(spark, path, schema, **options).drop("row_no")
     return spark.read.load(path, chosen, schema, **(_READ_OPTIONS.get(chosen, {}) | options))
 
 

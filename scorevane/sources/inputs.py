@@ -1,5 +1,7 @@
 """The study's input tables. Each is a Parquet file or folder ``<data_dir>/<name>.parquet``."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorevane.functions.tone import TONE_SCORES
@@ -28,6 +30,8 @@ SCHEMAS = {
         title STRING, url STRING, text STRING, snippet STRING, descr STRING, description STRING,
         tone_scores {TONE_SCORES}, tone_label STRING""",
     "store_objects": "object_key STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ, content STRING",
+    "survey_workbooks": "workbook_id BIGINT, file_name STRING, uploaded_at TIMESTAMP_NTZ, workbook BINARY",
+    "side_workbooks": "kind STRING, workbook_id BIGINT, workbook BINARY",
 }
 
 
@@ -37,7 +41,12 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, source: str | None = None) -> DataFrame:
-    """The named input table or, in its place, the file ``source`` in any format that ``read_table`` knows."""
+    """The named input table or, in its place, the file ``source`` in any format that ``read_table`` knows.
+
+    A workbook may name its sheet and the rows to skip above the header: ``prices.xlsx#01(2024)#6``.
+    """
+    if part := re.fullmatch(r"(?is)(.+\.xlsx)#(.+?)(?:#(\d+))?", source or ""):
+        return read_table(spark, part[1], sheet=part[2], skip_rows=int(part[3] or 0))
     if source:
         return read_table(spark, source)
     return read_table(spark, input_path(data_dir, name), SCHEMAS[name])

@@ -7,17 +7,17 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructField, StructType
 
-from scorevane.functions.sql import exprs, literal, quote
-
-_CELL = pa.struct({"col_no": pa.int32(), "cell_text": pa.string(), "cell_number": pa.float64()})
+_CELL = pa.struct(
+    {"col_no": pa.int32(), "cell_text": pa.string(), "cell_number": pa.float64(), "cell_time": pa.timestamp("us")}
+)
 _ROW = pa.struct({"sheet_no": pa.int32(), "sheet_name": pa.string(), "row_no": pa.int32(), "cells": pa.list_(_CELL)})
 _ROWS = pa.list_(_ROW)
 
@@ -25,8 +25,10 @@ _ROWS = pa.list_(_ROW)
 _BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError)
 _DAMAGE = (*_BAD_ARCHIVE, ElementTree.ParseError, LookupError, OverflowError, ValueError)
 
-# Spreadsheets store a date as the number of days since this one.
-SERIAL_EPOCH = "TIMESTAMP_NTZ'1899-12-30 00:00:00'"
+# The ids of the built-in number formats that show a date.
+_DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), 36, 50, 51, 54, 57, 58}
+# The parts of a custom format that are shown as they are, or not at all.
+_NOT_A_PLACEHOLDER = re.compile(r'"[^"]*"|[\\_*].|\[(?!h+\]|s+\])[^]]*\]|am/pm')
 
 
 def _text(item: ElementTree.Element) -> str:
@@ -39,7 +41,36 @@ def _column_number(address: str) -> int:
     return sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(reversed(letters)))
 
 
-def _cells(row: ElementTree.Element, shared: list[str]) -> Iterator[tuple]:
+def _shows_date(code: str) -> bool:
+    """Whether a custom format shows a date. An "m" means minutes only beside hours or seconds."""
+    letters = set(_NOT_A_PLACEHOLDER.sub("", code.lower()).partition(";")[0])
+    return bool(letters & {"d", "y"}) or letters & {"h", "m", "s"} == {"m"}
+
+
+class _Calendar:
+    """Which cell styles of a workbook show dates, and from when it counts days."""
+
+    def __init__(self, book: ElementTree.Element, style_sheets: list[ElementTree.Element]):
+        self.from_1904 = any(options.get("date1904") in ("1", "true") for options in book.findall("{*}workbookPr"))
+        self.styles = set()
+        for sheet in style_sheets:
+            custom = {entry.get("numFmtId"): entry.get("formatCode", "") for entry in sheet.findall("{*}numFmts/*")}
+            for place, style in enumerate(sheet.findall("{*}cellXfs/*")):
+                used = style.get("numFmtId", "0")
+                if _shows_date(custom[used]) if used in custom else int(used) in _DATE_FORMATS:
+                    self.styles.add(str(place))
+
+    def time(self, style: str, serial: float) -> datetime | None:
+        """The moment that a number stands for in a style, if any."""
+        if style not in self.styles:
+            return None
+        # The older system counts a 29 February 1900 that never was.
+        epoch = datetime(1904, 1, 1) if self.from_1904 else datetime(1899, 12, 30 + (serial < 60))
+        in_range = 0 <= serial < (datetime.max - epoch).days + 1
+        return epoch + timedelta(milliseconds=round(serial * 86_400_000)) if in_range else None
+
+
+def _cells(row: ElementTree.Element, shared: list[str], calendar: _Calendar) -> Iterator[tuple]:
     col_no = 0
     for cell in row.findall("{*}c"):
         col_no = _column_number(cell.get("r", "")) or col_no + 1
@@ -49,9 +80,9 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> Iterator[tuple]:
         elif kind == "s" and stored:
             stored = shared[int(stored)]
         if stored and kind == "n":
-            yield col_no, None, float(stored)
+            yield col_no, None, float(stored), calendar.time(cell.get("s", "0"), float(stored))
         elif stored and kind in ("s", "inlineStr", "str", "d"):
-            yield col_no, stored, None
+            yield col_no, stored, None, None
 
 
 def _rows(data: bytes) -> Iterator[tuple]:
@@ -63,12 +94,14 @@ def _rows(data: bytes) -> Iterator[tuple]:
     links = [link.attrib for link in part("_rels/workbook.xml.rels")]
     targets = {link["Id"]: link["Target"] for link in links}
     shared = [_text(item) for link in links if link["Type"].endswith("/sharedStrings") for item in part(link["Target"])]
-    for sheet_no, sheet in enumerate(part("workbook.xml").findall("{*}sheets/{*}sheet"), 1):
+    book = part("workbook.xml")
+    calendar = _Calendar(book, [part(link["Target"]) for link in links if link["Type"].endswith("/styles")])
+    for sheet_no, sheet in enumerate(book.findall("{*}sheets/{*}sheet"), 1):
         attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
         row_no = 0
         for row in part(targets[attributes["id"]]).findall("{*}sheetData/{*}row"):
             row_no = int(row.get("r", row_no + 1))
-            if cells := list(_cells(row, shared)):
+            if cells := list(_cells(row, shared, calendar)):
                 yield sheet_no, attributes["name"], row_no, cells
 
 
@@ -86,69 +119,8 @@ def parse_workbooks(documents: DataFrame) -> DataFrame:
     """Add ``problem`` and ``parsed``, the non-empty rows of all sheets of the binary column ``workbook``.
 
     A row has ``sheet_no``, ``sheet_name``, ``row_no`` and ``cells``; a cell has ``col_no`` and either
-    ``cell_text`` or ``cell_number``.
+    ``cell_text`` or ``cell_number``, and ``cell_time`` as well if the number's format shows a date.
     """
-    unpack = F.arrow_udf(_unpack, from_arrow_type(_ROWS))
+    unpack = F.arrow_udf(_unpack, from_arrow_type(_ROWS, prefer_timestamp_ntz=True))
     parsed = documents.withColumn("parsed", F.explode(F.array(unpack("workbook"))))
     return parsed.selectExpr("*", "IF(parsed IS NULL, 'not_a_workbook', NULL) AS problem")
-
-
-def _file_rows(spark: SparkSession, path: str) -> DataFrame:
-    files = parse_workbooks(spark.read.format("binaryFile").load(path).selectExpr("path", "content AS workbook"))
-    return files.selectExpr("inline(coalesce(parsed, raise_error(path || ' is not a readable xlsx file')))")
-
-
-def _typed_cell(col_no: int, field: StructField) -> str:
-    cell = f"get(filter(cells, c -> c.col_no = {col_no}), 0)"
-    kind, number = field.dataType.simpleString(), f"{cell}.cell_number"
-    if kind.startswith(("date", "timestamp")):
-        number = f"timestampadd(SECOND, bigint(round({number} * 86400)), {SERIAL_EPOCH})"
-    elif kind == "string":
-        number = f"format_number({number}, '0.###############')"
-    return f"coalesce(try_cast({cell}.cell_text AS {kind}), try_cast({number} AS {kind})) AS {quote(field.name)}"
-
-
-def read_sheets(spark: SparkSession, path: str, schema: StructType | str, skip_rows: int = 0) -> DataFrame:
-    """All sheets of the workbooks at ``path`` as one table: ``sheet``, ``row_no`` and the schema's columns.
-
-    Columns are taken by position, and the first ``skip_rows`` rows of each sheet are left out.
-    """
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = [_typed_cell(col_no, field) for col_no, field in enumerate(fields, 1)]
-    rows = _file_rows(spark, path).where(f"row_no > {skip_rows}")
-    return rows.selectExpr("sheet_name AS sheet", "bigint(row_no) AS row_no", *columns)
-
-
-def read_sheet(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, sheet: str | int = 1, skip_rows: int = 0
-) -> DataFrame:
-    """One sheet, by name or number, of the workbooks at ``path``. Its header follows the skipped rows.
-
-    Without a ``schema`` the header names the columns, and those that hold no text become doubles.
-    """
-    chosen = f"{'sheet_name' if isinstance(sheet, str) else 'sheet_no'} = {literal(sheet)}"
-    rows, header_row = _file_rows(spark, path).where(chosen), skip_rows + 1
-    if schema is None:
-        schema = _infer_schema(rows.where(f"row_no >= {header_row}"), header_row)
-        if not schema:
-            raise ValueError(f"Sheet {sheet!r} of {path} is absent or empty.")
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = [_typed_cell(col_no, field) for col_no, field in enumerate(fields, 1)]
-    return rows.where(f"row_no > {header_row}").selectExpr(*columns)
-
-
-def _infer_schema(rows: DataFrame, header_row: int) -> str:
-    header = "coalesce(cell_text, format_number(cell_number, '0.###############'))"
-    columns = rows.selectExpr("row_no", "inline(cells)").groupBy("col_no")
-    columns = columns.agg(
-        *exprs(
-            f"min({header}) FILTER (WHERE row_no = {header_row})",
-            f"IF(any(row_no > {header_row} AND cell_text IS NOT NULL), 'STRING', 'DOUBLE')",
-        )
-    )
-    found = {col_no: (name, kind) for col_no, name, kind in columns.collect()}
-    fields = {}
-    for col_no in range(1, max(found, default=0) + 1):
-        name, kind = found.get(col_no, (None, "DOUBLE"))
-        fields[name if name and name not in fields else f"unnamed_{col_no}"] = kind
-    return ", ".join(f"{quote(name)} {kind}" for name, kind in fields.items())

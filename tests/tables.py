@@ -3,8 +3,9 @@
 import io
 import random
 import zipfile
+from datetime import date
 from pathlib import Path
-from xml.sax.saxutils import escape
+from xml.sax.saxutils import escape, quoteattr
 
 import duckdb
 import numpy as np
@@ -34,6 +35,8 @@ FILLED = {
     "news_pages": {"page_id", "crawl_id", "channel", "search_term", "page_no", "fetched_at"},
     "news_articles": {"article_id", "loaded_at"},
     "store_objects": {"object_key", "size_bytes", "modified_at"},
+    "survey_workbooks": {"workbook_id", "file_name", "uploaded_at"},
+    "side_workbooks": {"kind", "workbook_id", "workbook"},
 }
 HOT_KEYS = {
     "survey": ["state"],
@@ -91,11 +94,19 @@ def input_rows(name: str, rows: list[dict | tuple]) -> pa.Table:
     return pa.Table.from_pylist([r if isinstance(r, dict) else dict(zip(schema.names, r)) for r in rows], schema)
 
 
-def workbook(**sheets: list[list]) -> bytes:
-    """An xlsx file. Texts in the first column are shared strings, others inline; None leaves a cell out."""
-    shared, parts = [], {}
+def workbook(from_1904: bool = False, **sheets: list[list]) -> bytes:
+    """An xlsx file. Texts in the first column are shared strings, others inline; None leaves a cell out.
 
-    def cell(address: str, value: str | float) -> str:
+    A date becomes a serial number in a date format, and a pair is a number with its format.
+    """
+    shared, formats, parts = [], ["General"], {}
+
+    def cell(address: str, value: str | float | date | tuple) -> str:
+        if isinstance(value, date):
+            value = (value - (date(1904, 1, 1) if from_1904 else date(1899, 12, 30))).days, "dd.mm.yyyy"
+        if isinstance(value, tuple):
+            formats.extend({value[1]} - set(formats))
+            return f'<c r="{address}" s="{formats.index(value[1])}"><f>X()</f><v>{value[0]}</v></c>'
         if not isinstance(value, str):
             return f'<c r="{address}"><v>{value}</v></c>'
         if not address.startswith("A"):
@@ -113,7 +124,12 @@ def workbook(**sheets: list[list]) -> bytes:
         parts[f"xl/{target}"] = f'<worksheet xmlns="m"><sheetData>{lines}</sheetData></worksheet>'
         listed += f'<sheet name="{escape(name)}" r:id="r{place}"/>'
         links += f'<Relationship Id="r{place}" Type="x/worksheet" Target="{target}"/>'
-    parts["xl/workbook.xml"] = f'<workbook xmlns="m" xmlns:r="r"><sheets>{listed}</sheets></workbook>'
+    codes = "".join(f'<numFmt numFmtId="{164 + n}" formatCode={quoteattr(code)}/>' for n, code in enumerate(formats))
+    styles = "".join(f'<xf numFmtId="{164 + n}"/>' for n in range(len(formats)))
+    parts["xl/looks.xml"] = f"<styleSheet><numFmts>{codes}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>"
+    links += '<Relationship Id="f" Type="x/styles" Target="looks.xml"/>'
+    listed = f'<workbookPr date1904="{int(from_1904)}"/><sheets>{listed}</sheets>'
+    parts["xl/workbook.xml"] = f'<workbook xmlns="m" xmlns:r="r">{listed}</workbook>'
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
     parts["xl/texts.xml"] = f"<sst>{''.join(shared)}</sst>"
     data = io.BytesIO()
