@@ -10,9 +10,9 @@ from scorevane.functions.text import strip
 from scorevane.operators.layout import broadcast_if_small, names_frame
 from scorevane.sources.formats import publish
 from scorevane.sources.inputs import read_input
-from scorevane.sources.object_store import read_objects
+from scorevane.sources.object_store import read_objects, with_content, with_text
 from scorevane.sources.quarantine import report
-from scorevane.workspace import output_folder
+from scorevane.workspace import checkpoint, output_folder
 
 
 def read_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -22,7 +22,7 @@ def read_store(spark: SparkSession, data_dir: str, store: str | None = None) ->
 
 def manifest_lines(objects: DataFrame) -> DataFrame:
     """The numbered ``line``s of all manifests that are neither blank nor comments."""
-    manifests = objects.where("startswith(object_key, 'manifests/')")
+    manifests = with_text(objects.where("startswith(object_key, 'manifests/')"))
     lines = manifests.selectExpr("object_key AS manifest_key", r"posexplode(split(content, '\n')) AS (place, text)")
     lines = lines.selectExpr("manifest_key", "place + 1 AS line_no", f"{strip('text')} AS line")
     return lines.where("line != '' AND NOT startswith(line, '#')")
@@ -54,8 +54,9 @@ def manifest_fetch_job(
 ) -> DataFrame:
     """Fetch the objects that the manifests and ``keys`` name under ``prefix``, going on past missing ones.
 
-    Each found object is written once to ``fetched.parquet`` with its ``target_path``: its key without
-    the prefix or, with ``flatten``, its file name. A ``dry_run`` only lists.
+    Each found object is written once to ``fetched.parquet`` with its bytes, ``data``, and its ``target_path``:
+    its key without the prefix or, with ``flatten``, its file name. Missing and unreadable objects are reported
+    beside it. A ``dry_run`` writes nothing.
     """
     objects = read_store(spark, data_dir, store)
     lines = manifest_lines(objects)
@@ -63,13 +64,16 @@ def manifest_fetch_job(
         lines = lines.unionByName(names_frame(spark, keys, "line"), allowMissingColumns=True)
     root = prefix.rstrip("/") + "/" if prefix else ""
     lines = lines.selectExpr("manifest_key", "line_no", f"{literal(root)} || trim(LEADING '/' FROM line) AS object_key")
-    # Narrowing the store first keeps the contents of all other objects out of the shuffle.
-    found = objects.join(broadcast_if_small(lines.select("object_key").distinct()), "object_key", "left_semi")
+    lines = checkpoint(lines)
+    # Narrowing the store first keeps all other objects unread and out of the shuffle.
+    wanted = broadcast_if_small(lines.select("object_key").distinct())
+    found = with_content(objects.join(wanted, "object_key", "left_semi"))
     if not dry_run:
         folder = output_folder(spark, out_dir, "manifest-fetch")
         target = paths.file_name("object_key") if flatten else f"substr(object_key, {len(root) + 1})"
         found = publish(found.selectExpr("*", f"{target} AS target_path"), folder, "fetched.parquet")
         report(lines.join(found, "object_key", "left_anti"), folder, "missing objects")
+        report(found.where("problem IS NOT NULL").select("object_key", "problem"), folder, "unreadable objects")
     return lines.join(found, "object_key", "left").selectExpr(
         "manifest_key",
         "line_no",

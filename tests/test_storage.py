@@ -8,10 +8,10 @@ from scorevane.models.tracking import tracked_run
 from scorevane.operators.layout import small_frame
 from scorevane.plans.store import objects, runs
 from scorevane.plans.survey.prices import typed_prices
-from scorevane.sources import keyed_table
+from scorevane.sources import files, keyed_table
 from scorevane.sources.formats import format_of, read_table, write_table
-from scorevane.sources.object_store import read_objects
-from scorevane.sources.workbooks import read_sheets
+from scorevane.sources.object_store import read_objects, with_content
+from scorevane.sources.sheets import read_sheets
 from tests.tables import tuples, workbook, write_tables
 
 # Awkward texts, made up for these tests.
@@ -47,7 +47,7 @@ def test_a_workbook_sheet_is_read_as_a_table(spark, tmp_path):
     rows = [["Export"], ["start_date", None, "nps, 0-10"], [45352, "a", 7], [], [None, 5, 8.5]]
     (tmp_path / "book.xlsx").write_bytes(workbook(cover=[["Title"]], cleaned=rows))
     inferred = read_table(spark, f"{tmp_path}/book.xlsx", sheet="cleaned", skip_rows=1)
-    assert inferred.dtypes == [("start_date", "double"), ("unnamed_2", "string"), ("nps, 0-10", "double")]
+    assert inferred.dtypes == [("start_date", "double"), ("Unnamed: 1", "string"), ("nps, 0-10", "double")]
     typed = read_table(spark, f"{tmp_path}/book.xlsx", "day DATE, code STRING, nps DOUBLE", sheet=2, skip_rows=1)
     assert tuples(typed) == [(None, "5", 8.5), (date(2024, 3, 1), "a", 7)]
     with pytest.raises(ValueError, match="absent or empty"):
@@ -65,8 +65,8 @@ def test_monthly_sheets_of_a_workbook_become_one_table(spark, tmp_path):
     ]
 
 
-def test_keyed_table_upserts_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "CHANGES_PER_SNAPSHOT", 2)
+def test_keyed_table_upserts_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLDERS_PER_MERGE", 2)
     schema = "key STRING, revision INT, value INT"
     table = keyed_table.KeyedTable(spark, f"{tmp_path}/table", schema, ["key"], ["revision"])
     assert tuples(table.read()) == []
@@ -74,22 +74,56 @@ def test_keyed_table_upserts_across_snapshots(spark, tmp_path, monkeypatch):
     for rows in batches:
         table.upsert(small_frame(spark, rows, schema))
     table.upsert(small_frame(spark, [("a", 9, 9)], schema), version=3)
-    assert table.next_version() == 5 and len(list((tmp_path / "table").glob("*-snapshot-*"))) == 2
+    merged = [path.name.replace("merged", "").split("-")[:2] for path in sorted(tmp_path.glob("table/*-merged*"))]
+    assert table.next_version() == 5 and [tuple(map(int, name)) for name in merged] == [(1, 2), (3, 2), (3, 4)]
     assert tuples(table.read()) == [(None, 1, 2), ("a", 5, 0), ("b", 2, None)]
     assert tuples(table.read(before=2)) == [(None, 1, 0), ("a", 5, 0), ("b", 1, 1)]
     assert tuples(table.read(before=4, only=small_frame(spark, [("b",)], "key STRING"))) == [("b", 2, None)]
+    table.replace(small_frame(spark, [("a",), ("b",)], "key STRING"), small_frame(spark, [("b", 3, 3)], schema))
+    assert tuples(table.read()) == [(None, 1, 2), ("b", 3, 3)]
 
 
 def stored(folder, contents: dict[str, str | None]) -> str:
     return write_tables(folder, store_objects=[(key, 1, datetime(2025, 2, 1), text) for key, text in contents.items()])
 
 
-def test_the_non_empty_files_of_a_folder_are_listed_as_objects(spark, tmp_path):
-    (tmp_path / "a b").mkdir()
-    for name, data in {"a b/т.txt": "я".encode(), "model.bin": b"\xff\xfe", "long.csv": b"12345", "empty": b""}.items():
-        (tmp_path / name).write_bytes(data)
-    listed = tuples(read_objects(spark, str(tmp_path), text_limit=4), "object_key", "size_bytes", "content")
-    assert listed == [("a b/т.txt", 2, "я"), ("long.csv", 5, None), ("model.bin", 2, None)]
+def test_every_file_of_a_folder_is_listed_and_fetched_intact(spark, tmp_path):
+    predictions = b"y_true,y_pred\n" + (b"1." + b"0" * 200 + b",2\n") * 100_000
+    held = {"artifacts/test_examples/sample_predictions.csv": predictions, "artifacts/model.bin": b"\xff\xfe\x00"}
+    held |= {"params/empty": b"", "params/_x": b"1", "params/.y": b"2", "params/a b%20/т": "я".encode()}
+    held = {f"1/a/{name}": data for name, data in held.items()}
+    store = tmp_path / "a store"
+    for name, data in held.items():
+        (store / "runs" / name).parent.mkdir(parents=True, exist_ok=True)
+        (store / "runs" / name).write_bytes(data)
+    files.write_text(spark, f"{store}/manifests/all", "\n".join([*held, "absent"]))
+
+    listed = tuples(objects.store_listing(spark, "", str(store)), "object_key")
+    assert listed == sorted(zip(["manifests/all", *(f"runs/{name}" for name in held)]))
+    lines = objects.manifest_fetch_job(spark, "", f"{tmp_path}/out", str(store))
+    assert [found for _, found in tuples(lines, "line_no", "found")] == [True] * 6 + [False]
+    assert dict(tuples(spark.read.parquet(f"{tmp_path}/out/fetched.parquet"), "target_path", "data")) == held
+    found = tuples(runs.run_params(spark, "", str(store)), "param", "value")
+    assert found == [(".y", "2"), ("_x", "1"), ("a b%20/т", "я"), ("empty", "")]
+    assert tuples(runs.logged_prediction_metrics(spark, "", str(store)), "n_rows", "mae") == [(100_000, 1)]
+
+
+def test_a_file_that_cannot_be_read_is_named(spark, tmp_path):
+    for name in ("params/gone", "metrics/loss"):
+        files.write_text(spark, f"{tmp_path}/runs/1/a/{name}", "1 0.5 0")
+    listed = read_objects(spark, str(tmp_path))
+    (tmp_path / "runs/1/a/params/gone").unlink()
+    assert tuples(with_content(listed), "content", "problem IS NULL") == [(None, False), ("1 0.5 0", True)]
+    assert tuples(runs.latest_metrics(listed), "value") == [(0.5,)]
+    with pytest.raises(Exception, match="params/gone is unreadable"):
+        runs.params(listed).collect()
+
+
+def test_only_json_directly_among_the_artifacts_is_fetched(spark, tmp_path):
+    names = ["a/artifacts/x.json", "a/artifacts/model/y.json", "a/artifacts/x.JSON", "a/params/z.json", "b/artifacts/.json"]
+    data = stored(tmp_path, {f"runs/1/{name}": str(place) for place, name in enumerate(names)})
+    assert tuples(runs.run_json_artifacts(spark, data)) == [("1", "a", "x.json", "0"), ("1", "b", ".json", "4")]
+    assert tuples(runs.run_json_artifacts(spark, data, run_id="b"), "content") == [("4",)]
 
 
 def test_manifest_fetch_writes_found_and_reports_missing(spark, tmp_path):
@@ -123,6 +157,14 @@ def test_loading_runs_again_updates_them(spark, tmp_path):
     assert found == [("a", "first", 3, 0), ("b", "first", None, 1)]
 
 
+def test_a_reloaded_run_loses_what_its_folder_lost(spark, tmp_path):
+    tree = {f"runs/1/{run}/{name}": "1 2 3" for run in "ab" for name in ("meta.yaml", "params/p", "params/q", "metrics/m")}
+    runs.run_log_job(spark, stored(tmp_path, tree), f"{tmp_path}/out")
+    later = stored(tmp_path, {"runs/1/a/meta.yaml": "", "runs/1/a/params/q": "new"})
+    loaded = runs.run_log_job(spark, later, f"{tmp_path}/out")
+    assert tuples(loaded, "run_id", "n_params", "n_metrics") == [("a", 1, 0), ("b", 2, 1)]
+
+
 def test_logged_runs_are_found_by_name_and_id(spark, tmp_path):
     with pytest.raises(ZeroDivisionError), tracked_run(spark, str(tmp_path), "study", "forest", "nightly"):
         raise ZeroDivisionError
