@@ -1,0 +1,193 @@
+"""Growing many regression trees at once, each on its own bootstrap sample, from histograms summed on Spark.
+
+Features are cut into bins once. Each pass over the rows then sums, for the open nodes of all trees, the weight
+and the scores in every bin, and other tasks pick each node's best split from those sums. A tree weighs every row
+by a Poisson draw that follows from the row's id. All sums are whole numbers, so the trees don't depend on the
+order of the rows, on partitions or on retries.
+"""
+
+import itertools
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from scorevane.operators.matrices import list_matrix
+from scorevane.workspace import checkpoint
+
+# The binned rows that one task sums over, and the histograms that it holds meanwhile.
+SHARD_BYTES = HISTOGRAM_BYTES = 128 * 1024 * 1024
+# Scores are counted in steps so fine that their range has at least 2 ** SCORE_BITS of them.
+SCORE_BITS = 20
+CACHED_CELLS = 1 << 16
+
+# The Poisson draw, with mean 1, for each 16-bit number.
+_POISSON = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]), (np.arange(1 << 16) + 0.5) / (1 << 16)
+).astype(float)
+_SPLIT = pa.schema(
+    dict.fromkeys(("node", "feature", "bin"), pa.int64())
+    | dict.fromkeys(("mean", "gain", "left_mean", "right_mean"), pa.float64())
+)
+
+
+@dataclass(frozen=True)
+class Trees:
+    """The nodes of all trees; the first ``count`` are the roots.
+
+    A row goes on to the node ``left``, or to the one after it if its ``feature`` is above the ``threshold``. A leaf
+    leads to itself. ``gain`` is the squared error that a node's split saves.
+    """
+
+    count: int
+    depth: int
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+
+    def leaves(self, tree: int, rows: np.ndarray) -> np.ndarray:
+        """The leaf that each row of a matrix reaches in one tree."""
+        node, starts, values = np.full(len(rows), tree), np.arange(len(rows)) * rows.shape[1], rows.ravel()
+        for _ in range(self.depth):
+            node = self.left[node] + (values[starts + self.feature[node]] > self.threshold[node])
+        return node
+
+    def predict(self, rows: np.ndarray) -> np.ndarray:
+        """The mean of the trees' values for each row."""
+        distinct, place = _distinct_rows(rows)
+        return (sum(self.value[self.leaves(tree, distinct)] for tree in range(self.count)) / self.count)[place]
+
+
+def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a matrix, and the place of each row among them."""
+    as_bytes = np.ascontiguousarray(rows).view(f"V{rows.shape[1] * rows.itemsize}").ravel()
+    _, first, place = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return rows[first], place
+
+
+def bin_edges(sample: np.ndarray, bins: int) -> np.ndarray:
+    """Thresholds between the distinct values of a sample: all of them, or those at about equal shares."""
+    values, counts = np.unique(sample, return_counts=True)
+    if len(values) < 2:
+        return values
+    gaps = np.arange(len(values) - 1)
+    if len(values) > bins:
+        gaps = np.unique(np.searchsorted(counts.cumsum(), np.arange(1, bins) * len(sample) / bins).clip(max=gaps[-1]))
+    middles = values[gaps] / 2 + values[gaps + 1] / 2
+    return np.where(middles < values[gaps + 1], middles, values[gaps])
+
+
+def grow_trees(
+    rows: DataFrame, n_rows: int, score_range: Sequence[float], edges: Sequence[np.ndarray], count: int, depth: int
+) -> Trees:
+    """Grow ``count`` trees on ``n_rows`` rows of a random ``draw``, a ``score`` and the array ``inputs``."""
+    low, high = score_range
+    step = 2.0 ** (math.frexp(high - low)[1] - SCORE_BITS - 1)
+    first_cell = np.cumsum([0, *(len(own) + 1 for own in edges)])
+    # Few rows make few shards. The cores are then kept busy by teams, which share a shard and divide the nodes.
+    shards = math.ceil(n_rows * (len(edges) + 20) / SHARD_BYTES)
+    teams = max(rows.sparkSession.sparkContext.defaultParallelism // shards, 1)
+    blocks = _binned(rows.selectExpr("draw", f"round((score - {low!r}D) / {step!r}D) AS score", "inputs"), edges)
+    blocks = blocks.selectExpr("*", f"explode(sequence(0, {teams - 1})) AS team")
+    blocks = checkpoint(blocks.repartitionById(shards * teams, F.expr(f"int(pmod(draw, {shards})) * {teams} + team")))
+
+    # A node is [feature, bin, left, mean, gain]; an open one is still to be split.
+    nodes = [[0, math.inf, root, math.nan, 0.0] for root in range(count)]
+    open_nodes = [(root, root, 0) for root in range(count)]
+    per_pass = teams * max(HISTOGRAM_BYTES // (16 * int(first_cell[-1])), 1)
+    while open_nodes:
+        chosen, open_nodes = open_nodes[:per_pass], open_nodes[per_pass:]
+        so_far = Trees(count, chosen[-1][2], *map(np.array, zip(*nodes)))
+        splits = _best_splits(blocks, so_far, np.array_split(np.array(chosen)[:, :2], teams), first_cell)
+        for node, tree, level in chosen:
+            split = splits[node]
+            nodes[node][3] = split.mean
+            if split.gain > 0:
+                nodes[node] = [split.feature, split.bin, len(nodes), split.mean, split.gain]
+                for mean in (split.left_mean, split.right_mean):
+                    open_nodes += [(len(nodes), tree, level + 1)] * (level + 1 < depth)
+                    nodes.append([0, math.inf, len(nodes), mean, 0.0])
+
+    feature, last_bin, left, mean, gain = map(np.array, zip(*nodes))
+    threshold = np.array([math.inf if math.isinf(b) else edges[f][int(b)] for f, b in zip(feature, last_bin)])
+    # With very few rows a tree may draw none. It then says the middle of the range.
+    value = np.nan_to_num(low + mean * step, nan=low / 2 + high / 2)
+    return Trees(count, depth, feature, threshold, left, value, gain * step**2)
+
+
+def _binned(rows: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
+    """The rows in packed blocks. Rows in the same bins share one line of them, and so are routed and summed once."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            columns = list_matrix(batch["inputs"], len(edges)).T
+            lines, line_of = _distinct_rows(np.column_stack(list(map(np.searchsorted, edges, columns))).astype(np.uint8))
+            parts = {"lines": lines, "line_of": line_of.astype(np.int32)}
+            parts |= {"draws": batch["draw"].to_numpy(), "scores": batch["score"].to_numpy()}
+            yield pa.record_batch({"draw": batch["draw"][:1]} | {name: [a.tobytes()] for name, a in parts.items()})
+
+    return rows.mapInArrow(pack, "draw BIGINT, lines BINARY, line_of BINARY, draws BINARY, scores BINARY")
+
+
+def _add_block(sums: np.ndarray, block: dict, trees: Trees, own: np.ndarray, first_cell: np.ndarray) -> None:
+    """Add a block to the histograms of the ``own`` nodes: weights as real parts, weighted scores as imaginary ones."""
+    lines = np.frombuffer(block["lines"], np.uint8).reshape(-1, len(first_cell) - 1)
+    line_of, scores = np.frombuffer(block["line_of"], np.int32).astype(np.intp), np.frombuffer(block["scores"])
+    draws, cells = np.frombuffer(block["draws"], np.uint64), lines + first_cell[:-1]
+    offset = np.full(len(trees.left), -1)
+    offset[own[:, 0]] = np.arange(len(own)) * first_cell[-1]
+    multipliers = np.random.default_rng(0).integers(2**64, size=trees.count, dtype=np.uint64) | 1
+    for tree in np.unique(own[:, 1]):
+        weights = _POISSON[(draws * multipliers[tree] >> 48).view(np.int64)]
+        totals = np.bincount(line_of, weights) + 1j * np.bincount(line_of, weights * scores)
+        offsets = offset[trees.leaves(tree, lines)]
+        counted = np.flatnonzero((offsets >= 0) & (totals.real > 0))
+        for some in np.array_split(counted, len(counted) * lines.shape[1] // CACHED_CELLS + 1):
+            np.add.at(sums, (cells[some] + offsets[some, None]).ravel(), totals[some].repeat(lines.shape[1]))
+
+
+def _best_splits(blocks: DataFrame, trees: Trees, nodes_by_team: list[np.ndarray], first_cell: np.ndarray) -> dict:
+    """One pass over the rows. Each team has rows of node and tree; a row per node comes back."""
+
+    def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for place in range(len(batch)) for row in batch.slice(place, 1).to_pylist())
+        for team, own_blocks in itertools.groupby(rows, lambda block: block["team"]):
+            own = nodes_by_team[team]
+            sums = np.zeros((len(own), first_cell[-1]), complex)
+            for block in own_blocks:
+                _add_block(sums.ravel(), block, trees, own, first_cell)
+            yield pa.record_batch({"node": own[:, 0], "sums": pa.array(map(np.ndarray.tobytes, sums), pa.binary())})
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        found = [
+            {"node": node} | _best_split(sum(np.frombuffer(part["sums"], complex) for part in parts), first_cell)
+            for node, parts in itertools.groupby(rows, lambda row: row["node"])
+        ]
+        yield pa.RecordBatch.from_pylist(found, _SPLIT)
+
+    parts = blocks.mapInArrow(histograms, "node BIGINT, sums BINARY").repartition("node").sortWithinPartitions("node")
+    return {row.node: row for row in parts.mapInArrow(choose, from_arrow_schema(_SPLIT)).collect()}
+
+
+def _best_split(sums: np.ndarray, first_cell: np.ndarray) -> dict:
+    """The split of one node that saves the most squared error; of equal ones the first."""
+    whole = sums[: first_cell[1]].sum()
+    # Every feature's bins add up to the whole node, so taking that off at each new feature restarts the running sum.
+    sums[first_cell[1:-1]] -= whole
+    left = sums.cumsum()
+    right = whole - left
+    with np.errstate(divide="ignore", invalid="ignore"):
+        mean, left_mean, right_mean = (part.imag / part.real for part in (whole, left, right))
+        gains = np.nan_to_num(left.real * right.real / whole.real * (left_mean - right_mean) ** 2)
+    cell = gains.argmax()
+    feature = np.searchsorted(first_cell, cell, "right") - 1
+    place = {"feature": feature, "bin": cell - first_cell[feature]}
+    return place | {"mean": mean, "gain": gains[cell], "left_mean": left_mean[cell], "right_mean": right_mean[cell]}

@@ -9,7 +9,7 @@ from scorevane.functions.tone import positivity_points
 from scorevane.operators import correlation
 from scorevane.operators.columns import feature_name, melt, numeric_columns
 from scorevane.operators.curves import elasticity
-from scorevane.operators.layout import names_frame, small_frame
+from scorevane.operators.layout import broadcast_if_small, names_frame, small_frame
 from scorevane.plans.analysis.profile import NOT_DRIVERS, read_scored_rows
 from scorevane.plans.macro.documents import read_documents
 from scorevane.plans.macro.month_table import current_values, series_by_feed
@@ -26,14 +26,18 @@ def strongest_first(measure: str) -> str:
     return f"round(abs({measure}), 9) DESC, feature"
 
 
-def pearson_top_features(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The columns and region indicators with the strongest linear correlation to the score."""
-    rows = read_scored_rows(spark, data_dir)
+def pearson_top_features(spark: SparkSession, data_dir: str, top: int = 10, source: str | None = None) -> DataFrame:
+    """The columns and region indicators with the strongest linear correlation to the score.
+
+    ``source`` is a file to study in place of the modelling table.
+    """
+    rows = read_scored_rows(spark, data_dir, source)
     features = numeric_columns(rows, (KEY, TARGET))
     numeric = correlation.pearson_with_target(rows, features, TARGET)
-    regions = correlation.indicator_pearson(rows, "state", TARGET)
     both = numeric.selectExpr(f"{feature_name(features)} AS feature", "n", "pearson")
-    both = both.union(regions.selectExpr("'state_' || level", "n", "pearson"))
+    if "state" in rows.columns:
+        regions = correlation.indicator_pearson(rows, "state", TARGET)
+        both = both.union(regions.selectExpr("'state_' || level", "n", "pearson"))
     rank = f"row_number() OVER (ORDER BY {strongest_first('pearson')}) AS rank"
     return both.selectExpr("feature", rank, "n", "pearson", "abs(pearson) AS abs_pearson").where(f"rank <= {top}")
 
@@ -83,7 +87,7 @@ def series_correlations(survey: DataFrame, series: DataFrame) -> DataFrame:
     """
     scored = survey.where(f"{VALID_MONTH} AND {is_present('nps')}").groupBy("year", "month", "nps").count()
     scores = scored.selectExpr(f"{MONTH_START} AS month", "nps AS y", "count AS n")
-    pairs = checkpoint(scores.join(F.broadcast(series.withColumnRenamed("value", "x")), "month"))
+    pairs = checkpoint(scores.join(broadcast_if_small(series.withColumnRenamed("value", "x")), "month"))
     by_rank, by_value = concurrently(
         survey.sparkSession,
         lambda: correlation.spearman(pairs, ["series"]),
@@ -101,4 +105,4 @@ def tone_and_macro_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     found = series_correlations(read_input(spark, data_dir, "survey"), economy.unionByName(news))
     names = [*(name for series in series_by_feed().values() for name in series), *NEWS_SERIES]
-    return names_frame(spark, names, "series").join(F.broadcast(found), "series", "left").fillna(0, ["n", "n_months"])
+    return names_frame(spark, names, "series").join(found, "series", "left").fillna(0, ["n", "n_months"])

@@ -12,14 +12,14 @@ from scorevane.sources.inputs import KEY, TARGET, read_input
 NOT_DRIVERS = (KEY, "month", TARGET)
 
 
-def read_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling file, ready to be melted on every core."""
-    return spread_for_melting(read_input(spark, data_dir, "feature_rows"), KEY)
+def read_feature_rows(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """The modelling file, or the file ``source``, ready to be melted on every core."""
+    return spread_for_melting(with_row_id(read_input(spark, data_dir, "feature_rows", source)), KEY)
 
 
-def read_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_scored_rows(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """The rows of the modelling file whose score is known."""
-    return read_feature_rows(spark, data_dir).where(is_present(TARGET))
+    return read_feature_rows(spark, data_dir, source).where(is_present(TARGET))
 
 
 def _measures(rows: DataFrame) -> list[str]:

@@ -4,13 +4,12 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from scorevane.functions.sql import exprs
 from scorevane.models.forest import Forest, ForestInputs, ForestSettings
 from scorevane.models.tracking import tracked_run
 from scorevane.operators.columns import numeric_columns
-from scorevane.operators.layout import broadcast_if_small, small_frame
+from scorevane.operators.layout import broadcast_if_small, small_frame, spread
 from scorevane.operators.split import with_split
-from scorevane.plans.survey.features import build_feature_table
+from scorevane.plans.survey.features import read_feature_table
 from scorevane.plans.survey.scores import SCORED, survey_head
 from scorevane.plans.training.forest import report_test
 from scorevane.plans.weather.regions import read_weather_by_month
@@ -18,7 +17,6 @@ from scorevane.plans.weather.windows import WEATHER_FEATURES
 from scorevane.sources.inputs import read_input
 from scorevane.workspace import checkpoint, output_folder
 
-POOLS_PER_CONTEXT = 8
 EXAMPLE_ROWS = 5
 
 
@@ -27,19 +25,14 @@ def fit_by_context(
 ) -> tuple[Forest, Row]:
     """Split, fit and test on the responses whose ``context`` has a row of features in ``contexts``.
 
-    The responses of a context all have the same inputs. Its training responses are dealt into a few
-    random pools, and each pool is one row with their mean score and their number as its weight. That
-    leaves every split's gain in squared error as it is; the bootstrap draws pools, not responses. So the
-    forest's cost follows the number of contexts, and a response costs one narrow aggregate.
+    Every training response is drawn on its own. Test responses share their context's prediction.
     """
-    contexts = broadcast_if_small(contexts)
-    rows = with_split(responses.join(contexts, "context", "left_semi"), split_seed)
-    pool = f"pmod(xxhash64(row_id), {POOLS_PER_CONTEXT}) AS pool"
-    pools = rows.where("split = 'train'").groupBy(*exprs("context", pool))
-    pools = pools.agg(*exprs("min(row_id) AS row_id", "avg(nps) AS nps", "count(*) AS responses"))
-    forest = Forest.fit(checkpoint(pools.join(contexts, "context")), inputs, settings, weight="responses")
-    predictions = broadcast_if_small(forest.score(contexts).select("context", "prediction"))
-    return forest, report_test(rows.where("split = 'test'").join(predictions, "context"))
+    contexts = broadcast_if_small(contexts.selectExpr("*", "monotonically_increasing_id() AS context_no"))
+    rows = spread(responses, "row_id").join(contexts, "context").select("context_no", "row_id", "nps")
+    rows = with_split(checkpoint(rows), split_seed)
+    forest = Forest.fit(rows.where("split = 'train'").join(contexts, "context_no"), inputs, settings)
+    predictions = broadcast_if_small(forest.score(contexts).select("context_no", "prediction"))
+    return forest, report_test(rows.where("split = 'test'").join(predictions, "context_no"))
 
 
 def survey_to_model_job(
@@ -48,11 +41,11 @@ def survey_to_model_job(
     out_dir: str | None = None,
     split_seed: int = 42,
     trees: int = ForestSettings.n_estimators,
-    max_depth: int | None = None,
+    max_depth: int = ForestSettings.max_depth,
 ) -> DataFrame:
     """Go from raw responses and side sources to a forest, saved as ``model``, and its test metrics."""
     folder = output_folder(spark, out_dir, "survey-to-model")
-    table = build_feature_table(spark, data_dir, folder)
+    table = read_feature_table(spark, data_dir, folder)
     inputs, settings = ForestInputs(numeric_columns(table.contexts), table.states), ForestSettings(trees, max_depth)
     forest, metrics = fit_by_context(table.responses, table.contexts, inputs, settings, split_seed)
     forest.save(spark, f"{folder}/model")
@@ -68,7 +61,7 @@ def weather_experiment_job(
     experiment: str = "weather_only",
     first_rows: int | None = None,
     trees: int = ForestSettings.n_estimators,
-    max_depth: int | None = None,
+    max_depth: int = ForestSettings.max_depth,
 ) -> DataFrame:
     """Measure how much of the score weather alone explains, and append the run to the run log in ``out_dir``.
 
