@@ -3,7 +3,7 @@
 Whatever a job needs twice is stored there rather than on executors, so losing one loses no work.
 """
 
-import tempfile
+import os
 import threading
 import uuid
 
@@ -18,13 +18,17 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset. It then works in ``$SCOREVANE_WORK_DIR`` or else in its warehouse.
+    """
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _CHOOSING_FOLDER:
         if context.getCheckpointDir() is None:
             if not named and not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="scorevane-"))
+            local = os.environ.get("SCOREVANE_WORK_DIR") or f"{spark.conf.get('spark.sql.warehouse.dir')}/scorevane"
+            context.setCheckpointDir(named or local)
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
