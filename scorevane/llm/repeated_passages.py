@@ -12,6 +12,7 @@
 A document's text thus goes only to the automata that can match it, and the work is linear in the corpus.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,6 +34,9 @@ from scorevane.workspace import measured_store, stored
 
 # An automaton takes about 80 bytes for each character of its phrases.
 AUTOMATON_CHARS = 1 << 20
+# A phrase of a few hundred thousand characters overflows the automaton's stack. So a stretch has a bounded number
+# of windows, with the next one overlapping it, and a very long word is stood in for by its digest.
+STRETCH_WINDOWS, LONGEST_WORD = 512, 64
 
 CUT = "text STRING, n_words BIGINT, n_removed BIGINT, removed_spans ARRAY<STRUCT<start: INT, end: INT>>"
 
@@ -125,14 +129,22 @@ def _anchors(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
 def _cut_stretches(batch: pa.RecordBatch, window: int) -> Columns:
     row = batch["candidates"].value_parent_indices().to_numpy()
     first, windows, home = (field.to_numpy() for field in batch["candidates"].flatten().flatten())
-    bounds = run_bounds(row, home, first - bounds_of(windows)[:-1])
+    bounds = run_bounds(row, home, first - bounds_of(windows)[:-1], first // STRETCH_WINDOWS)
     row, home, start = row[bounds[:-1]], home[bounds[:-1]], first[bounds[:-1]]
     end = start + sums_between(windows, bounds) + window - 1
-    words = [text.split() for text in batch["text"].cast(pa.large_binary()).to_pylist()]
+    words = [_short_words(text) for text in batch["text"].cast(pa.large_binary()).to_pylist()]
     texts = [b" ".join(words[r][s:e]) for r, s, e in zip(row.tolist(), start.tolist(), end.tolist())]
     return *(batch[name].take(row) for name in DOCUMENT_KEY), home, start, list(map(len, texts)), texts
 
 
+def _short_words(text: bytes) -> list[bytes]:
+    words = text.split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    # No UTF-8 text holds the byte FF, so a digest can't be taken for a word.
+    return [b"\xff" + hashlib.sha256(word).hexdigest().encode() if len(word) > LONGEST_WORD else word for word in words]
+
+
 def _dealt(stretches: DataFrame, total_bytes: int, shard_bytes: int) -> DataFrame:
     """Add ``shard``, and ``divided`` for the stretches of a home that is too large for one."""
     homes = stretches.groupBy("home").agg(F.expr(f"ceil(sum(bytes) / {shard_bytes / 2}) AS parts"))

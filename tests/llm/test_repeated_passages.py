@@ -31,6 +31,13 @@ def test_removal_equals_brute_force_however_it_is_sharded(spark, settings):
         assert removed or row.text == texts[row.doc_id]
 
 
+def test_very_long_repeats_and_very_long_words(spark):
+    book, blob = prose(1, 300_000), "x" * 1_000_000
+    texts = [book, ["Preface", *book], [blob, *book[:34]], [blob, *book[:34]], [blob + "y", *book[:34]]]
+    removed = tuples(remove_repeated_passages(documents(spark, texts)), "doc_id", "n_removed")
+    assert removed == list(enumerate([300_000, 300_000, 35, 35, 0]))
+
+
 def test_layout_odd_ids_and_clashing_columns(spark):
     rows = [(None, "Top\n\na b c  end\n", 1), (1, "x a\tb c", 2), (1, "p q r s", 3), (2, "k l m", 4), (2, "k l m", 4)]
     frame = small_frame(spark, rows, "doc_id BIGINT, text STRING, spans INT").selectExpr("*", "'old' AS n_words")
