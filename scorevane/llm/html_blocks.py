@@ -60,7 +60,7 @@ def text_blocks(page: str) -> list[Block]:
     stack, open_tags = [("", PLAIN)], Counter()
 
     def end_block() -> None:
-        if text := " ".join("".join(pieces).split()):
+        if text := pieces and " ".join("".join(pieces).split()):
             blocks.append(Block(text, stack[-1][0], block_zone))
         pieces.clear()
 
@@ -75,8 +75,10 @@ def text_blocks(page: str) -> list[Block]:
     for _, closing, tag, attributes, text in zip(parts, parts, parts, parts, parts):
         if tag:
             tag = tag.lower()
-            if pieces and tag not in INLINE and HIDDEN not in (stack[-1][1], ZONE_OF_TAG.get(tag)):
+            if tag not in INLINE and HIDDEN not in (stack[-1][1], ZONE_OF_TAG.get(tag)):
                 end_block()
+                if tag != "br":
+                    close("p")
             if closing or (tag in CLOSED_BY_SIBLING and stack[-1][0] == tag):
                 close(tag)
             if not closing and tag not in VOID and not attributes.endswith("/"):
