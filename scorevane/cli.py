@@ -8,6 +8,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,22 +16,28 @@ from scorevane import plans, streaming
 from scorevane.session import get_session
 from scorevane.sources.formats import write_table
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs_in(*modules: ModuleType) -> Jobs:
     """The functions of ``(spark, data_dir)`` that return a result, by name. Helpers named ``read_...`` aren't jobs."""
     found = {}
-    for package in (plans, streaming):
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                runs_on_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
-                if runs_on_tables and signature.return_annotation is DataFrame and not name.startswith(("_", "read_")):
-                    found[name] = function
+    for name, function in (member for module in modules for member in inspect.getmembers(module, inspect.isfunction)):
+        signature = inspect.signature(function)
+        runs_on_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
+        if runs_on_tables and signature.return_annotation is DataFrame and not name.startswith(("_", "read_")):
+            found[name] = function
     return dict(sorted(found.items()))
 
 
+def jobs() -> Jobs:
+    """The batch and streaming jobs of the study."""
+    listed = (pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    return jobs_in(*(importlib.import_module(module.name) for modules in listed for module in modules))
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     kind, *_ = typing.get_args(parameter.annotation) or (parameter.annotation,)
@@ -46,11 +53,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all sub-commands."""
-    parser = argparse.ArgumentParser(prog="scorevane", description="Explain a satisfaction score with outside data.")
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
+    """The parser with a sub-command for each job on offer, by default those of the study."""
+    parser = argparse.ArgumentParser(prog="scorevane", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -61,9 +68,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Run one job, and show or write its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scorevane").setLevel(logging.INFO)
     job, destination = options.pop("job"), options.pop("result")

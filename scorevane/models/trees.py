@@ -128,7 +128,8 @@ def _binned(rows: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             columns = list_matrix(batch["inputs"], len(edges)).T
-            lines, line_of = _distinct_rows(np.column_stack(list(map(np.searchsorted, edges, columns))).astype(np.uint8))
+            bins = np.column_stack(list(map(np.searchsorted, edges, columns)))
+            lines, line_of = _distinct_rows(bins.astype(np.uint8))
             parts = {"lines": lines, "line_of": line_of.astype(np.int32)}
             parts |= {"draws": batch["draw"].to_numpy(), "scores": batch["score"].to_numpy()}
             yield pa.record_batch({"draw": batch["draw"][:1]} | {name: [a.tobytes()] for name, a in parts.items()})

@@ -43,7 +43,10 @@ def report_feeds(months: DataFrame, currencies: Sequence[str] = CURRENCIES) -> d
 def _months(
     spark: SparkSession, data_dir: str, folder: str, currencies: Sequence[str], stored_months: str | None
 ) -> DataFrame:
-    months = read_table(spark, stored_months) if stored_months else macro_month_table(spark, data_dir, folder, currencies)
+    if stored_months:
+        months = read_table(spark, stored_months)
+    else:
+        months = macro_month_table(spark, data_dir, folder, currencies)
     report_feeds(months, currencies)
     return months
 
@@ -108,7 +111,8 @@ def uploaded_file_enrich_job(
     """
     folder, read_text = output_folder(spark, out_dir, "upload-enrich"), partial(typed_date, day_first=not month_first)
     if source and format_of(source) != "excel":
-        rows, identifying = with_month(read_table(spark, source, inferSchema=False), date_column, read_text), [date_column]
+        rows = with_month(read_table(spark, source, inferSchema=False), date_column, read_text)
+        identifying = [date_column]
     else:
         cells = read_survey_sheets(spark, data_dir, folder, Sheet(sheet, skip_rows), source)
         if cells.where(f"{column_headed(date_column)} IS NOT NULL").isEmpty():

@@ -39,7 +39,7 @@ def shown(cell: str) -> str:
 
 def type_of(cell: str) -> str:
     """'text', 'date' or 'number'."""
-    return f"CASE WHEN {cell}.cell_text IS NOT NULL THEN 'text' WHEN {cell}.cell_time IS NULL THEN 'number' ELSE 'date' END"
+    return f"IF({cell}.cell_text IS NOT NULL, 'text', IF({cell}.cell_time IS NULL, 'number', 'date'))"
 
 
 def number_in(cell: str) -> str:
@@ -70,7 +70,8 @@ def sheet_rows(files: DataFrame, sheet: Sheet, *kept: str) -> DataFrame:
     """
     header_row = f"filter(parsed, r -> {sheet.holds('r')} AND r.row_no = {sheet.skip_rows + 1})"
     names = f"transform(r.cells, c -> struct(c.col_no, {shown('c')} AS name))"
-    headed = files.selectExpr(*kept, "parsed", f"transform({header_row}, r -> struct(r.sheet_no, {names} AS names)) AS heads")
+    heads = f"transform({header_row}, r -> struct(r.sheet_no, {names} AS names)) AS heads"
+    headed = files.selectExpr(*kept, "parsed", heads)
     body = f"inline(filter(parsed, r -> {sheet.holds('r')} AND r.row_no > {sheet.skip_rows + 1}))"
     header = "get(heads.names, int(array_position(heads.sheet_no, sheet_no)) - 1) AS header"
     return headed.selectExpr(*kept, "heads", body).selectExpr(*kept, "sheet_name", "row_no", "cells", header)

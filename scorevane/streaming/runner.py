@@ -60,7 +60,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, folder: str, batc
 
 
 def _cut_into_files(table: DataFrame, path: str, folder: str, batches: int) -> str:
-    """Deal out a table that is a single file, once. Nothing can be added to such a table, so a changed one is refused."""
+    """Deal out a table that is a single file, once. It can't gain files, so a changed one is refused."""
     spark, dealt, marker = table.sparkSession, f"{folder}/arrivals", f"{folder}/arrivals.dealt"
     if not files.exists(spark, marker):
         table.repartition(batches * max(table.rdd.getNumPartitions(), 1)).write.parquet(dealt, "overwrite")

@@ -120,7 +120,8 @@ def test_a_file_that_cannot_be_read_is_named(spark, tmp_path):
 
 
 def test_only_json_directly_among_the_artifacts_is_fetched(spark, tmp_path):
-    names = ["a/artifacts/x.json", "a/artifacts/model/y.json", "a/artifacts/x.JSON", "a/params/z.json", "b/artifacts/.json"]
+    names = ["a/artifacts/x.json", "a/artifacts/model/y.json", "a/artifacts/x.JSON"]
+    names += ["a/params/z.json", "b/artifacts/.json"]
     data = stored(tmp_path, {f"runs/1/{name}": str(place) for place, name in enumerate(names)})
     assert tuples(runs.run_json_artifacts(spark, data)) == [("1", "a", "x.json", "0"), ("1", "b", ".json", "4")]
     assert tuples(runs.run_json_artifacts(spark, data, run_id="b"), "content") == [("4",)]
@@ -158,7 +159,8 @@ def test_loading_runs_again_updates_them(spark, tmp_path):
 
 
 def test_a_reloaded_run_loses_what_its_folder_lost(spark, tmp_path):
-    tree = {f"runs/1/{run}/{name}": "1 2 3" for run in "ab" for name in ("meta.yaml", "params/p", "params/q", "metrics/m")}
+    names = "meta.yaml", "params/p", "params/q", "metrics/m"
+    tree = {f"runs/1/{run}/{name}": "1 2 3" for run in "ab" for name in names}
     runs.run_log_job(spark, stored(tmp_path, tree), f"{tmp_path}/out")
     later = stored(tmp_path, {"runs/1/a/meta.yaml": "", "runs/1/a/params/q": "new"})
     loaded = runs.run_log_job(spark, later, f"{tmp_path}/out")

@@ -21,7 +21,8 @@ DAY = date(2024, 2, 14)
 
 def uploaded(folder, *surveys: bytes | None, **sides: bytes) -> str:
     survey_rows = [{"workbook_id": number, "workbook": data} for number, data in enumerate(surveys)]
-    return write_tables(folder, survey_workbooks=survey_rows, side_workbooks=[(k, 0, data) for k, data in sides.items()])
+    side_rows = [(kind, 0, data) for kind, data in sides.items()]
+    return write_tables(folder, survey_workbooks=survey_rows, side_workbooks=side_rows)
 
 
 def survey_book(*rows: list, from_1904: bool = False) -> bytes:
@@ -70,7 +71,7 @@ def test_workbooks_give_the_feature_table_that_parquet_gives(spark, small, tmp_p
         prices[sheet].append(row)
     dates = [header_date(name) or name for name in list(read_rows(small, "household_sheet")[0])[2:]]
     books = {
-        "survey_files": {"answers": [["start_date", "year", "month", "state", "code", "nps"], *cells("survey", "row_id")]},
+        "survey_files": {"answers": ["start_date year month state code nps".split(), *cells("survey", "row_id")]},
         "household_file": {"Балансы": [["Дата", *dates], *cells("household_sheet", "row_no")]},
         "prices_file": prices,
         "key_rate_file": {"a": [["Дата", "rate"], *cells("key_rates", "row_no")]},

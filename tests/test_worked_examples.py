@@ -82,7 +82,8 @@ def test_fetch_plan(spark, region):
 
 
 def test_scores_by_the_weather_of_the_start_day(spark, region):
-    expected = [("A", "calm", 2, 1, 5), ("A", "disruptive", 1, 1, 9), ("A", "storm", 1, 1, 2), ("A", "unknown", 2, 1, 2.5)]
+    expected = [("A", "calm", 2, 1, 5), ("A", "disruptive", 1, 1, 9)]
+    expected += [("A", "storm", 1, 1, 2), ("A", "unknown", 2, 1, 2.5)]
     assert tuples(regions.nps_by_day_weather(spark, region)) == expected
 
 
@@ -120,7 +121,8 @@ def news(spark, tmp_path_factory):
 
 def test_first_record_of_a_link(spark, news):
     found = tuples(articles.article_first_seen(spark, news), "url", "article_id", "published_at", "source", "sightings")
-    expected = [("U", 4, None, "s", 2), ("old", 6, datetime(2023, 12, 31), "s", 1), ("u", 2, datetime(2024, 3, 4), None, 3)]
+    expected = [("U", 4, None, "s", 2), ("old", 6, datetime(2023, 12, 31), "s", 1)]
+    expected += [("u", 2, datetime(2024, 3, 4), None, 3)]
     assert found == expected
 
 
@@ -135,7 +137,8 @@ def test_month_coverage_fills_gaps_and_matches_undated_rows(spark, news):
 
 
 def test_weekly_cap(spark, news, tmp_path):
-    assert tuples(articles.weekly_article_cap(spark, news), "tile_start", "rank", "article_id") == [(date(2024, 3, 4), 1, 2)]
+    firsts = articles.weekly_article_cap(spark, news)
+    assert tuples(firsts, "tile_start", "rank", "article_id") == [(date(2024, 3, 4), 1, 2)]
     crowd = [(n, LATE if n < 3 else EARLY, f"0{7 + n // 23}.01.2024 23:59", "s", "t", f"u{n}") for n in range(24)]
     capped = articles.weekly_article_cap(spark, write_tables(tmp_path, news_articles=crowd[:4] + crowd[5:]))
     first_week = [(1, rank, n) for rank, n in enumerate([3, *range(5, 23), 0], 1)]
