@@ -17,7 +17,7 @@ TURN_CHARS = 256
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A message is ``start``, the role, ``name_mark`` and the name if it has one, a line break, its text and ``end``."""
+    """A message is ``start``, the role, any name after ``name_mark``, a line break, its text and ``end``."""
 
     start: str = "<|im_start|>"
     end: str = "<|im_end|>"
@@ -81,7 +81,7 @@ def _rendered(views: DataFrame, template: ChatTemplate) -> DataFrame:
     name = template.defused(r"regexp_replace(m.name, '\\s+', '_')")
     head = f"{literal(template.start)} || m.role || coalesce({literal(template.name_mark)} || {name}, '') || '\\n'"
     body = f"{template.defused('m.content')} || {literal(template.end)}"
-    views = views.selectExpr("*", f"transform(messages, m -> struct({head} AS head, {body} AS body, m.trained)) AS said")
+    said = f"transform(messages, m -> struct({head} AS head, {body} AS body, m.trained)) AS said"
     start = "so_far.chars + length(s.head)"
     spans = f"""aggregate(
         said,
@@ -92,4 +92,4 @@ def _rendered(views: DataFrame, template: ChatTemplate) -> DataFrame:
                 so_far.spans) AS spans),
         so_far -> so_far.spans)"""
     text = f"array_join(transform(said, s -> s.head || s.body), {literal(template.separator)})"
-    return views.selectExpr("* EXCEPT (said)", f"{text} AS text", f"{spans} AS loss_spans")
+    return views.selectExpr("*", said).selectExpr("* EXCEPT (said)", f"{text} AS text", f"{spans} AS loss_spans")

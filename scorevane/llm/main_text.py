@@ -95,7 +95,8 @@ def extract_main_text(pages: DataFrame, settings: TemplateSettings = TemplateSet
 
     proposed = shards.applyInArrow(propose, from_arrow_schema(COUNTS))
     counted = shards.cogroup(told_to_all_shards(proposed, settings.min_share / 2)).applyInArrow(count, proposed.schema)
-    return shards.cogroup(told_to_all_shards(counted, settings.min_share)).applyInArrow(extract, from_arrow_schema(RESULT))
+    frequent = told_to_all_shards(counted, settings.min_share)
+    return shards.cogroup(frequent).applyInArrow(extract, from_arrow_schema(RESULT))
 
 
 def _parse(batch: pa.RecordBatch) -> Columns:

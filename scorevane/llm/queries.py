@@ -36,7 +36,7 @@ def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL, by the rules or else by trees trained on URLs that rules and seed words label."""
+    """Allow or block every page's URL, by the rules or else by trees trained on labels from rules and seed words."""
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, train_url_model(seed_labels(pages, URL_RULES)), URL_RULES).drop("url")
 
@@ -69,7 +69,8 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
-    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "* EXCEPT (page_id, url, text)")
+    n_chars = "bigint(length(text)) AS n_chars"
+    return texts.selectExpr("page_id", "url", "text", n_chars, "* EXCEPT (page_id, url, text)")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ SHARING_BYTES, CALL_BYTES = 16 << 20, 128 << 10
 
 
 def count_tokens(documents: DataFrame, tokenizer: str, cache_dir: str, normalisation: str = "exact") -> DataFrame:
-    """For each row its ``doc_id``, the ``n_bytes`` and ``n_tokens`` of its ``text``, and whether it was a ``cache_hit``.
+    """For each row its ``doc_id``, the ``n_bytes`` and ``n_tokens`` of its ``text``, and the flag ``cache_hit``.
 
     ``tokenizer`` is a ``.json`` file of the tokenizers library or a SentencePiece ``.model``. Texts are counted
     whole, without added special tokens. The cache is a Parquet table in ``cache_dir``, keyed by the SHA-256 of

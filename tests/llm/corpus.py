@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 
 from scorevane.operators.layout import small_frame
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "a", "a\u00a0b\u2003c\x1cd\x85e", "\x00 😀 e\u0301 İ", "x" * 100_000, "\n\nend\n"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "a", "a\u00a0b\u2003c\x1cd\x85e", "\x00 😀 e\u0301 İ"]
+ODD_TEXTS += ["x" * 100_000, "\n\nend\n"]
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> list[str]:

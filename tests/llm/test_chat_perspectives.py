@@ -16,7 +16,8 @@ def trained(row) -> list[str]:
 
 def test_each_participant_is_the_assistant_once(spark):
     # Made-up turns.
-    turns = [(1, 3, "Cy Z", "Yo"), (1, 0, "system", "Be kind"), (1, 1, "ann", "Hi 😀"), (1, 2, "bo", ""), (1, 4, "ann", "Bye")]
+    turns = [(1, 3, "Cy Z", "Yo"), (1, 0, "system", "Be kind"), (1, 1, "ann", "Hi 😀")]
+    turns += [(1, 2, "bo", ""), (1, 4, "ann", "Bye")]
     cy, ann, bo = in_order(rotate_perspectives(small_frame(spark, turns, SCHEMA), template=SHORT), "perspective")
     assert ann.text == "<<system\nBe kind>>|<<assistant\nHi 😀>>|<<user:bo\n>>|<<user:Cy_Z\nYo>>|<<assistant\nBye>>"
     assert cy.text == "<<system\nBe kind>>|<<user:ann\nHi 😀>>|<<user:bo\n>>|<<assistant\nYo>>|<<user:ann\nBye>>"

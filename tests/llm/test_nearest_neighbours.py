@@ -36,8 +36,9 @@ def test_probing_finds_exactly_the_codes_within_the_radius(substring_bits):
     codes = np.packbits(flips, axis=1).view(np.uint64).ravel() ^ np.uint64(0x0123456789ABCDEF)
     index = MultiIndex(codes, substring_bits)
     for code in codes[:8]:
+        distances = np.bitwise_count(codes ^ code)
         for radius in range(65):
-            assert index.within(code, radius).tolist() == np.flatnonzero(np.bitwise_count(codes ^ code) <= radius).tolist()
+            assert index.within(code, radius).tolist() == np.flatnonzero(distances <= radius).tolist()
 
 
 @pytest.mark.parametrize("width", [8, 200])
@@ -52,7 +53,8 @@ def test_recall_on_clusters_of_uneven_length_in_many_shards(spark, width):
 
 def test_ties_odd_vectors_and_fewer_rows_than_asked_for(spark):
     rows = [(0, [1, 2]), (0, [1, 2]), (5, [2, 0]), (4, [0, 1]), (3, [-1, -1]), (3, [9, 9]), (None, [1, 1])]
-    rows += [(10, None), (11, [0, 0]), (12, [1, None]), (13, [1, float("nan")]), (14, [float("inf"), 1]), (15, [1]), (16, [])]
+    rows += [(10, None), (11, [0, 0]), (12, [1, None]), (13, [1, float("nan")])]
+    rows += [(14, [float("inf"), 1]), (15, [1]), (16, [])]
     vectors = small_frame(spark, rows, SCHEMA).selectExpr("*", "1 AS score", "2 AS id")
     result = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id >= 10"))
     assert tuples(result) == [(0, 1, 4, 2.0), (0, 2, 5, 2.0), (0, 3, 3, -3.0)]
