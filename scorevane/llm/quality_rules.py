@@ -22,10 +22,10 @@ MENU_LINE = (
     r"(?i)^\W*(home|menu|search|log ?in|log ?out|sign (in|up|out)|register|next( page)?|previous( page)?"
     r"|back to top|skip to (main )?content|read more|click here|share( this)?|contact us|about us)[[:punct:]\s]*$"
 )
+# Licence statements stay, as later steps may select documents by them.
 NOTICE = (
     r"(?i)all rights reserved|©|copyright (\(c\) )?\d{4}"
-    r"|(licensed|released) under (the |a )?(cc|creative|gnu|mit|apache)"
-    r"|spdx-license|privacy policy|cookie policy|uses? (of )?cookies|terms of (use|service)"
+    r"|privacy policy|cookie policy|uses? (of )?cookies|terms of (use|service)"
     r"|enable javascript|javascript is (disabled|required)|subscribe to our newsletter|lorem ipsum"
 )
 
