@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The constants of the SplitMix64 generator.
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -81,11 +82,11 @@ def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def pack_rows(matrix: np.ndarray) -> pa.Array:
-    """A binary column with one row of the matrix in each value."""
-    return binaries(np.arange(len(matrix) + 1) * matrix.shape[1] * matrix.itemsize, matrix)
+def row_lists(matrix: np.ndarray) -> pa.ListArray:
+    """A column with one row of the matrix in each list."""
+    return lists(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def unpack_rows(column: pa.Array, dtype: type) -> np.ndarray:
-    """The matrix that ``pack_rows`` made a non-empty column of."""
-    return np.require(bytes_of(column)[0].view(dtype), requirements="A").reshape(len(column), -1)
+def matrix_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The matrix of a non-empty column of equally long lists."""
+    return pc.list_flatten(column).to_numpy().reshape(len(column), -1)

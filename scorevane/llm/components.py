@@ -1,29 +1,57 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, 2014)."""
 
 import itertools
+import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from scorevane.functions.sql import exprs
+from scorevane.llm.batches import Columns, map_batches
 from scorevane.workspace import measured_store, stored
 
+LINKS_PER_TASK = 500_000
+# In a star, a node is either the least or has the least as its only neighbour.
+_UNSETTLED = "count_if(component NOT IN (id, farthest)) AS unsettled"
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``id`` and ``component``, the least id it can reach, for each end of the undirected links ``a``, ``b``.
 
     Each step is an aggregate and a join, so a node may have any number of links. The number of links never
-    grows, and the number of steps grows with the logarithm of a component's size.
+    grows, and the number of steps grows with the logarithm of a component's size. Before each step, tasks turn
+    the links that they hold into stars, which saves steps.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    tasks = max(math.ceil(edges.count() / links_per_task), 1)
     for large_star in itertools.cycle((True, False)):
+        edges = stored(map_batches(edges.distinct().coalesce(tasks), _local_stars, "high BIGINT, low BIGINT"))
         ends = edges.selectExpr("stack(2, high, low, low, high) AS (id, other)")
         nodes = ends.groupBy("id").agg(*exprs("least(id, min(other)) AS component", "max(other) AS farthest"))
-        nodes, measured = measured_store(nodes, "count_if(component NOT IN (id, farthest)) AS unsettled")
+        nodes, measured = measured_store(nodes.coalesce(tasks), _UNSETTLED)
         if not measured["unsettled"]:
             return nodes.drop("farthest")
         if large_star:
-            moved = ends.where("other > id").join(nodes, "id").selectExpr("other AS high", "component AS low")
+            edges = ends.where("other > id").join(nodes, "id").selectExpr("other AS high", "component AS low")
         else:
             moved = ends.where("other < id").join(nodes, "id")
-            moved = moved.selectExpr("IF(other = component, id, other) AS high", "component AS low")
-        edges = stored(moved.distinct())
+            edges = moved.selectExpr("IF(other = component, id, other) AS high", "component AS low")
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    if some := list(batches):
+        ids, (high, low) = np.unique_inverse([column.to_numpy() for column in pa.concat_batches(some).columns])
+        root = unite(np.arange(len(ids)), high, low)
+        linked = root != np.arange(len(ids))
+        yield ids[linked], ids[root[linked]]
+
+
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add links to groups in memory. ``root`` has, before and after, the least member of each one's group."""
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

@@ -10,9 +10,9 @@ to be connected are never compared again.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +21,23 @@ from pyspark.sql import functions as F
 
 from scorevane.functions.sql import exprs
 from scorevane.llm import shingles
-from scorevane.llm.arrays import expand, lists, mix, pack_rows, portions, run_bounds, unpack_rows
+from scorevane.llm.arrays import row_lists
 from scorevane.llm.batches import Columns, map_batches, map_texts, text_portions, whole_groups
 from scorevane.llm.components import connected_components
-from scorevane.llm.rows import DOCUMENT_KEY, attach, keyed
+from scorevane.llm.rows import DOCUMENT_KEY, join_back, keyed, one_row_per_id
+from scorevane.llm.tile_comparison import confirmed_links, suspects
 from scorevane.operators.layout import broadcast_if_small
 from scorevane.workspace import measured_store, stored
 
 # A first-level node with more members than this is compared with its most typical member first.
 CROWD = 16
-# The shingles of one side of a block of pairs that a task confirms together.
-BLOCK_SHINGLES = 1 << 21
+# A task confirms links between two parts of a node, each of about this many shingles at most.
+PART_SHINGLES = 1 << 19
+
+DIGEST = ["digest_low", "digest_high"]
+SUMMARY = """id BIGINT, variant INT, doc_id BIGINT, size BIGINT, digest_low BIGINT, digest_high BIGINT,
+    tokens ARRAY<INT>, sketch ARRAY<BIGINT>"""
+SUSPECT = "node BIGINT, id BIGINT, label BIGINT, size BIGINT"
 
 
 @dataclass(frozen=True)
@@ -62,64 +68,70 @@ class JoinSettings:
 
 
 def group_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Add ``n_shingles``, ``component_id`` (the least ``doc_id`` reachable through links) and ``kept``.
+    """For each row its ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and ``kept``.
 
     Two documents are linked if the Jaccard similarity of their sets of word shingles is at least the
     threshold. Every link is confirmed on the full sets. ``kept`` marks the least id of each group.
 
-    A null or wordless text has no shingles and is linked with nothing. So is a row with a null ``doc_id``,
-    which is kept. Rows that share an id are one document with the links of all its texts. Other columns pass
-    through unless the result has one of their name.
+    A null or wordless ``text`` has no shingles and is linked with nothing. So is a row with a null ``doc_id``,
+    which is kept. Rows that share an id are one document with the links of all its texts. Other columns are ignored.
     """
-    texts = keyed(documents, DOCUMENT_KEY, "doc_id IS NOT NULL AS named", "text")
-    schema = "id BIGINT, variant INT, named BOOLEAN, size BIGINT, digest BINARY, tokens ARRAY<INT>, sketch BINARY"
-    summaries = stored(map_texts(texts, lambda batch: _summarise(batch, settings), schema))
-
-    named = summaries.where("named")
-    firsts = named.groupBy("digest").agg(F.min("id").alias("first"))
-    copies = stored(named.select("id", "digest").join(firsts, "digest").where("id != first"))
-    distinct = named.join(broadcast_if_small(copies.select("id", "digest")), ["id", "digest"], "anti")
-    links = _ChosenPaths(distinct, texts.where("named").select("id", "text"), settings).links()
-    components = connected_components(links.union(copies.select("id", "first")))
+    texts = keyed(documents, DOCUMENT_KEY, "doc_id", "text")
+    summaries = stored(map_texts(texts, lambda batch: _summarise(batch, settings), SUMMARY))
+
+    linkable = summaries.where("doc_id IS NOT NULL AND size > 0")
+    firsts = linkable.groupBy(*DIGEST).agg(*exprs("min(id) AS first", "max(id) AS last")).where("first < last")
+    copies = stored(join_back(linkable.select("id", *DIGEST), firsts, DIGEST).where("id != first"))
+    distinct = linkable.join(broadcast_if_small(copies.select("id", *DIGEST)), ["id", *DIGEST], "anti")
+    links = _ChosenPaths(distinct, texts.drop("doc_id"), settings).links()
 
-    sizes = summaries.groupBy(*DOCUMENT_KEY).agg(F.max("size").alias("size"))
-    documents = attach(documents, broadcast_if_small(sizes), DOCUMENT_KEY, n_shingles="coalesce(size, 0)")
-    return attach(
-        documents,
-        broadcast_if_small(components),
-        {"id": DOCUMENT_KEY["id"]},
-        component_id="coalesce(component, input.doc_id)",
-        kept="coalesce(component = id, true)",
+    components = connected_components(links.union(copies.select("id", "first")))
+    return summaries.join(components, "id", "left").selectExpr(
+        "doc_id",
+        "size AS n_shingles",
+        "coalesce(component, doc_id) AS component_id",
+        "coalesce(component = id, true) AS kept",
     )
 
 
+def without_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """One row, with all its columns, of each group that ``group_near_duplicates`` finds: that of the least id."""
+    dropped = group_near_duplicates(documents, settings).where("NOT kept").select("doc_id")
+    return one_row_per_id(documents.join(broadcast_if_small(dropped), "doc_id", "anti"))
+
+
 def _summarise(batch: pa.RecordBatch, settings: JoinSettings) -> Columns:
     sets = shingles.shingle_sets(batch["text"], settings.shingle_words)
-    sizes = np.array([len(found) for found in sets])
-    digests, tokens, sketches = shingles.summarise([found for found in sets if len(found)], settings.seed)
-    tokens = lists(np.arange(len(tokens) + 1) * shingles.TOKENS, tokens.ravel())
-    rows = batch.drop_columns("text").filter(sizes > 0)
-    return *rows.columns, sizes[sizes > 0], pack_rows(digests), tokens, pack_rows(sketches)
+    digests, tokens, sketches = shingles.summarise(sets, settings.seed)
+    keys = batch.drop_columns("text").columns
+    return *keys, list(map(len, sets)), *digests.view(np.int64).T, row_lists(tokens), row_lists(sketches)
 
 
 class _ChosenPaths:
     """The join over distinct sets, given as summaries and as texts."""
 
     def __init__(self, summaries: DataFrame, texts: DataFrame, settings: JoinSettings):
-        self.summaries, self.texts, self.settings = summaries, texts, settings
+        self.tokens = summaries.select("id", "tokens")
+        self.sketches = summaries.select("id", "variant", "size", "sketch").repartition("id").distinct()
+        self.texts, self.settings = texts, settings
 
     def links(self) -> DataFrame:
         """Confirmed links ``a``, ``b`` that connect whatever all links connect."""
         roots = f"explode(transform(sequence(1, {self.settings.trees}), t -> xxhash64({self.settings.seed}, t)))"
-        members = self._branch(self.summaries.selectExpr("id", "tokens", f"{roots} AS node"))
+        members = self._branch(self.tokens.selectExpr("*", f"{roots} AS node"))
         shared = members.groupBy("node").agg(F.count("*").alias("members")).where("members > 1")
-        members = stored(members.join(shared.hint("shuffle_hash"), "node"))
+        members = stored(join_back(members, shared.hint("shuffle_hash"), "node"))
 
-        early = self._confirm(self._pairs_with_centres(members.where(f"members > {CROWD}")))
+        early = self._confirm(self._around_centres(members.where(f"members > {CROWD}")))
         members = members.join(connected_components(early), "id", "left")
         members = members.selectExpr("node", "id", "coalesce(component, id) AS label")
-        leaves = reduce(DataFrame.union, self._leaves(members))
-        return early.union(self._confirm(self._pairs_in_leaves(leaves)))
+
+        # Sketches narrow each leaf to its suspects. These are much the same in all trees, so their texts travel once.
+        leaves = _tiles(reduce(DataFrame.union, self._leaves(members)), self.settings.leaf_size)
+        narrow = partial(suspects, percent=self.settings.percent)
+        found = _each_tile(leaves.join(self.sketches, "id"), narrow, SUSPECT)
+        found = _with_census(found.distinct(), f"size + {PART_SHINGLES // self.settings.leaf_size}")
+        return early.union(self._confirm(_tiles(found, PART_SHINGLES)))
 
     def _branch(self, members: DataFrame) -> DataFrame:
         """Move rows with ``node`` and ``tokens`` to their child nodes."""
@@ -129,110 +141,63 @@ class _ChosenPaths:
         children = members.selectExpr("*", f"explode(sequence(1, {picks})) AS pick")
         return children.withColumn("node", F.expr(f"xxhash64(node, pick, {token})")).drop("tokens", "pick")
 
-    def _pairs_with_centres(self, crowded: DataFrame) -> DataFrame:
-        """Pair each member of a crowded node with the member that has the most company in all trees."""
-        company = crowded.groupBy("id").agg(F.sum("members").alias("company"))
-        company = company.join(self.summaries.select("id", "size"), "id")
-        centres = crowded.join(company, "id").groupBy("node").agg(F.expr("max(struct(company, id, size)) AS centre"))
-        pairs = crowded.join(centres, "node").where("id != centre.id")
-        pairs = pairs.groupBy(F.col("id").alias("a"), F.col("centre.id").alias("b"))
-        blocks = pairs.agg(F.expr(f"ceil(max(members * centre.size) / {BLOCK_SHINGLES}) AS blocks"))
-        return blocks.selectExpr("a", "b", "xxhash64(b, pmod(xxhash64(a), blocks)) AS block")
+    def _around_centres(self, crowded: DataFrame) -> DataFrame:
+        """Tiles that set the member of a crowded node with the most company against those whose sketches are close."""
+        rated = crowded.groupBy("id").agg(*exprs("sum(members) AS company", "collect_set(node) AS nodes"))
+        members = stored(rated.join(self.sketches, "id")).selectExpr("* EXCEPT (nodes)", "explode(nodes) AS node")
+        centre = "max(struct(company, id, sketch)) AS centre"
+        centres = members.groupBy("node").agg(*exprs(centre, "sum(size) AS total"))
+        tolerance = shingles.sketch_tolerance(self.settings.percent / 100)
+        close = f"id != centre.id AND {shingles.sketch_distance('sketch', 'centre.sketch')} <= {tolerance}"
+        pairs = join_back(members, centres, "node").where(close).groupBy("id", F.col("centre.id").alias("centre"))
+        pairs = pairs.agg(F.expr(f"ceil(max(total) / {PART_SHINGLES}) AS parts"))
+        both = "stack(2, id, 0, id, centre, 1, centre) AS (id, side, label)"
+        return pairs.selectExpr("xxhash64(centre, pmod(xxhash64(id), parts)) AS tile", both).distinct()
 
     def _leaves(self, members: DataFrame) -> Iterator[DataFrame]:
-        """Grow all trees level by level, and yield the members of the nodes that are small enough to compare.
+        """Grow all trees level by level, and yield the members of the nodes with few enough outsiders to compare.
 
-        A node's size is that of its ``outsiders``, the members without its commonest label, since no others
-        need comparing with each other. A node that is still large at the greatest depth is compared anyway.
+        A node that is still large at the greatest depth is compared all the same.
         """
         for depth in range(1, self.settings.max_depth + 1):
-            labels = members.groupBy("node", "label").count().groupBy("node")
-            nodes = labels.agg(*exprs("sum(count) AS members", "max(struct(count, label)) AS main"))
-            nodes = nodes.selectExpr("node", "members", "members - main.count AS outsiders", "main.label AS main")
             large = f"outsiders > {self.settings.leaf_size} AND {depth} < {self.settings.max_depth}"
-            level, measured = measured_store(
-                members.join(nodes.where("outsiders > 0"), "node"), f"count_if({large}) AS unfinished"
-            )
+            level, measured = measured_store(_with_census(members), f"count_if({large}) AS unfinished")
             yield level.where(f"NOT ({large})")
             if not measured["unfinished"]:
                 return
-            unfinished = level.where(large).select("node", "id", "label")
-            members = self._branch(unfinished.join(self.summaries.select("id", "tokens"), "id"))
+            members = self._branch(level.where(large).select("node", "id", "label").join(self.tokens, "id"))
 
-    def _pairs_in_leaves(self, leaves: DataFrame) -> DataFrame:
-        """The pairs that share a leaf, aren't known to be connected and have close sketches.
+    def _confirm(self, tiles: DataFrame) -> DataFrame:
+        """Fetch the texts of the tiles' members, and give the links among them."""
+        tiles = stored(tiles.join(self.sketches, "id"))
+        texts = self.texts.join(broadcast_if_small(tiles.select("id")), "id", "semi")
+        compare = partial(confirmed_links, shingle_words=self.settings.shingle_words, percent=self.settings.percent)
+        rows = texts.join(tiles.hint("shuffle_hash"), list(DOCUMENT_KEY))
+        return stored(_each_tile(rows, compare, "a BIGINT, b BIGINT"))
 
-        A leaf is cut into parts of outsiders and parts of the rest. A tile is two parts, at least one of
-        outsiders, so a task never holds more than twice the leaf size.
-        """
-        size, percent = self.settings.leaf_size, self.settings.percent
-        outer, inner = f"ceil(outsiders / {size})", f"ceil((members - outsiders) / {size})"
-        part = f"IF(label = main, {outer} + pmod(xxhash64(id), {inner}), pmod(xxhash64(id), {outer}))"
-        others = f"explode(sequence(0, {outer} + IF(label = main, 0, {inner}) - 1))"
-        tiles = leaves.selectExpr("node", "id", "label", f"{part} AS part", f"{others} AS other").where("part != other")
-        tiles = tiles.selectExpr("xxhash64(node, least(part, other), greatest(part, other)) AS tile", "id", "label")
-        tiles = tiles.join(self.summaries.select("id", "size", "sketch").hint("shuffle_hash"), "id")
-        pairs = map_batches(
-            tiles.repartition("tile").sortWithinPartitions("tile", "label"),
-            lambda batches: (found for batch in whole_groups(batches, "tile") for found in _close_pairs(batch, percent)),
-            "a BIGINT, b BIGINT, block BIGINT",
-        )
-        return pairs.groupBy("a", "b").agg(F.min("block").alias("block"))
-
-    def _confirm(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``a``, ``b`` whose full sets are similar. A text travels once per ``block``, not per pair."""
-        ends = pairs.selectExpr("block", "stack(2, greatest(a, b), least(a, b), least(a, b), NULL) AS (id, partner)")
-        requests = stored(ends.groupBy("block", "id").agg(F.collect_set("partner").alias("partners")))
-        texts = self.texts.join(broadcast_if_small(requests.select("id").distinct()), "id", "semi")
-        rows = texts.join(requests.hint("shuffle_hash"), "id").repartition("block").sortWithinPartitions("block", "id")
-        settings = self.settings
-        return stored(map_batches(rows, lambda batches: _similar_pairs(batches, settings), "a BIGINT, b BIGINT"))
-
-
-def _close_pairs(batch: pa.RecordBatch, percent: int) -> Iterator[Columns]:
-    """Compare each member of a tile with all later ones of another label."""
-    tile, label, ids, size = (batch[name].to_numpy() for name in ("tile", "label", "id", "size"))
-    sketches, tolerance = unpack_rows(batch["sketch"], np.uint64), shingles.sketch_tolerance(percent / 100)
-    tiles, labels = run_bounds(tile), run_bounds(tile, label)
-    members = np.repeat(np.diff(tiles), np.diff(tiles))
-    first_partner = np.repeat(labels[1:], np.diff(labels))
-    partners = np.repeat(tiles[1:], np.diff(tiles)) - first_partner
-    for rows in portions(partners, 1 << 16):
-        left = np.repeat(np.arange(rows.start, rows.stop), partners[rows])
-        right = expand(first_partner[rows], partners[rows])
-        close = shingles.sketch_distances(sketches.take(left, axis=0), sketches.take(right, axis=0)) <= tolerance
-        left, right = left[close], right[close]
-        larger = np.maximum(size[left], size[right])
-        possible = 100 * np.minimum(size[left], size[right]) >= percent * larger
-        a, b = np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])
-        # A tile of long documents is confirmed in a grid of blocks.
-        sides = np.exp2(np.log2(members[left] * larger / BLOCK_SHINGLES).clip(0).round()).astype(np.uint64)
-        block = tile[left].view(np.uint64) + sides * sides + mix(a) % sides * sides + mix(b) % sides
-        yield a[possible], b[possible], block[possible].view(np.int64)
-
-
-def _similar_pairs(batches: Iterator[pa.RecordBatch], settings: JoinSettings) -> Iterator[Columns]:
-    """Confirm each row against its partners, which come earlier in its block, unless they are connected already."""
-    current, sets, parents = None, {}, {}
-
-    def root(member: int) -> int:
-        while parents[member] != member:
-            parents[member] = member = parents[parents[member]]
-        return member
-
-    for batch in text_portions(batches, "text"):
-        found, columns = [], (batch[name].to_pylist() for name in ("block", "id", "partners"))
-        for block, member, partners, own in zip(*columns, shingles.shingle_sets(batch["text"], settings.shingle_words)):
-            if block != current:
-                current, sets, parents = block, {}, {}
-            if not len(own):
-                continue
-            sets.setdefault(member, []).append(own)
-            parents.setdefault(member, member)
-            for partner in partners:
-                if root(member) != root(partner) and any(
-                    shingles.is_similar(own, other, settings.percent) for other in sets[partner]
-                ):
-                    parents[root(member)] = root(partner)
-                    found.append((member, partner))
-        yield np.array(found, np.int64).reshape(-1, 2).T
+
+def _with_census(members: DataFrame, weight: str = "1") -> DataFrame:
+    """Add each node's ``main`` label and the weights of its ``insiders``, who have that label, and its ``outsiders``.
+
+    Members with the same label are known to be connected, so a node without outsiders is dropped.
+    """
+    labels = members.groupBy("node", "label").agg(F.expr(f"sum({weight}) AS weight"))
+    nodes = labels.groupBy("node").agg(*exprs("sum(weight) AS weight", "max(struct(weight, label)) AS main"))
+    weights = "main.weight AS insiders", "weight - main.weight AS outsiders"
+    nodes = nodes.selectExpr("node", "main.label AS main", *weights)
+    return join_back(members, nodes.where("outsiders > 0"), "node")
+
+
+def _tiles(members: DataFrame, part_weight: int) -> DataFrame:
+    """Cut the outsiders and the insiders of each node into parts. A tile is two parts, at least one of outsiders."""
+    outer, inner = f"ceil(outsiders / {part_weight})", f"ceil(insiders / {part_weight})"
+    part = f"IF(label = main, {outer} + pmod(xxhash64(id), {inner}), pmod(xxhash64(id), {outer})) AS part"
+    others = f"explode(sequence(0, {outer} + IF(label = main, 0, {inner}) - 1)) AS other"
+    tile = "xxhash64(node, least(part, other), greatest(part, other)) AS tile"
+    return members.selectExpr("*", part, others).where("part != other").selectExpr(tile, "id", "label AS side", "label")
+
+
+def _each_tile(tiles: DataFrame, compare: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    together = tiles.repartition("tile").sortWithinPartitions("tile", "side", "id")
+    cut = partial(text_portions, text="text") if "text" in tiles.columns else iter
+    return map_batches(together, lambda batches: map(compare, whole_groups(cut(batches), "tile")), schema)

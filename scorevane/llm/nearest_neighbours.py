@@ -12,11 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorevane.functions.sql import exprs
+from scorevane.llm.arrays import matrix_of
 from scorevane.llm.batches import Columns, map_batches
 from scorevane.llm.binary_codes import BITS, Encoder, MultiIndex
 from scorevane.operators.layout import small_frame
@@ -42,11 +42,14 @@ class SearchSettings:
     seed: int = 0
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's nearest vectors; both have ``vec_id``, ``embedding``.
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's nearest vectors.
 
-    The score is the inner product in double precision, and ties go to the smaller id. A query never finds its
-    own id, and gets as many neighbours as asked for unless there are fewer other vectors.
+    Both frames have ``vec_id`` and ``embedding``. The score is the inner product in double precision, and ties go
+    to the smaller id. A query never finds its own id, and gets as many neighbours as asked for unless there are
+    fewer other vectors.
 
     A row takes no part if its id or vector is null, or the vector is zero, holds a null or non-finite value, or
     hasn't the commonest length. Of rows that share an id the least vector counts. Other columns are ignored.
@@ -93,8 +96,7 @@ def _best(found: DataFrame, settings: SearchSettings) -> DataFrame:
 
 def _arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The ids and the matrix of one or more rows."""
-    values = pc.list_flatten(rows["vector"]).to_numpy()
-    return rows["id"].to_numpy(), values.astype(np.float64).reshape(len(rows), -1)
+    return rows["id"].to_numpy(), matrix_of(rows["vector"]).astype(np.float64)
 
 
 def _sample(rows: DataFrame, most: int, seed: int) -> tuple[np.ndarray, np.ndarray]:

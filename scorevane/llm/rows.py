@@ -1,10 +1,9 @@
-"""Joining an operator's findings back to the rows they are about, whatever else those rows hold."""
+"""Keys and joins that hold up with null ids, repeated rows and hot values."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from scorevane.functions.sql import quote
 from scorevane.operators.layout import broadcast_if_small
 from scorevane.operators.selection import first_per_key
 
@@ -12,23 +11,17 @@ from scorevane.operators.selection import first_per_key
 DOCUMENT_KEY = {"id": f"coalesce(bigint(doc_id), {-(2**63)})", "variant": "hash(text)"}
 
 
-def _named(expressions: Mapping[str, str]) -> list[str]:
-    return [f"{expression} AS {name}" for name, expression in expressions.items()]
-
-
 def keyed(frame: DataFrame, key: Mapping[str, str], *columns: str) -> DataFrame:
     """The key's expressions under their names, followed by ``columns``."""
-    return frame.selectExpr(*_named(key), *columns)
+    return frame.selectExpr(*(f"{expression} AS {name}" for name, expression in key.items()), *columns)
 
 
-def attach(frame: DataFrame, findings: DataFrame, key: Mapping[str, str], **added: str) -> DataFrame:
-    """Add columns to ``frame``, each an expression over the row of ``findings`` that has the same key.
+def join_back(rows: DataFrame, totals: DataFrame, key: str | list[str]) -> DataFrame:
+    """Join rows to the aggregate of their own key, in such a way that Spark can split a hot key over tasks.
 
-    ``key`` maps columns of ``findings`` to never-null expressions over ``frame``. Added columns replace
-    those of the same name; no other name in ``frame`` can clash, as its row travels in a struct ``input``.
+    It doesn't for a side that keeps its partitions from an aggregate. The coalesce merges nothing, but ends that tie.
     """
-    rows = keyed(frame, key, "struct(*) AS input").join(findings, list(key), "left")
-    return rows.selectExpr(*(f"input.{quote(name)}" for name in frame.drop(*added).columns), *_named(added))
+    return rows.join(totals.coalesce(2**31 - 1), key)
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:

@@ -35,8 +35,9 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def summarise(sets: list[np.ndarray], seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each non-empty set a 128-bit digest, its MinHash tokens and its sketch, as rows of three matrices."""
-    members = np.concatenate([np.empty(0, np.uint64), *sets])
+    """For each set a 128-bit digest, its MinHash tokens and its sketch, as rows of three matrices."""
+    sets = [found if len(found) else np.zeros(1, np.uint64) for found in sets]
+    members = np.concatenate(sets)
     starts = bounds_of([len(found) for found in sets])[:-1]
     scrambled = mix(members + np.uint64(seed))
     digests = np.stack([np.add.reduceat(members, starts), np.add.reduceat(scrambled, starts)], axis=1)
@@ -45,16 +46,23 @@ def summarise(sets: list[np.ndarray], seed: int) -> tuple[np.ndarray, np.ndarray
     multipliers = mix(np.arange(SKETCH_MINIMUMS)).astype(np.uint32) | 1
     minimums = np.stack([np.minimum.reduceat(short * multiplier, starts) for multiplier in multipliers], axis=1)
     bits = mix(minimums).astype(np.uint8)
-    sketches = np.packbits(np.concatenate([bits & 1, bits & 2], axis=1), axis=1)
+    sketches = np.packbits(np.concatenate([bits & 1, bits & 2], axis=1), axis=1).view(np.int64)
     return digests, minimums[:, :TOKENS].view(np.int32), sketches
 
 
 def sketch_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The number of minimums in which two sketches are seen to differ, row by row."""
-    low, high = np.hsplit(left ^ right, 2)
+    low, high = np.hsplit((left ^ right).view(np.uint64), 2)
     return np.einsum("ij->i", np.bitwise_count(low | high), dtype=np.int32)
 
 
+def sketch_distance(left: str, right: str) -> str:
+    """The same distance as an expression over two array columns."""
+    plane = SKETCH_MINIMUMS // 64
+    differing = [f"({left}[{word}] ^ {right}[{word}])" for word in range(2 * plane)]
+    return " + ".join(f"bit_count({low} | {high})" for low, high in zip(differing, differing[plane:]))
+
+
 def sketch_tolerance(similarity: float) -> int:
     """The sketch distance that sets of this Jaccard similarity exceed with a chance of about ``SKETCH_MISS``."""
     share = (1 - similarity) * 3 / 4

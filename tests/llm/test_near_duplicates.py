@@ -1,6 +1,6 @@
 import pytest
 
-from scorevane.llm.near_duplicates import JoinSettings, group_near_duplicates
+from scorevane.llm.near_duplicates import JoinSettings, group_near_duplicates, without_near_duplicates
 from scorevane.llm.queries import near_duplicate_groups
 from scorevane.operators.layout import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose, shingle_set, similar_groups, table_rows
@@ -20,7 +20,8 @@ def tangled_corpus() -> list[str | None]:
     texts += [passage + prose(100 + number, 5 + number % 40) for number in range(120)]
     # Pairs exactly at the threshold, and one shingle below it.
     texts += [prose(1000 + seed, 104)[:length] for seed in range(80) for length in (104, 79 - seed % 2)]
-    return [*map(" ".join, texts), "A b\nC", "a B c", "a b", "É b", "é b", "a b c d", "a b c d e", *ODD_TEXTS, *ODD_TEXTS]
+    short = ["A b\nC", "a B c", "a b", "É b", "é b", "a b c d", "a b c d e"]
+    return [*map(" ".join, texts), *short, *ODD_TEXTS, *ODD_TEXTS]
 
 
 @pytest.mark.parametrize("settings", [JoinSettings(), JoinSettings(recall=0.99999, leaf_size=16, max_depth=3)], ids=str)
@@ -38,8 +39,7 @@ def test_odd_ids_and_clashing_columns(spark):
     one, other = " ".join(prose(1, 100)), " ".join(prose(2, 100_000))
     rows = [(None, one, 1), (5, one, 2), (5, one, 2), (7, f"{one} more", 3), (7, other, 4), (9, f"{other} x", 5)]
     frame = small_frame(spark, rows, "doc_id BIGINT, text STRING, size INT").selectExpr("*", "'old' AS kept", "0 AS id")
-    expected = [(1, None, True), (2, 5, True), (2, 5, True), (3, 5, False), (4, 5, False), (5, 5, False)]
-    assert tuples(group_near_duplicates(frame), "size", "component_id", "kept") == expected
+    assert tuples(without_near_duplicates(frame), "size", "doc_id", "kept") == [(1, None, "old"), (2, 5, "old")]
 
 
 @pytest.mark.parametrize("texts", [[], [None, " "]])
