@@ -4,17 +4,19 @@ Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns
 included, with ``n_chars`` brought up to date where the text changed. An empty table passes through empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorevane.functions.sql import quote
-from scorevane.llm.near_duplicates import group_near_duplicates
+from scorevane.llm.near_duplicates import without_near_duplicates
 from scorevane.llm.piece_codec import encode_pieces
 from scorevane.llm.quality_rules import judge_documents
 from scorevane.llm.queries import MIX, PIECE_MODEL, read_corpus
 from scorevane.llm.repeated_passages import remove_repeated_passages
-from scorevane.llm.rows import one_row_per_id
 from scorevane.llm.source_mix import mix_sources
+from scorevane.session import get_session
 from scorevane.workspace import output_folder
 
 
@@ -35,8 +37,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, that of the least id. A row without an id or words is its own group."""
-    return _unpacked(group_near_duplicates(one_row_per_id(_packed(docs))).where("kept"), docs)
+    """Keep the least id of each group of near copies, once. A row without an id or words is a group of its own."""
+    return without_near_duplicates(docs).select(*map(quote, docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet")
+    parser.add_argument("out_dir", help="the folder for each stage's table")
+    options = parser.parse_args()
+    run(get_session(), options.data_dir, options.out_dir).selectExpr("count(*) AS rows", "sum(n_tokens)").show()
