@@ -11,39 +11,48 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorevane.functions.sql import exprs, quote
+from scorevane.functions.sql import exprs, literal, quote
 from scorevane.operators.layout import broadcast_if_small
-from scorevane.workspace import checkpoint, measured_checkpoint
+from scorevane.workspace import measured_checkpoint
 
 WINDOW_LIMIT_SETTING = "spark.scorevane.windowRows"
 WINDOW_LIMIT = 200_000
 SLICE_ROWS = 4_000_000
+SAMPLED_PER_SLICE, MOST_SAMPLED = 100, 1_000_000
 HISTOGRAM_BITS = 12
 
 _ACROSS_SLICES = "PARTITION BY _group ORDER BY _slice"
 
 
 def _counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """The frame, stored, and the number of slices to cut it into; 0 if a plain window will do."""
+    """The frame, stored, and its number of rows if they are too many for a plain window, else 0."""
     spark = frame.sparkSession
     frame, measured = measured_checkpoint(frame, "count(*) AS rows")
-    if measured["rows"] <= int(spark.conf.get(WINDOW_LIMIT_SETTING, str(WINDOW_LIMIT))):
-        return frame, 0
-    return frame, max(math.ceil(measured["rows"] / SLICE_ROWS), spark.sparkContext.defaultParallelism)
+    limit = int(spark.conf.get(WINDOW_LIMIT_SETTING, str(WINDOW_LIMIT)))
+    return frame, measured["rows"] if measured["rows"] > limit else 0
 
 
 def _window(groups: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)}"
 
 
-def _sliced(frame: DataFrame, slices: int, groups: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, str]:
+def _sliced(frame: DataFrame, n_rows: int, groups: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, str]:
     """The frame with ``_slice`` and ``_group``, and the window over one group in one slice.
 
-    Range bounds come from a sample, so the caller must store the result before using it twice.
+    The bounds of the slices come from a sample, and each row finds its slice by a binary search among them. That
+    takes no shuffle and always gives the same slices, so the result needn't be stored to be used twice.
     """
-    ranged = frame.repartitionByRange(slices, *exprs(*groups, *order))
-    ranged = ranged.selectExpr("*", "spark_partition_id() AS _slice", f"struct({', '.join(groups)}) AS _group")
-    return ranged.repartitionById(slices, "_slice"), _window(["_slice", "_group"], order)
+    slices = max(math.ceil(n_rows / SLICE_ROWS), frame.sparkSession.sparkContext.defaultParallelism)
+    key = f"struct({', '.join(f'{part} AS k{place}' for place, part in enumerate([*groups, *order]))})"
+    share = min(SAMPLED_PER_SLICE * slices, MOST_SAMPLED) / n_rows
+    sample = frame.selectExpr(f"{key} AS key").sample(min(share, 1.0), seed=0).selectExpr("array_agg(key) AS keys")
+    evenly = f"filter(sort_array(keys), (key, place) -> (place + 1) % ceil(size(keys) / {slices}) = 0)"
+    (found,) = sample.selectExpr(f"to_json({evenly})").first()
+    bounds = f"from_json({literal(found)}, {literal(sample.dtypes[0][1])})"
+    steps = literal([1 << power for power in reversed(range(slices.bit_length()))])
+    search = f"aggregate({steps}, 0, (_n, _step) -> IF(get({bounds}, _n + _step - 1) < _key, _n + _step, _n))"
+    keyed = frame.selectExpr("*", f"{key} AS _key", f"struct({', '.join(groups)}) AS _group")
+    return keyed.selectExpr("* EXCEPT (_key)", f"{search} AS _slice"), _window(["_slice", "_group"], order)
 
 
 def with_running_total(frame: DataFrame, groups: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
@@ -55,13 +64,12 @@ def with_running_total(frame: DataFrame, groups: Sequence[str], order: Sequence[
     def before(window: str) -> str:
         return f"sum({weight}) OVER ({window} ROWS UNBOUNDED PRECEDING) - {weight} AS before"
 
-    frame, slices = _counted(frame)
-    if not slices:
+    frame, many = _counted(frame)
+    if not many:
         total = f"sum({weight}) OVER (PARTITION BY {', '.join(groups)}) AS total"
         return frame.selectExpr("*", before(_window(groups, order)), total)
 
-    sliced, window = _sliced(frame, slices, groups, order)
-    sliced = checkpoint(sliced.selectExpr("*", before(window)))
+    sliced, window = _sliced(frame, many, groups, order)
     sizes = sliced.groupBy("_slice", "_group").agg(F.expr(f"sum({weight}) AS _size"))
     offsets = sizes.selectExpr(
         "_slice",
@@ -69,7 +77,7 @@ def with_running_total(frame: DataFrame, groups: Sequence[str], order: Sequence[
         f"sum(_size) OVER ({_ACROSS_SLICES}) - _size AS _offset",
         "sum(_size) OVER (PARTITION BY _group) AS total",
     )
-    joined = sliced.join(broadcast_if_small(offsets), ["_slice", "_group"])
+    joined = sliced.selectExpr("*", before(window)).join(broadcast_if_small(offsets), ["_slice", "_group"])
     return joined.selectExpr(*map(quote, frame.columns), "_offset + before AS before", "total")
 
 
@@ -86,25 +94,20 @@ def with_neighbours(frame: DataFrame, groups: Sequence[str], order: Sequence[str
         over = f"({value}) OVER ({window})"
         return rows.selectExpr("*", f"lag{over} AS previous", f"lead{over} AS next")
 
-    frame, slices = _counted(frame)
-    if not slices:
+    frame, many = _counted(frame)
+    if not many:
         return adjacent(frame, _window(groups, order))
 
-    sliced = checkpoint(adjacent(*_sliced(frame, slices, groups, order)))
-    ends = sliced.where("previous IS NULL OR next IS NULL").groupBy("_slice", "_group")
-    ends = ends.agg(
-        *exprs(
-            f"max({value}) FILTER (WHERE previous IS NULL) AS _first",
-            f"max({value}) FILTER (WHERE next IS NULL) AS _last",
-        )
-    )
+    sliced, window = _sliced(frame, many, groups, order)
+    picked = f"({value}, struct({', '.join(order)}))"
+    ends = sliced.groupBy("_slice", "_group").agg(*exprs(f"min_by{picked} AS _first", f"max_by{picked} AS _last"))
     beyond = ends.selectExpr(
         "_slice",
         "_group",
         f"lag(_last) OVER ({_ACROSS_SLICES}) AS _below",
         f"lead(_first) OVER ({_ACROSS_SLICES}) AS _above",
     )
-    return sliced.join(broadcast_if_small(beyond), ["_slice", "_group"]).selectExpr(
+    return adjacent(sliced, window).join(broadcast_if_small(beyond), ["_slice", "_group"]).selectExpr(
         *map(quote, frame.columns), "coalesce(previous, _below) AS previous", "coalesce(next, _above) AS next"
     )
 
