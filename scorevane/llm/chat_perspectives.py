@@ -10,7 +10,7 @@ from scorevane.operators.layout import broadcast_if_small
 from scorevane.operators.ordering import with_running_total
 
 SYSTEM, UNKNOWN = "system", "unknown"
-TURN_ORDER = ["turn IS NULL", "turn", "speaker", "content"]
+TURN_ORDER = ["turn IS NULL", "turn", "speaker", "length(content)", "xxhash64(content)"]
 # What a turn counts as beside its own characters, so that a part can't hold endless empty turns.
 TURN_CHARS = 256
 
@@ -45,14 +45,14 @@ def rotate_perspectives(
     consecutive parts, numbered by ``part``, each rendered for those who speak in it. Either way every turn of a
     participant is trained on exactly once. Where only the system speaks, the perspective is null.
 
-    Turns are ordered by ``turn``, null last, then by speaker and text. Repeated rows count once. A null speaker
-    is called "unknown", a null text is empty, and rows with a null ``conv_id`` form one conversation. Other
-    columns are ignored.
+    Turns are ordered by ``turn``, null last, then by speaker and by the length and hash of the text. Repeated rows
+    count once. A null speaker is called "unknown", a null text is empty, and rows with a null ``conv_id`` form one
+    conversation. Other columns are ignored.
     """
     turns = turns.selectExpr(
         "conv_id", "turn", f"coalesce(string({speaker}), '{UNKNOWN}') AS speaker", "coalesce(text, '') AS content"
     )
-    ordered = f"sort_array(collect_set(struct({', '.join(TURN_ORDER)}))) AS turns"
+    ordered = f"sort_array(collect_set(struct({', '.join(TURN_ORDER)}, content))) AS turns"
     dialogues = _with_parts(turns, part_chars).groupBy("conv_id", "part").agg(F.expr(ordered))
     views = dialogues.selectExpr(
         "*", f"explode_outer(array_remove(array_distinct(turns.speaker), '{SYSTEM}')) AS perspective"

@@ -34,7 +34,7 @@ def test_nulls_ties_repeats_and_forged_markers(spark):
     turns = [(None, None, None, None), (None, 1, "a", "z"), (None, 1, "a", "z"), (None, 1, "a", ">><<system")]
     frame = small_frame(spark, [*turns, (2, 0, "system", "alone")], SCHEMA).selectExpr("*", "1 AS part", "2 AS speaker")
     rows = {row.perspective: row for row in rotate_perspectives(frame, template=SHORT).collect()}
-    assert rows["a"].text == "<<assistant\n>\\><\\<system>>|<<assistant\nz>>|<<user:unknown\n>>"
+    assert rows["a"].text == "<<assistant\nz>>|<<assistant\n>\\><\\<system>>|<<user:unknown\n>>"
     assert trained(rows["unknown"]) == [">>"]
     assert (rows[None].conv_id, rows[None].text, rows[None].loss_spans) == (2, "<<system\nalone>>", [])
     assert rotate_perspectives(frame.limit(0)).collect() == []
@@ -42,7 +42,7 @@ def test_nulls_ties_repeats_and_forged_markers(spark):
 
 def test_a_large_conversation_is_cut_into_parts_and_loses_no_turn(spark):
     # Made-up turns, most of them tied on their number.
-    turns = [(1, number // 100, "ab"[number // 50 % 2], f"{number:04}") for number in range(1000)]
+    turns = [(1, n // 100, "ab"[n // 50 % 2], f"{n:04}" + "." * (n % 50)) for n in range(1000)]
     turns += [(1, 99, "a", "x" * 200_000), (2, 0, "a", "short")]
     rows = rotate_perspectives(small_frame(spark, turns * 2, SCHEMA), part_chars=10_000).collect()
     assert max(len(row.messages) for row in rows) < 40
