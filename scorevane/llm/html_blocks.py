@@ -56,13 +56,14 @@ def text_blocks(page: str) -> list[Block]:
 
     Unclosed, stray and cut-off tags are tolerated, and the work is linear in the page's length.
     """
-    blocks, pieces, block_zone = [], [], PLAIN
+    blocks, pieces, zones = [], [], []
     stack, open_tags = [("", PLAIN)], Counter()
 
     def end_block() -> None:
         if text := pieces and " ".join("".join(pieces).split()):
-            blocks.append(Block(text, stack[-1][0], block_zone))
+            blocks.append(Block(text, stack[-1][0], min(zones)))
         pieces.clear()
+        zones.clear()
 
     def close(tag: str) -> None:
         while open_tags[tag]:
@@ -81,12 +82,15 @@ def text_blocks(page: str) -> list[Block]:
                     close("p")
             if closing or (tag in CLOSED_BY_SIBLING and stack[-1][0] == tag):
                 close(tag)
-            if not closing and tag not in VOID and not attributes.endswith("/"):
+            is_anchor = tag == "a" and "href" not in attributes.lower()
+            if not closing and tag not in VOID and not attributes.endswith("/") and not is_anchor:
                 stack.append((tag, _zone(tag, attributes, stack[-1][1])))
                 open_tags[tag] += 1
         if text and stack[-1][1] != HIDDEN:
             pieces.append(_unescaped(text) if "&" in text else text)
-            block_zone = stack[-1][1]
+            # Outside an article, a block of nothing but links is a menu.
+            linked = open_tags["a"] and stack[-1][1] != ARTICLE and not open_tags["h1"]
+            zones.append(FURNITURE if linked or text.isspace() else stack[-1][1])
     end_block()
     return blocks
 
