@@ -26,6 +26,7 @@ def test_counts_equal_brute_force(spark):
 
 
 def test_each_rule_removes_its_lines(spark):
+    # The junk, menus and notices are made up for this test.
     good = [sentence(1, 60), "", f"“{sentence(2)}”", "这是一个句子。好", f"{sentence(3, 40)} See the privacy policy."]
     punctuation = ["no sentence ends here", "BUY!! NOW!! CHEAP!! $$$."]
     navigation = ["Home | News | Sport | Weather | Opinion | More.", "Back to top."]
