@@ -32,6 +32,7 @@ def survey_book(*rows: list, from_1904: bool = False) -> bytes:
 def test_cells_get_their_headers_and_types(spark, tmp_path):
     first = survey_book([" day", None, DAY, " day"], [(45336.9, "[$-419]d\\ mmm h:mm"), 1, "a", 2], [], [DAY, "b"])
     formats = [(7, '0.0" days"'), (8, "[Red]0\\d"), (0.5, "[h]:mm"), (9, "MMM")]
+    # The last three files are deliberately absent, cut off and misnamed.
     files = first, survey_book([], formats, from_1904=True), None, first[:99], workbook(**{"Data Cleaned": [[1], [2]]})
     prices = workbook(**dict.fromkeys(["01(2024)", "13(2024)"], [["Title"], *[[]] * 5, ["code"], ["1"]]))
     data = uploaded(tmp_path, *files, prices=prices, key_rate=workbook(any=[["Дата"], [1.2024]], other=[["x"], [1]]))
