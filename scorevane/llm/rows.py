@@ -8,7 +8,7 @@ from scorevane.operators.layout import broadcast_if_small
 from scorevane.operators.selection import first_per_key
 
 # Ids may be null or repeated. With a hash of the text beside the id, only interchangeable rows share a key.
-DOCUMENT_KEY = {"id": f"coalesce(bigint(doc_id), {-(2**63)})", "variant": "hash(text)"}
+DOCUMENT_KEY = {"id": "coalesce(bigint(doc_id), xxhash64(text))", "variant": "hash(text)"}
 
 
 def keyed(frame: DataFrame, key: Mapping[str, str], *columns: str) -> DataFrame:
