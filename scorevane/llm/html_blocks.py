@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from itertools import takewhile
 from typing import NamedTuple
 
 # Where a block stands: in nothing special, in the main part, in an article, in page furniture, or out of sight.
@@ -28,7 +29,7 @@ FURNITURE_NAMES = frozenset(
     "contentinfo cookie cookies copyright footer header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
-# A class that starts with one of these describes its element instead of naming it, as in "has-sidebar".
+# What follows one of these in a class describes the element instead of naming it, as in "has-sidebar".
 QUALIFIERS = frozenset("category has no tag with without".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -110,8 +111,7 @@ def _zone(tag: str, attributes: str, around: int) -> int:
         if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
             return HIDDEN
         for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-            words = re.split("[^a-z]+", name)
-            names.update(() if words[0] in QUALIFIERS else words)
+            names.update(takewhile(lambda word: word not in QUALIFIERS, re.split("[^a-z]+", name)))
         if names & FURNITURE_NAMES:
             named = HIDDEN if tag in INLINE else FURNITURE
         elif names & CONTENT_NAMES and tag not in INLINE:
