@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from scorevane.functions.sql import exprs, quote
 from scorevane.llm.arrays import binaries, bounds_of, covered, expand, lists, portions, run_bounds, sums_between
 from scorevane.llm.batches import Columns, map_texts, with_text_columns
-from scorevane.llm.rows import DOCUMENT_KEY, keyed
+from scorevane.llm.rows import DOCUMENT_KEY, join_back, keyed
 from scorevane.llm.words import Words, window_hashes
 from scorevane.operators.layout import broadcast_if_small
 from scorevane.workspace import measured_store, stored
@@ -97,7 +97,7 @@ def _stretches(documents: DataFrame, settings: PassageSettings) -> DataFrame:
     schema = "id BIGINT, variant INT, anchor BIGINT, first INT, windows INT"
     anchors = stored(map_texts(texts, lambda batch: _anchors(batch, settings), schema))
     tally = anchors.groupBy("anchor").agg(*exprs("min(id) AS home", "count(*) AS seen"))
-    candidates = anchors.join(tally.where("seen > 1").drop("seen").hint("shuffle_hash"), "anchor")
+    candidates = join_back(anchors, tally.where("seen > 1").drop("seen").hint("shuffle_hash"), "anchor")
     candidates = candidates.groupBy(*DOCUMENT_KEY).agg(
         F.expr("sort_array(collect_set(struct(first, windows, home))) AS candidates")
     )
