@@ -2,32 +2,32 @@
 
 A sequence of pieces is what merging gives exactly if every two neighbours are *compatible*: merging their
 joined characters gives those two pieces back. So each prefix of a text has one last piece, the one that ends
-there and is compatible with the last piece of the prefix before it. An Aho-Corasick automaton lists the pieces
+there and is compatible with the last piece of the prefix before it. An automaton lists the pieces
 that end at each position, the table stores the one that fits, and the ids are read off it backwards.
 """
 
 import itertools
 import math
-import re
-import struct
 from collections.abc import Callable
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from scorevane.llm.arrays import bytes_of
+from scorevane.llm.arrays import binaries, bounds_of, bytes_of, covered, expand, run_bounds
 from scorevane.llm.batches import Columns, with_text_columns
+from scorevane.llm.piece_automaton import NO_PIECE, PieceAutomaton, code_points
 from scorevane.llm.tokenizer_files import read_tokenizer
 
 SPACE = "▁"
 ID = np.dtype("<u4")
-# Each worker remembers this many words and as many pairs of pieces, in about 70 MB.
-REMEMBERED = 300_000
-LONGEST_REMEMBERED_WORD = 40
+# The first code points that take one, two, three and four bytes.
+UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
+# Each worker remembers the outcome of compatibility tests in this many slots, a prime number of them.
+REMEMBERED_PAIRS = 4_000_037
 
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -44,9 +44,9 @@ def encode_pieces(
     codec = _shared_codec(documents.sparkSession, model)
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        ids = [codec().encode(text or "", add_begin, add_end) for text in batch["text"].to_pylist()]
-        columns = [ids, [len(packed) // ID.itemsize for packed in ids]]
-        return [*columns, list(map(codec().decode, ids))] if round_trip else columns
+        ids = codec().encode(batch["text"].to_pylist(), add_begin, add_end)
+        columns = [ids, pc.binary_length(ids).to_numpy() // ID.itemsize]
+        return [*columns, list(map(codec().decode, ids.to_pylist()))] if round_trip else columns
 
     return with_text_columns(documents, encode, "ids BINARY, n_tokens BIGINT" + ", decoded STRING" * round_trip)
 
@@ -80,25 +80,24 @@ class PieceCodec:
         self.model = library = sentencepiece.SentencePieceProcessor(model_proto=model)
         numbers = range(library.get_piece_size())
         self.pieces = [library.id_to_piece(number) for number in numbers]
-        self.byte_ids = {int(self.pieces[number][1:-1], 16): number for number in filter(library.is_byte, numbers)}
-        if len(self.byte_ids) != 256 or any(map(library.is_unused, numbers)):
+        byte_ids = {int(self.pieces[number][1:-1], 16): number for number in filter(library.is_byte, numbers)}
+        if len(byte_ids) != 256 or any(map(library.is_unused, numbers)):
             raise ValueError("Only BPE models with byte fallback and without unused pieces are supported.")
+        self.byte_ids = np.array([byte_ids[value] for value in range(256)])
         self.is_control = np.array([library.is_control(number) for number in numbers])
-        reserved = {*self.byte_ids.values(), *np.flatnonzero(self.is_control).tolist(), library.unk_id()}
+        reserved = {*byte_ids.values(), *np.flatnonzero(self.is_control).tolist(), library.unk_id()}
         plain = {self.pieces[number]: number for number in numbers if number not in reserved}
         self.ranks = {piece: -library.get_score(number) for piece, number in plain.items()}
 
         self.merges = {number: steps for piece, number in plain.items() if (steps := self._merge_steps(piece))}
-        self.automaton = ahocorasick.Automaton()
-        for number in self.merges:
-            self.automaton.add_word(self.pieces[number], (number, len(self.pieces[number])))
-        self.automaton.make_automaton()
-        within_words = not any(SPACE in piece.lstrip(SPACE) for piece in plain)
-        self.word_pattern = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if within_words else "(?s).+")
-        self.known_words, self.known_pairs = {}, {}
+        self.automaton = PieceAutomaton({self.pieces[number]: number for number in self.merges})
+        # The last entry is the one character that ``NO_PIECE`` stands for.
+        self.lengths = np.array([*map(len, self.pieces), 1])
+        self.within_words = not any(SPACE in piece.lstrip(SPACE) for piece in plain)
+        self.known_pairs = np.full(REMEMBERED_PAIRS, -1)
 
         surfaces = {number: piece.replace(SPACE, " ").encode() for piece, number in plain.items()}
-        surfaces |= {number: bytes([value]) for value, number in self.byte_ids.items()}
+        surfaces |= {number: bytes([value]) for value, number in byte_ids.items()}
         surfaces[library.unk_id()] = library.decode([library.unk_id()]).encode()
         self.surfaces = pa.array([surfaces.get(number, b"") for number in numbers], pa.large_binary())
         self.drops_first_space = library.normalize("a") != "a"
@@ -134,46 +133,74 @@ class PieceCodec:
             else:
                 return True
 
-    def prefix_table(self, word: str) -> list[int | None]:
-        """The last piece of each prefix of a normalised word, by length. None where a character has no piece."""
-        last, known, size = [None] * (len(word) + 1), self.known_pairs, len(self.pieces)
-        for place, (piece, length) in self.automaton.iter(word):
-            if last[place + 1] is not None:
-                continue
-            previous = last[place + 1 - length]
-            if previous is not None:
-                fits = known.get(previous * size + piece)
-                if fits is None:
-                    fits = known[previous * size + piece] = self._compatible(previous, piece)
-                if not fits:
-                    continue
-            last[place + 1] = piece
-        return last
-
-    def _encode_word(self, word: str) -> bytes:
-        last, end, backwards = self.prefix_table(word), len(word), []
-        while end:
-            if (piece := last[end]) is None:
-                end -= 1
-                backwards += [self.byte_ids[value] for value in reversed(word[end].encode())]
-            else:
-                end -= len(self.pieces[piece])
-                backwards.append(piece)
-        packed = _packed(backwards[::-1])
-        if len(word) <= LONGEST_REMEMBERED_WORD:
-            self.known_words[word] = packed
-        return packed
-
-    def encode(self, text: str, add_begin: bool = False, add_end: bool = False) -> bytes:
-        """The packed ids of a text. No piece crosses the start of a word, so each word has a table of its own."""
-        known = self.known_words.get
-        words = self.word_pattern.findall(self.model.normalize(text))
-        ids = b"".join([known(word) or self._encode_word(word) for word in words])
-        for memory in (self.known_words, self.known_pairs):
-            # Frequent entries come early, so the latest are the ones to forget.
-            while len(memory) > REMEMBERED:
-                memory.popitem()
-        return _packed([self.model.bos_id()] * add_begin) + ids + _packed([self.model.eos_id()] * add_end)
+    def _all_compatible(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """The test for many pairs. A slot holds a pair's number with its outcome as the last bit."""
+        pairs = lefts * len(self.pieces) + rights
+        entries = self.known_pairs[pairs % REMEMBERED_PAIRS]
+        if (unknown := entries >> 1 != pairs).any():
+            fresh, place = np.unique(pairs[unknown], return_inverse=True)
+            tested = [2 * pair + self._compatible(*divmod(pair, len(self.pieces))) for pair in fresh.tolist()]
+            self.known_pairs[fresh % REMEMBERED_PAIRS], entries[unknown] = tested, np.array(tested)[place]
+        return entries & 1 == 1
+
+    def prefix_table(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """By the length of each prefix of a normalised text: its last piece, and whether no piece can span its end.
+
+        The stretches between such borders don't affect each other, so all are filled side by side.
+        """
+        ends, pieces = self.automaton.matches(text)
+        places = np.arange(len(text) + 1)
+        border = ~covered(ends - self.lengths[pieces] + 1, ends, len(places))
+        depth = places - np.maximum.accumulate(places * border)
+        depth = depth.astype(np.min_scalar_type(depth.max()))[ends - 1]
+
+        last, order = np.full(len(places), NO_PIECE), np.argsort(depth, kind="stable")
+        for low, high in itertools.pairwise(run_bounds(depth[order]).tolist()):
+            end, piece = ends[order[low:high]], pieces[order[low:high]]
+            start = end - self.lengths[piece]
+            fits = border[start] | (last[start] == NO_PIECE)
+            tested = np.flatnonzero(~fits)
+            fits[tested] = self._all_compatible(last[start[tested]], piece[tested])
+            fitting = np.flatnonzero(fits)
+            last[end[fitting]] = piece[fitting]
+        return last, border
+
+    def _ids(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a normalised text, read backwards off its table, and how many of them end in each prefix."""
+        last, border = self.prefix_table(text)
+        counts, ends = np.zeros(len(last), int), np.flatnonzero(border)[1:]
+        while len(ends):
+            counts[ends] = 1
+            ends = ends - self.lengths[last[ends]]
+            ends = ends[~border[ends]]
+        # A character without a piece is spelled in bytes.
+        unknown = np.flatnonzero((counts > 0) & (last == NO_PIECE))
+        spelled = code_points(text)[unknown - 1]
+        counts[unknown] = np.searchsorted(UTF8_STEPS, spelled, "right")
+        ids = last.repeat(counts)
+        ids[ids == NO_PIECE] = self.byte_ids[np.frombuffer(spelled.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        return ids.astype(ID), counts.cumsum()
+
+    def _words(self, texts: list[str | None]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The normalised texts, cut before each run of spaces if no piece reaches into one, and their bounds."""
+        data, bounds = bytes_of(pa.array([self.model.normalize(text or "") for text in texts], pa.string()))
+        first, second, third = SPACE.encode()
+        spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[spaces], is_cut[spaces + 3], is_cut[bounds] = self.within_words, False, True
+        cuts = np.flatnonzero(is_cut)
+        return binaries(cuts, data, pa.string()).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+    def encode(self, texts: list[str | None], add_begin: bool = False, add_end: bool = False) -> pa.BinaryArray:
+        """The packed ids of each text. Each distinct word among them is encoded once."""
+        words, bounds = self._words(texts)
+        # No piece holds a plain space, so that keeps the words apart.
+        ids, ids_before = self._ids(" ".join(words.dictionary.to_pylist()))
+        places = bounds_of(pc.utf8_length(words.dictionary).to_numpy() + 1)
+        firsts, ends = (ids_before[own][words.indices.to_numpy()] for own in (places[:-1], places[1:] - 1))
+        packed = binaries(bounds_of(ends - firsts)[bounds] * ID.itemsize, ids[expand(firsts, ends - firsts)])
+        begin, end = np.array([self.model.bos_id()] * add_begin, ID), np.array([self.model.eos_id()] * add_end, ID)
+        return pc.binary_join_element_wise(begin.tobytes(), packed, end.tobytes(), b"")
 
     def decode(self, packed: bytes) -> str:
         """The text of packed ids. Control ids give nothing, and each byte that isn't valid UTF-8 gives U+FFFD."""
@@ -185,10 +212,6 @@ class PieceCodec:
         return text[1:] if opens_with_space and self.drops_first_space else text
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 def _text(data: bytes) -> str:
     try:
         return data.decode()
