@@ -12,6 +12,7 @@ from scorevane.llm.repeated_passages import remove_repeated_passages
 from scorevane.llm.source_mix import MixSettings, plan_mix
 from scorevane.llm.token_counts import count_tokens
 from scorevane.llm.url_filter import Rule, judge_urls, seed_labels, train_url_model
+from scorevane.operators.layout import spread
 from scorevane.sources.inputs import input_path
 from scorevane.workspace import output_folder
 
@@ -48,7 +49,8 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document. Without a ``cache_dir`` the run starts from an empty cache of its own."""
-    counted = count_tokens(_texts(spark, data_dir), COUNT_MODEL, output_folder(spark, cache_dir, "token-cache"))
+    cache = output_folder(spark, cache_dir, "token-cache")
+    counted = count_tokens(spread(_texts(spark, data_dir)), COUNT_MODEL, cache)
     return counted.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {TOKEN_LIMIT} AS over_limit", "cache_hit")
 
 
@@ -60,7 +62,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
-    encoded = encode_pieces(_texts(spark, data_dir), PIECE_MODEL, round_trip=True)
+    encoded = encode_pieces(spread(_texts(spark, data_dir)), PIECE_MODEL, round_trip=True)
     return encoded.selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
