@@ -14,6 +14,7 @@ from scorevane.plans.survey.households import header_date
 from scorevane.plans.survey.uploads import workbook_feature_job, workbook_sheet_table
 from scorevane.sources.inputs import read_input
 from scorevane.sources.sheets import read_sheet
+from tests.brute_force.workbooks import month_of, survey_cells
 from tests.tables import assert_same, by_plain_sql, read_rows, tuples, workbook, write_tables
 
 DAY = date(2024, 2, 14)
@@ -98,6 +99,25 @@ def test_every_uploaded_row_is_accepted_or_quarantined(spark, small, tmp_path):
     assert_same(accepted.union(rejected), cells.select("workbook_id", "row_no").distinct())
 
 
+def test_uploaded_cells_and_months_equal_brute_force(spark, medium, tmp_path):
+    expected, months = {}, {}
+    for file in read_rows(medium, "survey_workbooks"):
+        cells, book = survey_cells(file["workbook"]), file["workbook_id"]
+        dates = min((column for (row, column), name in cells.items() if (row, name) == (1, "start_date")), default=0)
+        for (row, column), value in cells.items():
+            if row > 1:
+                expected[book, row, column] = (cells.get((1, column), f"Unnamed: {column - 1}"), value)
+                months[book, row] = month_of(cells.get((row, dates)))
+    found = {
+        (cell.workbook_id, cell.row_no, cell.col_no): (cell.column_name, *(v for v in cell[-3:] if v is not None))
+        for cell in workbook_sheet_table(spark, medium).where("kind = 'survey'").collect()
+    }
+    assert found == expected
+    small_frame(spark, [], "month DATE").write.parquet(f"{tmp_path}/months.parquet")
+    enriched = uploaded_file_enrich_job(spark, medium, stored_months=f"{tmp_path}/months.parquet")
+    assert {(book, row): month for book, row, month in enriched.collect()} == months
+
+
 def test_typed_dates(spark):
     good = ["2024-2-14", "\xa014/02/2024\n", "2.14.2024", "14 FEB 2024 9:05", "February 14, 2024T23:59:59-03:00"]
     bad = ["14/02-2024", "2024-14-02", "30.02.2024", "14 Febr 2024", "14.02.24", "14.02.2024 24:00", "45336", "", None]
