@@ -9,9 +9,10 @@ from scorevane.models import additive, permutation
 from scorevane.models.additive import SplineBasis
 from scorevane.plans.analysis import drivers
 from scorevane.plans.analysis.study import DriverStudy, choose_target, with_driver_score
+from scorevane.session import session_settings
 from scorevane.sources.inputs import read_input
 from tests.brute_force import statistics as brute_force
-from tests.tables import assert_same, tuples
+from tests.tables import AS_IF_LARGE, assert_same, tuples
 
 
 @pytest.fixture(scope="module")
@@ -102,7 +103,8 @@ def test_permutation_losses_equal_those_of_shuffling_whole_columns(spark):
         predicted = model.intercept + model.effects(shuffled[["a", "b"]].to_numpy()).sum(axis=1)
         return 1 - ((table.y - predicted) ** 2).mean() / table.y.var(ddof=0)
 
-    drops = permutation.permutation_drops(rows, len(table), model, "y", "row_id", 3, 42).collect()
+    with session_settings(spark, AS_IF_LARGE):
+        drops = permutation.permutation_drops(rows, len(table), model, "y", "row_id", 3, 42).collect()
     assert len(drops) == 6
     for drop in drops:
         donors = permutation.permuted(np.arange(len(table)), len(table), 42, drop.repeat_no).argsort()
