@@ -1,9 +1,13 @@
 from collections import Counter
 
+import pytest
+
 from scorevane.llm.chat_perspectives import ChatTemplate, rotate_perspectives
 from scorevane.llm.queries import chat_perspectives
 from scorevane.operators.layout import small_frame
+from scorevane.session import session_settings
 from tests.llm.corpus import in_order, table_rows
+from tests.tables import AS_IF_LARGE
 
 SCHEMA = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 SHORT = ChatTemplate("<<", ">>", ":", "|")
@@ -40,11 +44,13 @@ def test_nulls_ties_repeats_and_forged_markers(spark):
     assert rotate_perspectives(frame.limit(0)).collect() == []
 
 
-def test_a_large_conversation_is_cut_into_parts_and_loses_no_turn(spark):
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["one window", "range slices"])
+def test_a_large_conversation_is_cut_into_parts_and_loses_no_turn(spark, settings):
     # Made-up turns, most of them tied on their number.
     turns = [(1, n // 100, "ab"[n // 50 % 2], f"{n:04}" + "." * (n % 50)) for n in range(1000)]
     turns += [(1, 99, "a", "x" * 200_000), (2, 0, "a", "short")]
-    rows = rotate_perspectives(small_frame(spark, turns * 2, SCHEMA), part_chars=10_000).collect()
+    with session_settings(spark, settings):
+        rows = rotate_perspectives(small_frame(spark, turns * 2, SCHEMA), part_chars=10_000).collect()
     assert max(len(row.messages) for row in rows) < 40
     assert Counter(text for row in rows for text in trained(row)) == Counter(text + END for *_, text in turns)
     parts = sorted({(row.conv_id, row.part): [m.content for m in row.messages] for row in rows}.items())
