@@ -6,6 +6,7 @@ there and is compatible with the last piece of the prefix before it. An automato
 that end at each position, the table stores the one that fits, and the ids are read off it backwards.
 """
 
+import functools
 import itertools
 import math
 from collections.abc import Callable
@@ -26,6 +27,8 @@ SPACE = "▁"
 ID = np.dtype("<u4")
 # The first code points that take one, two, three and four bytes.
 UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
+# So few stretches are longer than this that the rest of their tables is filled entry by entry.
+SIDE_BY_SIDE_DEPTH = 64
 # Each worker remembers the outcome of compatibility tests in this many slots, a prime number of them.
 REMEMBERED_PAIRS = 4_000_037
 
@@ -155,6 +158,7 @@ class PieceCodec:
         depth = depth.astype(np.min_scalar_type(depth.max()))[ends - 1]
 
         last, order = np.full(len(places), NO_PIECE), np.argsort(depth, kind="stable")
+        order, deep = np.split(order, [np.count_nonzero(depth < SIDE_BY_SIDE_DEPTH)])
         for low, high in itertools.pairwise(run_bounds(depth[order]).tolist()):
             end, piece = ends[order[low:high]], pieces[order[low:high]]
             start = end - self.lengths[piece]
@@ -163,6 +167,12 @@ class PieceCodec:
             fits[tested] = self._all_compatible(last[start[tested]], piece[tested])
             fitting = np.flatnonzero(fits)
             last[end[fitting]] = piece[fitting]
+
+        table, compatible = memoryview(last), functools.lru_cache(1 << 16)(self._compatible)
+        for end, piece in zip(memoryview(ends[deep]), memoryview(pieces[deep])):
+            previous = table[end - len(self.pieces[piece])]
+            if previous == NO_PIECE or compatible(previous, piece):
+                table[end] = piece
         return last, border
 
     def _ids(self, text: str) -> tuple[np.ndarray, np.ndarray]:
