@@ -5,14 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorevane.functions.sql import literal
+from scorevane.functions.sql import exprs, literal
 from scorevane.operators.layout import broadcast_if_small
 from scorevane.operators.ordering import with_running_total
+from scorevane.workspace import stored
 
 SYSTEM, UNKNOWN = "system", "unknown"
 TURN_ORDER = ["turn IS NULL", "turn", "speaker", "length(content)", "xxhash64(content)"]
 # What a turn counts as beside its own characters, so that a part can't hold endless empty turns.
 TURN_CHARS = 256
+TURN_WEIGHT = f"(length(content) + {TURN_CHARS})"
+TURN_SET = f"collect_set(struct({', '.join(TURN_ORDER)}, content))"
 
 
 @dataclass(frozen=True)
@@ -41,9 +44,11 @@ def rotate_perspectives(
     ``text`` their rendering, and ``loss_spans`` the half-open ranges of characters to train on: the assistant's
     words and the end marker after them.
 
-    No task holds a whole large conversation. One of over ``part_chars`` characters is cut between turns into
-    consecutive parts, numbered by ``part``, each rendered for those who speak in it. Either way every turn of a
-    participant is trained on exactly once. Where only the system speaks, the perspective is null.
+    A conversation of over ``part_chars`` characters, with ``TURN_CHARS`` added for each turn, is cut between turns
+    into parts in the order of ``part``. Every participant gets every part, and their ``messages`` in that order are
+    those of the uncut conversation. A later part also has a ``context``: all earlier system turns and the turn just
+    before it. That takes up the first ``context_chars`` of ``text`` and is never trained on, so every turn of a
+    participant is trained on exactly once. If only the system speaks in a conversation, the perspective is null.
 
     Turns are ordered by ``turn``, null last, then by speaker and by the length and hash of the text. Repeated rows
     count once. A null speaker is called "unknown", a null text is empty, and rows with a null ``conv_id`` form one
@@ -52,36 +57,54 @@ def rotate_perspectives(
     turns = turns.selectExpr(
         "conv_id", "turn", f"coalesce(string({speaker}), '{UNKNOWN}') AS speaker", "coalesce(text, '') AS content"
     )
-    ordered = f"sort_array(collect_set(struct({', '.join(TURN_ORDER)}, content))) AS turns"
-    dialogues = _with_parts(turns, part_chars).groupBy("conv_id", "part").agg(F.expr(ordered))
-    views = dialogues.selectExpr(
-        "*", f"explode_outer(array_remove(array_distinct(turns.speaker), '{SYSTEM}')) AS perspective"
-    )
+    sizes = turns.groupBy(F.col("conv_id").alias("large_id")).agg(F.expr(f"sum({TURN_WEIGHT}) AS chars"))
+    large = broadcast_if_small(sizes.where(f"chars > {part_chars}").select("large_id"))
+    is_large = F.expr("conv_id <=> large_id")
+    views = _whole_views(turns.join(large, is_large, "anti"))
+    views = views.unionByName(_part_views(turns.join(large, is_large, "semi"), part_chars))
     message = f"""named_struct(
         'role', CASE t.speaker WHEN perspective THEN 'assistant' WHEN '{SYSTEM}' THEN 'system' ELSE 'user' END,
         'name', IF(t.speaker IN (perspective, '{SYSTEM}'), NULL, t.speaker),
         'content', t.content,
-        'trained', t.speaker <=> perspective)"""
-    views = views.selectExpr("conv_id", "part", "perspective", f"transform(turns, t -> {message}) AS messages")
-    return _rendered(views, template)
+        'trained', {{trained}})"""
+    context = f"transform(earlier, t -> {message.format(trained='false')}) AS context"
+    messages = f"transform(turns, t -> {message.format(trained='t.speaker <=> perspective')}) AS messages"
+    return _rendered(views.selectExpr("conv_id", "part", "perspective", context, messages), template)
 
 
-def _with_parts(turns: DataFrame, part_chars: int) -> DataFrame:
-    """Add ``part``. Only the turns of large conversations are put in order for that, in range slices."""
-    weight = f"(length(content) + {TURN_CHARS})"
-    sizes = turns.groupBy(F.col("conv_id").alias("large_id")).agg(F.expr(f"sum({weight}) AS chars"))
-    large = broadcast_if_small(sizes.where(f"chars > {part_chars}").select("large_id"))
-    is_large = F.expr("conv_id <=> large_id")
-    counted = with_running_total(turns.join(large, is_large, "semi").distinct(), ["conv_id"], TURN_ORDER, weight)
-    whole = turns.join(large, is_large, "anti").selectExpr("*", "0L AS part")
-    return whole.union(counted.selectExpr(*turns.columns, f"before DIV {part_chars} AS part"))
+def _whole_views(turns: DataFrame) -> DataFrame:
+    """Each conversation as one part, once for each ``perspective``."""
+    dialogues = turns.groupBy("conv_id").agg(F.expr(f"sort_array({TURN_SET}) AS turns"))
+    perspective = f"explode_outer(array_remove(array_distinct(turns.speaker), '{SYSTEM}')) AS perspective"
+    return dialogues.selectExpr("*", "0L AS part", "slice(turns, 1, 0) AS earlier", perspective)
+
+
+def _part_views(turns: DataFrame, part_chars: int) -> DataFrame:
+    """Each part's own ``turns`` and the ``earlier`` ones it repeats, once for each participant of its conversation."""
+    counted = with_running_total(turns.distinct(), ["conv_id"], TURN_ORDER, TURN_WEIGHT)
+    next_part = f"nullif(before + {TURN_WEIGHT}, total) DIV {part_chars} AS next_part"
+    placed = stored(counted.selectExpr(*turns.columns, f"before DIV {part_chars} AS part", next_part))
+    same_conversation = F.expr("conv_id <=> other_id")
+
+    closing = placed.where("next_part > part")
+    later_parts = broadcast_if_small(closing.selectExpr("conv_id AS other_id", "next_part AS later"))
+    instructions = placed.where(f"speaker = '{SYSTEM}'").join(later_parts, same_conversation).where("later > part")
+    dealt = placed.selectExpr(*turns.columns, "part", "true AS own")
+    dealt = dealt.union(closing.selectExpr(*turns.columns, "next_part", "false"))
+    dealt = dealt.union(instructions.selectExpr(*turns.columns, "later", "false"))
+    own = f"sort_array({TURN_SET} FILTER (WHERE own)) AS turns"
+    earlier = f"sort_array({TURN_SET} FILTER (WHERE NOT own)) AS earlier"
+    parts = dealt.groupBy("conv_id", "part").agg(*exprs(own, earlier))
+
+    speakers = placed.where(f"speaker != '{SYSTEM}'").selectExpr("conv_id AS other_id", "speaker AS perspective")
+    return parts.join(broadcast_if_small(speakers.distinct()), same_conversation, "left").drop("other_id")
 
 
 def _rendered(views: DataFrame, template: ChatTemplate) -> DataFrame:
     name = template.defused(r"regexp_replace(m.name, '\\s+', '_')")
     head = f"{literal(template.start)} || m.role || coalesce({literal(template.name_mark)} || {name}, '') || '\\n'"
     body = f"{template.defused('m.content')} || {literal(template.end)}"
-    said = f"transform(messages, m -> struct({head} AS head, {body} AS body, m.trained)) AS said"
+    said = f"transform(context || messages, m -> struct({head} AS head, {body} AS body, m.trained)) AS said"
     start = "so_far.chars + length(s.head)"
     spans = f"""aggregate(
         said,
@@ -92,4 +115,8 @@ def _rendered(views: DataFrame, template: ChatTemplate) -> DataFrame:
                 so_far.spans) AS spans),
         so_far -> so_far.spans)"""
     text = f"array_join(transform(said, s -> s.head || s.body), {literal(template.separator)})"
-    return views.selectExpr("*", said).selectExpr("* EXCEPT (said)", f"{text} AS text", f"{spans} AS loss_spans")
+    chars = f"length(s.head) + length(s.body) + {len(template.separator)}"
+    context_chars = f"aggregate(slice(said, 1, size(context)), 0, (so_far, s) -> so_far + {chars})"
+    return views.selectExpr("*", said).selectExpr(
+        "* EXCEPT (said)", f"{text} AS text", f"{spans} AS loss_spans", f"{context_chars} AS context_chars"
+    )

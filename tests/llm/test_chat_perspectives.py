@@ -57,6 +57,41 @@ def test_a_large_conversation_is_cut_into_parts_and_loses_no_turn(spark, setting
     assert [text for _, texts in parts for text in texts] == [text for *_, text in turns]
 
 
+def test_a_reply_in_a_later_part_keeps_its_instructions_and_question(spark):
+    # Made-up turns; the question alone is longer than a part.
+    question = "?" * 300_000
+    turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", question), (1, 2, "bo", "Yes")]
+    rows = rotate_perspectives(small_frame(spark, turns, SCHEMA), template=SHORT).collect()
+    rows = {(row.perspective, row.part): row for row in rows}
+    assert sorted(rows) == [("ann", 0), ("ann", 1), ("bo", 0), ("bo", 1)]
+    assert rows["bo", 1].text == f"<<system\nBe kind>>|<<user:ann\n{question}>>|<<assistant\nYes>>"
+    assert (trained(rows["bo", 1]), trained(rows["ann", 1])) == (["Yes>>"], [])
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["one window", "range slices"])
+def test_the_parts_of_each_participant_add_up_to_the_uncut_conversation(spark, settings):
+    # Made-up turns: some speak only once, the system speaks again later, and one turn is several parts long.
+    speakers = ["system", "system", "early", *"abab", "system", *"ababab", None, "late"]
+    said = [(n, speaker, f"{n} 😀>>" + "." * 3000 * (n == 9)) for n, speaker in enumerate(speakers)]
+    turns = [(conv_id, *turn) for conv_id in (1, None) for turn in said]
+    turns += [*((2, n, "system", f"rule {n}") for n in range(6)), (3, 0, "a", "short")]
+    frame = small_frame(spark, turns * 2, SCHEMA)
+    uncut = {(row.conv_id, row.perspective): row for row in rotate_perspectives(frame, template=SHORT).collect()}
+    with session_settings(spark, settings):
+        cut = in_order(rotate_perspectives(frame, template=SHORT, part_chars=700), "part")
+    assert {(row.conv_id, row.perspective) for row in cut} == set(uncut)
+    for key, whole in uncut.items():
+        parts, seen = [row for row in cut if (row.conv_id, row.perspective) == key], []
+        assert [m for row in parts for m in row.messages] == whole.messages
+        assert (len(parts) > 1) == (whole.conv_id != 3)
+        assert "|".join(row.text[row.context_chars :] for row in parts) == whole.text
+        assert [text for row in parts for text in trained(row)] == trained(whole)
+        for row in parts:
+            repeated = [m for m in seen[:-1] if m.role == "system"] + seen[-1:]
+            assert row.context == [(m.role, m.name, m.content, False) for m in repeated]
+            seen += row.messages
+
+
 def test_every_turn_of_the_table_is_trained_on_once(spark, medium):
     rows = chat_perspectives(spark, medium).collect()
     spoken = [turn for turn in table_rows(medium, "conversations") if turn["role"] != "system"]
