@@ -5,7 +5,8 @@ every long substring, on how many distinct pages it stands. Blocks covered by wi
 host's template and go; the unique runs stay.
 
 A large host is dealt into shards, each with a suffix array of its own. The shards propose the substrings that
-are frequent among their pages, and then all count those proposals, so the result is that of one array.
+are frequent among their pages, and then all count those proposals, so the result is that of one array. Where
+shards are so many that a page or two in each add up to a template, they count all their substrings.
 
 Repetition can't tell everything. Reader comments and rare adverts are unique, and an article may be posted
 twice. So what the markup calls furniture goes as well, and text that it calls the article needs far more
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from scorevane.functions.sql import exprs
 from scorevane.llm.arrays import bounds_of, bytes_of, lists, mix, owners, run_bounds, sums_between
 from scorevane.llm.batches import Columns, map_texts, record_batch
 from scorevane.llm.html_blocks import FURNITURE, PLAIN, text_blocks
@@ -30,8 +32,9 @@ from scorevane.llm.urls import host_of
 from scorevane.llm.words import Words, window_hashes
 from scorevane.operators.layout import broadcast_if_small
 
-PARSED = "host STRING, shard BIGINT, host_pages BIGINT, page_id BIGINT, url STRING, lines STRING, zones BINARY"
-COUNTS = pa.schema({"host": pa.string(), "fingerprint": pa.int64(), "pages": pa.int64()})
+PARSED = """host STRING, shard BIGINT, host_pages BIGINT, withheld BIGINT, page_id BIGINT, url STRING,
+    lines STRING, zones BINARY"""
+COUNTS = pa.schema({"host": pa.string()} | dict.fromkeys(("shard", "fingerprint", "pages"), pa.int64()))
 RESULT = pa.schema(
     {"page_id": pa.int64(), "url": pa.string(), "text": pa.string()}
     | dict.fromkeys(("n_blocks", "n_repeated_blocks", "n_furniture_blocks"), pa.int64())
@@ -47,16 +50,19 @@ COPY_RATIO = 3
 class TemplateSettings:
     """A block is template if ``min_cover`` of its words lie in substrings of ``min_tokens`` on enough pages.
 
-    Enough is ``min_pages`` and ``min_share`` of the host's pages, or the higher article values for a block that
-    the markup puts in the main text. ``shard_bytes`` bounds the HTML in a task and doesn't change the result.
+    Enough is ``min_pages`` and ``min_share`` of the host's pages, or ``sure_pages`` on a host of any size. The higher
+    article values hold for a block that the markup puts in the main text. ``shard_bytes`` bounds the HTML in a task
+    and doesn't change the result.
     """
 
     min_tokens: int = 8
     min_cover: float = 0.8
     min_pages: int = 2
     min_share: float = 0.02
+    sure_pages: int = 100
     min_article_pages: int = 5
     min_article_share: float = 0.8
+    sure_article_pages: int = 10_000
     shard_bytes: int = 4 << 20
 
 
@@ -72,30 +78,37 @@ def extract_main_text(pages: DataFrame, settings: TemplateSettings = TemplateSet
     pages = pages.selectExpr("bigint(page_id) AS page_id", "url", "html", f"{host_of('url')} AS host")
     size = f"ceil(sum(coalesce(octet_length(html), 0) + {PAGE_BYTES}) / {settings.shard_bytes}) AS shards"
     hosts = pages.groupBy("host").agg(F.expr(size), F.count("*").alias("host_pages"))
-    divided = broadcast_if_small(hosts.where("shards > 1"))
+    needed = f"least(floor({settings.min_share} * host_pages), {settings.sure_pages})"
+    # A shard needn't propose what stands on so few of its pages that all shards together withhold half the need.
+    limits = f"{needed} AS needed", f"{needed} DIV (2 * shards) AS withheld"
+    divided = broadcast_if_small(hosts.where("shards > 1").selectExpr("*", *limits))
     shard = "pmod(xxhash64(page_id, url), coalesce(shards, 1)) AS shard"
-    dealt = pages.join(divided, "host", "left").selectExpr("host", shard, "host_pages", "page_id", "url", "html")
+    dealt = pages.join(divided, "host", "left")
+    dealt = dealt.selectExpr("host", shard, "host_pages", "withheld", "page_id", "url", "html")
     # All three passes read this one shuffle.
     shards = map_texts(dealt, _parse, PARSED, text="html").groupBy("host", "shard")
 
-    def told_to_all_shards(counts: DataFrame, share: float) -> GroupedData:
-        totals = counts.groupBy("host", "fingerprint").agg(F.sum("pages").alias("pages")).join(divided, "host")
-        frequent = totals.where(f"pages >= floor({share} * host_pages)")
-        every_shard = "explode(sequence(0L, shards - 1)) AS shard"
-        return frequent.selectExpr("host", every_shard, "fingerprint", "pages").groupBy("host", "shard")
+    def told_to_shards(counts: DataFrame, enough: str, receivers: str) -> GroupedData:
+        sums = exprs("sum(pages) AS pages", "collect_list(shard) AS holders")
+        totals = counts.groupBy("host", "fingerprint").agg(*sums).join(divided, "host").where(f"pages >= {enough}")
+        told = totals.selectExpr("host", f"explode({receivers}) AS shard", "fingerprint", "pages")
+        return told.groupBy("host", "shard")
 
     def propose(rows: pa.Table) -> pa.Table:
-        return COUNTS.empty_table() if rows["host_pages"].null_count else _Shard(rows, settings).proposals()
+        return _Shard(rows, settings).proposals() if rows["withheld"][0].as_py() else COUNTS.empty_table()
 
     def count(rows: pa.Table, proposals: pa.Table) -> pa.Table:
+        if len(rows) and rows["withheld"][0].as_py() == 0:
+            return _Shard(rows, settings).all_counts()
         return _Shard(rows, settings).counts_of(proposals) if len(rows) and len(proposals) else COUNTS.empty_table()
 
     def extract(rows: pa.Table, frequent: pa.Table) -> pa.Table:
         return _Shard(rows, settings).main_texts(frequent) if len(rows) else RESULT.empty_table()
 
     proposed = shards.applyInArrow(propose, from_arrow_schema(COUNTS))
-    counted = shards.cogroup(told_to_all_shards(proposed, settings.min_share / 2)).applyInArrow(count, proposed.schema)
-    frequent = told_to_all_shards(counted, settings.min_share)
+    possible = told_to_shards(proposed, "needed - shards * withheld", "sequence(0L, shards - 1)")
+    counted = shards.cogroup(possible).applyInArrow(count, proposed.schema)
+    frequent = told_to_shards(counted, "needed", "holders")
     return shards.cogroup(frequent).applyInArrow(extract, from_arrow_schema(RESULT))
 
 
@@ -131,16 +144,16 @@ class _Shard:
         self.fingerprints = window_hashes(padded, settings.min_tokens)[self.suffixes[bounds[:-1]]].view(np.int64)
 
     def _counts(self, chosen: np.ndarray) -> pa.Table:
-        host = pa.repeat(self.rows["host"][0], chosen.sum())
-        return pa.table(record_batch([host, self.fingerprints[chosen], self.pages[chosen]], COUNTS))
+        place = [pa.repeat(self.rows[name][0], chosen.sum()) for name in ("host", "shard")]
+        return pa.table(record_batch([*place, self.fingerprints[chosen], self.pages[chosen]], COUNTS))
 
     def proposals(self) -> pa.Table:
-        """The substrings with half the needed share here.
+        """The substrings on more pages here than a shard may withhold."""
+        return self._counts(self.pages > self.rows["withheld"][0].as_py())
 
-        All shards together withhold less than half the share of any substring, so one that is frequent in the host
-        is reported with more than the other half. Few substrings can be, however large the host is.
-        """
-        return self._counts(self.pages >= self.settings.min_share / 2 * len(self.rows))
+    def all_counts(self) -> pa.Table:
+        """The pages here on which each substring stands."""
+        return self._counts(np.ones(len(self.pages), bool))
 
     def counts_of(self, proposals: pa.Table) -> pa.Table:
         """The pages here on which each proposed substring stands."""
@@ -173,8 +186,9 @@ class _Shard:
 
     def _template(self, support: np.ndarray, is_content: np.ndarray) -> np.ndarray:
         settings, pages = self.settings, self.rows["host_pages"][0].as_py() or len(self.rows)
-        usual = max(settings.min_pages, math.ceil(settings.min_share * pages))
-        strict = max(usual, settings.min_article_pages, math.ceil(settings.min_article_share * pages))
+        usual = max(settings.min_pages, min(math.ceil(settings.min_share * pages), settings.sure_pages))
+        in_article = min(math.ceil(settings.min_article_share * pages), settings.sure_article_pages)
+        strict = max(usual, settings.min_article_pages, in_article)
         repeated = support >= np.where(is_content & (self.zones != PLAIN), strict, usual)
 
         # If even its longest block is repeated, a page is one of several copies, and template is commoner than they.
