@@ -31,9 +31,10 @@ from scorevane.llm.suffix_array import suffix_array
 from scorevane.llm.urls import host_of
 from scorevane.llm.words import Words, window_hashes
 from scorevane.operators.layout import broadcast_if_small
+from scorevane.workspace import stored
 
-PARSED = """host STRING, shard BIGINT, host_pages BIGINT, withheld BIGINT, page_id BIGINT, url STRING,
-    lines STRING, zones BINARY"""
+PARSED = """host STRING, shard BIGINT, host_pages BIGINT, withheld BIGINT, counted_as BIGINT, page_id BIGINT,
+    url STRING, lines STRING, zones BINARY"""
 COUNTS = pa.schema({"host": pa.string()} | dict.fromkeys(("shard", "fingerprint", "pages"), pa.int64()))
 RESULT = pa.schema(
     {"page_id": pa.int64(), "url": pa.string(), "text": pa.string()}
@@ -73,18 +74,24 @@ def extract_main_text(pages: DataFrame, settings: TemplateSettings = TemplateSet
     their markup. A page isn't emptied because its article is repeated.
 
     Null or empty HTML gives an empty text. Pages without a host are treated as one host. Ids aren't interpreted:
-    every row is a page, so repeated rows are copies and each gives a row. Other columns are ignored.
+    every row gives a row, but a host's rows with the same HTML count as one page. Other columns are ignored.
     """
     pages = pages.selectExpr("bigint(page_id) AS page_id", "url", "html", f"{host_of('url')} AS host")
-    size = f"ceil(sum(coalesce(octet_length(html), 0) + {PAGE_BYTES}) / {settings.shard_bytes}) AS shards"
-    hosts = pages.groupBy("host").agg(F.expr(size), F.count("*").alias("host_pages"))
+    pages = pages.selectExpr("*", "xxhash64(coalesce(html, '')) AS digest", "xxhash64(page_id, url) AS place")
+    size = f"sum(coalesce(octet_length(html), 0) + {PAGE_BYTES}) AS bytes"
+    contents = stored(pages.groupBy("host", "digest").agg(*exprs(size, "min(place) AS first", "max(place) AS last")))
+    copied = broadcast_if_small(contents.where("first < last").select("host", "digest", "first"))
+    totals = exprs(f"ceil(sum(bytes) / {settings.shard_bytes}) AS shards", "count(*) AS host_pages")
+    hosts = contents.groupBy("host").agg(*totals)
     needed = f"least(floor({settings.min_share} * host_pages), {settings.sure_pages})"
     # A shard needn't propose what stands on so few of its pages that all shards together withhold half the need.
     limits = f"{needed} AS needed", f"{needed} DIV (2 * shards) AS withheld"
     divided = broadcast_if_small(hosts.where("shards > 1").selectExpr("*", *limits))
-    shard = "pmod(xxhash64(page_id, url), coalesce(shards, 1)) AS shard"
-    dealt = pages.join(divided, "host", "left")
-    dealt = dealt.selectExpr("host", shard, "host_pages", "withheld", "page_id", "url", "html")
+    shard = "pmod(place, coalesce(shards, 1)) AS shard"
+    # Copies are dealt like other pages, so that a crowd of them fills no single task. Only the first one counts.
+    counted_as = "IF(place = coalesce(first, place), digest, NULL) AS counted_as"
+    dealt = pages.join(divided, "host", "left").join(copied, ["host", "digest"], "left")
+    dealt = dealt.selectExpr("host", shard, "host_pages", "withheld", counted_as, "page_id", "url", "html")
     # All three passes read this one shuffle.
     shards = map_texts(dealt, _parse, PARSED, text="html").groupBy("host", "shard")
 
@@ -138,8 +145,11 @@ class _Shard:
 
         # Each interval of the array is one substring.
         self.interval_of = owners(bounds)
-        visits = np.sort(self.interval_of * len(rows) + owners(np.append(0, self.closers + 1))[self.suffixes])
-        self.pages = np.bincount(visits[run_bounds(visits)[:-1]] // len(rows))
+        contents = self.rows["counted_as"].dictionary_encode()
+        self.distinct_pages = len(contents.dictionary)
+        content_of = contents.indices.fill_null(-1).to_numpy()[owners(np.append(0, self.closers + 1))[self.suffixes]]
+        visits = np.sort((self.interval_of * len(rows) + content_of)[content_of >= 0])
+        self.pages = np.bincount(visits[run_bounds(visits)[:-1]] // len(rows), minlength=len(bounds) - 1)
         padded = np.append(stream, np.zeros(settings.min_tokens, np.uint64))
         self.fingerprints = window_hashes(padded, settings.min_tokens)[self.suffixes[bounds[:-1]]].view(np.int64)
 
@@ -185,7 +195,7 @@ class _Shard:
         return greatest[self.page_of]
 
     def _template(self, support: np.ndarray, is_content: np.ndarray) -> np.ndarray:
-        settings, pages = self.settings, self.rows["host_pages"][0].as_py() or len(self.rows)
+        settings, pages = self.settings, self.rows["host_pages"][0].as_py() or self.distinct_pages
         usual = max(settings.min_pages, min(math.ceil(settings.min_share * pages), settings.sure_pages))
         in_article = min(math.ceil(settings.min_article_share * pages), settings.sure_article_pages)
         strict = max(usual, settings.min_article_pages, in_article)
