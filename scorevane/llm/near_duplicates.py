@@ -9,6 +9,7 @@ members of a crowded node are first compared with its most typical one, and docu
 to be connected are never compared again.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -51,6 +52,10 @@ class JoinSettings:
     max_depth: int = 16
     seed: int = 0
 
+    def __post_init__(self):
+        if 1 - self.recall <= (1 - self.percent / 100) ** shingles.TOKENS:
+            raise ValueError(f"No number of trees over {shingles.TOKENS} tokens reaches a recall of {self.recall}.")
+
     @property
     def branching(self) -> float:
         """The mean number of positions that a node picks."""
@@ -58,13 +63,19 @@ class JoinSettings:
 
     @property
     def trees(self) -> int:
-        """The number of trees that reaches ``recall``, from the chance that one tree parts a pair."""
+        """The least number of trees that reaches ``recall``.
+
+        All trees pick from the same tokens, so they are independent only for a given number of tokens on which a
+        pair agrees. The chance that all part the pair is averaged over that number.
+        """
+        pool, similarity = shingles.TOKENS, self.percent / 100
+        chances = [math.comb(pool, n) * similarity**n * (1 - similarity) ** (pool - n) for n in range(pool + 1)]
         whole, extra = divmod(self.branching, 1)
-        parted = 0.0
+        agreement, parted = np.arange(pool + 1) / pool, np.zeros(pool + 1)
         for _ in range(self.max_depth):
-            on_one_branch = 1 - self.percent / 100 * (1 - parted)
+            on_one_branch = 1 - agreement * (1 - parted)
             parted = on_one_branch**whole * (1 - extra + extra * on_one_branch)
-        return math.ceil(math.log(1 - self.recall) / math.log(parted)) if parted else 1
+        return next(trees for trees in itertools.count(1) if np.dot(chances, parted**trees) <= 1 - self.recall)
 
 
 def group_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:

@@ -1,7 +1,9 @@
+import numpy as np
 import pytest
 
 from scorevane.llm.near_duplicates import JoinSettings, group_near_duplicates, without_near_duplicates
 from scorevane.llm.queries import near_duplicate_groups
+from scorevane.llm.shingles import TOKENS
 from scorevane.operators.layout import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose, shingle_set, similar_groups, table_rows
 from tests.tables import tuples
@@ -35,6 +37,22 @@ def test_more_recall_and_depth_take_more_trees():
     assert JoinSettings(percent=100).trees == 1
 
 
+def test_trees_that_share_their_tokens_reach_the_recall():
+    settings, pairs, random = JoinSettings(), 20_000, np.random.default_rng(0)
+    agrees = random.random((pairs, TOKENS)) < settings.percent / 100
+    # One entry for each node in which a pair at the threshold is still together.
+    together = np.arange(pairs).repeat(settings.trees)
+    for _ in range(settings.max_depth):
+        together = together.repeat((settings.branching + random.random(len(together))).astype(int))
+        together = together[agrees[together, random.integers(TOKENS, size=len(together))]]
+    assert len(np.unique(together)) / pairs == pytest.approx(settings.recall, abs=0.003)
+
+
+def test_a_recall_that_no_trees_reach_is_refused():
+    with pytest.raises(ValueError, match="recall"):
+        JoinSettings(percent=1)
+
+
 def test_odd_ids_and_clashing_columns(spark):
     one, other = " ".join(prose(1, 100)), " ".join(prose(2, 100_000))
     rows = [(None, one, 1), (5, one, 2), (5, one, 2), (7, f"{one} more", 3), (7, other, 4), (9, f"{other} x", 5)]
