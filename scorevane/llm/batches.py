@@ -1,11 +1,13 @@
 """Running array code over a DataFrame in portions of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +19,21 @@ PORTION_BYTES = 1 << 20
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
+class _WithItsCode:
+    """Unpickles as the wrapped value, also where this package isn't installed."""
+
+    def __init__(self, value: object):
+        self.pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self.pickled,)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of one of this package's classes."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """A batch of the given schema from its columns in order."""
     return pa.record_batch(
@@ -28,10 +45,10 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     )
 
 
-def text_portions(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``PORTION_BYTES`` in the column ``text``. No value is cut."""
+def text_portions(batches: Iterable[pa.RecordBatch], text: str, size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes in the column ``text``. No value is cut."""
     for batch in batches:
-        for rows in portions(pc.binary_length(batch[text]).fill_null(0).to_numpy(), PORTION_BYTES):
+        for rows in portions(pc.binary_length(batch[text]).fill_null(0).to_numpy(), size):
             yield batch[rows]
 
 

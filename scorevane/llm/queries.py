@@ -7,10 +7,13 @@ from scorevane.llm.main_text import extract_main_text
 from scorevane.llm.near_duplicates import group_near_duplicates
 from scorevane.llm.nearest_neighbours import nearest_neighbours
 from scorevane.llm.piece_codec import encode_pieces
+from scorevane.llm.prefix_trie import build_prefix_trie
 from scorevane.llm.quality_rules import judge_documents
 from scorevane.llm.repeated_passages import remove_repeated_passages
 from scorevane.llm.source_mix import MixSettings, plan_mix
+from scorevane.llm.token_alignment import align_documents, count_links
 from scorevane.llm.token_counts import count_tokens
+from scorevane.llm.toxicity import score_toxicity, train_toxicity_model
 from scorevane.llm.url_filter import Rule, judge_urls, seed_labels, train_url_model
 from scorevane.operators.layout import spread
 from scorevane.sources.inputs import input_path
@@ -25,6 +28,7 @@ URL_RULES = (
 COUNT_MODEL, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
 PIECE_MODEL = "piece_bpe_32k.model"
 MIX = MixSettings(weights=(3, 1, 2), volume=1.5, max_copies=2)
+HELD_OUT, TOXIC_FROM = "crc32(string(doc_id)) % 3 = 1", 0.7
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -97,3 +101,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document."""
     plan = plan_mix(_texts(spark, data_dir, "source"), MIX)
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that never saw the labels of the held-out third."""
+    texts = spread(_texts(spark, data_dir))
+    model = train_toxicity_model(texts, read_corpus(spark, data_dir, "labels"), held_out=HELD_OUT)
+    return score_toxicity(texts, model).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_FROM}D) AS predicted"
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level BPE and SentencePiece tokens line up, and how usual its links are."""
+    texts = spread(_texts(spark, data_dir))
+    aligned = align_documents(texts, count_links(texts, COUNT_MODEL, PIECE_MODEL))
+    return aligned.selectExpr("* EXCEPT (groups)", "IF(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of a conversation, with its members, its branches and the words a cache would save."""
+    return build_prefix_trie(read_corpus(spark, data_dir, "conversations")).nodes_with_digests()

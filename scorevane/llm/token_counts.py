@@ -17,7 +17,7 @@ from scorevane.functions.text import WHITE_SPACE
 from scorevane.llm.arrays import binaries, bytes_of, portions, sums_between
 from scorevane.llm.batches import Columns, map_batches
 from scorevane.llm.rows import DOCUMENT_KEY, keyed
-from scorevane.llm.tokenizer_files import read_tokenizer
+from scorevane.llm.tokenizer_files import read_tokenizer, splits_at_spaces
 from scorevane.operators.layout import broadcast_if_small
 from scorevane.sources.files import exists
 from scorevane.workspace import measured_store, stored
@@ -93,7 +93,7 @@ class TokenCounter:
     """Counts tokens with the library that a model belongs to."""
 
     def __init__(self, model: bytes, is_json: bool):
-        self.by_words = is_json and _splits_at_spaces(json.loads(model))
+        self.by_words = is_json and splits_at_spaces(json.loads(model))
         if is_json:
             # Spark already runs one task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -121,15 +121,3 @@ class TokenCounter:
     def _count_each(self, texts: pa.Array) -> np.ndarray:
         calls = (texts[rows].to_pylist() for rows in portions(np.diff(bytes_of(texts)[1]), CALL_BYTES))
         return np.fromiter((len(ids) for call in calls for ids in self.encode(call)), np.int32)
-
-
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether a tokenizer always starts a token at a space that follows a word, whatever stands around it."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(" " in token["content"] or token["rstrip"] for token in definition.get("added_tokens", []))
-    )

@@ -18,3 +18,15 @@ def read_tokenizer(spark: SparkSession, name: str) -> bytes:
         raise ValueError(f"Give the path of {name}, or name its folder in TOKENIZER_DIR.")
     folder = folder if "://" in folder else f"file://{os.path.abspath(folder)}"
     return read_bytes(spark, f"{folder}/{name}", MAX_MODEL_BYTES)
+
+
+def splits_at_spaces(definition: dict) -> bool:
+    """Whether a tokenizer always starts a token at a space that follows a word, whatever stands around it."""
+    splitter = definition.get("pre_tokenizer") or {}
+    return (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space")
+        and not definition.get("normalizer")
+        and not any(" " in token["content"] or token["rstrip"] for token in definition.get("added_tokens", []))
+    )
