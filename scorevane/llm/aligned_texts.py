@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from scorevane.llm.arrays import binaries, bytes_of, lists, owners, sums_between
+from scorevane.llm.arrays import binaries, bounds_of, bytes_of, lists, owners, sums_between
 from scorevane.llm.byte_tokenizer import ENDS_A_WORD, ByteTokenizer
 
 # A pair of ids is one number, with the second tokenizer's id in this many low bits.
@@ -13,8 +13,9 @@ ID_BITS = 32
 
 def _units(texts: pa.Array, by_words: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Each non-empty text with a space before it, cut into words or whole, and the bounds of each text's units."""
-    texts = texts.cast(pa.string())
-    data, bounds = bytes_of(pc.binary_join_element_wise("", pc.if_else(pc.equal(texts, ""), None, texts), " "))
+    data, bounds = bytes_of(texts)
+    is_filled = np.diff(bounds) > 0
+    data, bounds = np.insert(data, bounds[:-1][is_filled], 32), bounds + bounds_of(is_filled)
     is_cut = np.zeros(len(data) + 1, bool)
     if by_words:
         is_cut[1:-1] = (data[1:] == 32) & ENDS_A_WORD[data[:-1]]
@@ -54,7 +55,7 @@ class AlignedTexts:
         unit, lengths = units.indices.to_numpy(), np.diff(text_bounds)
         whole = np.ones(len(texts), bool)
         whole[np.searchsorted(text_bounds, np.flatnonzero(~spelled[unit]), "right") - 1] = False
-        self._unit, self._text_bounds = unit[whole.repeat(lengths)], np.append(0, np.cumsum(lengths * whole))
+        self._unit, self._text_bounds = unit[whole.repeat(lengths)], bounds_of(lengths * whole)
 
     def pair_counts(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct id pairs, and how many links of the texts hold each."""
