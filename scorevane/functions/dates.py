@@ -38,6 +38,12 @@ def tile_start(moment: str, origin: date, days: int = 7) -> str:
     return f"date_add({literal(origin)}, int({tiles} * {days}))"
 
 
+def epoch_seconds(moment: str) -> str:
+    """The seconds from 1970 to a time on the same clock. A cast would apply the session's zone."""
+    minutes = f"unix_date(date({moment})) * 1440L + hour({moment}) * 60 + minute({moment})"
+    return f"(({minutes}) * 60 + extract(SECOND FROM {moment}))"
+
+
 def iso_date(text: str) -> str:
     """A date written exactly as yyyy-MM-dd."""
     return f"try_cast({whole_match(text, _ISO_DAY)} AS DATE)"

@@ -12,11 +12,12 @@ _XML_OPTIONS = "map('excludeAttribute', 'true', 'columnNameOfCorruptRecord', 'ma
 _XML_ASIDE = r"(?>\s+|<!--.*?-->|<[?!][^>]*>)*+"
 _XML_WITH_ONE_ROOT = rf"(?s)\A\uFEFF?({_XML_ASIDE}<([^\s/>]++)(?:[^>]*/>|.*</\2\s*>)){_XML_ASIDE}\z"
 
-_ATTRIBUTES = r"""(?![\w-])(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
+_QUOTED_VALUE = r"""=\s*+"[^"]*+"|=\s*+'[^']*+'"""
+_ATTRIBUTES = rf"(?![\w-])(?:[^>=]++|{_QUOTED_VALUE}|=)*+>"
 _NOT_CONTENT = r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>)"
 _TABLE = rf"(?is)<table{_ATTRIBUTES}(.*?)</table\s*>"
 _ROW = rf"(?is)<tr{_ATTRIBUTES}(.*?)(?=</?tr[\s>]|\z)"
-_CELL = rf"(?is)<t[dh]{_ATTRIBUTES}(.*?)(?=</?t[dh][\s/>]|\z)"
+_CELL = rf"(?is)(<t[dh]{_ATTRIBUTES})(.*?)(?=</?t[dh][\s/>]|\z)"
 _TAG = rf"</?[A-Za-z][\w-]*{_ATTRIBUTES}"
 
 # Character references by what follows the ampersand. Spark searches a map from its start, so the usual
@@ -60,17 +61,49 @@ def decode_entities(text: str) -> str:
     return f"IF(contains({text}, '&'), array_join(transform({pieces}, piece -> {decoded}), ''), {text})"
 
 
+def escape_markup(text: str) -> str:
+    """Text as the content of an XML or HTML element. A bare carriage return wouldn't survive parsing."""
+    for character, reference in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")):
+        text = f"replace({text}, {literal(character)}, '{reference}')"
+    return text
+
+
+def _by_table_and_row(body: str, cells: str) -> str:
+    """The expression ``cells`` over each ``html_row`` of each table of a page."""
+    content = f"regexp_replace({body}, {literal(_NOT_CONTENT)}, '')"
+    rows = f"transform(regexp_extract_all(html_table, {literal(_ROW)}, 1), html_row -> {cells})"
+    return f"transform(regexp_extract_all({content}, {literal(_TABLE)}, 1), html_table -> {rows})"
+
+
+def _cell_texts() -> str:
+    bare_cells = (
+        f"transform(regexp_extract_all(html_row, {literal(_CELL)}, 2), "
+        f"html_cell -> regexp_replace(html_cell, {literal(_TAG)}, ''))"
+    )
+    return f"transform({bare_cells}, bare_cell -> {squeeze(decode_entities('bare_cell'))})"
+
+
 def html_tables(body: str) -> str:
     """The cell texts of a page as nested arrays: tables, their rows, their cells.
 
     Tags are removed, entities decoded and white space squeezed. Spans aren't expanded, and tables
     inside tables aren't told apart.
     """
-    content = f"regexp_replace({body}, {literal(_NOT_CONTENT)}, '')"
-    bare_cells = (
-        f"transform(regexp_extract_all(html_row, {literal(_CELL)}, 1), "
-        f"html_cell -> regexp_replace(html_cell, {literal(_TAG)}, ''))"
-    )
-    cells = f"transform({bare_cells}, bare_cell -> {squeeze(decode_entities('bare_cell'))})"
-    rows = f"transform(regexp_extract_all(html_table, {literal(_ROW)}, 1), html_row -> {cells})"
-    return f"transform(regexp_extract_all({content}, {literal(_TABLE)}, 1), html_table -> {rows})"
+    return _by_table_and_row(body, _cell_texts())
+
+
+def html_spanned_tables(body: str) -> str:
+    """Like ``html_tables``, with a struct for each cell: ``text``, ``is_header``, ``rowspan`` and ``colspan``.
+
+    As in browsers, an absent or unreadable span is 1, a ``colspan`` lies between 1 and 1000, and a ``rowspan`` of 0
+    means all remaining rows.
+    """
+
+    def span(name: str) -> str:
+        pattern = rf"""(?i)\A(?:{_QUOTED_VALUE}|(?!\s{name}\s*=)[^>])*+\s{name}\s*=\s*["']?\s*0*(\d{{1,6}})"""
+        return f"coalesce(try_cast(regexp_extract(tag, {literal(pattern)}) AS INT), 1)"
+
+    cell = f"""named_struct('text', text, 'is_header', lower(left(tag, 3)) = '<th',
+        'rowspan', {span("rowspan")}, 'colspan', least(greatest({span("colspan")}, 1), 1000))"""
+    tags = f"regexp_extract_all(html_row, {literal(_CELL)}, 1)"
+    return _by_table_and_row(body, f"zip_with({_cell_texts()}, {tags}, (text, tag) -> {cell})")

@@ -1,7 +1,8 @@
 """Operators over all columns of a wide table: gaps, profiles, melting and indicators."""
 
+import itertools
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -144,3 +145,13 @@ def one_hot(frame: DataFrame, column: str, values: Sequence[str] | None = None)
     others = [name for name in frame.columns if name != column]
     encoded = frame.selectExpr(*map(quote, others), *indicators(column, values))
     return encoded.toDF(*others, *(f"{column}_{value}" for value in values))
+
+
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Free texts as column names. Spark ignores case, so one that is taken in any case gets " (2)" or the like."""
+    used, distinct = {name.lower() for name in taken}, []
+    for name in names:
+        options = (f"{name} ({number})" if number > 1 else name for number in itertools.count(1))
+        distinct.append(next(option for option in options if option.lower() not in used))
+        used.add(distinct[-1].lower())
+    return distinct

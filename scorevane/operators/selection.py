@@ -51,14 +51,16 @@ def _ranked(frame: DataFrame, groups: Sequence[str], order: str, limit: str) ->
     return frame.withColumn("rank", rank).where(f"rank <= {limit}")
 
 
-def thin_repeats(frame: DataFrame, key: str) -> DataFrame:
+def thin_repeats(frame: DataFrame, key: str, greatest: str | None = None) -> DataFrame:
     """Drop the repeats of a key within each batch of a task's rows, without a shuffle.
 
     A stream's ``dropDuplicates`` has no such step of its own and would send every copy of a hot key to one task.
+    The first row stays, or one with the ``greatest`` value of that column.
     """
 
     def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+            rows = batch.sort_by([(greatest, "descending")]) if greatest else batch
+            yield rows.take(pc.index_in(rows[key].unique(), rows[key]))
 
     return frame.mapInArrow(firsts, frame.schema)

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorevane.functions.dates import article_time, month_of, typed_date
-from scorevane.functions.sql import quote
-from scorevane.operators.columns import columns_with_values
+from scorevane.functions.sql import literal, quote
+from scorevane.operators.columns import columns_with_values, distinct_names
 from scorevane.operators.layout import broadcast_if_small
 from scorevane.plans.macro.currency import CURRENCIES
 from scorevane.plans.macro.month_table import macro_month_table, series_by_feed
-from scorevane.plans.survey.uploads import SURVEY_SHEET, read_survey_sheets, survey_columns
+from scorevane.plans.survey.uploads import SURVEY_HEADERS, SURVEY_SHEET, read_survey_sheets
 from scorevane.sources.formats import flat_columns, format_of, read_table, write_table
 from scorevane.sources.inputs import read_input
-from scorevane.sources.sheets import Sheet, cell_headed, column_headed
+from scorevane.sources.sheets import cell_headed, column_headed, own_columns, with_own_values
+from scorevane.sources.workbooks import Sheet
+from scorevane.sources.xlsx import MAX_COLUMNS
 from scorevane.workspace import checkpoint, observed, output_folder
 
 log = logging.getLogger(__name__)
@@ -31,6 +33,33 @@ def with_month(rows: DataFrame, date_column: str, read_text: Callable[[str], str
     return rows.withColumn("month", F.expr(month_of(moment)))
 
 
+def month_in_sheet(date_column: str, day_first: bool) -> str:
+    """The month of a sheet's row, from the date or typed date in the leftmost column with that header."""
+    cell = cell_headed(date_column)
+    return month_of(f"coalesce(date({cell}.cell_time), {typed_date(f'{cell}.cell_text', day_first)})")
+
+
+def require_date_column(rows: DataFrame, date_column: str, sheet: str) -> None:
+    """Fail if no sheet has the date column, as that points to a wrong option and not to one bad upload."""
+    if rows.where(f"{column_headed(date_column)} IS NOT NULL").isEmpty():
+        raise ValueError(f"No file has rows under a date column '{date_column}' in a sheet '{sheet}'.")
+
+
+def side_by_side(rows: DataFrame, always: Sequence[str] = ()) -> DataFrame:
+    """Rows of sheets, which have a ``month``, with a text column for every name that any of their workbooks has.
+
+    The columns ``always`` come last, whether or not they occur. A sheet's own month is kept as ``survey_month``.
+    """
+    columns, key = checkpoint(own_columns(rows)), ["workbook_id", "row_no"]
+    found = columns.groupBy("name").min("col_no").sort("min(col_no)", "name").take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError("The files have more headers than one table can hold; use upload_writeback_job.")
+    names = [*(name for name, _ in found if name not in always), *always]
+    values = (f"get(own_values, int(array_position(own_names, {literal(name)})) - 1)" for name in names)
+    labels = distinct_names(["survey_month" if name == "month" else name for name in names], [*key, "month"])
+    return with_own_values(rows, columns).selectExpr(*key, *values, "month").toDF(*key, *labels, "month")
+
+
 def report_feeds(months: DataFrame, currencies: Sequence[str] = CURRENCIES) -> dict[str, bool]:
     """Log and return, per feed, whether the month table holds any of its values."""
     filled = set(columns_with_values(months))
@@ -40,9 +69,10 @@ def report_feeds(months: DataFrame, currencies: Sequence[str] = CURRENCIES) -> d
     return available
 
 
-def _months(
-    spark: SparkSession, data_dir: str, folder: str, currencies: Sequence[str], stored_months: str | None
+def read_months(
+    spark: SparkSession, data_dir: str, folder: str, stored_months: str | None, currencies: Sequence[str] = CURRENCIES
 ) -> DataFrame:
+    """The month table of an earlier run, or else a new one in ``folder``. The feeds that it lacks are logged."""
     if stored_months:
         months = read_table(spark, stored_months)
     else:
@@ -85,7 +115,7 @@ def macro_enrich_job(
     articles = read_input(spark, data_dir, "news_articles", source)
     enriched, added = with_month(articles, date_column, typed_date if source else article_time), ["month"]
     if not month_only:
-        months = _months(spark, data_dir, folder, currencies, stored_months)
+        months = read_months(spark, data_dir, folder, stored_months, currencies)
         enriched, added = with_series(enriched, months), months.columns
     _write_enriched(enriched, folder)
     identifying = [name for name in ("article_id", date_column, "url") if name in articles.columns]
@@ -106,8 +136,8 @@ def uploaded_file_enrich_job(
     """Add the month and the economic series to the rows of uploaded files and write them as ``enriched.csv``.
 
     ``source`` names workbooks or a CSV file in place of the uploaded survey workbooks. Dates may be date cells or
-    typed in many forms; 03/04/2024 is in April, unless ``month_first``. A survey's own month is kept as
-    ``survey_month``. The returned frame has the rows' identifying columns and the added ones.
+    typed in many forms; 03/04/2024 is in April, unless ``month_first``. All of the files' columns are written, a
+    survey's own month as ``survey_month``. The returned frame has the rows' identifying columns and the added ones.
     """
     folder, read_text = output_folder(spark, out_dir, "upload-enrich"), partial(typed_date, day_first=not month_first)
     if source and format_of(source) != "excel":
@@ -115,13 +145,10 @@ def uploaded_file_enrich_job(
         identifying = [date_column]
     else:
         cells = read_survey_sheets(spark, data_dir, folder, Sheet(sheet, skip_rows), source)
-        if cells.where(f"{column_headed(date_column)} IS NOT NULL").isEmpty():
-            raise ValueError(f"No file has rows under a date column '{date_column}' in a sheet '{sheet}'.")
-        cell, identifying = cell_headed(date_column), ["workbook_id", "row_no"]
-        month = month_of(f"coalesce(date({cell}.cell_time), {read_text(f'{cell}.cell_text')})")
-        rows = cells.selectExpr(*identifying, *survey_columns(as_typed=True), f"{month} AS read_month")
-        rows = rows.withColumnRenamed("month", "survey_month").withColumnRenamed("read_month", "month")
-    months = _months(spark, data_dir, folder, CURRENCIES, stored_months)
+        require_date_column(cells, date_column, sheet)
+        dated = cells.selectExpr("*", f"{month_in_sheet(date_column, not month_first)} AS month")
+        rows, identifying = side_by_side(dated, () if source else SURVEY_HEADERS), ["workbook_id", "row_no"]
+    months = read_months(spark, data_dir, folder, stored_months)
     enriched = with_series(checkpoint(rows), months)
     _write_enriched(enriched, folder)
     return enriched.selectExpr(*map(quote, dict.fromkeys(identifying + months.columns)))

@@ -8,7 +8,8 @@ from scorevane.functions.text import localized_number, matches, mentions, squeez
 from scorevane.operators.selection import first_per_key
 from scorevane.plans.macro.documents import of_feeds, read_documents
 from scorevane.sources.quarantine import usable
-from scorevane.sources.workbooks import parse_workbooks
+from scorevane.sources.sheets import sheet_rows
+from scorevane.sources.workbooks import Sheet, parse_workbooks
 from scorevane.workspace import output_folder
 
 # Header keywords of the date column. The value column's header holds a Cyrillic "м2" or is a Latin "m2".
@@ -18,18 +19,15 @@ VALUE_HEADER = f"{mentions('c.cell_text', ['м2'])} OR {matches(strip('c.cell_te
 
 def money_supply(documents: DataFrame) -> DataFrame:
     """``m2`` per batch and ``month``, from the first sheet of the batch's ranked candidates that has any."""
-
-    def headed(test: str) -> str:
-        first = f"IF(row_no = 1, array_min(filter(cells, c -> {test}).col_no), NULL)"
-        return f"max({first}) OVER (PARTITION BY document_id, sheet_no)"
-
     sheet = ["batch_id", "seq_no", "document_id", "fetched_at", "sheet_no"]
-    files = parse_workbooks(of_feeds(documents, ["money_supply"]).where("workbook IS NOT NULL"))
-    rows = files.selectExpr(*sheet[:-1], "inline(parsed)").selectExpr(
-        "*",
-        f"coalesce({headed(mentions('c.cell_text', DATE_WORDS))}, 1) AS date_column",
-        f"{headed(VALUE_HEADER)} AS value_column",
-    )
+    files = parse_workbooks(of_feeds(documents, ["money_supply"]).where("workbook IS NOT NULL"), Sheet(pattern=".*"))
+    rows = files.selectExpr(
+        *sheet[:-1],
+        "parsed.sheet_no",
+        "parsed.rows",
+        f"coalesce(array_min(filter(parsed.head, c -> {mentions('c.cell_text', DATE_WORDS)}).col_no), 1) date_column",
+        f"array_min(filter(parsed.head, c -> {VALUE_HEADER}).col_no) AS value_column",
+    ).selectExpr("* EXCEPT (rows)", "inline(rows)")
     when, value = (f"get(filter(cells, c -> c.col_no = {column}), 0)" for column in ("date_column", "value_column"))
     readings = rows.selectExpr(
         *sheet,
@@ -49,7 +47,7 @@ def workbook_cells(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Every filled cell of every sheet of the landed workbooks; unreadable files are reported."""
     files = parse_workbooks(read_documents(spark, data_dir).where("workbook IS NOT NULL"))
     files = usable(files, output_folder(spark, out_dir, "workbook-cells"), "unreadable workbooks")
-    cells = files.selectExpr("document_id", "inline(parsed)").selectExpr("*", "inline(cells)")
+    cells = sheet_rows(files, "document_id").selectExpr("*", "inline(cells)")
     return cells.selectExpr("document_id", "sheet_no", "row_no", "col_no", "sheet_name", "cell_text", "cell_number")
 
 

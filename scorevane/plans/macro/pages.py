@@ -5,7 +5,7 @@ header keywords. That search runs inside each page's row; only the chosen number
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,8 @@ from scorevane.functions.documents import html_tables
 from scorevane.functions.sql import exprs, is_in, once
 from scorevane.functions.text import localized_number, mentions
 from scorevane.plans.macro.documents import of_feeds, read_documents
+from scorevane.sources.charsets import decode_documents
+from scorevane.sources.html_grids import grid_cells, keyword_series
 
 NOT_HTML = ("fx_daily", "index_history", "money_supply")
 
@@ -106,6 +108,10 @@ PAGE_FEEDS = {
     "pmi": ActivityFeed({"pmi_manuf": ("manufactur", "производств"), "pmi_services": ("services", "услуг")}),
 }
 
+# The keywords of any feed's value column, and of any column of days or months.
+SERIES_WORDS = tuple(sorted({word for feed in PAGE_FEEDS.values() for own in feed.series.values() for word in own}))
+PERIOD_WORDS = ("дата", "date", "период", "месяц")
+
 # How a month's numbers become its value.
 MONTH_VALUE = """CASE series
     WHEN 'ruonia_avg_month_pct' THEN bround(avg(number), 4)
@@ -115,6 +121,20 @@ MONTH_VALUE = """CASE series
 END"""
 
 
+def html_pages(documents: DataFrame) -> DataFrame:
+    """The documents whose ``body`` is HTML."""
+    return documents.where(f"NOT {is_in('feed', NOT_HTML)}")
+
+
+def read_html(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """The landed HTML pages, or the files at ``source`` with a hash of each name as its ``document_id``."""
+    if not source:
+        return html_pages(read_documents(spark, data_dir))
+    files = spark.read.format("binaryFile").load(source).selectExpr("path", "content AS body")
+    text = "coalesce(parsed, raise_error(path || ' is not readable as ' || charset)) AS body"
+    return decode_documents(files).selectExpr("xxhash64(path) AS document_id", text)
+
+
 def table_cells(pages: DataFrame) -> DataFrame:
     """One row per table cell of the HTML in ``body``, with its place, text, number and date."""
     tables = pages.selectExpr("document_id", f"posexplode({html_tables('body')}) AS (t, grid)")
@@ -150,7 +170,29 @@ def page_series(documents: DataFrame, kind: type[PageFeed] = PageFeed) -> DataFr
 
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table cell of the landed HTML pages, with localized numbers and dates read."""
-    return table_cells(read_documents(spark, data_dir).where(f"NOT {is_in('feed', NOT_HTML)}"))
+    return table_cells(read_html(spark, data_dir))
+
+
+def html_merged_tables(
+    spark: SparkSession, data_dir: str, source: str | None = None, header_rows: int | None = None
+) -> DataFrame:
+    """Every value of the landed HTML tables under its full column name, with merged cells laid out.
+
+    ``source`` names HTML files in place of the landed pages. ``header_rows`` overrides what the markup tells.
+    """
+    return grid_cells(read_html(spark, data_dir, source), header_rows)
+
+
+def html_keyword_series(
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+    date_words: Sequence[str] = PERIOD_WORDS,
+    value_words: Sequence[str] = SERIES_WORDS,
+    header_rows: int | None = None,
+) -> DataFrame:
+    """The dated numbers of HTML tables with any header layout, by keywords of the date and the value column."""
+    return keyword_series(read_html(spark, data_dir, source), date_words, value_words, header_rows)
 
 
 def daily_series_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

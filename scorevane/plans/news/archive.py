@@ -1,21 +1,25 @@
 """The archive of news with one row per link, and the crawled links that the news files lack."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorevane.functions.sql import exprs
 from scorevane.plans.news.articles import first_records, with_link
 from scorevane.plans.news.collectors import crawled_records, read_pages
+from scorevane.sources.growing_tables import Revisions, bucket_of
 from scorevane.sources.inputs import read_input
-from scorevane.sources.keyed_table import KeyedTable
-from scorevane.workspace import output_folder
+from scorevane.sources.visited_set import BUCKETS, VisitedSet
+from scorevane.workspace import checkpoint, output_folder
 
 ARCHIVE_SCHEMA = "url STRING, origin STRING, published_at TIMESTAMP_NTZ, source STRING, title STRING"
 FIELDS = ("origin", "published_at", "source", "title")
 
 
-def open_archive(spark: SparkSession, folder: str) -> KeyedTable:
-    """The archive in ``folder``; it is empty until the first merge."""
-    return KeyedTable(spark, f"{folder}/news_archive", ARCHIVE_SCHEMA, ["url"])
+def open_archive(spark: SparkSession, folder: str) -> Revisions:
+    """The archive in ``folder``; it is empty until the first merge. Merges only fill, so the fullest row is current."""
+    filled = " + ".join(f"int({name} IS NOT NULL)" for name in FIELDS)
+    return Revisions(spark, f"{folder}/news_archive", ARCHIVE_SCHEMA, ["url"], filled, bucket_of("url"))
 
 
 def best_known(records: DataFrame) -> DataFrame:
@@ -25,11 +29,13 @@ def best_known(records: DataFrame) -> DataFrame:
     return ordered.groupBy("url").agg(*exprs(*firsts))
 
 
-def merge_into(archive: KeyedTable, links: DataFrame) -> None:
+def merge_into(archive: Revisions, links: DataFrame) -> None:
     """Insert new links and fill the null fields of known ones. Only rows that change are written."""
     gains = " OR ".join(f"stored.{name} IS NULL AND {name} IS NOT NULL" for name in FIELDS)
-    changed = archive.with_stored(links).where(gains)
-    archive.upsert(changed.selectExpr("url", *(f"coalesce(stored.{name}, {name}) AS {name}" for name in FIELDS)))
+    links = checkpoint(links.select("url", *FIELDS))
+    stored = archive.read(only=links.select("url")).selectExpr("url", "struct(*) AS stored")
+    changed = links.join(stored, "url", "left").where(gains)
+    archive.append(changed.selectExpr("url", *(f"coalesce(stored.{name}, {name}) AS {name}" for name in FIELDS)))
 
 
 def news_archive_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,8 +46,35 @@ def news_archive_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     return archive.read()
 
 
-def new_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crawled links that no news file holds, with how often, how widely and since when they were seen."""
+def visited_links_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    buckets: int = BUCKETS,
+    backfill_before: date = date(2024, 10, 1),
+) -> DataFrame:
+    """Add the links of the news files, or of the file ``source``, to the visited set in ``out_dir``, and return it.
+
+    A new set is first filled with the articles loaded before ``backfill_before``. Each link has the number of the
+    run that added it. ``new_urls`` takes the folder as ``visited_dir``.
+    """
+    visited = VisitedSet(spark, output_folder(spark, out_dir, "visited-links"), buckets)
+    articles = read_input(spark, data_dir, "news_articles", source)
+    (runs,) = visited.links().selectExpr("coalesce(max(run_no), 0)").first()
+    if not runs and not source:
+        is_early = f"date(loaded_at) < DATE'{backfill_before}'"
+        visited.add(articles.where(is_early), 1)
+        articles, runs = articles.where(f"({is_early}) IS NOT TRUE"), 1
+    visited.add(articles, runs + 1)
+    return visited.links()
+
+
+def new_urls(spark: SparkSession, data_dir: str, visited_dir: str | None = None) -> DataFrame:
+    """The crawled links that no news file holds, with how often, how widely and since when they were seen.
+
+    Given the ``visited_dir`` that ``visited_links_job`` keeps, the news files are neither read nor shuffled.
+    """
     sighted = crawled_records(read_pages(spark, data_dir)).groupBy("url")
     sighted = sighted.agg(
         *exprs(
@@ -50,5 +83,9 @@ def new_urls(spark: SparkSession, data_dir: str) -> DataFrame:
             "min(fetched_at) AS first_fetched_at",
         )
     )
+    if visited_dir:
+        if not VisitedSet.exists(spark, visited_dir):
+            raise FileNotFoundError(f"There is no visited set in {visited_dir}.")
+        return VisitedSet(spark, visited_dir).unvisited(sighted)
     known = with_link(read_input(spark, data_dir, "news_articles")).select("url").distinct()
     return sighted.join(known, "url", "left_anti")

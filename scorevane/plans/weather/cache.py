@@ -9,8 +9,8 @@ from scorevane.plans.weather.days import PLACE
 from scorevane.plans.weather.regions import asked_months, read_places, weather_by_month
 from scorevane.plans.weather.windows import MEANS
 from scorevane.session import concurrently
+from scorevane.sources.growing_tables import Editions
 from scorevane.sources.inputs import read_input
-from scorevane.sources.keyed_table import KeyedTable
 from scorevane.sources.quarantine import report
 from scorevane.workspace import checkpoint, output_folder
 
@@ -23,20 +23,22 @@ CACHE_SCHEMA = ", ".join(
 )
 
 
-def update_cache(asked: DataFrame, responses: DataFrame, folder: str) -> KeyedTable:
+def update_cache(asked: DataFrame, responses: DataFrame, folder: str) -> Editions:
     """Add the ``asked_months`` that the cache in ``folder`` lacks, starting one if there is none.
 
     Only responses for places with such a month are parsed. Months without weather are reported and
     not cached, so the next run tries them again.
     """
     spark = asked.sparkSession
-    cache = KeyedTable(spark, f"{folder}/weather_cache", CACHE_SCHEMA, REGION_MONTH)
-    wanted = asked.join(cache.read(), REGION_MONTH, "left_anti")
+    cache = Editions(spark, f"{folder}/weather_cache", CACHE_SCHEMA)
+    cached = cache.read()
+    wanted = asked.join(cached, REGION_MONTH, "left_anti")
     places = broadcast_if_small(wanted.select("state", *PLACE).distinct())
     found = checkpoint(wanted.join(weather_by_month(responses, places), REGION_MONTH, "left"))
-    served = found.where("n_days IS NOT NULL").selectExpr("*", f"{cache.next_version() + 1} AS run_no")
+    served = found.where("n_days IS NOT NULL").selectExpr("*", f"{cache.last_number() + 1} AS run_no")
     unserved = found.where("n_days IS NULL").select(*asked.columns)
-    concurrently(spark, lambda: cache.upsert(served), lambda: report(unserved, folder, "unserved keys"))
+    extended = cached.unionByName(served.select(*cached.columns))
+    concurrently(spark, lambda: cache.write(extended), lambda: report(unserved, folder, "unserved keys"))
     return cache
 
 

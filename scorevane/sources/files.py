@@ -2,8 +2,10 @@
 
 import hashlib
 import re
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -69,10 +71,41 @@ def read_text(spark: SparkSession, path: str) -> str:
     return read_bytes(spark, path).decode()
 
 
+def _matching(spark: SparkSession, folder: str, pattern: str):
+    system, location = _locate(spark, re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    return system, system.globStatus(location) or []
+
+
 def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly in a folder, which may be absent, from the last to the first."""
-    system, pattern = _locate(spark, re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder) + "/*")
-    return (status.getPath().getName() for status in reversed(system.globStatus(pattern) or []))
+    return (status.getPath().getName() for status in reversed(_matching(spark, folder, "*")[1]))
+
+
+def _rename(system, source, target) -> None:
+    if not system.rename(source, target):
+        raise OSError(f"{source.toString()} could not be renamed to {target.toString()}.")
+
+
+def rename_parts(spark: SparkSession, folder: str, name_of: Callable[[int], str], depth: int = 0) -> None:
+    """Name the files that Spark's text sink just wrote, ``depth`` partition levels down, by their task's number."""
+    system, parts = _matching(spark, folder, "*/" * depth + "part-*.txt")
+    path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    for part in (status.getPath() for status in parts):
+        _rename(system, part, path_class(part.getParent(), name_of(int(part.getName().split("-")[1]))))
+
+
+def line_up(spark: SparkSession, uris: Sequence[str], folder: str) -> None:
+    """Put Parquet files that were just written into ``folder``, such that a stream takes them in the given order.
+
+    A stream goes by the files' times. File systems let those be set, and object stores renew them on a rename.
+    """
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    first = time.time_ns() // 1_000_000 - len(uris)
+    for place, uri in enumerate(uris):
+        target = location.suffix(f"/{place:09d}.parquet")
+        _rename(system, _locate(spark, unquote(uri))[1], target)
+        system.setTimes(target, first + place, -1)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -87,6 +120,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    """The number of files at or under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getFileCount()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short digest of a file's or folder's place, size and time, which changes when it is rewritten."""
     system, location = _locate(spark, path)

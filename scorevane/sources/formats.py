@@ -1,5 +1,6 @@
 """Tables in the format that their file extension names, on any file system that Spark can reach."""
 
+import logging
 import posixpath
 from collections.abc import Sequence
 
@@ -9,8 +10,13 @@ from pyspark.sql.types import AtomicType, BinaryType, StructField, StructType
 from scorevane.functions.paths import FORMATS
 from scorevane.functions.sql import quote
 from scorevane.session import session_settings
+from scorevane.sources import files
+from scorevane.sources.csv_records import MalformedCsv, read_records, usual_split_bytes
+from scorevane.sources.sheet_writer import write_workbooks
 from scorevane.sources.sheets import read_sheet
 
+log = logging.getLogger(__name__)
+
 # Standard CSV: a header, doubled quotes, line breaks allowed inside quotes, white space kept.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITE_OPTIONS = {
@@ -48,22 +54,47 @@ def read_table(
 ) -> DataFrame:
     """Read a table. Without a ``schema``, text formats are scanned once more to infer one.
 
-    ``options`` go to Spark's reader; a workbook takes ``sheet`` and ``skip_rows``.
+    ``options`` go to Spark's reader; a workbook takes ``sheet`` and ``skip_rows``. CSV files that are large, and
+    too few to occupy the cores, are each shared among many tasks.
     """
     chosen = format_of(path, file_format)
     if chosen == "excel":
         return read_sheet(spark, path, schema, **options).drop("row_no")
-    return spark.read.load(path, chosen, schema, **(_READ_OPTIONS.get(chosen, {}) | options))
+    is_standard_csv = chosen == "csv" and options.keys() <= {"inferSchema"}
+    options = _READ_OPTIONS.get(chosen, {}) | options
+    if is_standard_csv and _has_few_large_files(spark, path):
+        try:
+            return _read_shared_csv(spark, path, schema, options)
+        except MalformedCsv as error:
+            log.warning("%s Each file is read by one task.", error)
+    return spark.read.load(path, chosen, schema, **options)
+
+
+def _has_few_large_files(spark: SparkSession, path: str) -> bool:
+    count = files.file_count(spark, path) if files.exists(spark, path) else 0
+    are_few = 0 < count < spark.sparkContext.defaultParallelism
+    return are_few and files.total_bytes(spark, path) > count * usual_split_bytes(spark)
+
+
+def _read_shared_csv(spark: SparkSession, path: str, schema: StructType | str | None, options: dict) -> DataFrame:
+    """Spark's own CSV parser and type inference, on records that many tasks have cut out of the files."""
+    records = read_records(spark, path).where("record_no > 0").select("record")
+    reader = spark.read.options(**options | {"header": False, "multiLine": False})
+    # Only the JVM's reader takes a table of strings without passing it through Python.
+    strings = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    table = DataFrame((reader.schema(schema) if schema else reader)._jreader.csv(strings), spark)
+    return table if schema else table.toDF(*spark.read.load(path, "csv", **options | {"inferSchema": False}).columns)
 
 
 def write_table(
     frame: DataFrame, path: str, mode: str = "errorifexists", file_format: str | None = None, **options
 ) -> None:
-    """Write a table as a folder of part files. ``options`` go to Spark's writer."""
+    """Write a table as a folder of part files. ``options`` go to Spark's writer, or to ``write_workbooks``."""
     chosen = format_of(path, file_format)
     if chosen == "excel":
-        raise ValueError(f"Can't write {path}: a workbook is one file made by one task. Write CSV instead.")
-    frame.write.save(path, chosen, mode, **(_MICROSECONDS | _WRITE_OPTIONS.get(chosen, {}) | options))
+        write_workbooks(frame, path, mode, **options)
+    else:
+        frame.write.save(path, chosen, mode, **(_MICROSECONDS | _WRITE_OPTIONS.get(chosen, {}) | options))
 
 
 def publish(frame: DataFrame, folder: str, name: str) -> DataFrame:

@@ -33,6 +33,9 @@ SCHEMAS = {
     "survey_workbooks": "workbook_id BIGINT, file_name STRING, uploaded_at TIMESTAMP_NTZ, workbook BINARY",
     "side_workbooks": "kind STRING, workbook_id BIGINT, workbook BINARY",
 }
+# The same landed answers before anything has decoded them.
+for _name in ("news_pages", "macro_documents"):
+    SCHEMAS[f"raw_{_name}"] = SCHEMAS[_name].replace("body STRING", "body BINARY")
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -45,7 +48,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str, source: str | None
 
     A workbook may name its sheet and the rows to skip above the header: ``prices.xlsx#01(2024)#6``.
     """
-    if part := re.fullmatch(r"(?is)(.+\.xlsx)#(.+?)(?:#(\d+))?", source or ""):
+    if part := re.fullmatch(r"(?is)(.+\.xlsx?)#(.+?)(?:#(\d+))?", source or ""):
         return read_table(spark, part[1], sheet=part[2], skip_rows=int(part[3] or 0))
     if source:
         return read_table(spark, source)

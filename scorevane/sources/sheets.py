@@ -1,39 +1,23 @@
 """Sheets of parsed workbooks as tables: choosing them, finding their headers and typing their cells."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from scorevane.functions.sql import exprs, literal, quote
-from scorevane.functions.text import localized_number, matches
-from scorevane.sources.workbooks import parse_workbooks
+from scorevane.functions.text import localized_number
+from scorevane.operators.layout import broadcast_if_small
+from scorevane.sources.workbooks import OLD_FORMAT, Sheet, parse_workbooks, refuse_old_format
 
 # What a number without a date format counts from, where a schema asks for a date.
 SERIAL_EPOCH = "TIMESTAMP_NTZ'1899-12-30 00:00:00'"
-
-
-@dataclass(frozen=True)
-class Sheet:
-    """Which sheet to read, by exact ``name``, by number from 1, or all whose names match a ``pattern``.
-
-    The header is the row after ``skip_rows``, even if that is empty.
-    """
-
-    name: str | int = 1
-    skip_rows: int = 0
-    pattern: str | None = None
-
-    def holds(self, row: str) -> str:
-        """Whether a parsed row belongs to a chosen sheet."""
-        if self.pattern:
-            return matches(f"{row}.sheet_name", self.pattern)
-        return f"{row}.{'sheet_name' if isinstance(self.name, str) else 'sheet_no'} = {literal(self.name)}"
+# No double has more places after the point.
+_PLAIN_DECIMAL = "'0.' || repeat('#', 340)"
 
 
 def shown(cell: str) -> str:
-    """A cell as text: a text unchanged, a date as yyyy-MM-dd, a number without needless digits."""
-    number = f"format_number({cell}.cell_number, '0.###############')"
+    """A cell as text: a text unchanged, a date as yyyy-MM-dd, a number as its shortest plain decimal."""
+    number = f"format_number({cell}.cell_number, {_PLAIN_DECIMAL})"
     return f"coalesce({cell}.cell_text, string(date({cell}.cell_time)), {number})"
 
 
@@ -63,29 +47,47 @@ def cell_headed(name: str) -> str:
     return cell_at(column_headed(name))
 
 
-def sheet_rows(files: DataFrame, sheet: Sheet, *kept: str) -> DataFrame:
-    """The non-empty rows below the header: the ``kept`` columns, ``sheet_name``, ``row_no``, ``cells`` and ``header``.
+def sheet_rows(files: DataFrame, *kept: str) -> DataFrame:
+    """The rows of parsed files: the ``kept`` columns, ``sheet_no``, ``sheet_name``, ``header``, ``row_no``, ``cells``.
 
-    ``header`` lists ``col_no`` and ``name``. It is found within each file's row, so nothing is shuffled.
+    ``header`` lists ``col_no`` and ``name``. Every piece of a sheet brings it along, so nothing is shuffled.
     """
-    header_row = f"filter(parsed, r -> {sheet.holds('r')} AND r.row_no = {sheet.skip_rows + 1})"
-    names = f"transform(r.cells, c -> struct(c.col_no, {shown('c')} AS name))"
-    heads = f"transform({header_row}, r -> struct(r.sheet_no, {names} AS names)) AS heads"
-    headed = files.selectExpr(*kept, "parsed", heads)
-    body = f"inline(filter(parsed, r -> {sheet.holds('r')} AND r.row_no > {sheet.skip_rows + 1}))"
-    header = "get(heads.names, int(array_position(heads.sheet_no, sheet_no)) - 1) AS header"
-    return headed.selectExpr(*kept, "heads", body).selectExpr(*kept, "sheet_name", "row_no", "cells", header)
+    header = f"transform(parsed.head, c -> struct(c.col_no, {shown('c')} AS name)) AS header"
+    pieces = files.selectExpr(*kept, "parsed.sheet_no", "parsed.sheet_name", header, "parsed.rows")
+    return pieces.selectExpr("* EXCEPT (rows)", "inline(rows)")
+
+
+def own_columns(rows: DataFrame) -> DataFrame:
+    """``workbook_id``, ``col_no`` and ``name`` of each column with a header or a cell, for one sheet per workbook.
+
+    One without a header is called "Unnamed: <place from 0>", and the repeats of a name get ".1", ".2" and so on.
+    """
+    shapes = rows.selectExpr("workbook_id", "header", "array_except(cells.col_no, header.col_no) AS bare").distinct()
+    unnamed = "transform(bare, col_no -> struct(col_no, 'Unnamed: ' || (col_no - 1) AS name))"
+    columns = shapes.selectExpr("workbook_id", f"inline(header || {unnamed})").distinct()
+    earlier = "row_number() OVER (PARTITION BY workbook_id, name ORDER BY col_no) - 1"
+    return columns.selectExpr("workbook_id", "col_no", f"concat_ws('.', name, string(nullif({earlier}, 0))) AS name")
+
+
+def with_own_values(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """Add ``own_names`` and ``own_values``: a row's cells as text, in its workbook's ``own_columns``."""
+    layouts = columns.groupBy("workbook_id").agg(F.expr("sort_array(collect_list(struct(col_no, name))) AS layout"))
+    values = f"transform(transform(layout, own -> {cell_at('own.col_no')}), c -> {shown('c')})"
+    both = "coalesce(layout.name, array()) AS own_names", f"coalesce({values}, array()) AS own_values"
+    return rows.join(broadcast_if_small(layouts), "workbook_id", "left").selectExpr("* EXCEPT (layout)", *both)
 
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """The files at a path or pattern: ``file_name``, ``workbook`` and, as ``workbook_id``, a hash of the name."""
+    refuse_old_format(path)
     files = spark.read.format("binaryFile").load(path)
     return files.selectExpr("xxhash64(path) AS workbook_id", "path AS file_name", "content AS workbook")
 
 
-def _parsed_or_fail(spark: SparkSession, path: str) -> DataFrame:
-    checked = "coalesce(parsed, raise_error(file_name || ' is not a readable xlsx file')) AS parsed"
-    return parse_workbooks(read_workbook_files(spark, path)).selectExpr(checked)
+def _rows_or_fail(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
+    checked = f"""CASE problem WHEN 'not_a_workbook' THEN raise_error(file_name || ' is not a readable xlsx file')
+        WHEN 'old_xls_format' THEN raise_error(file_name || ' {OLD_FORMAT}') ELSE problem IS NULL END"""
+    return sheet_rows(parse_workbooks(read_workbook_files(spark, path), sheet).where(checked), "file_name")
 
 
 def _typed_cell(col_no: int, field: StructField) -> str:
@@ -108,27 +110,32 @@ def read_sheets(spark: SparkSession, path: str, schema: StructType | str, skip_r
 
     Columns are taken by position, and the first ``skip_rows`` rows of each sheet are left out.
     """
-    rows = _parsed_or_fail(spark, path).selectExpr("inline(parsed)").where(f"row_no > {skip_rows}")
+    rows = _rows_or_fail(spark, path, Sheet(skip_rows=skip_rows, pattern=".*", headed=False))
     return rows.selectExpr("sheet_name AS sheet", "bigint(row_no) AS row_no", *_typed_cells(schema))
 
 
 def read_sheet(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, sheet: str | int = 1, skip_rows: int = 0
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    sheet: str | int = 1,
+    skip_rows: int = 0,
+    with_file_name: bool = False,
 ) -> DataFrame:
     """One sheet, by name or number, of the workbooks at ``path``: ``row_no`` and a typed column per header.
 
     Without a ``schema`` the header names the columns, and those of only dates or only numbers get that type.
     """
-    rows = sheet_rows(_parsed_or_fail(spark, path), Sheet(sheet, skip_rows))
+    rows = _rows_or_fail(spark, path, Sheet(sheet, skip_rows))
     schema = schema or _infer_schema(rows)
     if not schema:
         raise ValueError(f"Sheet {sheet!r} of {path} is absent or empty.")
-    return rows.selectExpr("row_no", *_typed_cells(schema))
+    return rows.selectExpr(*["file_name"] * with_file_name, "row_no", *_typed_cells(schema))
 
 
 def _infer_schema(rows: DataFrame) -> str:
     typed = f"transform(cells, c -> struct(c.col_no, NULL AS name, {type_of('c')} AS type))"
-    named = "transform(coalesce(header, array()), h -> struct(h.col_no, h.name, NULL AS type))"
+    named = "transform(header, h -> struct(h.col_no, h.name, NULL AS type))"
     columns = rows.selectExpr(f"inline({typed} || {named})").groupBy("col_no")
     columns = columns.agg(*exprs("min(name)", "IF(min(type) = max(type), min(type), NULL)"))
     found, fields = {col_no: (name, kind) for col_no, name, kind in columns.collect()}, {"row_no": ""}

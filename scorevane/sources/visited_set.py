@@ -1,0 +1,50 @@
+"""A set of links that lasts across runs and can be joined where it lies."""
+
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scorevane.functions.sql import literal
+from scorevane.sources import files
+
+BUCKETS = 16
+
+
+class VisitedSet:
+    """A Parquet table of distinct ``url`` with the ``run_no`` that added each, bucketed by link.
+
+    Spark joins a bucketed table without shuffling it, so a run moves only its own links, however many are stored.
+    A task takes one bucket. Their number is fixed when the set is made, so choose about one per ten million links
+    to come. It is noted in the folder, from which any later session enters the table in its catalog again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        location = files.qualified(spark, f"{folder}/visited_links")
+        if not self.exists(spark, folder):
+            files.write_text(spark, f"{location}/_buckets", str(buckets))
+        self.spark, self.buckets = spark, int(files.read_text(spark, f"{location}/_buckets"))
+        self.name = f"visited_{hashlib.sha256(location.encode()).hexdigest()[:16]}_{self.buckets}"
+        spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {self.name} (url STRING, run_no INT) USING parquet
+                CLUSTERED BY (url) SORTED BY (url) INTO {self.buckets} BUCKETS LOCATION {literal(location)}"""
+        )
+        spark.catalog.refreshTable(self.name)
+
+    @staticmethod
+    def exists(spark: SparkSession, folder: str) -> bool:
+        """Whether a set was made in ``folder``."""
+        return files.exists(spark, f"{folder}/visited_links/_buckets")
+
+    def links(self) -> DataFrame:
+        """All stored links."""
+        return self.spark.table(self.name)
+
+    def unvisited(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``url`` isn't stored. Reduce them to one per link first, or a hot link fills one task."""
+        beside_stored = rows.repartition(self.buckets, "url")
+        return beside_stored.join(self.links().select("url").hint("merge"), "url", "left_anti")
+
+    def add(self, rows: DataFrame, run_no: int) -> None:
+        """Store the links that are new, but for null and empty ones. Adding them again changes nothing."""
+        new = self.unvisited(rows.where("url != ''").select("url").distinct())
+        new.selectExpr("url", f"{run_no} AS run_no").write.insertInto(self.name)

@@ -1,126 +1,109 @@
 """Spreadsheet (xlsx) files, which Spark has no source for. Tasks unpack the files; Spark does the rest."""
 
-import io
-import lzma
-import posixpath
 import re
-import zipfile
-import zlib
-from collections.abc import Iterator
-from datetime import datetime, timedelta
-from xml.etree import ElementTree
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from scorevane.sources.xlsx import DAMAGE, Workbook
+
 _CELL = pa.struct(
     {"col_no": pa.int32(), "cell_text": pa.string(), "cell_number": pa.float64(), "cell_time": pa.timestamp("us")}
 )
-_ROW = pa.struct({"sheet_no": pa.int32(), "sheet_name": pa.string(), "row_no": pa.int32(), "cells": pa.list_(_CELL)})
-_ROWS = pa.list_(_ROW)
-
-# What a damaged archive, and damaged XML inside it, can raise.
-_BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError)
-_DAMAGE = (*_BAD_ARCHIVE, ElementTree.ParseError, LookupError, OverflowError, ValueError)
-
-# The ids of the built-in number formats that show a date.
-_DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), 36, 50, 51, 54, 57, 58}
-# The parts of a custom format that are shown as they are, or not at all.
-_NOT_A_PLACEHOLDER = re.compile(r'"[^"]*"|[\\_*].|\[(?!h+\]|s+\])[^]]*\]|am/pm')
-
-
-def _text(item: ElementTree.Element) -> str:
-    """The text of a shared or inline string, whether plain or made of formatted runs."""
-    return "".join(part.text or "" for part in item.findall("{*}t") + item.findall("{*}r/{*}t"))
-
-
-def _column_number(address: str) -> int:
-    letters = re.sub(r"\d", "", address).upper()
-    return sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(reversed(letters)))
-
-
-def _shows_date(code: str) -> bool:
-    """Whether a custom format shows a date. An "m" means minutes only beside hours or seconds."""
-    letters = set(_NOT_A_PLACEHOLDER.sub("", code.lower()).partition(";")[0])
-    return bool(letters & {"d", "y"}) or letters & {"h", "m", "s"} == {"m"}
-
-
-class _Calendar:
-    """Which cell styles of a workbook show dates, and from when it counts days."""
-
-    def __init__(self, book: ElementTree.Element, style_sheets: list[ElementTree.Element]):
-        self.from_1904 = any(options.get("date1904") in ("1", "true") for options in book.findall("{*}workbookPr"))
-        self.styles = set()
-        for sheet in style_sheets:
-            custom = {entry.get("numFmtId"): entry.get("formatCode", "") for entry in sheet.findall("{*}numFmts/*")}
-            for place, style in enumerate(sheet.findall("{*}cellXfs/*")):
-                used = style.get("numFmtId", "0")
-                if _shows_date(custom[used]) if used in custom else int(used) in _DATE_FORMATS:
-                    self.styles.add(str(place))
-
-    def time(self, style: str, serial: float) -> datetime | None:
-        """The moment that a number stands for in a style, if any."""
-        if style not in self.styles:
-            return None
-        # The older system counts a 29 February 1900 that never was.
-        epoch = datetime(1904, 1, 1) if self.from_1904 else datetime(1899, 12, 30 + (serial < 60))
-        in_range = 0 <= serial < (datetime.max - epoch).days + 1
-        return epoch + timedelta(milliseconds=round(serial * 86_400_000)) if in_range else None
-
-
-def _cells(row: ElementTree.Element, shared: list[str], calendar: _Calendar) -> Iterator[tuple]:
-    col_no = 0
-    for cell in row.findall("{*}c"):
-        col_no = _column_number(cell.get("r", "")) or col_no + 1
-        kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
-        if kind == "inlineStr":
-            stored = "".join(map(_text, cell.findall("{*}is")))
-        elif kind == "s" and stored:
-            stored = shared[int(stored)]
-        if stored and kind == "n":
-            yield col_no, None, float(stored), calendar.time(cell.get("s", "0"), float(stored))
-        elif stored and kind in ("s", "inlineStr", "str", "d"):
-            yield col_no, stored, None, None
-
-
-def _rows(data: bytes) -> Iterator[tuple]:
-    archive = zipfile.ZipFile(io.BytesIO(data))
-
-    def part(target: str) -> ElementTree.Element:
-        return ElementTree.fromstring(archive.read(posixpath.normpath(posixpath.join("/xl", target))[1:]))
-
-    links = [link.attrib for link in part("_rels/workbook.xml.rels")]
-    targets = {link["Id"]: link["Target"] for link in links}
-    shared = [_text(item) for link in links if link["Type"].endswith("/sharedStrings") for item in part(link["Target"])]
-    book = part("workbook.xml")
-    calendar = _Calendar(book, [part(link["Target"]) for link in links if link["Type"].endswith("/styles")])
-    for sheet_no, sheet in enumerate(book.findall("{*}sheets/{*}sheet"), 1):
-        attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
-        row_no = 0
-        for row in part(targets[attributes["id"]]).findall("{*}sheetData/{*}row"):
-            row_no = int(row.get("r", row_no + 1))
-            if cells := list(_cells(row, shared, calendar)):
-                yield sheet_no, attributes["name"], row_no, cells
-
-
-def _unpack(files: pa.Array) -> pa.Array:
-    def rows_or_null(data: bytes | None) -> pa.Array:
-        try:
-            return pa.array([list(_rows(data or b""))], _ROWS)
-        except _DAMAGE:
-            return pa.nulls(1, _ROWS)
-
-    return pa.chunked_array([rows_or_null(data.as_py()) for data in files], _ROWS).combine_chunks()
-
-
-def parse_workbooks(documents: DataFrame) -> DataFrame:
-    """Add ``problem`` and ``parsed``, the non-empty rows of all sheets of the binary column ``workbook``.
-
-    A row has ``sheet_no``, ``sheet_name``, ``row_no`` and ``cells``; a cell has ``col_no`` and either
-    ``cell_text`` or ``cell_number``, and ``cell_time`` as well if the number's format shows a date.
+_ROWS = pa.list_(pa.struct({"row_no": pa.int32(), "cells": pa.list_(_CELL)}))
+_PIECE = pa.struct({"sheet_no": pa.int32(), "sheet_name": pa.string(), "head": pa.list_(_CELL), "rows": _ROWS})
+
+# A piece of a sheet ends when it weighs this much. A cell weighs its characters and ``CELL_WEIGHT`` more.
+PIECE_WEIGHT, CELL_WEIGHT = 1 << 19, 64
+# How a file in the binary format that came before xlsx begins.
+OLD_SIGNATURE = bytes.fromhex("D0CF11E0")
+OLD_FORMAT = "is in the old .xls format, which is not supported; use .xlsx"
+
+
+@dataclass(frozen=True)
+class Sheet:
+    """Which sheet to read, by exact ``name``, by number from 1, or all whose names match a ``pattern``.
+
+    The header is the row after ``skip_rows``, even if that is empty, unless the sheet isn't ``headed``.
+    """
+
+    name: str | int = 1
+    skip_rows: int = 0
+    pattern: str | None = None
+    headed: bool = True
+
+    def chooses(self, sheet_no: int, name: str) -> bool:
+        """Whether a workbook's sheet is one to read."""
+        if self.pattern:
+            return re.fullmatch(self.pattern, name, re.ASCII | re.DOTALL) is not None
+        return self.name in (sheet_no, name)
+
+
+ALL_ROWS = Sheet(pattern=".*", headed=False)
+
+
+def refuse_old_format(path: str) -> None:
+    """Fail for a path that names an .xls file."""
+    if path.rstrip("/").lower().endswith(".xls"):
+        raise ValueError(f"{path} {OLD_FORMAT}.")
+
+
+def parse_workbooks(files: DataFrame, sheet: Sheet | Mapping[str, Sheet] = ALL_ROWS) -> DataFrame:
+    """Unpack the chosen sheets of the binary column ``workbook``; a mapping chooses them by the column ``kind``.
+
+    A file gives one row for each bounded piece of a sheet, ``parsed``: its ``sheet_no``, ``sheet_name``, the
+    header's cells ``head``, and non-empty ``rows`` of ``row_no`` and ``cells``. A cell has ``col_no`` and either
+    ``cell_text`` or ``cell_number``, and ``cell_time`` as well if it shows a date. Other sheets aren't opened.
+
+    A file that is damaged or lacks the sheet gives a single row with its ``problem``. Only that keeps the bytes.
     """
-    unpack = F.arrow_udf(_unpack, from_arrow_type(_ROWS, prefer_timestamp_ntz=True))
-    parsed = documents.withColumn("parsed", F.explode(F.array(unpack("workbook"))))
-    return parsed.selectExpr("*", "IF(parsed IS NULL, 'not_a_workbook', NULL) AS problem")
+    schema = files.schema.toNullable().add("parsed", from_arrow_type(_PIECE, prefer_timestamp_ntz=True))
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch[place : place + 1] for batch in batches for place in range(len(batch))):
+            chosen = sheet if isinstance(sheet, Sheet) else sheet[file["kind"][0].as_py()]
+            pieces, problem = _checked_pieces(file["workbook"][0].as_py() or b"", chosen)
+            columns = dict(zip(file.schema.names, file.columns))
+            if not problem:
+                columns["workbook"] = pa.nulls(1, file["workbook"].type)
+            for piece in pieces:
+                yield pa.record_batch(columns | {"parsed": piece, "problem": pa.array([problem], pa.string())})
+
+    return files.mapInArrow(unpack, schema.add("problem", "string"))
+
+
+def _checked_pieces(data: bytes, sheet: Sheet) -> tuple[Iterator[pa.Array], str | None]:
+    """A file's pieces, or one null and its problem. Damage may show late, so pieces wait for the end, compressed."""
+    waiting, schema, problem = pa.BufferOutputStream(), pa.schema({"piece": _PIECE}), "sheet_absent_or_empty"
+    packing = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    try:
+        with pa.ipc.new_stream(waiting, schema, options=packing) as queue:
+            for piece in _pieces(Workbook(data), sheet):
+                queue.write(pa.record_batch([pa.array([piece], _PIECE)], schema))
+                problem = None
+    except DAMAGE:
+        problem = "old_xls_format" if data.startswith(OLD_SIGNATURE) else "not_a_workbook"
+    if problem:
+        return iter([pa.array([None], _PIECE)]), problem
+    unpacking = pa.ipc.IpcReadOptions(use_threads=False)
+    return (batch["piece"] for batch in pa.ipc.open_stream(waiting.getvalue(), options=unpacking)), None
+
+
+def _pieces(book: Workbook, sheet: Sheet) -> Iterator[tuple]:
+    for sheet_no, (name, part) in enumerate(book.sheets, 1):
+        head, rows, weight, is_empty = [], [], 0, True
+        for row_no, cells in book.rows(part) if sheet.chooses(sheet_no, name) else ():
+            is_empty = False
+            if weight >= PIECE_WEIGHT:
+                yield sheet_no, name, head, rows
+                rows, weight = [], 0
+            if row_no > sheet.skip_rows + sheet.headed:
+                rows.append((row_no, cells))
+                weight += CELL_WEIGHT * len(cells) + sum([len(cell[1]) for cell in cells if cell[1]])
+            elif row_no > sheet.skip_rows:
+                head = cells
+        if not is_empty:
+            yield sheet_no, name, head, rows

@@ -4,5 +4,5 @@ Each ``start_...`` function takes any streaming DataFrame and a folder, and retu
 Started again on the same folder it resumes without losing or doubling rows. The ``stream_...``
 functions run one over an input table, as a backfill.
 
-None of them sets a watermark: a row counts however late it is.
+The jobs of ``event_time`` bound their state by a watermark. In all others a row counts however late it is.
 """

@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from scorevane.functions.dates import month_of
 from scorevane.operators.layout import spread
 from scorevane.plans.macro.currency import CURRENCIES, daily_rates, monthly_means, newest_per_day, parse_rate_documents
+from scorevane.plans.macro.documents import BY_AGE
 from scorevane.plans.weather.days import PLACE, current_days, parse_responses
 from scorevane.session import concurrently
-from scorevane.sources.keyed_table import KeyedTable
+from scorevane.sources.growing_tables import Revisions, month_number
 from scorevane.sources.quarantine import parse_once, unusable, usable
 from scorevane.streaming.runner import BATCHES, UNTIL_DRAINED, StreamJob, Trigger, for_each_batch, read_stream
 from scorevane.workspace import checkpoint, output_folder
 
 
-def open_weather_quarantine(responses: DataFrame, folder: str) -> KeyedTable:
+def open_weather_quarantine(responses: DataFrame, folder: str) -> Revisions:
     """The unusable ones of a stream's responses, whole and with their ``problem``."""
     schema = responses.selectExpr("*", "'' AS problem").schema
-    return KeyedTable(responses.sparkSession, f"{folder}/unusable_responses", schema, ["response_id"])
+    return Revisions(responses.sparkSession, f"{folder}/unusable_responses", schema, ["response_id"], "fetched_at")
 
 
 def start_weather_days(responses: DataFrame, folder: str, trigger: Trigger = UNTIL_DRAINED) -> StreamJob:
@@ -26,17 +27,17 @@ def start_weather_days(responses: DataFrame, folder: str, trigger: Trigger = UNT
 
     The table itself prefers the newer response, so a batch needs neither state nor a look at stored rows.
     """
-    spark = responses.sparkSession
+    spark, by_age = responses.sparkSession, "fetched_at, response_id"
     schema = current_days(parse_responses(responses)).schema
-    days = KeyedTable(spark, f"{folder}/weather_days", schema, [*PLACE, "day"], ["fetched_at", "response_id"])
+    days = Revisions(spark, f"{folder}/weather_days", schema, [*PLACE, "day"], by_age, month_number("day"))
     quarantine = open_weather_quarantine(responses, folder)
 
     def apply(batch: DataFrame, number: int) -> None:
         parsed = parse_once(parse_responses(spread(batch)))
         concurrently(
             spark,
-            lambda: days.upsert(current_days(usable(parsed)), number),
-            lambda: quarantine.upsert(unusable(parsed).distinct(), number),
+            lambda: days.append(current_days(usable(parsed))),
+            lambda: quarantine.append(unusable(parsed)),
         )
 
     return StreamJob([for_each_batch(responses, days.path, apply, trigger)], days.read)
@@ -51,20 +52,18 @@ def start_currency_months(
         by_day = newest_per_day(usable(parse_rate_documents(landed)))
         return by_day.selectExpr(f"{month_of('request_date')} AS month", "*")
 
-    spark, shape = documents.sparkSession, newest(documents)
-    days = KeyedTable(
-        spark, f"{folder}/currency_days", shape.schema, ["month", "request_date"], ["fetched_at", "document_id"]
-    )
-    month_schema = monthly_means(daily_rates(shape), currencies).schema
-    months = KeyedTable(spark, f"{folder}/currency_months", month_schema, ["month"])
+    spark, shape, keys = documents.sparkSession, newest(documents), ["month", "request_date"]
+    days = Revisions(spark, f"{folder}/currency_days", shape.schema, keys, BY_AGE, "year(month)")
+    month_schema = monthly_means(daily_rates(shape), currencies).selectExpr("*", "0L AS batch_no").schema
+    months = Revisions(spark, f"{folder}/currency_months", month_schema, ["month"], "batch_no")
 
     def apply(batch: DataFrame, number: int) -> None:
         arrived = checkpoint(newest(spread(batch, "document_id")))
-        days.upsert(arrived, number)
+        days.append(arrived)
         touched = days.read(only=arrived.select("month"))
-        months.upsert(monthly_means(daily_rates(touched), currencies), number)
+        months.append(monthly_means(daily_rates(touched), currencies).selectExpr("*", f"{number}L AS batch_no"))
 
-    return StreamJob([for_each_batch(documents, months.path, apply, trigger)], months.read)
+    return StreamJob([for_each_batch(documents, months.path, apply, trigger)], lambda: months.read().drop("batch_no"))
 
 
 def stream_weather_upsert(

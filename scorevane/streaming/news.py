@@ -10,13 +10,13 @@ from scorevane.functions.sql import exprs
 from scorevane.functions.tone import positivity_points
 from scorevane.operators.selection import first_per_key, thin_repeats
 from scorevane.plans.news.articles import BY_ARRIVAL, COLLECTION_START, PUBLISHED_AT, dated, with_link
-from scorevane.session import concurrently
-from scorevane.sources.keyed_table import KeyedTable
+from scorevane.sources.growing_tables import Editions, Revisions, bucket_of
 from scorevane.streaming import runner
 from scorevane.streaming.runner import BATCHES, UNTIL_DRAINED, StreamJob, Trigger, read_stream
 from scorevane.workspace import checkpoint, output_folder
 
-LINK_TONES = "url STRING, record STRUCT<loaded_at: TIMESTAMP_NTZ, article_id: BIGINT, month: DATE, points: BIGINT>"
+LINK_TONES = """url STRING, batch_no BIGINT,
+    record STRUCT<loaded_at: TIMESTAMP_NTZ, article_id: BIGINT, month: DATE, points: BIGINT>"""
 MONTH_TONES = "month DATE, n_urls BIGINT, points BIGINT, n_positive BIGINT, n_negative BIGINT"
 
 
@@ -44,23 +44,21 @@ def start_monthly_tone(articles: DataFrame, folder: str, trigger: Trigger = UNTI
     """Keep ``monthly_tone`` current, counting every link once, by its first collected record.
 
     A record that arrives late but was collected earlier replaces the one in ``link_tones``, and the
-    months gain the difference. A batch reads both tables as they were before it, so running it twice
-    gives the same result.
+    months gain the difference. They are written before the links and only once for a batch, so running it
+    twice gives the same result.
     """
     spark = articles.sparkSession
-    links = KeyedTable(spark, f"{folder}/link_tones", LINK_TONES, ["url"])
-    months = KeyedTable(spark, f"{folder}/monthly_tone", MONTH_TONES, ["month"])
+    links = Revisions(spark, f"{folder}/link_tones", LINK_TONES, ["url"], "batch_no", bucket_of("url"))
+    months = Editions(spark, f"{folder}/monthly_tone", MONTH_TONES)
     tone = f"{month_of(PUBLISHED_AT)} AS month, {positivity_points('tone_scores')} AS points"
     records = with_link(articles).selectExpr("url", f"struct({BY_ARRIVAL}, {tone}) AS record")
 
     def apply(batch: DataFrame, number: int) -> None:
-        arrived = links.with_stored(first_per_key(batch, ["url"], "record"), before=number)
-        changes = checkpoint(arrived.where("stored IS NULL OR record < stored.record"))
-        concurrently(
-            spark,
-            lambda: links.upsert(changes, number),
-            lambda: months.upsert(_revised_months(changes, months.read(before=number)), number),
-        )
+        arrived = checkpoint(first_per_key(batch, ["url"], "record"))
+        stored = links.read(only=arrived.select("url")).selectExpr("url", "record AS replaced")
+        changes = checkpoint(arrived.join(stored, "url", "left").where("replaced IS NULL OR record < replaced"))
+        months.write(_revised_months(changes, months.read()), number + 1)
+        links.append(changes.selectExpr("*", f"{number}L AS batch_no"))
 
     def read() -> DataFrame:
         mean = "points / n_urls / 10000 AS mean_positivity"
@@ -70,14 +68,12 @@ def start_monthly_tone(articles: DataFrame, folder: str, trigger: Trigger = UNTI
 
 
 def _revised_months(changes: DataFrame, totals: DataFrame) -> DataFrame:
-    """The totals of the months that gain a new record or lose a replaced one."""
-    signed = changes.selectExpr("stack(2, 1L, record, -1L, stored.record) AS (sign, link)")
+    """The totals of all months, with the new records added and those that they replace taken back."""
+    signed = changes.selectExpr("stack(2, 1L, record, -1L, replaced) AS (sign, link)")
     steps = signed.where("link.month IS NOT NULL").selectExpr(
-        "link.month", "sign", "sign * link.points", "sign * int(link.points > 0)", "sign * int(link.points < 0)", "true"
+        "link.month", "sign", "sign * link.points", "sign * int(link.points > 0)", "sign * int(link.points < 0)"
     )
-    both = totals.selectExpr("*", "false AS changed").union(steps).groupBy("month")
-    sums = (f"sum({name}) AS {name}" for name in totals.columns[1:])
-    return both.agg(*exprs(*sums, "any(changed) AS changed")).where("changed")
+    return totals.union(steps).groupBy("month").agg(*exprs(*(f"sum({name}) AS {name}" for name in totals.columns[1:])))
 
 
 def stream_url_dedup(

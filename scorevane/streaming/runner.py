@@ -1,5 +1,6 @@
 """Sources and sinks that the streaming jobs share."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -9,8 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scorevane.session import is_local, session_settings
 from scorevane.sources import files
+from scorevane.sources.growing_tables import Editions, Revisions
 from scorevane.sources.inputs import input_path, read_input
-from scorevane.sources.keyed_table import KeyedTable
+
+log = logging.getLogger(__name__)
 
 # Keyword arguments of ``DataStreamWriter.trigger``. By default a job takes what has arrived and stops.
 Trigger = Mapping[str, object]
@@ -19,6 +22,7 @@ UNTIL_DRAINED: Trigger = {"availableNow": True}
 BATCHES = 3
 # The most input that a stop can make a job do again.
 BATCH_BYTES = 16 * 1024**3
+REPORT_SECONDS = 5
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
@@ -27,19 +31,42 @@ _STATE_ON_DISK = {
 }
 
 
+@dataclass(frozen=True)
+class StateReport:
+    """The rows of state that a batch left ``remembered`` and had ``forgotten``, and the input that came too late."""
+
+    batch_no: int
+    remembered: int
+    forgotten: int
+    behind_watermark: int
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """Running queries, and a way to read the table that they keep current."""
+    """Running queries, and ways to read the table that they keep current and any rows that they set aside."""
 
     queries: Sequence[StreamingQuery]
     read: Callable[[], DataFrame]
+    read_rejected: Callable[[], DataFrame] | None = None
+
+    def state_reports(self) -> list[StateReport]:
+        """A report on each recent batch of the first query, if that has state."""
+        counters = "numRowsTotal", "numRowsRemoved", "numRowsDroppedByWatermark"
+        return [
+            StateReport(batch.batchId, *(sum(state[name] for state in batch.stateOperators) for name in counters))
+            for batch in self.queries[0].recentProgress
+            if batch.stateOperators and "addBatch" in batch.durationMs
+        ]
 
     def result(self) -> DataFrame:
-        """Wait for the queries to end and return the stored table. If one fails, the others are stopped."""
+        """Wait for the queries to end, logging their state, and return the stored table. A failure stops them all."""
         try:
-            running = self.queries
+            running, reported = self.queries, -1
             while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+                running = [query for query in running if not query.awaitTermination(REPORT_SECONDS)]
+                for report in (report for report in self.state_reports() if report.batch_no > reported):
+                    log.log(logging.WARNING if report.behind_watermark else logging.INFO, "%s", report)
+                    reported = report.batch_no
         finally:
             for query in self.queries:
                 query.stop()
@@ -53,17 +80,21 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, folder: str, batc
     batches. A batch holds whole files, and at least one.
     """
     table, path = read_input(spark, data_dir, name), input_path(data_dir, name)
+
+    def deal(target: str) -> None:
+        table.repartition(batches * max(table.rdd.getNumPartitions(), 1)).write.parquet(target, "overwrite")
+
     if files.exists(spark, f"{folder}/arrivals") or not files.is_folder(spark, path):
-        path = _cut_into_files(table, path, folder, batches)
+        path = dealt_once(spark, path, folder, deal)
     batch_bytes = min(files.total_bytes(spark, path) // batches + 1, BATCH_BYTES)
     return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
-def _cut_into_files(table: DataFrame, path: str, folder: str, batches: int) -> str:
-    """Deal out a table that is a single file, once. It can't gain files, so a changed one is refused."""
-    spark, dealt, marker = table.sparkSession, f"{folder}/arrivals", f"{folder}/arrivals.dealt"
+def dealt_once(spark: SparkSession, path: str, folder: str, deal: Callable[[str], None]) -> str:
+    """The folder into which ``deal`` has cut the table at ``path``. That is done once, so a changed one is refused."""
+    dealt, marker = f"{folder}/arrivals", f"{folder}/arrivals.dealt"
     if not files.exists(spark, marker):
-        table.repartition(batches * max(table.rdd.getNumPartitions(), 1)).write.parquet(dealt, "overwrite")
+        deal(dealt)
         files.write_text(spark, marker, files.fingerprint(spark, path))
     if files.read_text(spark, marker) != files.fingerprint(spark, path):
         raise ValueError(f"{path} was replaced after the stream in {folder} began. Keep a growing table in a folder.")
@@ -95,11 +126,26 @@ def append_to(rows: DataFrame, path: str, trigger: Trigger) -> StreamJob:
     return StreamJob([query], lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
+def publish_once(rows: DataFrame, path: str, trigger: Trigger) -> StreamJob:
+    """Write each batch as a Parquet folder of its own, and never again.
+
+    Spark's file sink skips a batch that it wrote just before a stop, and the watermark then misses that batch. Here
+    it is computed again, so that the same windows close with or without the stop.
+    """
+    table = Editions(rows.sparkSession, path, rows.schema)
+    query = for_each_batch(rows, path, lambda batch, number: table.write(batch, number + 1), trigger)
+    return StreamJob([query], table.read_all)
+
+
 def upsert_into(groups: DataFrame, path: str, keys: Sequence[str], trigger: Trigger) -> StreamJob:
-    """Keep a streaming aggregate in a ``KeyedTable``, writing after each batch only the groups it changed."""
-    table = KeyedTable(groups.sparkSession, path, groups.schema, keys)
-    writer = groups.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return StreamJob([_start(groups.sparkSession, writer, path, trigger)], table.read)
+    """Keep a streaming aggregate in a table, appending after each batch only the groups that it changed."""
+    table = Revisions(groups.sparkSession, path, groups.selectExpr("*", "0L AS batch_no").schema, keys, "batch_no")
+
+    def append(changed: DataFrame, number: int) -> None:
+        table.append(changed.selectExpr("*", f"{number}L AS batch_no"))
+
+    writer = groups.writeStream.outputMode("update").foreachBatch(append)
+    return StreamJob([_start(groups.sparkSession, writer, path, trigger)], lambda: table.read().drop("batch_no"))
 
 
 def for_each_batch(

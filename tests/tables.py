@@ -139,6 +139,12 @@ def workbook(from_1904: bool = False, **sheets: list[list]) -> bytes:
     return data.getvalue()
 
 
+def file_states(folder: Path) -> dict[Path, tuple[int, int]]:
+    """The size and time of every Parquet file under a folder."""
+    found = (path for path in folder.rglob("*.parquet") if path.is_file())
+    return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in found}
+
+
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a frame, or some of its columns, sorted with nulls first."""
     rows = map(tuple, (frame.selectExpr(*columns) if columns else frame).collect())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorevane.functions.tone import TONES
 from scorevane.plans.news import archive, articles, collectors, tone
+from scorevane.sources.visited_set import VisitedSet
 from tests.brute_force import news as brute_force
 from tests.tables import assert_same, read_rows, tuples, write_tables
 
@@ -70,6 +71,22 @@ def test_a_stopped_merge_leaves_the_archive_readable_and_a_rerun_changes_nothing
     assert tuples(archive.news_archive_merge(spark, small, str(tmp_path))) == merged
 
 
+def test_a_visited_set_equals_the_plain_anti_join_and_is_not_shuffled(spark, rough, tmp_path):
+    first = tuples(archive.visited_links_job(spark, rough, str(tmp_path), buckets=3))
+    later_session = spark.newSession()
+    visited = VisitedSet(later_session, str(tmp_path))
+    later_session.sql(f"DROP TABLE {visited.name}")
+    assert tuples(archive.visited_links_job(later_session, rough, str(tmp_path))) == first and visited.buckets == 3
+    assert_same(archive.new_urls(spark, rough, str(tmp_path)), archive.new_urls(spark, rough))
+
+    asked = later_session.createDataFrame([(first[0][0],), ("x://new",), ("x://new",), (None,)], "url STRING")
+    plan = visited.unvisited(asked)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+    assert tuples(visited.unvisited(asked)) == [(None,), ("x://new",), ("x://new",)]
+    with pytest.raises(FileNotFoundError, match="no visited set"):
+        archive.new_urls(spark, rough, f"{tmp_path}/absent")
+
+
 def landed(folder, channel: str, *bodies: str | None) -> str:
     """A table of made-up pages."""
     rows = [(n, 1, channel, "term", date(2024, 2, 12), 1, FETCHED, body) for n, body in enumerate(bodies)]

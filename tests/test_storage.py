@@ -1,4 +1,4 @@
-"""File formats, keyed tables, the object store and the run log."""
+"""File formats, growing tables, the object store and the run log."""
 
 from datetime import date, datetime
 
@@ -8,11 +8,13 @@ from scorevane.models.tracking import tracked_run
 from scorevane.operators.layout import small_frame
 from scorevane.plans.store import objects, runs
 from scorevane.plans.survey.prices import typed_prices
-from scorevane.sources import files, keyed_table
+from scorevane.session import session_settings
+from scorevane.sources import files
 from scorevane.sources.formats import format_of, read_table, write_table
-from scorevane.sources.object_store import read_objects, with_content
+from scorevane.sources.growing_tables import Editions, Revisions, bucket_of
+from scorevane.sources.object_store import read_objects, s3_options, with_content
 from scorevane.sources.sheets import read_sheets
-from tests.tables import tuples, workbook, write_tables
+from tests.tables import file_states, tuples, workbook, write_tables
 
 # Awkward texts, made up for these tests.
 TEXTS = [None, "", " ", "a\rb", "a\r\nb", "\n", '"', '""', "a\\", '\\"', "#x", " a,b ", "\\N", "null"]
@@ -65,22 +67,46 @@ def test_monthly_sheets_of_a_workbook_become_one_table(spark, tmp_path):
     ]
 
 
-def test_keyed_table_upserts_across_merges(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "FOLDERS_PER_MERGE", 2)
+def test_the_last_revision_of_a_key_is_current_and_no_file_changes(spark, tmp_path):
     schema = "key STRING, revision INT, value INT"
-    table = keyed_table.KeyedTable(spark, f"{tmp_path}/table", schema, ["key"], ["revision"])
+    table = Revisions(spark, f"{tmp_path}/table", schema, ["key"], "revision", bucket_of("key"))
     assert tuples(table.read()) == []
-    batches = [[("a", 5, 0), (None, 1, 0)], [("a", 4, 1), ("b", 1, 1)], [(None, 1, 2)], [("b", 2, None)], []]
+    batches = [[("a", 5, 0), (None, 1, 0)], [("a", 4, 1), ("b", 1, 1)], [(None, 2, 2)], *[[("b", 2, None)]] * 2, []]
     for rows in batches:
-        table.upsert(small_frame(spark, rows, schema))
-    table.upsert(small_frame(spark, [("a", 9, 9)], schema), version=3)
-    merged = [path.name.replace("merged", "").split("-")[:2] for path in sorted(tmp_path.glob("table/*-merged*"))]
-    assert table.next_version() == 5 and [tuple(map(int, name)) for name in merged] == [(1, 2), (3, 2), (3, 4)]
-    assert tuples(table.read()) == [(None, 1, 2), ("a", 5, 0), ("b", 2, None)]
-    assert tuples(table.read(before=2)) == [(None, 1, 0), ("a", 5, 0), ("b", 1, 1)]
-    assert tuples(table.read(before=4, only=small_frame(spark, [("b",)], "key STRING"))) == [("b", 2, None)]
-    table.replace(small_frame(spark, [("a",), ("b",)], "key STRING"), small_frame(spark, [("b", 3, 3)], schema))
-    assert tuples(table.read()) == [(None, 1, 2), ("b", 3, 3)]
+        before = file_states(tmp_path)
+        table.append(small_frame(spark, rows, schema))
+        assert before.items() <= file_states(tmp_path).items()
+    assert tuples(table.read()) == [(None, 2, 2), ("a", 5, 0), ("b", 2, None)]
+
+    wanted = small_frame(spark, [("b",), ("b",)], "key STRING")
+    (part,) = wanted.selectExpr(table.part).first()
+    # The other parts are deliberately destroyed, to prove that a lookup doesn't open them.
+    others = [path for path in file_states(tmp_path) if path.parent.name != f"part={part}"]
+    assert [path.write_bytes(b"lost") for path in others]
+    assert tuples(table.read(only=wanted)) == [("b", 2, None)] and tuples(table.read(only=wanted.limit(0))) == []
+
+
+def test_an_edition_counts_once_and_only_when_it_is_complete(spark, tmp_path):
+    table = Editions(spark, str(tmp_path), "id BIGINT")
+    assert (table.last_number(), tuples(table.read())) == (0, [])
+    table.write(spark.range(2))
+    with pytest.raises(Exception, match="lost"):
+        table.write(spark.range(0, 9, 1, 3).selectExpr("IF(id = 8, raise_error('lost'), id) AS id"))
+    assert (table.last_number(), tuples(table.read())) == (1, [(0,), (1,)])
+    table.write(spark.range(5, 6), 2)
+    table.write(spark.range(7, 8), 2)
+    assert (tuples(table.read()), tuples(table.read_all())) == ([(5,)], [(0,), (1,), (5,)])
+
+
+def test_a_bucket_is_opened_with_the_sessions_settings(spark):
+    # The endpoints and the key are made up for this test.
+    settings = {"endpoint": "all.test", "bucket.own.endpoint": "own.test:9000", "access.key": "nobody"}
+    settings |= {"connection.ssl.enabled": "False"}
+    with session_settings(spark, {f"fs.s3a.{name}": value for name, value in settings.items()}):
+        expected = {"endpoint_override": "own.test:9000", "scheme": "http", "access_key": "nobody"}
+        assert s3_options(spark, "s3a://own/runs") == expected
+        assert s3_options(spark, "s3a://other")["endpoint_override"] == "all.test"
+        assert s3_options(spark, "hdfs://own/runs") == {}
 
 
 def stored(folder, contents: dict[str, str | None]) -> str:
