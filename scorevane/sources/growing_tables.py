@@ -33,11 +33,14 @@ def month_number(day: str) -> str:
 
 @dataclass(frozen=True)
 class Editions:
-    """Numbered Parquet folders, each written whole. One counts once Spark has marked it with ``_SUCCESS``."""
+    """Numbered Parquet folders, each written whole. One counts once Spark has marked it with ``_SUCCESS``.
+
+    Without a ``schema`` the editions have that of their rows, and there must be one to read.
+    """
 
     spark: SparkSession
     path: str
-    schema: StructType | str
+    schema: StructType | str | None = None
 
     def last_number(self) -> int:
         """The number of the newest edition; 0 if there is none."""
@@ -58,7 +61,8 @@ class Editions:
             # The batch must still be computed, or the stream's state and watermark would miss it.
             rows.write.save(format="noop", mode="append")
             return
-        writer = rows.to(_fields(self.schema)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        typed = rows.to(_fields(self.schema)) if self.schema else rows
+        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{number or last + 1:012d}-{uuid.uuid4().hex[:8]}")
 
     def _complete(self) -> Iterator[str]:
@@ -66,7 +70,8 @@ class Editions:
         return (name for name in names if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"))
 
     def _open(self, names: Iterator[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in names))
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(*(f"{self.path}/{name}" for name in names))
 
 
 @dataclass(frozen=True)
