@@ -1,4 +1,4 @@
-"""Cutting HTML into its blocks of visible text, with what the markup says about each."""
+"""Cutting HTML into its blocks of visible text, with the regions that the markup names around them."""
 
 import html
 import re
@@ -6,8 +6,8 @@ from collections import Counter
 from itertools import takewhile
 from typing import NamedTuple
 
-# Where a block stands: in nothing special, in the main part, in an article, in page furniture, or out of sight.
-PLAIN, MAIN, ARTICLE, FURNITURE, HIDDEN = range(5)
+# What markup calls an element: nothing, the main part, an article, perhaps furniture, furniture, or out of sight.
+PLAIN, MAIN, ARTICLE, DOUBTFUL, FURNITURE, HIDDEN = range(6)
 
 # Element names of the HTML standard, by how they bear on text.
 INLINE = frozenset(
@@ -16,19 +16,24 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSED_BY_SIBLING = frozenset("dd dt li option p td th tr".split())
-ZONE_OF_TAG = (
-    {"main": MAIN, "article": ARTICLE}
-    | dict.fromkeys("aside dialog footer form header menu nav".split(), FURNITURE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+KIND_OF_TAG = (
+    {"main": MAIN, "article": ARTICLE, "form": DOUBTFUL}
+    | dict.fromkeys("aside dialog footer header menu nav".split(), FURNITURE)
     | dict.fromkeys("audio button canvas datalist object select svg template video".split(), HIDDEN)
 )
 
-# Words in a class, id or role that name the main text, or something else.
+# Words in a class, id or role that name the main text, something else, or only a shape or a place.
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright footer header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
+LAYOUT_NAMES = frozenset(
+    "area bar block body bottom box container inner item left links list page panel right section site slot text "
+    "top wrap wrapper".split()
+)
 # What follows one of these in a class describes the element instead of naming it, as in "has-sidebar".
 QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -41,59 +46,97 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NAME_WORD = re.compile("[a-z]+")
 _LONG_NUMBER = re.compile(r"&#0*+(\d{0,8})\d*")
 
 
 class Block(NamedTuple):
-    """The text between two block-level tags, the element it stands in, and that element's zone."""
+    """The text between two block-level tags, the element and the region it stands in, and the kind that holds there."""
 
     text: str
     tag: str
+    region: int
+    zone: int
+
+
+class Page(NamedTuple):
+    """The blocks of a page, and the parent and the kind of each region in opening order. Region 0 is the page."""
+
+    blocks: list[Block]
+    parents: list[int]
+    kinds: list[int]
+
+    def add_region(self, parent: int, kind: int) -> int:
+        """Open a region and give its number."""
+        self.parents.append(parent)
+        self.kinds.append(kind)
+        return len(self.kinds) - 1
+
+
+class _Element(NamedTuple):
+    tag: str
+    region: int
     zone: int
+    is_label: bool = False
 
 
-def text_blocks(page: str) -> list[Block]:
-    """The visible blocks of a page in order, with references decoded and white space collapsed.
+def parse_page(markup: str) -> Page:
+    """The visible blocks of a page in order, with references decoded and white space collapsed, and its regions.
 
     Unclosed, stray and cut-off tags are tolerated, and the work is linear in the page's length.
     """
-    blocks, pieces, zones = [], [], []
-    stack, open_tags = [("", PLAIN)], Counter()
+    page, stack, open_tags = Page([], [0], [PLAIN]), [_Element("", 0, PLAIN)], Counter()
+    pieces, are_labels = [], []
 
     def end_block() -> None:
         if text := pieces and " ".join("".join(pieces).split()):
-            blocks.append(Block(text, stack[-1][0], min(zones)))
+            tag, region, zone, _ = stack[-1]
+            if all(are_labels) and zone != FURNITURE:
+                region, zone = page.add_region(region, FURNITURE), FURNITURE
+            page.blocks.append(Block(text, tag, region, zone))
         pieces.clear()
-        zones.clear()
+        are_labels.clear()
+
+    def begin(tag: str, attributes: str) -> None:
+        _, region, zone, is_label = stack[-1]
+        kind = _kind(tag, attributes, zone, in_code=open_tags["pre"] + open_tags["code"] > 0)
+        if kind == HIDDEN:
+            zone = HIDDEN
+        elif tag in INLINE:
+            is_label |= kind == FURNITURE
+        elif kind != PLAIN:
+            # A page has one main part, wherever an unclosed menu may have put it.
+            region, zone = page.add_region(0 if tag == "main" else region, kind), kind
+        stack.append(_Element(tag, region, zone, is_label))
+        open_tags[tag] += 1
 
     def close(tag: str) -> None:
         while open_tags[tag]:
-            closed, _ = stack.pop()
+            closed = stack.pop().tag
             open_tags[closed] -= 1
             if closed == tag:
                 return
 
-    parts = iter([None, None, None, None, *_MARKUP.split(page)])
+    parts = iter([None, None, None, None, *_MARKUP.split(markup)])
     for _, closing, tag, attributes, text in zip(parts, parts, parts, parts, parts):
         if tag:
             tag = tag.lower()
-            if tag not in INLINE and HIDDEN not in (stack[-1][1], ZONE_OF_TAG.get(tag)):
+            if tag not in INLINE and HIDDEN not in (stack[-1].zone, KIND_OF_TAG.get(tag)):
                 end_block()
                 if tag != "br":
                     close("p")
-            if closing or (tag in CLOSED_BY_SIBLING and stack[-1][0] == tag):
+            if closing or (tag in CLOSED_BY_SIBLING and stack[-1].tag == tag):
                 close(tag)
             is_anchor = tag == "a" and "href" not in attributes.lower()
             if not closing and tag not in VOID and not attributes.endswith("/") and not is_anchor:
-                stack.append((tag, _zone(tag, attributes, stack[-1][1])))
-                open_tags[tag] += 1
-        if text and stack[-1][1] != HIDDEN:
+                begin(tag, attributes)
+        if text and stack[-1].zone != HIDDEN:
             pieces.append(_unescaped(text) if "&" in text else text)
-            # Outside an article, a block of nothing but links is a menu.
-            linked = open_tags["a"] and stack[-1][1] != ARTICLE and not open_tags["h1"]
-            zones.append(FURNITURE if linked or text.isspace() else stack[-1][1])
+            # A block is furniture if it has nothing but named spans or, outside an article, links.
+            linked = open_tags["a"] and stack[-1].zone != ARTICLE and not open_tags["h1"]
+            are_labels.append(linked or stack[-1].is_label or text.isspace())
     end_block()
-    return blocks
+    return page
 
 
 def _unescaped(text: str) -> str:
@@ -101,22 +144,39 @@ def _unescaped(text: str) -> str:
     return html.unescape(_LONG_NUMBER.sub(lambda found: found[0] if len(found[0]) < 12 else f"&#0{found[1]}", text))
 
 
-def _zone(tag: str, attributes: str, around: int) -> int:
-    """The zone of an element that opens inside the zone ``around``."""
+def _kind(tag: str, attributes: str, around: int, in_code: bool) -> int:
+    """What an element's markup adds to the kind ``around`` it. In source code, classes only colour the text."""
     if around == HIDDEN or tag in ("html", "body"):
-        return around
-    named, names = ZONE_OF_TAG.get(tag, PLAIN), {tag}
-    if attributes and named != HIDDEN:
-        values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-        if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-            return HIDDEN
-        for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-            names.update(takewhile(lambda word: word not in QUALIFIERS, re.split("[^a-z]+", name)))
-        if names & FURNITURE_NAMES:
-            named = HIDDEN if tag in INLINE else FURNITURE
-        elif names & CONTENT_NAMES and tag not in INLINE:
-            named = max(named, MAIN)
-    if around == ARTICLE and names & FURNITURE_NAMES == {"header"}:
-        return ARTICLE
-    # Some sites wrap the whole page in a form, or leave a menu unclosed.
-    return MAIN if tag == "main" else max(named, around)
+        return PLAIN
+    by_tag = PLAIN if tag == "header" and around == ARTICLE else KIND_OF_TAG.get(tag, PLAIN)
+    if not attributes or by_tag == HIDDEN:
+        return by_tag
+    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        return HIDDEN
+    if in_code or by_tag in (MAIN, FURNITURE):
+        return by_tag
+
+    names = _names(tag, values, ignored=(LAYOUT_NAMES | {"header"}) if around == ARTICLE else LAYOUT_NAMES)
+    as_content = PLAIN if around in (MAIN, ARTICLE) else MAIN
+    if any(words <= FURNITURE_NAMES for words in names):
+        return FURNITURE
+    if by_tag != PLAIN:
+        return by_tag
+    if any(words <= CONTENT_NAMES for words in names):
+        return as_content
+    if any(words & FURNITURE_NAMES for words in names):
+        return DOUBTFUL
+    return as_content if any(words & CONTENT_NAMES for words in names) else PLAIN
+
+
+def _names(tag: str, values: dict[str, str], ignored: frozenset[str]) -> list[set[str]]:
+    """The telling words of each class and role. Ids are often made of headings, so one counts only if all tell."""
+
+    def words_of(name: str) -> set[str]:
+        return set(takewhile(lambda word: word not in QUALIFIERS, _NAME_WORD.findall(name))) - ignored
+
+    names = [words_of(name) for key in ("class", "role") for name in values.get(key, "").split()]
+    if tag not in HEADINGS and (own := words_of(values.get("id", ""))) <= FURNITURE_NAMES | CONTENT_NAMES:
+        names.append(own)
+    return list(filter(None, names))

@@ -5,12 +5,12 @@ every long substring, on how many distinct pages it stands. Blocks covered by wi
 host's template and go; the unique runs stay.
 
 A large host is dealt into shards, each with a suffix array of its own. The shards propose the substrings that
-are frequent among their pages, and then all count those proposals, so the result is that of one array. Where
-shards are so many that a page or two in each add up to a template, they count all their substrings.
+are frequent among their pages, and then all count those proposals, so the result is that of one array. What they
+exchange is the size of the template, and one count for each long unmarked block.
 
 Repetition can't tell everything. Reader comments and rare adverts are unique, and an article may be posted
-twice. So what the markup calls furniture goes as well, and text that it calls the article needs far more
-repeats to count as template.
+twice. So the unique runs also choose the page's main container, outside which they go as well, and text that the
+markup calls the article needs far more repeats to count as template.
 """
 
 import math
@@ -23,26 +23,29 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from scorevane.functions.sql import exprs
-from scorevane.llm.arrays import bounds_of, bytes_of, lists, mix, owners, run_bounds, sums_between
+from scorevane.functions.sql import exprs, literal
+from scorevane.llm.arrays import bounds_of, bytes_of, lists, sums_between
 from scorevane.llm.batches import Columns, map_texts, record_batch
-from scorevane.llm.html_blocks import FURNITURE, PLAIN, text_blocks
-from scorevane.llm.suffix_array import suffix_array
+from scorevane.llm.host_stream import HostStream, Repeats
+from scorevane.llm.html_blocks import ARTICLE, FURNITURE, MAIN, parse_page
+from scorevane.llm.page_layout import WORD_WEIGHTS, main_regions
 from scorevane.llm.urls import host_of
-from scorevane.llm.words import Words, window_hashes
 from scorevane.operators.layout import broadcast_if_small
-from scorevane.workspace import stored
+from scorevane.workspace import measured_store
 
 PARSED = """host STRING, shard BIGINT, host_pages BIGINT, withheld BIGINT, counted_as BIGINT, page_id BIGINT,
-    url STRING, lines STRING, zones BINARY"""
-COUNTS = pa.schema({"host": pa.string()} | dict.fromkeys(("shard", "fingerprint", "pages"), pa.int64()))
+    url STRING, lines STRING, zones BINARY, regions ARRAY<INT>, parents ARRAY<INT>, kinds BINARY"""
+COUNTS = pa.schema({"host": pa.string()} | dict.fromkeys(("shard", "needed", "fingerprint", "pages"), pa.int64()))
 RESULT = pa.schema(
     {"page_id": pa.int64(), "url": pa.string(), "text": pa.string()}
     | dict.fromkeys(("n_blocks", "n_repeated_blocks", "n_furniture_blocks"), pa.int64())
 )
 
+# Scripts, styles and tags, roughly: shards are sized by what is left of a page without them.
+NOT_TEXT = r"(?is)<(?:(script|style)\b.*?(?:</\1|\z)|[^<>]*+>)"
 # What a page counts as beside its own bytes, so that a shard can't hold endless empty pages.
 PAGE_BYTES = 256
+SHARDS_PER_TASK = 4
 # A repeated block with this many times the words of all its page's unique blocks is taken for the article.
 COPY_RATIO = 3
 
@@ -51,9 +54,9 @@ COPY_RATIO = 3
 class TemplateSettings:
     """A block is template if ``min_cover`` of its words lie in substrings of ``min_tokens`` on enough pages.
 
-    Enough is ``min_pages`` and ``min_share`` of the host's pages, or ``sure_pages`` on a host of any size. The higher
-    article values hold for a block that the markup puts in the main text. ``shard_bytes`` bounds the HTML in a task
-    and doesn't change the result.
+    Enough is ``min_pages`` and ``min_share`` of the host's pages, or the higher article values for a block that the
+    markup puts in the main text. Any other block is template too if it stands so, whole, on ``sure_pages``.
+    ``shard_bytes`` bounds the text in a suffix array and doesn't change the result.
     """
 
     min_tokens: int = 8
@@ -63,7 +66,6 @@ class TemplateSettings:
     sure_pages: int = 100
     min_article_pages: int = 5
     min_article_share: float = 0.8
-    sure_article_pages: int = 10_000
     shard_bytes: int = 4 << 20
 
 
@@ -71,149 +73,150 @@ def extract_main_text(pages: DataFrame, settings: TemplateSettings = TemplateSet
     """``page_id``, ``url`` and the main ``text`` of each row with an ``html``, one block to a line.
 
     Of a page's ``n_blocks``, ``n_repeated_blocks`` went as the host's template and ``n_furniture_blocks`` more for
-    their markup. A page isn't emptied because its article is repeated.
+    standing outside its main container. A page isn't emptied because its article is repeated.
 
-    Null or empty HTML gives an empty text. Pages without a host are treated as one host. Ids aren't interpreted:
-    every row gives a row, but a host's rows with the same HTML count as one page. Other columns are ignored.
+    Null or empty HTML gives an empty text, and HTML of any length is read whole. Pages without a host are treated as
+    one host. Ids aren't interpreted: every row gives a row and an empty table none, but a host's rows with the same
+    HTML count as one page. Other columns are ignored.
     """
+    dealt, divided, text_bytes = _deal(pages, settings)
+    usual_tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(math.ceil(text_bytes / (SHARDS_PER_TASK * settings.shard_bytes)), usual_tasks)
+
+    def by_shard(rows: DataFrame) -> GroupedData:
+        return rows.repartition(tasks, "host", "shard").groupBy("host", "shard")
+
+    def propose(rows: pa.Table) -> pa.Table:
+        return _Shard(rows, settings).proposals() if _is_divided(rows) else COUNTS.empty_table()
+
+    def count(rows: pa.Table, proposals: pa.Table) -> pa.Table:
+        return _Shard(rows, settings).counts(proposals) if _is_divided(rows) else COUNTS.empty_table()
+
+    def extract(rows: pa.Table, frequent: pa.Table) -> pa.Table:
+        return _Shard(rows, settings).main_texts(frequent) if len(rows) else RESULT.empty_table()
+
+    # All three passes read this one shuffle.
+    shards = by_shard(map_texts(dealt, _parse, PARSED, text="html"))
+    proposed = shards.applyInArrow(propose, from_arrow_schema(COUNTS))
+    possible = proposed.groupBy("host", "fingerprint").agg(F.sum("pages").alias("pages")).join(divided, "host")
+    possible = possible.where("pages >= needed - shards * withheld")
+    possible = possible.selectExpr("host", "explode(sequence(0L, shards - 1)) AS shard", "fingerprint")
+    counted = shards.cogroup(by_shard(possible)).applyInArrow(count, proposed.schema)
+    frequent = counted.withColumn("pages", F.expr("sum(pages) OVER (PARTITION BY host, fingerprint)"))
+    return shards.cogroup(by_shard(frequent.where("pages >= needed"))).applyInArrow(extract, from_arrow_schema(RESULT))
+
+
+def _deal(pages: DataFrame, settings: TemplateSettings) -> tuple[DataFrame, DataFrame, int]:
+    """The pages with their ``host`` and ``shard``, the hosts that are divided, and the bytes of all text."""
     pages = pages.selectExpr("bigint(page_id) AS page_id", "url", "html", f"{host_of('url')} AS host")
     pages = pages.selectExpr("*", "xxhash64(coalesce(html, '')) AS digest", "xxhash64(page_id, url) AS place")
-    size = f"sum(coalesce(octet_length(html), 0) + {PAGE_BYTES}) AS bytes"
-    contents = stored(pages.groupBy("host", "digest").agg(*exprs(size, "min(place) AS first", "max(place) AS last")))
+    size = f"sum(coalesce(octet_length(regexp_replace(html, {literal(NOT_TEXT)}, ' ')), 0) + {PAGE_BYTES}) AS bytes"
+    contents = pages.groupBy("host", "digest").agg(*exprs(size, "min(place) AS first", "max(place) AS last"))
+    contents, measured = measured_store(contents, "coalesce(sum(bytes), 0) AS bytes")
     copied = broadcast_if_small(contents.where("first < last").select("host", "digest", "first"))
+
     totals = exprs(f"ceil(sum(bytes) / {settings.shard_bytes}) AS shards", "count(*) AS host_pages")
-    hosts = contents.groupBy("host").agg(*totals)
-    needed = f"least(floor({settings.min_share} * host_pages), {settings.sure_pages})"
+    needed = f"greatest(ceil({settings.min_share}D * host_pages), {settings.min_pages})"
     # A shard needn't propose what stands on so few of its pages that all shards together withhold half the need.
     limits = f"{needed} AS needed", f"{needed} DIV (2 * shards) AS withheld"
-    divided = broadcast_if_small(hosts.where("shards > 1").selectExpr("*", *limits))
+    divided = broadcast_if_small(contents.groupBy("host").agg(*totals).where("shards > 1").selectExpr("*", *limits))
+
     shard = "pmod(place, coalesce(shards, 1)) AS shard"
     # Copies are dealt like other pages, so that a crowd of them fills no single task. Only the first one counts.
     counted_as = "IF(place = coalesce(first, place), digest, NULL) AS counted_as"
     dealt = pages.join(divided, "host", "left").join(copied, ["host", "digest"], "left")
     dealt = dealt.selectExpr("host", shard, "host_pages", "withheld", counted_as, "page_id", "url", "html")
-    # All three passes read this one shuffle.
-    shards = map_texts(dealt, _parse, PARSED, text="html").groupBy("host", "shard")
-
-    def told_to_shards(counts: DataFrame, enough: str, receivers: str) -> GroupedData:
-        sums = exprs("sum(pages) AS pages", "collect_list(shard) AS holders")
-        totals = counts.groupBy("host", "fingerprint").agg(*sums).join(divided, "host").where(f"pages >= {enough}")
-        told = totals.selectExpr("host", f"explode({receivers}) AS shard", "fingerprint", "pages")
-        return told.groupBy("host", "shard")
+    return dealt, divided, measured["bytes"]
 
-    def propose(rows: pa.Table) -> pa.Table:
-        return _Shard(rows, settings).proposals() if rows["withheld"][0].as_py() else COUNTS.empty_table()
-
-    def count(rows: pa.Table, proposals: pa.Table) -> pa.Table:
-        if len(rows) and rows["withheld"][0].as_py() == 0:
-            return _Shard(rows, settings).all_counts()
-        return _Shard(rows, settings).counts_of(proposals) if len(rows) and len(proposals) else COUNTS.empty_table()
-
-    def extract(rows: pa.Table, frequent: pa.Table) -> pa.Table:
-        return _Shard(rows, settings).main_texts(frequent) if len(rows) else RESULT.empty_table()
 
-    proposed = shards.applyInArrow(propose, from_arrow_schema(COUNTS))
-    possible = told_to_shards(proposed, "needed - shards * withheld", "sequence(0L, shards - 1)")
-    counted = shards.cogroup(possible).applyInArrow(count, proposed.schema)
-    frequent = told_to_shards(counted, "needed", "holders")
-    return shards.cogroup(frequent).applyInArrow(extract, from_arrow_schema(RESULT))
+def _parse(batch: pa.RecordBatch) -> Columns:
+    """A page's token stream has a line for each block: the start of its tag, and its words."""
+    pages = [parse_page(markup or "") for markup in batch["html"].to_pylist()]
+    return (
+        *batch.drop_columns("html").columns,
+        ["".join(f"<{block.tag:.16}> {block.text}\n" for block in page.blocks) for page in pages],
+        [bytes(block.zone for block in page.blocks) for page in pages],
+        [[block.region for block in page.blocks] for page in pages],
+        [page.parents for page in pages],
+        [bytes(page.kinds) for page in pages],
+    )
 
 
-def _parse(batch: pa.RecordBatch) -> Columns:
-    """A page's token stream has a line for each block: its tag and its words."""
-    pages = [text_blocks(page or "") for page in batch["html"].to_pylist()]
-    lines = ["".join(f"<{block.tag}> {block.text}\n" for block in page) for page in pages]
-    return *batch.drop_columns("html").columns, lines, [bytes(block.zone for block in page) for page in pages]
+def _is_divided(rows: pa.Table | pa.RecordBatch) -> bool:
+    return len(rows) > 0 and rows["host_pages"][0].is_valid
 
 
 class _Shard:
-    """The pages of one host, or of one shard of it, with the suffix array of their tokens."""
+    """The pages of one host, or of one shard of it. Only one of the passes over it sorts its suffixes."""
 
     def __init__(self, rows: pa.Table, settings: TemplateSettings):
         self.rows, self.settings = rows.combine_chunks().to_batches()[0], settings
         self.zones, self.page_bounds = bytes_of(self.rows["zones"])
-        self.page_of = owners(self.page_bounds)
         lines = pc.split_pattern(self.rows["lines"], "\n").flatten()
-        self.lines = lines.filter(pc.not_equal(lines, ""))
-        self.tokens = Words(self.lines)
-
-        # A token of its own closes each page, so that no repeat runs on into the next.
-        page_ends, numbers = self.tokens.bounds[self.page_bounds[1:]], np.arange(len(rows))
-        stream = np.insert(self.tokens.hashes(), page_ends, mix(numbers + (rows["shard"][0].as_py() << 32)))
-        self.closers = page_ends + numbers
-        self.suffixes, bounds = suffix_array(stream, settings.min_tokens)
-
-        # Each interval of the array is one substring.
-        self.interval_of = owners(bounds)
-        contents = self.rows["counted_as"].dictionary_encode()
-        self.distinct_pages = len(contents.dictionary)
-        content_of = contents.indices.fill_null(-1).to_numpy()[owners(np.append(0, self.closers + 1))[self.suffixes]]
-        visits = np.sort((self.interval_of * len(rows) + content_of)[content_of >= 0])
-        self.pages = np.bincount(visits[run_bounds(visits)[:-1]] // len(rows), minlength=len(bounds) - 1)
-        padded = np.append(stream, np.zeros(settings.min_tokens, np.uint64))
-        self.fingerprints = window_hashes(padded, settings.min_tokens)[self.suffixes[bounds[:-1]]].view(np.int64)
-
-    def _counts(self, chosen: np.ndarray) -> pa.Table:
-        place = [pa.repeat(self.rows[name][0], chosen.sum()) for name in ("host", "shard")]
-        return pa.table(record_batch([*place, self.fingerprints[chosen], self.pages[chosen]], COUNTS))
+        lines = lines.filter(pc.not_equal(lines, ""))
+        self.stream = HostStream(lines, self.page_bounds, self.rows["counted_as"], settings.min_tokens)
+        self.words, self.is_marked = self.stream.tokens.counts - 1, np.isin(self.zones, (MAIN, ARTICLE))
+        self.host_pages = self.rows["host_pages"][0].as_py() or self.stream.distinct_pages
+        self.needed = max(math.ceil(settings.min_share * self.host_pages), settings.min_pages)
 
     def proposals(self) -> pa.Table:
         """The substrings on more pages here than a shard may withhold."""
-        return self._counts(self.pages > self.rows["withheld"][0].as_py())
-
-    def all_counts(self) -> pa.Table:
-        """The pages here on which each substring stands."""
-        return self._counts(np.ones(len(self.pages), bool))
-
-    def counts_of(self, proposals: pa.Table) -> pa.Table:
-        """The pages here on which each proposed substring stands."""
-        return self._counts(pc.is_in(self.fingerprints, proposals["fingerprint"]).to_numpy(zero_copy_only=False))
-
-    def _block_support(self, frequent: pa.Table) -> np.ndarray:
-        """For each block, the most pages on which enough of its words are repeated."""
-        in_host = frequent["pages"].take(pc.index_in(self.fingerprints, frequent["fingerprint"]))
-        starting_here = np.empty(len(self.suffixes), np.int64)
-        starting_here[self.suffixes] = np.maximum(self.pages, in_host.fill_null(0).to_numpy())[self.interval_of]
-        support = starting_here.copy()
-        for shift in range(1, self.settings.min_tokens):
-            np.maximum(support[shift:], starting_here[:-shift], out=support[shift:])
-
-        support = np.delete(support, self.closers)
-        support[self.tokens.bounds[:-1]] = 0
-        limit = support.max(initial=0) + 1
-        ascending = np.sort(self.tokens.text_of * limit + support) % limit
-        enough = np.ceil(self.settings.min_cover * (self.tokens.counts - 1)).astype(np.int64)
-        return ascending[self.tokens.bounds[1:] - np.maximum(enough, 1)]
+        return self._table(self.stream.substrings().on_at_least(self.rows["withheld"][0].as_py() + 1), self.needed)
 
-    def _per_page(self, values: np.ndarray) -> np.ndarray:
-        return sums_between(values, self.page_bounds)
+    def counts(self, proposals: pa.Table) -> pa.Table:
+        """The pages here on which each proposed substring and each unmarked block stands."""
+        substrings = self._table(self.stream.substrings_among(proposals["fingerprint"].to_numpy()), self.needed)
+        blocks = self._table(self.stream.whole_blocks(~self.is_marked), self.settings.sure_pages)
+        return pa.concat_tables([substrings, blocks])
 
-    def _page_maximum(self, values: np.ndarray) -> np.ndarray:
-        """For each block, the greatest of the non-negative values on its page."""
-        greatest = np.zeros(len(self.rows), values.dtype)
-        np.maximum.at(greatest, self.page_of, values)
-        return greatest[self.page_of]
+    def main_texts(self, frequent: pa.Table) -> pa.Table:
+        """The result for these pages, given the host's counts of its frequent repeats if it is divided."""
+        template = self._template(self._support(frequent))
+        is_main = self._in_container(self.words * ~template)
+        kept = is_main & ~template
+        texts = pc.list_element(pc.split_pattern(self.stream.lines.filter(kept), " ", max_splits=1), 1)
+        texts = pc.binary_join(lists(bounds_of(kept)[self.page_bounds], texts.cast(pa.string())), "\n")
+        counts = np.diff(self.page_bounds), self._per_page(template), self._per_page(~template & ~is_main)
+        return pa.table(record_batch([self.rows["page_id"], self.rows["url"], texts, *counts], RESULT))
+
+    def _table(self, repeats: Repeats, needed: int) -> pa.Table:
+        about = self.rows["host"][0], self.rows["shard"][0], needed
+        return pa.table(record_batch([*(pa.repeat(value, len(repeats.pages)) for value in about), *repeats], COUNTS))
 
-    def _template(self, support: np.ndarray, is_content: np.ndarray) -> np.ndarray:
-        settings, pages = self.settings, self.rows["host_pages"][0].as_py() or self.distinct_pages
-        usual = max(settings.min_pages, min(math.ceil(settings.min_share * pages), settings.sure_pages))
-        in_article = min(math.ceil(settings.min_article_share * pages), settings.sure_article_pages)
-        strict = max(usual, settings.min_article_pages, in_article)
-        repeated = support >= np.where(is_content & (self.zones != PLAIN), strict, usual)
+    def _support(self, frequent: pa.Table) -> np.ndarray:
+        """For each block the pages on which it is repeated, or 0 if they are too few to matter."""
+        if _is_divided(self.rows):
+            substrings = blocks = Repeats(frequent["fingerprint"].to_numpy(), frequent["pages"].to_numpy())
+        else:
+            substrings = self.stream.substrings().on_at_least(self.needed)
+            blocks = self.stream.whole_blocks(~self.is_marked).on_at_least(self.settings.sure_pages)
+        covered = self.stream.cover_support(substrings, self.settings.min_cover)
+        return np.maximum(covered, self.stream.whole_support(blocks, ~self.is_marked))
+
+    def _template(self, support: np.ndarray) -> np.ndarray:
+        in_article = max(math.ceil(self.settings.min_article_share * self.host_pages), self.settings.min_article_pages)
+        repeated = support >= np.where(self.is_marked, in_article, 1)
 
         # If even its longest block is repeated, a page is one of several copies, and template is commoner than they.
-        words = (self.tokens.counts - 1) * is_content
-        unique_words = self._per_page(words * ~repeated)[self.page_of]
+        words = self.words * (self.zones != FURNITURE)
+        unique_words = self._per_page(words * ~repeated)[self.stream.page_of]
         copied = repeated & (words == self._page_maximum(words)) & (words > COPY_RATIO * unique_words)
         return repeated & (support > self._page_maximum(support * copied))
 
-    def main_texts(self, frequent: pa.Table) -> pa.Table:
-        """The result for these pages, given the host's counts of its frequent substrings if it is divided."""
-        # A page's content is its most definite zone that has text.
-        is_content = self.zones == self._page_maximum(np.where(self.zones == FURNITURE, PLAIN, self.zones))
-        template = self._template(self._block_support(frequent), is_content)
-        kept = is_content & ~template
-        texts = pc.list_element(pc.split_pattern(self.lines.filter(kept), " ", max_splits=1), 1)
-        texts = pc.binary_join(lists(bounds_of(kept)[self.page_bounds], texts.cast(pa.string())), "\n")
-        counts = np.diff(self.page_bounds), self._per_page(template), self._per_page(~template & ~is_content)
-        return pa.table(record_batch([self.rows["page_id"], self.rows["url"], texts, *counts], RESULT))
+    def _in_container(self, unique_words: np.ndarray) -> np.ndarray:
+        """Whether each block stands in its page's main container, and in no furniture there."""
+        parents, kinds = self.rows["parents"].to_pylist(), self.rows["kinds"].to_pylist()
+        bounds = bounds_of([len(own) for own in kinds])
+        region_of = bounds[self.stream.page_of] + self.rows["regions"].flatten().to_numpy()
+        block_weights = unique_words * np.array([WORD_WEIGHTS[zone] for zone in sorted(WORD_WEIGHTS)])[self.zones]
+        weights = lists(bounds, np.bincount(region_of, block_weights, bounds[-1])).to_pylist()
+        return np.concatenate(list(map(main_regions, parents, kinds, weights)))[region_of]
+
+    def _per_page(self, values: np.ndarray) -> np.ndarray:
+        return sums_between(values, self.page_bounds)
+
+    def _page_maximum(self, values: np.ndarray) -> np.ndarray:
+        """For each block, the greatest of the non-negative values on its page."""
+        greatest = np.zeros(len(self.rows), values.dtype)
+        np.maximum.at(greatest, self.stream.page_of, values)
+        return greatest[self.stream.page_of]
