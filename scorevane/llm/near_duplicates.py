@@ -6,7 +6,7 @@ are compared exhaustively, by sketch and then on the full sets, and independent
 
 Only the groups are wanted, so a crowd of copies needn't be compared pair by pair. Equal sets enter once. The
 members of a crowded node are first compared with its most typical one, and documents that are thereby known
-to be connected are never compared again.
+to be connected are never compared again. A pair that meets in the leaves of many trees is confirmed once.
 """
 
 import itertools
@@ -85,7 +85,8 @@ def group_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSet
     threshold. Every link is confirmed on the full sets. ``kept`` marks the least id of each group.
 
     A null or wordless ``text`` has no shingles and is linked with nothing. So is a row with a null ``doc_id``,
-    which is kept. Rows that share an id are one document with the links of all its texts. Other columns are ignored.
+    which is kept. Texts of any length are shingled whole. Rows that share an id are one document with the links of
+    all its texts. An empty table gives no rows. Other columns are ignored.
     """
     texts = keyed(documents, DOCUMENT_KEY, "doc_id", "text")
     summaries = stored(map_texts(texts, lambda batch: _summarise(batch, settings), SUMMARY))
@@ -94,7 +95,7 @@ def group_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSet
     firsts = linkable.groupBy(*DIGEST).agg(*exprs("min(id) AS first", "max(id) AS last")).where("first < last")
     copies = stored(join_back(linkable.select("id", *DIGEST), firsts, DIGEST).where("id != first"))
     distinct = linkable.join(broadcast_if_small(copies.select("id", *DIGEST)), ["id", *DIGEST], "anti")
-    links = _ChosenPaths(distinct, texts.drop("doc_id"), settings).links()
+    links = _ChosenPaths(distinct, texts.select("id", "text"), settings).links()
 
     components = connected_components(links.union(copies.select("id", "first")))
     return summaries.join(components, "id", "left").selectExpr(
@@ -137,12 +138,11 @@ class _ChosenPaths:
         members = members.join(connected_components(early), "id", "left")
         members = members.selectExpr("node", "id", "coalesce(component, id) AS label")
 
-        # Sketches narrow each leaf to its suspects. These are much the same in all trees, so their texts travel once.
+        # Sketches narrow each leaf to groups of suspects, and only their texts travel.
         leaves = _tiles(reduce(DataFrame.union, self._leaves(members)), self.settings.leaf_size)
         narrow = partial(suspects, percent=self.settings.percent)
         found = _each_tile(leaves.join(self.sketches, "id"), narrow, SUSPECT)
-        found = _with_census(found.distinct(), f"size + {PART_SHINGLES // self.settings.leaf_size}")
-        return early.union(self._confirm(_tiles(found, PART_SHINGLES)))
+        return early.union(self._confirm(self._between_homes(found)))
 
     def _branch(self, members: DataFrame) -> DataFrame:
         """Move rows with ``node`` and ``tokens`` to their child nodes."""
@@ -162,7 +162,7 @@ class _ChosenPaths:
         close = f"id != centre.id AND {shingles.sketch_distance('sketch', 'centre.sketch')} <= {tolerance}"
         pairs = join_back(members, centres, "node").where(close).groupBy("id", F.col("centre.id").alias("centre"))
         pairs = pairs.agg(F.expr(f"ceil(max(total) / {PART_SHINGLES}) AS parts"))
-        both = "stack(2, id, 0, id, centre, 1, centre) AS (id, side, label)"
+        both = "stack(2, id, 0, centre, 1) AS (id, side)"
         return pairs.selectExpr("xxhash64(centre, pmod(xxhash64(id), parts)) AS tile", both).distinct()
 
     def _leaves(self, members: DataFrame) -> Iterator[DataFrame]:
@@ -172,38 +172,62 @@ class _ChosenPaths:
         """
         for depth in range(1, self.settings.max_depth + 1):
             large = f"outsiders > {self.settings.leaf_size} AND {depth} < {self.settings.max_depth}"
-            level, measured = measured_store(_with_census(members), f"count_if({large}) AS unfinished")
+            level = _with_census(members).where("outsiders > 0")
+            level, measured = measured_store(level, f"count_if({large}) AS unfinished")
             yield level.where(f"NOT ({large})")
             if not measured["unfinished"]:
                 return
             members = self._branch(level.where(large).select("node", "id", "label").join(self.tokens, "id"))
 
+    def _between_homes(self, found: DataFrame) -> DataFrame:
+        """Tiles in which two suspects of a group meet once, however many groups they share.
+
+        A suspect is at home in the least of its groups, and a large home is cut into parts. A tile is two parts, or
+        one with itself, and holds only those members that share a group with an unconnected one of the other part.
+        """
+        about = exprs("min(node) AS node", "collect_set(node) AS groups", "max(size) AS size")
+        homes = stored(found.groupBy("id", "label").agg(*about))
+        homes = _with_census(homes, f"size + {PART_SHINGLES // self.settings.leaf_size}")
+        part = f"xxhash64(node, IF(insiders + outsiders > {PART_SHINGLES}, {_part(PART_SHINGLES)}, 0)) AS part"
+        placed = homes.selectExpr("id", "label", part, "explode(groups) AS group")
+        labels = exprs("min(label) AS least", "max(label) AS greatest")
+        present = placed.groupBy("group", F.col("part").alias("other")).agg(*labels)
+        meetings = join_back(placed, present, "group").where("label != least OR label != greatest")
+        tile = "xxhash64(least(part, other), greatest(part, other)) AS tile"
+        return meetings.selectExpr(tile, "id", "int(part > other) AS side").distinct()
+
     def _confirm(self, tiles: DataFrame) -> DataFrame:
-        """Fetch the texts of the tiles' members, and give the links among them."""
-        tiles = stored(tiles.join(self.sketches, "id"))
+        """Fetch the distinct texts of the tiles' members, and give the links among them."""
+        tiles = stored(tiles)
         texts = self.texts.join(broadcast_if_small(tiles.select("id")), "id", "semi")
+        texts = texts.groupBy("id").agg(F.collect_set("text").alias("texts"))
+        rows = texts.join(tiles.hint("shuffle_hash"), "id").selectExpr("tile", "side", "id", "explode(texts) AS text")
         compare = partial(confirmed_links, shingle_words=self.settings.shingle_words, percent=self.settings.percent)
-        rows = texts.join(tiles.hint("shuffle_hash"), list(DOCUMENT_KEY))
         return stored(_each_tile(rows, compare, "a BIGINT, b BIGINT"))
 
 
 def _with_census(members: DataFrame, weight: str = "1") -> DataFrame:
     """Add each node's ``main`` label and the weights of its ``insiders``, who have that label, and its ``outsiders``.
 
-    Members with the same label are known to be connected, so a node without outsiders is dropped.
+    Members with the same label are known to be connected, so a node without outsiders needs no comparison.
     """
     labels = members.groupBy("node", "label").agg(F.expr(f"sum({weight}) AS weight"))
     nodes = labels.groupBy("node").agg(*exprs("sum(weight) AS weight", "max(struct(weight, label)) AS main"))
     weights = "main.weight AS insiders", "weight - main.weight AS outsiders"
     nodes = nodes.selectExpr("node", "main.label AS main", *weights)
-    return join_back(members, nodes.where("outsiders > 0"), "node")
+    return join_back(members, nodes, "node")
 
 
-def _tiles(members: DataFrame, part_weight: int) -> DataFrame:
-    """Cut the outsiders and the insiders of each node into parts. A tile is two parts, at least one of outsiders."""
+def _part(part_weight: int) -> str:
+    """A member's part of its node. The parts of the outsiders are numbered first, and then those of the insiders."""
     outer, inner = f"ceil(outsiders / {part_weight})", f"ceil(insiders / {part_weight})"
-    part = f"IF(label = main, {outer} + pmod(xxhash64(id), {inner}), pmod(xxhash64(id), {outer})) AS part"
-    others = f"explode(sequence(0, {outer} + IF(label = main, 0, {inner}) - 1)) AS other"
+    return f"IF(label = main, {outer} + pmod(xxhash64(id), {inner}), pmod(xxhash64(id), {outer}))"
+
+
+def _tiles(members: DataFrame, part_weight: int) -> DataFrame:
+    """Cut each node into parts. A tile is two parts, at least one of outsiders."""
+    parts = f"ceil(outsiders / {part_weight}) + IF(label = main, 0, ceil(insiders / {part_weight}))"
+    part, others = f"{_part(part_weight)} AS part", f"explode(sequence(0, {parts} - 1)) AS other"
     tile = "xxhash64(node, least(part, other), greatest(part, other)) AS tile"
     return members.selectExpr("*", part, others).where("part != other").selectExpr(tile, "id", "label AS side", "label")
 

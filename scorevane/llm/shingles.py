@@ -68,9 +68,3 @@ def sketch_tolerance(similarity: float) -> int:
     share = (1 - similarity) * 3 / 4
     angle = math.asin(math.sqrt(share)) - NormalDist().inv_cdf(SKETCH_MISS) / (2 * math.sqrt(SKETCH_MINIMUMS))
     return math.floor(SKETCH_MINIMUMS * math.sin(angle) ** 2)
-
-
-def is_similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
-    """Whether two non-empty sorted sets have a Jaccard similarity of at least ``percent``."""
-    common = np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left)
-    return 100 * common >= percent * (len(left) + len(right) - common)

@@ -1,70 +1,65 @@
 """Comparing the members of bounded tiles exhaustively, by sketch or on full sets. Pairs never leave the task.
 
-A batch holds whole tiles, sorted by ``tile`` and ``side``. Only members on different sides are compared.
+A batch holds whole tiles, sorted by ``tile`` and ``side``.
 """
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from scorevane.llm import shingles
-from scorevane.llm.arrays import bounds_of, expand, matrix_of, portions, run_bounds, sums_between
+from scorevane.llm.arrays import expand, matrix_of, portions, run_bounds
 from scorevane.llm.batches import Columns, text_portions
 from scorevane.llm.components import unite
+from scorevane.llm.intersections import intersection_sizes
 
 PAIRS_AT_ONCE = 1 << 16
 
 
 def suspects(batch: pa.RecordBatch, percent: int) -> Columns:
-    """The members whose sketch is close to another's, each with the least id that such closeness leads to."""
+    """The members whose sketch is close to one on another side, each with the least id that such closeness leads to."""
     ids, root = batch["id"].to_numpy(), np.arange(len(batch))
-    for left, right in _close_pairs(batch, batch["size"].to_numpy(), percent):
-        root = unite(root, left, right)
+    sketches, tolerance = matrix_of(batch["sketch"]), shingles.sketch_tolerance(percent / 100)
+    size = batch["size"].to_numpy()
+    for left, right in _pairs(batch["tile"].to_numpy(), batch["side"].to_numpy()):
+        apart = root[left] != root[right]
+        left, right = left[apart], right[apart]
+        alike = 100 * np.minimum(size[left], size[right]) >= percent * np.maximum(size[left], size[right])
+        left, right = left[alike], right[alike]
+        close = shingles.sketch_distances(sketches.take(left, axis=0), sketches.take(right, axis=0)) <= tolerance
+        root = unite(root, left[close], right[close])
     least = ids.copy()
     np.minimum.at(least, root, ids)
     accompanied = np.bincount(root)[root] > 1
     return least[root][accompanied], *batch.select(["id", "side", "size"]).filter(accompanied).columns
 
 
-def confirmed_links(batch: pa.RecordBatch, shingle_words: int, percent: int) -> Columns:
-    """The pairs of ids whose full sets are similar, but for those that ``label`` or earlier pairs connect."""
-    portions_of_text = text_portions([batch], "text")
-    sets = [found for rows in portions_of_text for found in shingles.shingle_sets(rows["text"], shingle_words)]
-    sizes, ids, labels = [len(found) for found in sets], batch["id"].to_pylist(), batch["label"].to_pylist()
-
-    # A shingle that nobody else in the tile has can't be in any intersection.
-    in_tile = np.concatenate(sets) + batch["tile"].to_numpy().view(np.uint64).repeat(sizes)
-    _, kind, holders = np.unique(in_tile, return_inverse=True, return_counts=True)
-    shared = sums_between(holders[kind] > 1, bounds_of(sizes))
-
-    parents, links = {}, []
-
-    def root(label: int) -> int:
-        while label in parents:
-            parents[label] = label = parents.get(parents[label], parents[label])
-        return label
-
-    for lefts, rights in _close_pairs(batch, shared, percent):
-        for left, right in zip(lefts.tolist(), rights.tolist()):
-            one, other = root(labels[left]), root(labels[right])
-            if one != other and shingles.is_similar(sets[left], sets[right], percent):
-                parents[one] = other
-                links.append((ids[left], ids[right]))
-    return np.array(links, np.int64).reshape(-1, 2).T
-
-
-def _close_pairs(batch: pa.RecordBatch, shared: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows with close sketches that could be similar, if each has at most ``shared`` shingles to share."""
-    tile, side, size = (batch[name].to_numpy() for name in ("tile", "side", "size"))
-    sketches, tolerance = matrix_of(batch["sketch"]), shingles.sketch_tolerance(percent / 100)
+def _pairs(tile: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows on different sides of a tile, in portions."""
     tiles, sides = run_bounds(tile), run_bounds(tile, side)
     first_partner = sides[1:].repeat(np.diff(sides))
     partners = tiles[1:].repeat(np.diff(tiles)) - first_partner
     for rows in portions(partners, PAIRS_AT_ONCE):
-        left = np.arange(rows.start, rows.stop).repeat(partners[rows])
-        right = expand(first_partner[rows], partners[rows])
-        possible = (100 + percent) * np.minimum(shared[left], shared[right]) >= percent * (size[left] + size[right])
-        left, right = left[possible], right[possible]
-        close = shingles.sketch_distances(sketches.take(left, axis=0), sketches.take(right, axis=0)) <= tolerance
-        yield left[close], right[close]
+        yield np.arange(rows.start, rows.stop).repeat(partners[rows]), expand(first_partner[rows], partners[rows])
+
+
+def confirmed_links(batch: pa.RecordBatch, shingle_words: int, percent: int) -> Columns:
+    """Pairs of ids that connect the members whose full sets are similar, at most one pair for each member.
+
+    Side 0 of a tile is compared with side 1, or with itself if there is no other.
+    """
+    portions_of_text = text_portions([batch], "text")
+    sets = [found for rows in portions_of_text for found in shingles.shingle_sets(rows["text"], shingle_words)]
+    sizes, root = np.array([len(found) for found in sets]), np.arange(len(batch))
+    ids, tile, side = (batch[name].to_numpy() for name in ("id", "tile", "side"))
+    for start, end in itertools.pairwise(run_bounds(tile).tolist()):
+        middle = start + side[start:end].searchsorted(1)
+        lefts, rights = slice(start, middle), slice(middle if middle < end else start, end)
+        common = intersection_sizes(sets[lefts], sets[rights])
+        union = np.add.outer(sizes[lefts], sizes[rights]) - common
+        left, right = np.nonzero((100 * common >= percent * union) & (union > 0))
+        root[start:end] = start + unite(np.arange(end - start), left, right + rights.start - start)
+    linked = ids != ids[root]
+    return ids[linked], ids[root[linked]]
