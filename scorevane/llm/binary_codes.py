@@ -1,4 +1,9 @@
-"""Learned binary codes for vectors, and the multi-index that finds all codes within a Hamming radius."""
+"""Learned binary codes for vectors, and the cells of a multi-index that finds all codes within a Hamming radius.
+
+A code is a row of substrings, and each substring has a hash table (Norouzi, Punjani and Fleet, 2012). Two codes
+within the radius can't differ by more than its share in every substring, so probing each table up to that share meets
+them all. A table is divided into cells by the first bits of its substring.
+"""
 
 from dataclasses import dataclass
 
@@ -6,10 +11,39 @@ import numpy as np
 
 from scorevane.llm.arrays import bounds_of, expand
 
-BITS = 64
+MIN_SUBSTRING_BITS, MAX_SUBSTRING_BITS = 8, 31
 ROTATION_STEPS = 30
 
 
+@dataclass(frozen=True)
+class CodeShape:
+    """``tables`` substrings of ``substring_bits``, of which the last ``bucket_bits`` vary within a cell."""
+
+    tables: int
+    substring_bits: int
+    bucket_bits: int
+
+    @classmethod
+    def for_rows(cls, rows: int, tables: int, cell_rows: int) -> "CodeShape":
+        """Substrings of about log2(rows) bits, so that a bucket holds about one row and codes grow with the table."""
+        substring_bits = min(max((rows - 1).bit_length(), MIN_SUBSTRING_BITS), MAX_SUBSTRING_BITS)
+        return cls(tables, substring_bits, min(cell_rows.bit_length() - 1, substring_bits))
+
+    @property
+    def bits(self) -> int:
+        """The length of a code."""
+        return self.tables * self.substring_bits
+
+    def shares(self, radius: int) -> np.ndarray:
+        """The distance up to which each table is probed; -1 if it isn't needed."""
+        return (radius - np.arange(self.tables)) // self.tables
+
+    def prefix_flips(self, radius: int) -> tuple[np.ndarray, np.ndarray]:
+        """The cells that a query visits, each as a table and the bits to flip in the query's own prefix there."""
+        flipped = np.bitwise_count(np.arange(1 << self.substring_bits - self.bucket_bits))
+        return np.nonzero(flipped <= self.shares(radius)[:, None])
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Signs of a rotation learned by iterative quantization (Gong and Lazebnik, 2011).
@@ -18,27 +52,32 @@ class Encoder:
     have 0. The angle between the two then orders vectors as their inner product with the query does.
     """
 
+    shape: CodeShape
     longest: float
     rotation: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, longest: float, seed: int) -> "Encoder":
+    def fit(cls, sample: np.ndarray, shape: CodeShape, longest: float, seed: int) -> "Encoder":
         """Alternate between taking signs and finding the rotation that comes nearest to them."""
         points = _lifted(sample / longest)
-        axes = np.linalg.eigh(points.T @ points)[1][:, -BITS:]
+        axes = np.linalg.eigh(points.T @ points)[1][:, -shape.bits :]
         points = points @ axes
-        rotation = _orthonormal(np.random.default_rng(seed).normal(size=(axes.shape[1], BITS)))
+        rotation = _orthonormal(np.random.default_rng(seed).normal(size=(axes.shape[1], shape.bits)))
         for _ in range(ROTATION_STEPS):
             rotation = _orthonormal(points.T @ np.sign(points @ rotation))
-        return cls(longest, axes @ rotation)
+        return cls(shape, longest, axes @ rotation)
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:
         """The codes under which vectors are indexed."""
-        return _signs(_lifted(vectors / self.longest) @ self.rotation)
+        return self._substrings(_lifted(vectors / self.longest) @ self.rotation)
 
     def query_codes(self, queries: np.ndarray) -> np.ndarray:
         """The codes with which queries probe."""
-        return _signs(queries @ self.rotation[:-1])
+        return self._substrings(queries @ self.rotation[:-1])
+
+    def _substrings(self, rotated: np.ndarray) -> np.ndarray:
+        signs = (rotated > 0).reshape(-1, self.shape.tables, self.shape.substring_bits)
+        return signs @ (1 << np.arange(self.shape.substring_bits, dtype=np.int32))
 
 
 def _lifted(points: np.ndarray) -> np.ndarray:
@@ -50,40 +89,24 @@ def _orthonormal(matrix: np.ndarray) -> np.ndarray:
     return left @ right
 
 
-def _signs(values: np.ndarray) -> np.ndarray:
-    return np.packbits(values > 0, axis=1).view(np.uint64).ravel()
-
-
-class MultiIndex:
-    """One hash table for each substring of the codes (Norouzi, Punjani and Fleet, 2012).
-
-    Two codes within the radius can't differ by more than its share in every one of their substrings. Probing
-    each table up to that share therefore meets every such code.
-    """
-
-    def __init__(self, codes: np.ndarray, substring_bits: int):
-        self.size, self.dtype = len(codes), np.dtype(f"u{substring_bits // 8}")
-        self.tables = BITS // substring_bits
-        self.table_starts = np.arange(self.tables) << substring_bits
-        self.flipped_bits = np.bitwise_count(np.arange(1 << substring_bits))
-        keys = self._keys(codes).ravel()
-        self.rows = np.argsort(keys, kind="stable") // self.tables
-        self.codes = codes[self.rows]
-        self.bucket_sizes = np.bincount(keys, minlength=self.tables << substring_bits)
-        self.bucket_starts = bounds_of(self.bucket_sizes)
-        self.probes = {}
-
-    def _keys(self, codes: np.ndarray) -> np.ndarray:
-        return codes.view(self.dtype).reshape(-1, self.tables) + self.table_starts
-
-    def within(self, code: np.uint64, radius: int) -> np.ndarray:
-        """The rows, ascending, of all codes that differ from ``code`` in at most ``radius`` bits."""
-        if radius not in self.probes:
-            shares = (radius - np.arange(self.tables)) // self.tables
-            self.probes[radius] = np.nonzero(self.flipped_bits <= shares[:, None])
-        table, flips = self.probes[radius]
-        buckets = self._keys(np.array([code]))[0][table] ^ flips
-        met = expand(self.bucket_starts[buckets], self.bucket_sizes[buckets])
-        found = np.zeros(self.size, bool)
-        found[self.rows[met.compress(np.bitwise_count(self.codes[met] ^ code) <= radius)]] = True
-        return np.flatnonzero(found)
+class Cell:
+    """The buckets of some codes that have the same prefix in the substring ``table``."""
+
+    def __init__(self, codes: np.ndarray, table: int, shape: CodeShape, radius: int):
+        self.table, self.radius, self.shares, self.buckets = table, radius, shape.shares(radius), 1 << shape.bucket_bits
+        self.prefix, own = int(codes[0, table]) // self.buckets, codes[:, table] % self.buckets
+        self.rows = np.argsort(own, kind="stable")
+        self.substrings = np.ascontiguousarray(codes[self.rows].T)
+        self.sizes = np.bincount(own, minlength=self.buckets)
+        self.starts = bounds_of(self.sizes)
+        flipped = np.bitwise_count(np.arange(self.buckets))
+        self.flips = [np.flatnonzero(flipped <= allowance) for allowance in range(self.shares[table] + 1)]
+
+    def probe(self, code: np.ndarray) -> tuple[np.ndarray, int]:
+        """The rows within the radius of a visiting ``code`` that no earlier table gives, and the entries looked at."""
+        prefix, bucket = divmod(int(code[self.table]), self.buckets)
+        buckets = bucket ^ self.flips[self.shares[self.table] - (prefix ^ self.prefix).bit_count()]
+        met = expand(self.starts[buckets], self.sizes[buckets])
+        differences = np.bitwise_count(self.substrings.take(met, axis=1) ^ code[:, None])
+        is_new = (differences[: self.table] > self.shares[: self.table, None]).all(axis=0)
+        return self.rows[met.compress(is_new & (differences.sum(axis=0, dtype=np.int16) <= self.radius))], len(met)

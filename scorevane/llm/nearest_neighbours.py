@@ -1,44 +1,55 @@
 """Approximate search for the largest inner products by multi-index hashing.
 
-Vectors are dealt evenly into shards, each with a multi-index of its own, so no code or bucket can overload a
-task. Blocks of queries visit the shards, fetch every code within a Hamming radius and rerank those vectors
-exactly. The radius is the least that reaches the wanted recall against a brute-force search for sample queries.
+The index is keyed by table and by the prefix of that table's substring. An equi-join sends a query only to the cells
+that can hold a code within its Hamming radius; there it probes the buckets and reranks the vectors found exactly.
+A crowded cell is split into parts and a much visited one into blocks of queries, so none can overload a task.
+The radius is the least that reaches the wanted recall against a brute-force search for sample queries.
 """
 
 import logging
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from scorevane.functions.sql import exprs
-from scorevane.llm.arrays import matrix_of
-from scorevane.llm.batches import Columns, map_batches
-from scorevane.llm.binary_codes import BITS, Encoder, MultiIndex
-from scorevane.operators.layout import small_frame
+from scorevane.llm.arrays import matrix_of, row_lists
+from scorevane.llm.batches import Columns, map_batches, record_batch
+from scorevane.llm.binary_codes import Cell, CodeShape, Encoder
+from scorevane.operators.layout import broadcast_if_small, small_frame
 from scorevane.operators.selection import top_per_group
-from scorevane.workspace import stored
+from scorevane.workspace import measured_store, observed, stored
 
 log = logging.getLogger(__name__)
 
 RESULT = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE"
+CELL = ["table", "prefix"]
+VISITS = pa.schema(
+    dict.fromkeys(("query_id", "entries", "reranked"), pa.int64())
+    | {"vec_id": pa.list_(pa.int64()), "score": pa.list_(pa.float64())}
+)
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The rotation is fitted on at most ``fit_rows`` vectors and the radius on at most ``trial_queries`` queries."""
+    """The rotation is fitted on at most ``fit_rows`` vectors and the radius on at most ``trial_queries`` queries.
+
+    More ``tables`` make longer codes and fewer vectors to rerank, but each table holds a copy of the vectors. A task
+    sets about ``cell_rows`` vectors against ``block_queries`` queries at most.
+    """
 
     neighbours: int = 20
     recall: float = 0.97
-    substring_bits: int = 8
+    tables: int = 4
     fit_rows: int = 8192
     trial_queries: int = 256
-    shard_rows: int = 1 << 14
-    block_queries: int = 1 << 15
+    cell_rows: int = 1 << 14
+    block_queries: int = 1 << 12
     seed: int = 0
 
 
@@ -48,36 +59,30 @@ def nearest_neighbours(
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's nearest vectors.
 
     Both frames have ``vec_id`` and ``embedding``. The score is the inner product in double precision, and ties go
-    to the smaller id. A query never finds its own id, and gets as many neighbours as asked for unless there are
-    fewer other vectors.
+    to the smaller id, also among any number of equal vectors. A query never finds its own id, and gets as many
+    neighbours as asked for unless there are fewer other vectors. Without vectors or queries there are no rows.
 
     A row takes no part if its id or vector is null, or the vector is zero, holds a null or non-finite value, or
-    hasn't the commonest length. Of rows that share an id the least vector counts. Other columns are ignored.
+    hasn't the commonest length; the last are counted in the log. Of rows that share an id the least vector counts.
+    Other columns are ignored.
     """
-    vectors = stored(_usable(vectors))
-    shapes = vectors.groupBy(F.size("vector").alias("width")).agg(
+    vectors, usable = measured_store(_usable(vectors), "count(*) AS rows")
+    widths = vectors.groupBy(F.size("vector").alias("width")).agg(
         *exprs("count(*) AS rows", "sqrt(max(aggregate(vector, 0D, (total, x) -> total + double(x) * x))) AS longest")
     )
-    shape = shapes.orderBy(F.desc("rows"), "width").first()
-    fits = f"size(vector) = {shape.width if shape else 0}"
-    vectors, queries = vectors.where(fits), stored(_usable(queries).where(fits))
-    if not (n_queries := queries.count()):
+    width, rows, longest = widths.orderBy(F.desc("rows"), "width").first() or (0, 0, 0.0)
+    if rows < usable["rows"]:
+        log.warning("%d vectors are left out because their length isn't %d.", usable["rows"] - rows, width)
+    fits = f"size(vector) = {width}"
+    vectors, (queries, asked) = vectors.where(fits), measured_store(_usable(queries).where(fits), "count(*) AS rows")
+    if not asked["rows"]:
         return small_frame(vectors.sparkSession, [], RESULT)
 
-    encoder = Encoder.fit(_sample(vectors, settings.fit_rows, settings.seed)[1], shape.longest, settings.seed)
-    radius = _calibrate(vectors, queries, encoder, settings)
-
-    shards = math.ceil(shape.rows / settings.shard_rows)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(n_queries / settings.block_queries), math.ceil(cores / shards))
-    indexed = vectors.selectExpr("*", f"pmod(xxhash64(id), {shards}) AS shard", _each(blocks, "block"))
-    asking = queries.selectExpr("*", _each(shards, "shard"), f"pmod(xxhash64(id), {blocks}) AS block")
-    tiles = indexed.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block"))
-    found = tiles.applyInArrow(
-        lambda shard, block: _search(shard, block, encoder, radius, settings),
-        "query_id BIGINT, vec_id BIGINT, score DOUBLE",
-    )
-    return _best(found, settings).select("query_id", "rank", "vec_id", "score")
+    shape = CodeShape.for_rows(rows, settings.tables, settings.cell_rows)
+    encoder = Encoder.fit(_sample(vectors, settings.fit_rows, settings.seed)[1], shape, longest, settings.seed)
+    radius = _calibrate(vectors, queries, encoder, settings) if rows > settings.neighbours else shape.bits
+    answers = _answers(_coded(vectors, encoder.codes), _coded(queries, encoder.query_codes), shape, radius, settings)
+    return reduce(DataFrame.union, answers).select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -86,10 +91,6 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.groupBy(F.expr("bigint(vec_id) AS id")).agg(F.min("embedding").alias("vector"))
 
 
-def _each(count: int, name: str) -> str:
-    return f"explode(sequence(0L, {count - 1})) AS {name}"
-
-
 def _best(found: DataFrame, settings: SearchSettings) -> DataFrame:
     return top_per_group(found, ["query_id"], "score DESC, vec_id", settings.neighbours)
 
@@ -113,7 +114,7 @@ def _top(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
 def _calibrate(vectors: DataFrame, queries: DataFrame, encoder: Encoder, settings: SearchSettings) -> int:
     """The least radius that holds the wanted share of the true neighbours, among all vectors, of sample queries."""
     query_ids, trials = _sample(queries, settings.trial_queries, settings.seed)
-    trial_codes = encoder.query_codes(trials)
+    trial_codes, bits = encoder.query_codes(trials), encoder.shape.bits
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for ids, matrix in map(_arrays, filter(len, batches)):
@@ -121,31 +122,81 @@ def _calibrate(vectors: DataFrame, queries: DataFrame, encoder: Encoder, setting
             for query_id, code, scores in zip(query_ids, trial_codes, trials @ matrix.T):
                 others = np.flatnonzero(ids != query_id)
                 best = others[_top(scores[others], ids[others], settings.neighbours)]
-                distances = np.bitwise_count(codes[best] ^ code)
+                distances = np.bitwise_count(codes[best] ^ code).sum(axis=1, dtype=np.int32)
                 found.append((np.full(len(best), query_id), ids[best], scores[best], distances))
             yield [np.concatenate(column) for column in zip(*found)]
 
     truth = map_batches(vectors, brute_force, "query_id BIGINT, vec_id BIGINT, score DOUBLE, distance INT")
     counts = dict(_best(truth, settings).groupBy("distance").count().collect()) or {0: 1}
-    recalls = np.cumsum([counts.get(radius, 0) for radius in range(BITS + 1)]) / sum(counts.values())
+    recalls = np.cumsum([counts.get(radius, 0) for radius in range(bits + 1)]) / sum(counts.values())
     radius = int(np.searchsorted(recalls, settings.recall))
-    log.info("Hamming radius %d of %d: recall %.3f on %d queries.", radius, BITS, recalls[radius], len(trials))
+    log.info("Hamming radius %d of %d: recall %.3f on %d queries.", radius, bits, recalls[radius], len(trials))
     return radius
 
 
-def _search(shard: pa.Table, block: pa.Table, encoder: Encoder, radius: int, settings: SearchSettings) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(shard) and len(block):
-        (ids, matrix), (query_ids, queries) = _arrays(shard), _arrays(block)
-        index = MultiIndex(encoder.codes(matrix), settings.substring_bits)
-        for query_id, query, code in zip(query_ids, queries, encoder.query_codes(queries)):
-            # In an empty neighbourhood the radius widens until there are enough to choose from.
-            for reach in range(radius, BITS + 1):
-                rows = index.within(code, reach)
-                if len(rows) > min(settings.neighbours, len(ids) - 1):
-                    break
-            rows = rows[ids[rows] != query_id]
-            scores = np.einsum("ij,j->i", matrix.take(rows, axis=0), query)
-            best = _top(scores, ids[rows], settings.neighbours)
-            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+def _coded(rows: DataFrame, encode: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ((*batch.columns, row_lists(encode(_arrays(batch)[1]))) for batch in filter(len, batches))
+
+    return map_batches(rows, add_codes, f"id BIGINT, vector {dict(rows.dtypes)['vector']}, code ARRAY<INT>")
+
+
+def _answers(
+    vectors: DataFrame, queries: DataFrame, shape: CodeShape, radius: int, settings: SearchSettings
+) -> Iterator[DataFrame]:
+    """The ranked neighbours. Queries in an empty neighbourhood search again, ever wider, until they have enough."""
+    work, widening = ("count(*) AS visits", "sum(entries) AS entries", "sum(reranked) AS reranked"), shape.tables
+    while True:
+        visits, measured = observed(_visits(vectors, queries, shape, radius, settings), *work)
+        found = stored(_best(visits.selectExpr("query_id", "inline(arrays_zip(vec_id, score))"), settings))
+        log.info("%(visits)s visits to cells met %(entries)s entries and reranked %(reranked)s.", measured.get)
+        served = found.where(f"rank = {settings.neighbours}").selectExpr("query_id AS id")
+        queries, left = measured_store(queries.join(served, "id", "anti"), "count(*) AS rows")
+        if not left["rows"] or radius == shape.bits:
+            yield found
+            return
+        yield found.join(queries.selectExpr("id AS query_id"), "query_id", "anti")
+        radius, widening = min(radius + widening, shape.bits), 2 * widening
+
+
+def _visits(
+    vectors: DataFrame, queries: DataFrame, shape: CodeShape, radius: int, settings: SearchSettings
+) -> DataFrame:
+    """For each query and each part of a cell that it probes, the best vectors there."""
+
+    def in_each_table(rows: DataFrame) -> DataFrame:
+        rows = rows.selectExpr("*", "posexplode(code) AS (table, prefix)")
+        return rows.withColumn("prefix", F.shiftright("prefix", shape.bucket_bits))
+
+    flips = pa.table([column.astype(np.int32) for column in shape.prefix_flips(radius)], ["table", "flip"])
+    entries = in_each_table(vectors)
+    probes = in_each_table(queries).join(broadcast_if_small(vectors.sparkSession.createDataFrame(flips)), "table")
+    probes = probes.withColumn("prefix", F.expr("prefix ^ flip"))
+
+    parts = entries.groupBy(*CELL).agg(F.expr(f"ceil(count(*) / {settings.cell_rows}) AS parts"))
+    blocks = probes.groupBy(*CELL).agg(F.expr(f"ceil(count(*) / {settings.block_queries}) AS blocks"))
+    cells = broadcast_if_small(parts.join(blocks, CELL))
+
+    def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
+        places = f"pmod(xxhash64(id), {own}s) AS {own}", f"explode(sequence(0L, {every}s - 1)) AS {every}"
+        return rows.join(cells, CELL).selectExpr(*CELL, "id", "vector", "code", *places)
+
+    tile = [*CELL, "part", "block"]
+    tiles = dealt(entries, "part", "block").groupBy(tile).cogroup(dealt(probes, "block", "part").groupBy(tile))
+    return tiles.applyInArrow(
+        lambda part, block: _search(part, block, shape, radius, settings.neighbours), from_arrow_schema(VISITS)
+    )
+
+
+def _search(part: pa.Table, block: pa.Table, shape: CodeShape, radius: int, neighbours: int) -> pa.Table:
+    if not (len(part) and len(block)):
+        return VISITS.empty_table()
+    (ids, matrix), visits = _arrays(part), []
+    cell = Cell(matrix_of(part["code"]), part["table"][0].as_py(), shape, radius)
+    for query_id, query, code in zip(*_arrays(block), matrix_of(block["code"])):
+        rows, entries = cell.probe(code)
+        rows = rows[ids[rows] != query_id]
+        scores = np.einsum("ij,j->i", matrix.take(rows, axis=0), query)
+        best = _top(scores, ids[rows], neighbours)
+        visits.append((query_id, entries, len(rows), ids[rows[best]], scores[best]))
+    return pa.table(record_batch(list(zip(*visits)), VISITS))

@@ -1,9 +1,10 @@
+import logging
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from scorevane.llm.binary_codes import MultiIndex
+from scorevane.llm.binary_codes import Cell, CodeShape
 from scorevane.llm.nearest_neighbours import SearchSettings, nearest_neighbours
 from scorevane.llm.queries import embedding_neighbours
 from scorevane.operators.layout import small_frame
@@ -20,37 +21,76 @@ def recall_of(result, matrix: np.ndarray) -> float:
         found[query].append(row)
     assert list(found) == list(range(0, len(matrix), 20))
     for query, rows in found.items():
-        scores = matrix @ matrix[query]
+        scores = (matrix * matrix[query]).sum(axis=1)
         scores[query] = -np.inf
         ranks, ids, given = map(list, zip(*rows))
         assert ranks == list(range(1, 21)) and given == sorted(given, reverse=True)
         assert given == pytest.approx(scores[ids], rel=1e-12)
-        hits += len(set(ids) & set(np.argsort(-scores)[:20]))
+        hits += len(set(ids) & set(np.argsort(-scores, kind="stable")[:20]))
     return hits / (20 * len(found))
 
 
-@pytest.mark.parametrize("substring_bits", [8, 16])
-def test_probing_finds_exactly_the_codes_within_the_radius(substring_bits):
+@pytest.mark.parametrize("shape", [CodeShape(8, 8, 8), CodeShape(4, 16, 13), CodeShape(3, 11, 6)], ids=str)
+def test_probing_finds_each_code_within_the_radius_once(shape):
     generator = np.random.default_rng(0)
-    flips = generator.random((2000, 64)) < generator.random((2000, 1))
-    codes = np.packbits(flips, axis=1).view(np.uint64).ravel() ^ np.uint64(0x0123456789ABCDEF)
-    index = MultiIndex(codes, substring_bits)
-    for code in codes[:8]:
-        distances = np.bitwise_count(codes ^ code)
-        for radius in range(65):
-            assert index.within(code, radius).tolist() == np.flatnonzero(distances <= radius).tolist()
+    flips = generator.random((2000, shape.tables, shape.substring_bits)) < generator.random((2000, 1, 1))
+    codes = (flips @ (1 << np.arange(shape.substring_bits)) ^ 0b10110101).astype(np.int32)
+    prefixes = codes >> shape.bucket_bits
+    for code, own in zip(codes[:8], prefixes):
+        distances = np.bitwise_count(codes ^ code).sum(axis=1)
+        for radius in range(shape.bits + 1):
+            found = []
+            for table, flip in zip(*shape.prefix_flips(radius)):
+                if len(rows := np.flatnonzero(prefixes[:, table] == own[table] ^ flip)):
+                    found += rows[Cell(codes[rows], table, shape, radius).probe(code)[0]].tolist()
+            assert sorted(found) == np.flatnonzero(distances <= radius).tolist()
 
 
 @pytest.mark.parametrize("width", [8, 200])
-def test_recall_on_clusters_of_uneven_length_in_many_shards(spark, width):
+def test_recall_on_clusters_of_uneven_length_in_many_cells(spark, width):
     generator = np.random.default_rng(1)
     centres = generator.normal(size=(30, width))[generator.integers(30, size=3000)]
     matrix = ((centres + generator.normal(size=centres.shape) / 2) * generator.uniform(0.2, 3, (3000, 1))).astype("f4")
     vectors = small_frame(spark, enumerate(matrix.tolist()), SCHEMA)
-    settings = SearchSettings(fit_rows=500, trial_queries=50, shard_rows=700, block_queries=40)
+    settings = SearchSettings(fit_rows=500, trial_queries=50, cell_rows=700, block_queries=40)
     assert recall_of(nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), settings), matrix) >= 0.9
 
 
+def test_work_on_clusters_grows_far_slower_than_rows_times_queries(spark, caplog):
+    def work(rows: int) -> int:
+        generator = np.random.default_rng(rows)
+        matrix = generator.normal(size=(rows // 40, 64)).repeat(40, axis=0) + generator.normal(size=(rows, 64)) / 4
+        matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype("f4")
+        vectors = small_frame(spark, enumerate(matrix.tolist()), SCHEMA)
+        caplog.clear()
+        with caplog.at_level(logging.INFO, "scorevane"):
+            result = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), SearchSettings(cell_rows=1024))
+        assert recall_of(result, matrix) >= 0.9
+        return sum(sum(record.args.values()) for record in caplog.records if "visits" in record.args)
+
+    few, many = work(4000), work(16_000)
+    assert many < 8 * few and many < 0.05 * 16_000 * 800
+
+
+def test_a_crowd_of_equal_vectors_is_split_and_gives_its_least_ids(spark):
+    matrix = np.random.default_rng(2).normal(size=(3000, 16)).astype("f4")
+    matrix[::3] = 3
+    vectors = small_frame(spark, enumerate(matrix.tolist()), SCHEMA)
+    settings = SearchSettings(cell_rows=256, block_queries=32)
+    result = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), settings)
+    assert recall_of(result, matrix) >= 0.9
+    found = tuples(result.where("query_id % 3 = 0"), "query_id", "rank", "vec_id")
+    expected = [[other for other in range(0, 63, 3) if other != query][:20] for query in range(0, 3000, 60)]
+    assert [vec_id for *_, vec_id in found] == [vec_id for own in expected for vec_id in own]
+
+
+def test_a_query_far_from_all_vectors_still_gets_its_neighbours(spark):
+    matrix = 1 + np.random.default_rng(3).normal(size=(1000, 16)) / 50
+    matrix[0] = -1
+    vectors = small_frame(spark, enumerate(matrix.tolist()), SCHEMA)
+    assert recall_of(nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0")), matrix.astype("f4")) >= 0.9
+
+
 def test_ties_odd_vectors_and_fewer_rows_than_asked_for(spark):
     rows = [(0, [1, 2]), (0, [1, 2]), (5, [2, 0]), (4, [0, 1]), (3, [-1, -1]), (3, [9, 9]), (None, [1, 1])]
     rows += [(10, None), (11, [0, 0]), (12, [1, None]), (13, [1, float("nan")])]
