@@ -12,9 +12,7 @@ from scorevane.workspace import stored
 
 SYSTEM, UNKNOWN = "system", "unknown"
 TURN_ORDER = ["turn IS NULL", "turn", "speaker", "length(content)", "xxhash64(content)"]
-# What a turn counts as beside its own characters, so that a part can't hold endless empty turns.
-TURN_CHARS = 256
-TURN_WEIGHT = f"(length(content) + {TURN_CHARS})"
+PART_CHARS, UNCUT = 1 << 18, 0
 TURN_SET = f"collect_set(struct({', '.join(TURN_ORDER)}, content))"
 
 
@@ -33,9 +31,15 @@ class ChatTemplate:
             text = f"replace({text}, {literal(marker)}, {literal(marker[0] + chr(92) + marker[1:])})"
         return text
 
+    @property
+    def turn_chars(self) -> str:
+        """An expression for the length of the message in which ``speaker`` says ``content`` as a named user."""
+        frame = f"{self.start}user{self.name_mark}\n{self.end}{self.separator}"
+        return f"(length(speaker) + length(content) + {len(frame)})"
+
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), part_chars: int = 1 << 18
+    turns: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), part_chars: int = PART_CHARS
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``text`` and a ``speaker`` once for each participant.
 
@@ -44,24 +48,21 @@ def rotate_perspectives(
     ``text`` their rendering, and ``loss_spans`` the half-open ranges of characters to train on: the assistant's
     words and the end marker after them.
 
-    A conversation of over ``part_chars`` characters, with ``TURN_CHARS`` added for each turn, is cut between turns
-    into parts in the order of ``part``. Every participant gets every part, and their ``messages`` in that order are
-    those of the uncut conversation. A later part also has a ``context``: all earlier system turns and the turn just
-    before it. That takes up the first ``context_chars`` of ``text`` and is never trained on, so every turn of a
-    participant is trained on exactly once. If only the system speaks in a conversation, the perspective is null.
+    A conversation that renders to over ``part_chars`` characters is cut between turns into parts in the order of
+    ``part``; with ``UNCUT`` none is, and each must fit one task. Every participant gets every part, and their
+    ``messages`` in that order are those of the uncut conversation. A later part also has a ``context``: the turn just
+    before it, and the earlier system turns that begin within the first ``part_chars`` of all that the system says. That
+    takes up the first ``context_chars`` of ``text`` and is never trained on, so every turn of a participant is trained
+    on exactly once. If only the system speaks in a conversation, the perspective is null.
 
     Turns are ordered by ``turn``, null last, then by speaker and by the length and hash of the text. Repeated rows
     count once. A null speaker is called "unknown", a null text is empty, and rows with a null ``conv_id`` form one
-    conversation. Other columns are ignored.
+    conversation. No text is ever shortened, and an empty table gives no rows. Other columns are ignored.
     """
     turns = turns.selectExpr(
         "conv_id", "turn", f"coalesce(string({speaker}), '{UNKNOWN}') AS speaker", "coalesce(text, '') AS content"
     )
-    sizes = turns.groupBy(F.col("conv_id").alias("large_id")).agg(F.expr(f"sum({TURN_WEIGHT}) AS chars"))
-    large = broadcast_if_small(sizes.where(f"chars > {part_chars}").select("large_id"))
-    is_large = F.expr("conv_id <=> large_id")
-    views = _whole_views(turns.join(large, is_large, "anti"))
-    views = views.unionByName(_part_views(turns.join(large, is_large, "semi"), part_chars))
+    views = _whole_views(turns) if part_chars == UNCUT else _bounded_views(turns, template.turn_chars, part_chars)
     message = f"""named_struct(
         'role', CASE t.speaker WHEN perspective THEN 'assistant' WHEN '{SYSTEM}' THEN 'system' ELSE 'user' END,
         'name', IF(t.speaker IN (perspective, '{SYSTEM}'), NULL, t.speaker),
@@ -79,16 +80,26 @@ def _whole_views(turns: DataFrame) -> DataFrame:
     return dialogues.selectExpr("*", "0L AS part", "slice(turns, 1, 0) AS earlier", perspective)
 
 
-def _part_views(turns: DataFrame, part_chars: int) -> DataFrame:
+def _bounded_views(turns: DataFrame, turn_chars: str, part_chars: int) -> DataFrame:
+    """Whole views of the conversations that fit one part, and parts of the others."""
+    sizes = turns.groupBy(F.col("conv_id").alias("large_id")).agg(F.expr(f"sum({turn_chars}) AS chars"))
+    large = broadcast_if_small(sizes.where(f"chars > {part_chars}").select("large_id"))
+    is_large = F.expr("conv_id <=> large_id")
+    parts = _part_views(turns.join(large, is_large, "semi"), turn_chars, part_chars)
+    return _whole_views(turns.join(large, is_large, "anti")).unionByName(parts)
+
+
+def _part_views(turns: DataFrame, turn_chars: str, part_chars: int) -> DataFrame:
     """Each part's own ``turns`` and the ``earlier`` ones it repeats, once for each participant of its conversation."""
-    counted = with_running_total(turns.distinct(), ["conv_id"], TURN_ORDER, TURN_WEIGHT)
-    next_part = f"nullif(before + {TURN_WEIGHT}, total) DIV {part_chars} AS next_part"
+    counted = with_running_total(turns.distinct(), ["conv_id"], TURN_ORDER, turn_chars)
+    next_part = f"nullif(before + {turn_chars}, total) DIV {part_chars} AS next_part"
     placed = stored(counted.selectExpr(*turns.columns, f"before DIV {part_chars} AS part", next_part))
     same_conversation = F.expr("conv_id <=> other_id")
 
     closing = placed.where("next_part > part")
     later_parts = broadcast_if_small(closing.selectExpr("conv_id AS other_id", "next_part AS later"))
-    instructions = placed.where(f"speaker = '{SYSTEM}'").join(later_parts, same_conversation).where("later > part")
+    system = with_running_total(placed.where(f"speaker = '{SYSTEM}'"), ["conv_id"], TURN_ORDER, turn_chars)
+    instructions = system.where(f"before < {part_chars}").join(later_parts, same_conversation).where("later > part")
     dealt = placed.selectExpr(*turns.columns, "part", "true AS own")
     dealt = dealt.union(closing.selectExpr(*turns.columns, "next_part", "false"))
     dealt = dealt.union(instructions.selectExpr(*turns.columns, "later", "false"))

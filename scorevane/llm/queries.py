@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorevane.llm.chat_perspectives import rotate_perspectives
+from scorevane.llm.chat_perspectives import PART_CHARS, rotate_perspectives
 from scorevane.llm.main_text import extract_main_text
 from scorevane.llm.near_duplicates import group_near_duplicates
 from scorevane.llm.nearest_neighbours import nearest_neighbours
@@ -16,6 +16,7 @@ from scorevane.llm.token_counts import count_tokens
 from scorevane.llm.toxicity import score_toxicity, train_toxicity_model
 from scorevane.llm.url_filter import Rule, judge_urls, seed_labels, train_url_model
 from scorevane.operators.layout import spread
+from scorevane.sources.formats import read_table
 from scorevane.sources.inputs import input_path
 from scorevane.workspace import output_folder
 
@@ -32,7 +33,7 @@ HELD_OUT, TOXIC_FROM = "crc32(string(doc_id)) % 3 = 1", 0.7
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """One of the tables ``documents``, ``pages``, ``embeddings`` and ``conversations``."""
+    """One of the tables ``documents``, ``pages``, ``embeddings``, ``labels`` and ``conversations``."""
     return spark.read.parquet(input_path(data_dir, table))
 
 
@@ -40,15 +41,22 @@ def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return read_corpus(spark, data_dir).select("doc_id", "text", *more)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL, by the rules or else by trees trained on labels from rules and seed words."""
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: str | None = None) -> DataFrame:
+    """Allow or block every page's URL, by the rules or else by boosted trees.
+
+    The trees learn from ``labelled``, a table of ``url`` and ``blocked``, or else from the pages and a list of words.
+    """
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, train_url_model(seed_labels(pages, URL_RULES)), URL_RULES).drop("url")
+    examples = read_table(spark, labelled) if labelled else seed_labels(pages)
+    return judge_urls(pages, train_url_model(examples, URL_RULES), URL_RULES).drop("url")
+
 
+def chat_perspectives(spark: SparkSession, data_dir: str, part_chars: int = PART_CHARS) -> DataFrame:
+    """Every conversation from the side of each of its participants, with the spans to train on.
 
-def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation from the side of each of its participants, with the spans to train on."""
-    return rotate_perspectives(read_corpus(spark, data_dir, "conversations"))
+    One that renders to over ``part_chars`` characters comes in parts; 0 leaves all uncut.
+    """
+    return rotate_perspectives(read_corpus(spark, data_dir, "conversations"), part_chars=part_chars)
 
 
 def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:

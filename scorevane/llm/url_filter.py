@@ -84,25 +84,25 @@ class UrlModel:
     accuracy: float | None = None
 
 
-def seed_labels(pages: DataFrame, rules: Sequence[Rule], words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
-    """``url`` and ``blocked``, to train on where nobody has labelled URLs by hand.
-
-    A URL takes the verdict of its rule. Without one it counts as blocked if a part of its host is one of ``words``.
-    """
-    unwanted = f"arrays_overlap(split(host, '[^a-z]+'), {literal(words)})"
-    parts = _with_rule(_parts(pages.where("url IS NOT NULL")), rules)
-    return parts.selectExpr("url", f"coalesce(rule.verdict = 'block', {unwanted}) AS blocked")
+def seed_labels(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
+    """``url`` and ``blocked`` where nobody has labelled URLs: blocked if a part of the host is one of ``words``."""
+    unwanted = f"arrays_overlap(split({host_of('url')}, '[^a-z]+'), {literal(words)}) AS blocked"
+    return pages.where("url IS NOT NULL").selectExpr("url", unwanted)
 
 
-def train_url_model(labelled: DataFrame, max_examples: int = 50_000, boosting: Boosting = Boosting()) -> UrlModel:
+def train_url_model(
+    labelled: DataFrame, rules: Sequence[Rule] = (), max_examples: int = 50_000, boosting: Boosting = Boosting()
+) -> UrlModel:
     """Fit the model on rows of ``url`` and the boolean ``blocked``. Rows with a null in either are left out.
 
-    A tenth of the URLs, chosen by hash, is held out. The suffix statistics cover all the others, and the trees
-    are fitted on at most ``max_examples`` of them, also chosen by hash. Repeated rows count once.
+    So are the URLs that one of the ``rules`` decides, as the model never judges their like. A tenth of the others,
+    chosen by hash, is held out. The suffix statistics cover all the rest, and the trees are fitted on at most
+    ``max_examples`` of them, also chosen by hash. Repeated rows count once. Without rows the model allows every URL.
     """
     rows = labelled.selectExpr("url", "boolean(blocked) AS blocked").dropna().distinct()
+    undecided = _with_rule(_parts(rows, "blocked"), rules).where("rule IS NULL").drop("rule")
     rows, measured = measured_store(
-        _parts(rows, "blocked").withColumn("held_out", F.expr("pmod(hash(url), 10) = 0")),
+        undecided.withColumn("held_out", F.expr("pmod(hash(url), 10) = 0")),
         "avg(IF(held_out, NULL, int(blocked))) AS rate",
         "count_if(NOT held_out) AS urls",
     )
@@ -130,8 +130,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
 
     The longest rule that fits decides, and of equally long ones the first. Without one, ``rule`` is null and
     the URL is blocked if its score exceeds ``threshold``. A null URL or one without ``://`` has an empty host
-    and path, and is scored like any other. Rows are judged alone, so repeated rows agree. Other columns pass
-    through unless the result has one of their name.
+    and path, and is scored like any other. Rows are judged alone and on the whole URL, so repeated rows agree and an
+    empty table gives none. Other columns pass through unless the result has one of their name.
     """
     rows = _with_features(_with_rule(_parts(pages, "struct(*) AS input"), rules), model.suffixes, model.block_rate)
     others = pages.drop("host", "path", "rule", "verdict", "block_score").columns

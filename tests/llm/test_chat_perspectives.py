@@ -1,8 +1,8 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
-from scorevane.llm.chat_perspectives import ChatTemplate, rotate_perspectives
+from scorevane.llm.chat_perspectives import UNCUT, ChatTemplate, rotate_perspectives
 from scorevane.llm.queries import chat_perspectives
 from scorevane.operators.layout import small_frame
 from scorevane.session import session_settings
@@ -51,7 +51,7 @@ def test_a_large_conversation_is_cut_into_parts_and_loses_no_turn(spark, setting
     turns += [(1, 99, "a", "x" * 200_000), (2, 0, "a", "short")]
     with session_settings(spark, settings):
         rows = rotate_perspectives(small_frame(spark, turns * 2, SCHEMA), part_chars=10_000).collect()
-    assert max(len(row.messages) for row in rows) < 40
+    assert max(len(row.text) - row.context_chars - len(row.messages[-1].content) for row in rows) < 10_100
     assert Counter(text for row in rows for text in trained(row)) == Counter(text + END for *_, text in turns)
     parts = sorted({(row.conv_id, row.part): [m.content for m in row.messages] for row in rows}.items())
     assert [text for _, texts in parts for text in texts] == [text for *_, text in turns]
@@ -76,9 +76,9 @@ def test_the_parts_of_each_participant_add_up_to_the_uncut_conversation(spark, s
     turns = [(conv_id, *turn) for conv_id in (1, None) for turn in said]
     turns += [*((2, n, "system", f"rule {n}") for n in range(6)), (3, 0, "a", "short")]
     frame = small_frame(spark, turns * 2, SCHEMA)
-    uncut = {(row.conv_id, row.perspective): row for row in rotate_perspectives(frame, template=SHORT).collect()}
+    uncut = {(row.conv_id, row.perspective): row for row in rotate_perspectives(frame, "role", SHORT, UNCUT).collect()}
     with session_settings(spark, settings):
-        cut = in_order(rotate_perspectives(frame, template=SHORT, part_chars=700), "part")
+        cut = in_order(rotate_perspectives(frame, template=SHORT, part_chars=60), "part")
     assert {(row.conv_id, row.perspective) for row in cut} == set(uncut)
     for key, whole in uncut.items():
         parts, seen = [row for row in cut if (row.conv_id, row.perspective) == key], []
@@ -87,11 +87,48 @@ def test_the_parts_of_each_participant_add_up_to_the_uncut_conversation(spark, s
         assert "|".join(row.text[row.context_chars :] for row in parts) == whole.text
         assert [text for row in parts for text in trained(row)] == trained(whole)
         for row in parts:
-            repeated = [m for m in seen[:-1] if m.role == "system"] + seen[-1:]
+            # Three of these system turns begin within the length of a part.
+            repeated = [m for m in seen[:-1] if m.role == "system"][:3] + seen[-1:]
             assert row.context == [(m.role, m.name, m.content, False) for m in repeated]
             seen += row.messages
 
 
+def test_many_short_turns_stay_whole(spark):
+    # Made-up turns.
+    rows = rotate_perspectives(small_frame(spark, [(1, n, "ab"[n % 2], "ok") for n in range(1100)], SCHEMA)).collect()
+    assert [(row.part, len(row.messages)) for row in rows] == [(0, 1100)] * 2
+
+
+def test_parts_stay_bounded_when_mostly_the_system_speaks(spark):
+    # Made-up turns.
+    turns = [(1, n, "system" if n % 50 else "a", f"note {n}") for n in range(3000)]
+    rows = in_order(rotate_perspectives(small_frame(spark, turns, SCHEMA), part_chars=2000), "part")
+    assert len(rows) > 50 and max(len(row.text) for row in rows) < 2 * 2000
+    assert [m.content for row in rows for m in row.messages] == [text for *_, text in turns]
+
+
+def plainly_rendered(turns: list[dict], perspective: str) -> tuple[str, list[tuple[int, int]]]:
+    text, spans = "", []
+    for turn in sorted(turns, key=lambda turn: turn["turn"]):
+        role = {perspective: "assistant", "system": "system"}.get(turn["role"], f"user name={turn['role']}")
+        text += f"<|im_start|>{role}\n"
+        if turn["role"] == perspective:
+            spans.append((len(text), len(text + turn["text"] + END)))
+        text += f"{turn['text']}{END}\n"
+    return text[:-1], spans
+
+
+@pytest.mark.parametrize("options", [{}, {"part_chars": UNCUT}], ids=["as usual", "uncut"])
+def test_whole_table_equals_a_plain_renderer(spark, medium, options):
+    conversations = defaultdict(list)
+    for turn in table_rows(medium, "conversations"):
+        conversations[turn["conv_id"]].append(turn)
+    views = {(conv_id, turn["role"]) for conv_id, turns in conversations.items() for turn in turns}
+    expected = {view: plainly_rendered(conversations[view[0]], view[1]) for view in views if view[1] != "system"}
+    rows = chat_perspectives(spark, medium, **options).collect()
+    assert {(row.conv_id, row.perspective): (row.text, row.loss_spans) for row in rows} == expected
+
+
 def test_every_turn_of_the_table_is_trained_on_once(spark, medium):
     rows = chat_perspectives(spark, medium).collect()
     spoken = [turn for turn in table_rows(medium, "conversations") if turn["role"] != "system"]
