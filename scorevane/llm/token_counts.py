@@ -45,7 +45,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache_dir: str, normalisa
     miss is encoded once and appended; entries that two runs both appended do no harm.
 
     Null counts as empty. ``doc_id`` only picks which copy of a text is encoded, and may be null or repeated.
-    Other columns are ignored.
+    Every row gives a row, and an empty table none. Other columns are ignored.
     """
     spark, content = documents.sparkSession, NORMALISATIONS[normalisation]
     model, is_json = read_tokenizer(spark, tokenizer), tokenizer.endswith(".json")
@@ -56,16 +56,24 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache_dir: str, normalisa
     digest = f"unhex(sha2({content}, 256))"
     keys = keyed(documents, DOCUMENT_KEY, "doc_id", f"{digest} AS digest", "bigint(octet_length(text)) AS n_bytes")
     keys = stored(keys.fillna({"n_bytes": 0}))
-    wanted = keys.groupBy("digest").agg(F.expr("min(struct(id, variant)) AS first"))
+    carriers = keys.groupBy("digest", *DOCUMENT_KEY).agg(F.count("*").alias("rows"))
+    wanted = carriers.groupBy("digest").agg(F.expr("min(struct(rows, id, variant)) AS first"))
     wanted, measured = measured_store(
-        wanted.join(_read_cache(spark, folder), "digest", "left"), "count(*) AS texts", "count(n_tokens) AS hits"
+        wanted.join(_read_cache(spark, folder), "digest", "left"),
+        "count(*) AS texts",
+        "count(n_tokens) AS hits",
+        "count_if(n_tokens IS NULL AND first.rows > 1) AS repeated",
     )
     log.info("Token cache: %(hits)d of %(texts)d distinct texts are known.", measured)
 
     counts = wanted.where("n_tokens IS NOT NULL").selectExpr("digest", "n_tokens", "true AS cache_hit")
     if measured["hits"] < measured["texts"]:
         misses = broadcast_if_small(wanted.where("n_tokens IS NULL").select("first.*"))
-        texts = keyed(documents, DOCUMENT_KEY, "text").join(misses, list(DOCUMENT_KEY), "semi")
+        carrying = keyed(documents, DOCUMENT_KEY, "text").join(misses, list(DOCUMENT_KEY))
+        texts = carrying.where("rows = 1").select("text")
+        if measured["repeated"]:
+            # No key tells repeated rows apart, so their texts alone are shuffled.
+            texts = texts.union(carrying.where("rows > 1").select("text").distinct())
         fresh = stored(_encode(texts.selectExpr(f"{digest} AS digest", f"{content} AS text"), model, is_json))
         fresh.hint("rebalance").write.parquet(folder, mode="append")
         counts = counts.union(fresh.distinct().selectExpr("*", "false AS cache_hit"))

@@ -49,6 +49,14 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     assert run(["three"], PIECE_MODEL) == ([False], 5)
 
 
+def test_repeated_rows_and_null_ids_are_encoded_once(spark, tmp_path):
+    rows = [(7, "one two"), (None, "three")] * 500 + [(8, "four")]
+    frame = small_frame(spark, rows, "doc_id BIGINT, text STRING").repartition(4)
+    counted = count_tokens(frame, COUNT_MODEL, str(tmp_path))
+    assert Counter(tuples(counted, "doc_id", "n_tokens")) == {(7, 2): 500, (None, 1): 500, (8, 1): 1}
+    assert len(pq.read_table(tmp_path)) == 3
+
+
 def test_normalised_texts_share_an_entry(spark, tmp_path):
     counted = count_tokens(documents(spark, [" a \r\n b", "a b"]), COUNT_MODEL, str(tmp_path), "spaces")
     assert tuples(counted, "n_tokens") == [(2,), (2,)] and len(pq.read_table(tmp_path)) == 1
