@@ -17,6 +17,9 @@ from scorevane.llm.queries import MIX, PIECE_MODEL, read_corpus
 from scorevane.llm.repeated_passages import remove_repeated_passages
 from scorevane.llm.source_mix import mix_sources
 from scorevane.session import get_session
+from scorevane.sources import files
+from scorevane.sources.growing_tables import Editions
+from scorevane.sources.inputs import input_path
 from scorevane.workspace import output_folder
 
 
@@ -42,17 +45,26 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 35 words that occurs twice, and drop the documents that consisted of nothing else."""
+    """Cut every passage of 35 words that occurs twice, and drop the documents that consisted of nothing else.
+
+    Null and empty texts pass unchanged.
+    """
     return _unpacked(remove_repeated_passages(_packed(docs)).where("n_removed = 0 OR n_removed < n_words"), docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, under its own id, so that sources reach their weights. Null is a source too."""
+    """Take each document up to twice, under its own id, so that sources reach their weights.
+
+    Null is a source too. A null or wordless text adds nothing to the mix and isn't taken.
+    """
     return mix_sources(docs, MIX)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its packed SentencePiece ``ids`` and ``n_tokens``. Null gives the begin and end ids."""
+    """Replace each text by its packed SentencePiece ``ids`` and ``n_tokens``, in place of columns of those names.
+
+    A null or empty text gives the begin and end ids.
+    """
     return encode_pieces(docs, PIECE_MODEL).drop("text")
 
 
@@ -65,13 +77,29 @@ STAGES = [
 ]
 
 
+def _claim(spark: SparkSession, folder: str, source: str) -> None:
+    """Note which input a folder's stages belong to, so that a run never resumes from those of another."""
+    note, state = f"{folder}/_INPUT", files.fingerprint(spark, source)
+    noted = files.read_text(spark, note) if files.exists(spark, note) else ""
+    if not noted:
+        files.write_text(spark, note, state)
+    elif noted != state:
+        raise ValueError(f"{folder} holds the stages of other documents than {source}. Choose a new folder.")
+
+
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each writes a new Parquet table in ``out_dir`` for the next."""
+    """Apply the stages to the table ``documents``. Each writes a Parquet table under ``out_dir`` for the next.
+
+    Run again on the same documents and ``out_dir``, it goes on after the last finished stage. Every attempt at a
+    stage has a folder of its own, so nothing is overwritten.
+    """
     folder, docs = output_folder(spark, out_dir, "corpus"), read_corpus(spark, sf_dir)
+    _claim(spark, folder, input_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        table = Editions(spark, f"{folder}/{name}")
+        if not table.last_number():
+            table.write(stage(spark, docs, sf_dir))
+        docs = table.read()
     return docs
 
 

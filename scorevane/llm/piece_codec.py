@@ -42,7 +42,8 @@ def encode_pieces(
 
     ``ids`` is binary, little-endian unsigned 32-bit integers, as training loaders map them into memory; read it
     with ``numpy.frombuffer(ids, "<u4")``. Texts are encoded whole and alone, with no shuffle; null counts as
-    empty. Other columns pass through unless the result has one of their name.
+    empty. Every row gives a row, and an empty table none. Other columns pass through unless the result has one of
+    their name.
     """
     codec = _shared_codec(documents.sparkSession, model)
 

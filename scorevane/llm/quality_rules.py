@@ -59,9 +59,9 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules())
     A document is kept unless the failed lines hold too many of its word characters (``lost_share``) or it
     is ``base_failed``: too short, or with too many words in five-word windows that it holds twice.
 
-    Rows are judged alone, with no shuffle, so repeated rows get the same verdict. A null or empty text has
-    zero counts, an empty ``clean_text`` and is rejected. Other columns pass through unless the result has
-    one of their name.
+    Rows are judged alone, with no shuffle, so repeated rows get the same verdict and an empty table gives none. A null
+    or empty text has zero counts, an empty ``clean_text`` and is rejected; a very long one is judged whole. Other
+    columns pass through unless the result has one of their name.
     """
     return with_text_columns(documents, lambda batch: _judge(batch["text"], rules), VERDICT)
 

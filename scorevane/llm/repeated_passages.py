@@ -61,9 +61,9 @@ def remove_repeated_passages(documents: DataFrame, settings: PassageSettings = P
     (before the cut), ``n_removed`` and ``removed_spans``, half-open ranges of word numbers. A removed word takes
     the white space after it along; the rest of the text is unchanged.
 
-    A null text stays null and has no words. ``doc_id`` may be null or repeated; every row counts as a
-    document, so repeated rows repeat each other's passages. Other columns pass through unless the result
-    has one of their name.
+    A null text stays null and has no words; a very long one is searched whole. ``doc_id`` may be null or repeated;
+    every row counts as a document, so repeated rows repeat each other's passages. An empty table gives no rows. Other
+    columns pass through unless the result has one of their name.
     """
     found = locate_occurrences(documents, settings)
     spans = found.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(struct(start, end)) AS spans"))

@@ -57,8 +57,9 @@ def plan_mix(documents: DataFrame, settings: MixSettings) -> DataFrame:
     is shared among the others. The words taken from a source differ from its target by at most half of one
     document. The plan depends on the rows and the seed alone, not on their order or partitions.
 
-    Null is a source of its own. A null or wordless text has size 0 and no copies. ``doc_id`` may be null or
-    repeated; rows equal in id, source and text are rounded as one document. Other columns are ignored.
+    Null is a source of its own. A null or wordless text has size 0 and no copies; a very long one is taken whole or
+    not at all. ``doc_id`` may be null or repeated; rows equal in id, source and text are rounded as one document. An
+    empty table gives no rows. Other columns are ignored.
     """
     row = "struct(doc_id, source, size, source_size, target, copies)"
     return _rounded_units(documents, settings).selectExpr(f"inline(array_repeat({row}, int(rows)))")

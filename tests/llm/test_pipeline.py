@@ -3,13 +3,16 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 import sentencepiece
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from scorevane.llm.piece_codec import ID
 from scorevane.llm.queries import PIECE_MODEL
 from scorevane.operators.layout import small_frame
 from tests.llm.corpus import prose
+from tests.tables import tuples
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, kept STRING, `n.words` INT"
 
@@ -54,3 +57,37 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_an_empty_table_passes_through(spark, tmp_path):
     assert run_on(spark, tmp_path, []) == [[]] * 5
+
+
+def test_later_stages_take_null_and_empty_texts_and_clashing_columns(spark):
+    text = sentence(prose(1, 20))
+    rows = [(doc_id, own, None, None, None, "extra", 7) for doc_id, own in enumerate([None, "", " ", text])]
+    docs = small_frame(spark, rows, SCHEMA).selectExpr("*", "'old' AS ids", "'old' AS n_tokens")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
+        assert tuples(stage(spark, docs, ""), "doc_id", "text", "ids") == [(*row[:2], "old") for row in rows]
+    assert set(tuples(corpus_pipeline.mix_to_weights(spark, docs, ""), "doc_id", "text")) == {(3, text)}
+    encoded = corpus_pipeline.encode(spark, docs, "")
+    assert sorted(encoded.columns) == sorted(docs.drop("text").columns)
+    assert tuples(encoded.where("doc_id < 2"), "n_tokens", "length(ids)") == [(2, 2 * ID.itemsize)] * 2
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def write_documents(count: int) -> None:
+        rows = [(doc_id, sentence(prose(doc_id, 30)), None, None, -1, "extra", 7) for doc_id in range(count)]
+        small_frame(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet", "append")
+
+    def run(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+
+    def failing(spark, docs, folder):
+        return docs.selectExpr("IF(doc_id = 2, raise_error('stopped'), doc_id) AS doc_id")
+
+    write_documents(3)
+    with pytest.raises(PySparkException, match="stopped"):
+        run(corpus_pipeline.apply_quality_rules, failing)
+    assert tuples(run(failing, corpus_pipeline.encode), "doc_id", "n_tokens > 30") == [(n, True) for n in range(3)]
+    assert run(failing, failing).count() == 3
+    write_documents(1)
+    with pytest.raises(ValueError, match="other documents"):
+        run(failing, failing)

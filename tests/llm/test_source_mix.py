@@ -1,3 +1,4 @@
+import itertools
 import random
 from collections import Counter, defaultdict
 
@@ -24,6 +25,28 @@ def assert_sources_meet_their_targets(rows) -> None:
         assert all(abs(row.copies - target / sum(sizes)) < 1 for row in own if row.size)
 
 
+def reshared_targets(sizes: Counter, volume: float) -> dict:
+    """Share the words by the weights 3, 1, 2, and again without the sources that are full, until none overflows."""
+    weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), itertools.cycle((3, 1, 2))))
+    targets, words = {}, volume * sizes.total()
+    while True:
+        shares = {name: words * weight / sum(weights.values()) for name, weight in weights.items()}
+        full = {name: 2 * sizes[name] for name, share in shares.items() if share > 2 * sizes[name]}
+        if not full:
+            return targets | shares
+        targets, words = targets | full, words - sum(full.values())
+        weights = {name: weight for name, weight in weights.items() if name not in full}
+
+
+@pytest.mark.parametrize("volume", [0.3, 1.5, 2.5])
+def test_targets_of_very_uneven_sources_equal_plain_resharing(spark, volume):
+    generator = random.Random(2)
+    sizes = Counter({name: int(2 ** generator.uniform(-1, 13)) for name in (None, *map(str, range(40)))})
+    rows = [(number, source, "w " * size) for number, (source, size) in enumerate(sizes.items())]
+    plan = plan_mix(small_frame(spark, rows, SCHEMA), MixSettings((3, 1, 2), volume))
+    assert dict(tuples(plan, "source", "target")) == pytest.approx(reshared_targets(sizes, volume))
+
+
 def test_rounding_keeps_the_total_and_every_expectation():
     generator = np.random.default_rng(0)
     fractions, masses = [0.3, 0.0, 0.9, 0.5, 1.0, 0.05, 0.6], [10, 4, 1, 300, 7, 50, 10]
@@ -68,5 +91,9 @@ def test_whole_table(spark, medium):
     rows = in_order(source_mix(spark, medium))
     assert [row.size for row in rows] == [len(words_of(row["text"])) for row in table_rows(medium)]
     assert sum({row.source: row.target for row in rows}.values()) == pytest.approx(1.5 * sum(row.size for row in rows))
+    sizes = Counter()
+    for document in table_rows(medium):
+        sizes[document["source"]] += len(words_of(document["text"]))
+    assert {row.source: row.target for row in rows} == pytest.approx(reshared_targets(sizes, 1.5))
     assert all(row.taken == row.copies * row.size <= 2 * row.size for row in rows)
     assert_sources_meet_their_targets(rows)
