@@ -15,7 +15,7 @@ from scorevane.functions.dates import epoch_seconds
 from scorevane.operators.selection import thin_repeats
 from scorevane.plans.news.articles import COLLECTION_START, dated, with_link
 from scorevane.streaming import runner
-from scorevane.streaming.replay import follow_or_replay
+from scorevane.streaming.replay import read_in_order
 from scorevane.streaming.runner import UNTIL_DRAINED, StreamJob, Trigger
 from scorevane.workspace import output_folder
 
@@ -102,7 +102,7 @@ def stream_fresh_links(
     The articles are replayed in ``loaded_at`` order, ``batch_days`` at a time, unless they land in a folder ``inbox``.
     """
     folder = output_folder(spark, out_dir, "stream-fresh-links")
-    articles = follow_or_replay(spark, data_dir, "news_articles", folder, "loaded_at", batch_days, inbox)
+    articles = read_in_order(spark, data_dir, "news_articles", folder, "loaded_at", batch_days, inbox)
     job = start_fresh_links(articles, folder, horizon_days)
     # A link passes at most once per horizon, so its list is short, and later passes were published later.
     in_order = "sort_array(collect_list(struct(published_at, article_id))).article_id AS passed_ids"
@@ -126,7 +126,7 @@ def stream_closed_weeks(
     The articles are replayed in ``loaded_at`` order, ``batch_days`` at a time, unless they land in a folder ``inbox``.
     """
     folder = output_folder(spark, out_dir, "stream-closed-weeks")
-    articles = follow_or_replay(spark, data_dir, "news_articles", folder, "loaded_at", batch_days, inbox)
+    articles = read_in_order(spark, data_dir, "news_articles", folder, "loaded_at", batch_days, inbox)
     job = start_closed_weeks(articles, folder, start, wait_days)
     weeks = job.result()
     _set_aside(job)

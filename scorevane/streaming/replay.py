@@ -14,7 +14,7 @@ from scorevane.streaming import runner
 FILE_BYTES = 128 * 1024**2
 
 
-def follow_or_replay(
+def read_in_order(
     spark: SparkSession, data_dir: str, name: str, folder: str, time: str, batch_days: int, inbox: str | None = None
 ) -> DataFrame:
     """The files of the folder ``inbox`` as they land, or else the named table in the order of the column ``time``.

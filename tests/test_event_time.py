@@ -80,7 +80,7 @@ def test_a_week_is_written_once_when_its_wait_is_over(deliver, tmp_path):
     assert written.items() <= file_states(tmp_path / "closed_weeks").items()
 
 
-def test_fresh_links_equal_a_replay_by_hand(spark, tables):
+def test_fresh_links_equal_a_replay_by_hand(spark, tables, rough):
     published = {row["article_id"]: row["published_at"] for row in by_plain_sql(tables, "article_dates").to_pylist()}
     batches, set_aside = defaultdict(lambda: defaultdict(set)), defaultdict(set)
     for row in read_rows(tables, "news_articles"):
@@ -97,7 +97,9 @@ def test_fresh_links_equal_a_replay_by_hand(spark, tables):
             remembered[url] = published[passed[url].pop(0)]
         remembered = {url: time for url, time in remembered.items() if time + 2 * HORIZON > latest}
         latest = max([latest, *(published[article_id] for ids in batch.values() for article_id in ids)])
-    assert not any(passed.values()) and any(len(row.passed_ids) > 1 for row in result.values())
+    assert not any(passed.values())
+    # Only the hot link of the spoiled tables is sure to be published again after it was forgotten.
+    assert tables != rough or any(len(row.passed_ids) > 1 for row in result.values())
     assert all(row.n_set_aside == len(set_aside[url]) for url, row in result.items())
 
 
@@ -105,7 +107,7 @@ def test_a_large_table_is_replayed_in_order_several_files_at_a_time(spark, mediu
     monkeypatch.setattr(replay, "FILE_BYTES", 8000)
     monkeypatch.setattr(runner, "BATCH_BYTES", 80_000)
     seen, folder = [], f"{tmp_path}/a folder"
-    stream = replay.follow_or_replay(spark, medium, "news_articles", folder, "loaded_at", 150)
+    stream = replay.read_in_order(spark, medium, "news_articles", folder, "loaded_at", 150)
 
     def note(batch, _):
         seen.append(batch.selectExpr("min(loaded_at) AS first", "max(loaded_at) AS last", "count(*) AS rows").first())

@@ -3,10 +3,15 @@
 import json
 from datetime import date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from scorevane.plans.news import articles
+from scorevane.plans.store.roundtrips import article_csv_roundtrip, table_format_roundtrip
 from scorevane.plans.survey.features import region_month_features
+from scorevane.plans.survey.households import household_series
+from scorevane.plans.survey.rates import survey_nearest_quotes
 from scorevane.plans.survey.scores import nps_region_trend
 from scorevane.plans.weather import regions
 from scorevane.plans.weather.days import MEASURES, weather_days
@@ -143,3 +148,42 @@ def test_weekly_cap(spark, news, tmp_path):
     capped = articles.weekly_article_cap(spark, write_tables(tmp_path, news_articles=crowd[:4] + crowd[5:]))
     first_week = [(1, rank, n) for rank, n in enumerate([3, *range(5, 23), 0], 1)]
     assert tuples(capped, "day(tile_start)", "rank", "article_id") == [*first_week, (8, 1, 23)]
+
+
+def test_the_nearest_quotes_are_the_earlier_ones_in_a_tie_even_if_null(spark, tmp_path):
+    tenth, twentieth = date(2024, 3, 10), date(2024, 3, 20)
+    begun = [date(2020, 1, 1), date(2024, 3, 15), date(2024, 3, 16), None]
+    quotes = [(tenth, 90.0, 1.0), (tenth, 90.0, float("nan")), (tenth, 96.0), (twentieth, None, 2.0), (None, 5.0)]
+    folder = write_tables(tmp_path, survey=list(enumerate(begun)), exchange_rates=quotes)
+    assert tuples(survey_nearest_quotes(spark, folder), "row_id", "quote_date", "usd", "yen", "eur") == [
+        (0, tenth, 92.0, 1.0, None),
+        (1, tenth, 92.0, 1.0, None),
+        (2, twentieth, None, 2.0, None),
+        (3, None, None, None, None),
+    ]
+
+
+def test_only_real_dates_with_a_value_become_household_observations(spark, tmp_path):
+    sheet = {"row_no": [1, 2, 3], "param": [" a/b\\c \n d\u00a0", None, "x" * 121], "year_change": [1.0] * 3}
+    sheet |= {"d2024_01_01": [1.5, 2.0, float("nan")], "d2024_04_01": [None, 3.0, None]}
+    sheet |= {"d2024_02_30": [4.0] * 3, "d2024_07_01": [None, float("nan"), None]}
+    pq.write_table(pa.table(sheet), tmp_path / "household_sheet.parquet")
+    assert tuples(household_series(spark, str(tmp_path)), "row_no", "obs_date", "label", "value") == [
+        (1, date(2024, 1, 1), "a÷b÷c d", 1.5),
+        (1, date(2024, 4, 1), "a÷b÷c d", None),
+        (3, date(2024, 1, 1), "x" * 120, None),
+        (3, date(2024, 4, 1), "x" * 120, None),
+    ]
+
+
+def test_every_format_keeps_empty_texts_padding_and_leading_zeros(spark, tmp_path):
+    plain, blank = (1, date(2024, 2, 29), 2024, 13, " Ёж\t", "007", 0.1), (2, None, None, None, "", None)
+    folder = write_tables(tmp_path, survey=[plain, (*blank, float("nan"))])
+    expected = [(kind, *row) for kind in ("csv", "json", "parquet") for row in (plain, (*blank, None))]
+    assert tuples(table_format_roundtrip(spark, folder)) == expected
+
+
+def test_a_record_of_several_lines_stays_one_row_of_a_news_file(spark, tmp_path):
+    tricky = "1.1.2024", " a, b ", 'say "no" \\', "u", 'one\r\narticle_id,date_text\n"😀\r'
+    folder = write_tables(tmp_path, news_articles=[(1, EARLY, *tricky), (1, EARLY, *tricky), (2, LATE, "", None, "t")])
+    assert tuples(article_csv_roundtrip(spark, folder)) == [(1, *tricky)] * 2 + [(2, None, None, "t", None, None)]
