@@ -7,19 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from scorevane.functions.sql import exprs
 from scorevane.plans.news.articles import first_records, with_link
 from scorevane.plans.news.collectors import crawled_records, read_pages
-from scorevane.sources.growing_tables import Revisions, bucket_of
 from scorevane.sources.inputs import read_input
-from scorevane.sources.visited_set import BUCKETS, VisitedSet
+from scorevane.sources.link_tables import BUCKETS, LinkRevisions, VisitedSet
 from scorevane.workspace import checkpoint, output_folder
 
 ARCHIVE_SCHEMA = "url STRING, origin STRING, published_at TIMESTAMP_NTZ, source STRING, title STRING"
 FIELDS = ("origin", "published_at", "source", "title")
 
 
-def open_archive(spark: SparkSession, folder: str) -> Revisions:
+def open_archive(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> LinkRevisions:
     """The archive in ``folder``; it is empty until the first merge. Merges only fill, so the fullest row is current."""
     filled = " + ".join(f"int({name} IS NOT NULL)" for name in FIELDS)
-    return Revisions(spark, f"{folder}/news_archive", ARCHIVE_SCHEMA, ["url"], filled, bucket_of("url"))
+    return LinkRevisions(spark, f"{folder}/news_archive", ARCHIVE_SCHEMA, filled, buckets)
 
 
 def best_known(records: DataFrame) -> DataFrame:
@@ -29,18 +28,23 @@ def best_known(records: DataFrame) -> DataFrame:
     return ordered.groupBy("url").agg(*exprs(*firsts))
 
 
-def merge_into(archive: Revisions, links: DataFrame) -> None:
+def merge_into(archive: LinkRevisions, links: DataFrame) -> None:
     """Insert new links and fill the null fields of known ones. Only rows that change are written."""
     gains = " OR ".join(f"stored.{name} IS NULL AND {name} IS NOT NULL" for name in FIELDS)
     links = checkpoint(links.select("url", *FIELDS))
-    stored = archive.read(only=links.select("url")).selectExpr("url", "struct(*) AS stored")
+    stored = archive.read(only=links).selectExpr("url", "struct(*) AS stored")
     changed = links.join(stored, "url", "left").where(gains)
     archive.append(changed.selectExpr("url", *(f"coalesce(stored.{name}, {name}) AS {name}" for name in FIELDS)))
 
 
-def news_archive_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the news files and then the crawled records into the stored archive, and return it."""
-    archive = open_archive(spark, output_folder(spark, out_dir, "news-archive"))
+def news_archive_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
+    """Merge the news files and then the crawled records into the stored archive, and return it.
+
+    A new archive gets ``buckets``, of which it needs about one per ten million links.
+    """
+    archive = open_archive(spark, output_folder(spark, out_dir, "news-archive"), buckets)
     merge_into(archive, first_records(read_input(spark, data_dir, "news_articles")).selectExpr("*", "'file' AS origin"))
     merge_into(archive, best_known(crawled_records(read_pages(spark, data_dir))))
     return archive.read()
@@ -61,13 +65,13 @@ def visited_links_job(
     """
     visited = VisitedSet(spark, output_folder(spark, out_dir, "visited-links"), buckets)
     articles = read_input(spark, data_dir, "news_articles", source)
-    (runs,) = visited.links().selectExpr("coalesce(max(run_no), 0)").first()
+    (runs,) = visited.rows().selectExpr("coalesce(max(run_no), 0)").first()
     if not runs and not source:
         is_early = f"date(loaded_at) < DATE'{backfill_before}'"
         visited.add(articles.where(is_early), 1)
         articles, runs = articles.where(f"({is_early}) IS NOT TRUE"), 1
     visited.add(articles, runs + 1)
-    return visited.links()
+    return visited.rows()
 
 
 def new_urls(spark: SparkSession, data_dir: str, visited_dir: str | None = None) -> DataFrame:

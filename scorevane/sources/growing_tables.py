@@ -14,18 +14,11 @@ from scorevane.operators.layout import broadcast_if_small
 from scorevane.operators.selection import last_per_key
 from scorevane.sources import files
 
-BUCKETS = 16
-
 
 def _fields(schema: StructType | str) -> StructType:
     return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
 
 
-def bucket_of(key: str) -> str:
-    """A partition for a table whose key has no order in time."""
-    return f"int(pmod(xxhash64({key}), {BUCKETS}))"
-
-
 def month_number(day: str) -> str:
     """A partition for a table with dated keys, such as 202403."""
     return f"year({day}) * 100 + month({day})"

@@ -10,7 +10,8 @@ from scorevane.functions.sql import exprs
 from scorevane.functions.tone import positivity_points
 from scorevane.operators.selection import first_per_key, thin_repeats
 from scorevane.plans.news.articles import BY_ARRIVAL, COLLECTION_START, PUBLISHED_AT, dated, with_link
-from scorevane.sources.growing_tables import Editions, Revisions, bucket_of
+from scorevane.sources.growing_tables import Editions
+from scorevane.sources.link_tables import BUCKETS, LinkRevisions
 from scorevane.streaming import runner
 from scorevane.streaming.runner import BATCHES, UNTIL_DRAINED, StreamJob, Trigger, read_stream
 from scorevane.workspace import checkpoint, output_folder
@@ -40,7 +41,9 @@ def start_weekly_counts(
         return runner.upsert_into(counts, f"{folder}/weekly_counts", keys, trigger)
 
 
-def start_monthly_tone(articles: DataFrame, folder: str, trigger: Trigger = UNTIL_DRAINED) -> StreamJob:
+def start_monthly_tone(
+    articles: DataFrame, folder: str, trigger: Trigger = UNTIL_DRAINED, buckets: int = BUCKETS
+) -> StreamJob:
     """Keep ``monthly_tone`` current, counting every link once, by its first collected record.
 
     A record that arrives late but was collected earlier replaces the one in ``link_tones``, and the
@@ -48,14 +51,14 @@ def start_monthly_tone(articles: DataFrame, folder: str, trigger: Trigger = UNTI
     twice gives the same result.
     """
     spark = articles.sparkSession
-    links = Revisions(spark, f"{folder}/link_tones", LINK_TONES, ["url"], "batch_no", bucket_of("url"))
+    links = LinkRevisions(spark, f"{folder}/link_tones", LINK_TONES, "batch_no", buckets)
     months = Editions(spark, f"{folder}/monthly_tone", MONTH_TONES)
     tone = f"{month_of(PUBLISHED_AT)} AS month, {positivity_points('tone_scores')} AS points"
     records = with_link(articles).selectExpr("url", f"struct({BY_ARRIVAL}, {tone}) AS record")
 
     def apply(batch: DataFrame, number: int) -> None:
         arrived = checkpoint(first_per_key(batch, ["url"], "record"))
-        stored = links.read(only=arrived.select("url")).selectExpr("url", "record AS replaced")
+        stored = links.read(only=arrived).selectExpr("url", "record AS replaced")
         changes = checkpoint(arrived.join(stored, "url", "left").where("replaced IS NULL OR record < replaced"))
         months.write(_revised_months(changes, months.read()), number + 1)
         links.append(changes.selectExpr("*", f"{number}L AS batch_no"))
@@ -93,8 +96,12 @@ def stream_weekly_counts(
 
 
 def stream_news_tone(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Stream the articles into the monthly tone of the news, and return the stored table."""
+    """Stream the articles into the monthly tone of the news, and return the stored table.
+
+    The links are remembered in ``buckets``, of which they need about one per ten million.
+    """
     folder = output_folder(spark, out_dir, "stream-news-tone")
-    return start_monthly_tone(read_stream(spark, data_dir, "news_articles", folder, batches), folder).result()
+    articles = read_stream(spark, data_dir, "news_articles", folder, batches)
+    return start_monthly_tone(articles, folder, buckets=buckets).result()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorevane.functions.tone import TONES
 from scorevane.plans.news import archive, articles, collectors, tone
-from scorevane.sources.visited_set import VisitedSet
+from scorevane.sources.link_tables import VisitedSet
 from tests.brute_force import news as brute_force
 from tests.tables import assert_same, read_rows, tuples, write_tables
 

@@ -11,7 +11,7 @@ from scorevane.plans.survey.prices import typed_prices
 from scorevane.session import session_settings
 from scorevane.sources import files
 from scorevane.sources.formats import format_of, read_table, write_table
-from scorevane.sources.growing_tables import Editions, Revisions, bucket_of
+from scorevane.sources.growing_tables import Editions, Revisions
 from scorevane.sources.object_store import read_objects, s3_options, with_content
 from scorevane.sources.sheets import read_sheets
 from tests.tables import file_states, tuples, workbook, write_tables
@@ -69,7 +69,7 @@ def test_monthly_sheets_of_a_workbook_become_one_table(spark, tmp_path):
 
 def test_the_last_revision_of_a_key_is_current_and_no_file_changes(spark, tmp_path):
     schema = "key STRING, revision INT, value INT"
-    table = Revisions(spark, f"{tmp_path}/table", schema, ["key"], "revision", bucket_of("key"))
+    table = Revisions(spark, f"{tmp_path}/table", schema, ["key"], "revision", "ascii(key)")
     assert tuples(table.read()) == []
     batches = [[("a", 5, 0), (None, 1, 0)], [("a", 4, 1), ("b", 1, 1)], [(None, 2, 2)], *[[("b", 2, None)]] * 2, []]
     for rows in batches:
