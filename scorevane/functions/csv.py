@@ -4,7 +4,19 @@ from scorevane.functions.sql import literal
 from scorevane.functions.text import matches
 
 _OPEN_FIELD = '"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_FIELD}"|[^,"\r]*+)'
+
+
+def is_separator(text: str) -> bool:
+    """Whether a text can stand between fields: one character that is no quote or line break."""
+    return len(text) == 1 and text not in '"\r\n'
+
+
+def _patterns(separator: str) -> tuple[str, str]:
+    """The patterns of the separator and of a whole field."""
+    if not is_separator(separator):
+        raise ValueError(f"A separator is one character, and no quote or line break, unlike {separator!r}.")
+    between = rf"\x{{{ord(separator):X}}}"
+    return between, rf'(?:{_OPEN_FIELD}"|[^{between}"\r]*+)'
 
 
 def csv_record(texts: str) -> str:
@@ -13,12 +25,15 @@ def csv_record(texts: str) -> str:
     return f"array_join(transform({texts}, t -> {field}), ',', '')"
 
 
-def csv_fields(record: str) -> str:
+def csv_fields(record: str, separator: str = ",") -> str:
     """The fields of a well-formed record as an array, with null for an empty one."""
+    between, field = _patterns(separator)
     bare = """nullif(IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f), '')"""
-    return f"transform(regexp_extract_all(',' || {record}, {literal(f',({_FIELD})')}), f -> {bare})"
+    fields = f"regexp_extract_all({literal(separator)} || {record}, {literal(f'{between}({field})')})"
+    return f"transform({fields}, f -> {bare})"
 
 
-def starts_a_record(line: str) -> str:
+def starts_a_record(line: str, separator: str = ",") -> str:
     """Whether a line is a well-formed record, or the start of one that goes on inside a quoted field."""
-    return matches(line, rf"(?:{_FIELD},)*+(?:{_FIELD}\r?|{_OPEN_FIELD})")
+    between, field = _patterns(separator)
+    return matches(line, rf"(?:{field}{between})*+(?:{field}\r?|{_OPEN_FIELD})")

@@ -1,5 +1,7 @@
 """Documents that were landed as bytes, read in the character set that the bytes themselves name."""
 
+import codecs
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +48,29 @@ def charset_of(data: str) -> str:
     return f"CASE {marks} WHEN {data} IS NOT NULL THEN {declared} END"
 
 
+def _characters_by_byte(charset: str) -> str | None:
+    """What each byte stands for, if the character set extends ASCII and has one byte for each character."""
+    characters = "".join(codecs.getincrementaldecoder(charset)("replace").decode(bytes([byte])) for byte in range(256))
+    return characters if len(characters) == 256 and characters[:128].encode() == bytes(range(128)) else None
+
+
+def can_be_cut_into_lines(charset: str) -> bool:
+    """Whether ``decoded_line`` reads the character set: UTF-8 and the single-byte extensions of ASCII."""
+    return codecs.lookup(charset).name == "utf-8" or _characters_by_byte(charset) is not None
+
+
+def decoded_line(data: str, charset: str) -> str:
+    """The text of a line's bytes, decoded in the JVM; null if the character set doesn't allow them."""
+    if not can_be_cut_into_lines(charset):
+        raise ValueError(f"Only UTF-8 and single-byte character sets can be read line by line, not {charset}.")
+    if (characters := _characters_by_byte(charset)) is None:
+        return f"try_validate_utf8(string({data}))"
+    latin = bytes(range(128, 256)).decode("latin-1")
+    text = f"translate(decode(binary({data}), 'ISO-8859-1'), {literal(latin)}, {literal(characters[128:])})"
+    unused = (f"contains(binary({data}), X'{byte:02X}')" for byte in range(256) if characters[byte] == "\ufffd")
+    return f"IF({' OR '.join(unused) or 'false'}, NULL, {text})"
+
+
 def _as_utf8(data: bytes | None, charset: str | None) -> tuple[bytes | None, str | None]:
     try:
         return data and data.decode(charset).encode(), None

@@ -17,6 +17,7 @@ from scorevane.functions.sql import exprs
 from scorevane.operators.layout import broadcast_if_small
 from scorevane.session import session_settings
 from scorevane.sources import files
+from scorevane.sources.charsets import decoded_line
 from scorevane.workspace import stored
 
 SPLIT = ["file_name", "split_start"]
@@ -26,7 +27,7 @@ SMALLEST_SPLIT = 1 << 16
 
 
 class MalformedCsv(ValueError):
-    """A file has a quote where standard CSV allows none, so its records can't be told by counting quotes."""
+    """A file has a quote where standard CSV allows none, or bytes that its character set doesn't allow."""
 
 
 def usual_split_bytes(spark: SparkSession) -> int:
@@ -34,29 +35,35 @@ def usual_split_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
-def read_records(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
-    """Each record of the UTF-8 files at ``path``: ``file_name``, ``record_no``, ``line_no`` and the text ``record``.
+def read_records(
+    spark: SparkSession, path: str, split_bytes: int | None = None, separator: str = ",", charset: str = "utf-8"
+) -> DataFrame:
+    """Each record of the files at ``path``: ``file_name``, ``record_no``, ``line_no`` and the text ``record``.
 
     A file's first record, its header, has the number 0, and its first line the number 1. Lines end in LF or CRLF;
     blank ones outside quotes are no records. The result doesn't depend on ``split_bytes``, the share of one task.
+    The ``charset`` is UTF-8 or has single bytes, as windows-1251 does.
     """
     even_share = math.ceil(files.total_bytes(spark, path) / spark.sparkContext.defaultParallelism)
     split_bytes = split_bytes or min(max(even_share, SMALLEST_SPLIT), usual_split_bytes(spark))
     scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split_start",
-        "value AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flip""",
-        r"value IN ('', '\r') AS is_blank",
-        f"{starts_a_record('value')} AS fits_outside",
-        f"""{starts_a_record("""('"' || value)""")} AS fits_inside""",
+        f"{decoded_line('value', charset)} AS text",
+    )
+    scan = scan.selectExpr(*SPLIT, "coalesce(text, '') AS line", "text IS NULL AS is_undecodable").selectExpr(
+        "*",
+        """(octet_length(line) - octet_length(replace(line, '"'))) % 2 AS flip""",
+        r"line IN ('', '\r') AS is_blank",
+        f"{starts_a_record('line', separator)} AS fits_outside",
+        f"""{starts_a_record("""('"' || line)""", separator)} AS fits_inside""",
     )
     schema = scan.selectExpr("*", *(f"0L AS {name}" for name in COUNTS)).schema.toNullable()
     sizes = {"maxPartitionBytes": split_bytes, "openCostInBytes": split_bytes // 64, "minPartitionNum": 1}
     with session_settings(spark, {f"spark.sql.files.{name}": str(size) for name, size in sizes.items()}):
         lines = stored(scan.mapInArrow(_count_within_splits, schema))
 
-    placed = lines.join(_checked_splits(lines), SPLIT).selectExpr(
+    placed = lines.join(_checked_splits(lines, charset), SPLIT).selectExpr(
         "file_name",
         "records_before + IF(starts_inside, records_1, records_0) - 1 AS record_no",
         "lines_before + lines AS line_no",
@@ -87,11 +94,12 @@ def _count_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             yield pa.record_batch([*lines.columns, *counts], [*lines.schema.names, *COUNTS])
 
 
-def _checked_splits(lines: DataFrame) -> DataFrame:
+def _checked_splits(lines: DataFrame, charset: str) -> DataFrame:
     """For each split whether it ``starts_inside`` quotes, and the lines and records before it in its file."""
     fits = [f"IF((flips - flip) % 2 = {start}, fits_outside, fits_inside)" for start in (0, 1)]
     faults = (f"min(IF({test}, NULL, lines)) AS fault_{start}" for start, test in enumerate(fits))
-    totals = lines.groupBy(*SPLIT).agg(*exprs(*(f"max({name}) AS {name}" for name in COUNTS), *faults))
+    undecodable = "min(IF(is_undecodable, lines, NULL)) AS undecodable"
+    totals = lines.groupBy(*SPLIT).agg(*exprs(*(f"max({name}) AS {name}" for name in COUNTS), *faults, undecodable))
     so_far = "OVER (PARTITION BY file_name ORDER BY split_start)"
     splits = totals.selectExpr(
         "*",
@@ -102,7 +110,12 @@ def _checked_splits(lines: DataFrame) -> DataFrame:
     records = "IF(starts_inside, records_1, records_0)"
     fault = "lines_before + coalesce(IF(starts_inside, fault_1, fault_0), IF(is_unclosed, lines, NULL)) AS fault"
     before = f"sum({records}) {so_far} - {records} AS records_before"
-    splits = broadcast_if_small(splits.selectExpr(*SPLIT, "starts_inside", "lines_before", before, fault))
-    if first := splits.where("fault IS NOT NULL").sort(*SPLIT).first():
+    splits = splits.selectExpr(*SPLIT, "starts_inside", "lines_before", before, fault, "undecodable")
+    splits = broadcast_if_small(splits)
+    # The quotes of an undecodable line go uncounted, so that fault is named before any that it may have caused.
+    faulty = splits.where("coalesce(undecodable, fault) IS NOT NULL").sort(*exprs("undecodable IS NULL", *SPLIT))
+    if first := faulty.first():
+        if first.undecodable:
+            raise MalformedCsv(f"Line {first.lines_before + first.undecodable} of {first.file_name} is not {charset}.")
         raise MalformedCsv(f"Line {first.fault} of {first.file_name} has a stray quote or lacks a closing one.")
     return splits

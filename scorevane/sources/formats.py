@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import AtomicType, BinaryType, StructField, StructType
 
+from scorevane.functions.csv import is_separator
 from scorevane.functions.paths import FORMATS
 from scorevane.functions.sql import quote
 from scorevane.session import session_settings
@@ -60,9 +61,9 @@ def read_table(
     chosen = format_of(path, file_format)
     if chosen == "excel":
         return read_sheet(spark, path, schema, **options).drop("row_no")
-    is_standard_csv = chosen == "csv" and options.keys() <= {"inferSchema"}
+    has_plain_options = options.keys() <= {"inferSchema", "sep"} and is_separator(options.get("sep", ","))
     options = _READ_OPTIONS.get(chosen, {}) | options
-    if is_standard_csv and _has_few_large_files(spark, path):
+    if chosen == "csv" and has_plain_options and _has_few_large_files(spark, path):
         try:
             return _read_shared_csv(spark, path, schema, options)
         except MalformedCsv as error:
@@ -78,7 +79,7 @@ def _has_few_large_files(spark: SparkSession, path: str) -> bool:
 
 def _read_shared_csv(spark: SparkSession, path: str, schema: StructType | str | None, options: dict) -> DataFrame:
     """Spark's own CSV parser and type inference, on records that many tasks have cut out of the files."""
-    records = read_records(spark, path).where("record_no > 0").select("record")
+    records = read_records(spark, path, separator=options.get("sep", ",")).where("record_no > 0").select("record")
     reader = spark.read.options(**options | {"header": False, "multiLine": False})
     # Only the JVM's reader takes a table of strings without passing it through Python.
     strings = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())

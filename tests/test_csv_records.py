@@ -76,3 +76,49 @@ def test_the_load_job_types_columns_replaces_its_output_and_refuses_long_records
     for text, message in (("id\n1,2\n", "line 2 has more fields"), ("key\n", "no column id"), ("", "no header")):
         with pytest.raises(Exception, match=message):
             load(text)
+
+
+@pytest.mark.parametrize("separator, charset", [(";", "windows-1251"), ("\t", "koi8-r"), ("|", "utf-8")])
+def test_other_separators_and_character_sets_give_the_same_records(spark, tmp_path, separator, charset):
+    chance, parts = random.Random(7), ['"', ",", separator, "\n", "\r\n", " ", "Ёж", "я", "word"]
+    rows = [["".join(chance.choices(parts, k=chance.randrange(5))) for _ in range(3)] for _ in range(40)]
+    with (tmp_path / "one.csv").open("w", newline="", encoding=charset) as out:
+        csv.writer(out, delimiter=separator).writerows([["дата", "a,b.c", "текст"], *rows])
+    table = load_csv_file(spark, f"{tmp_path}/one.csv", split_bytes=101, separator=separator, charset=charset)
+    assert table.columns == ["record_no", "line_no", "дата", "a,b.c", "текст"]
+    assert [row[2:] for row in tuples(table)] == [tuple(text or None for text in row) for row in rows]
+
+
+def test_a_large_file_with_semicolons_is_shared(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("n;text\n" + "".join(f'{n};"a;\nb,{n}"\n' for n in range(40)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        table = read_table(spark, f"{tmp_path}/one.csv", sep=";")
+    assert table.columns == ["n", "text"] and table.rdd.getNumPartitions() > 1
+    assert tuples(table) == [(n, f"a;\nb,{n}") for n in range(40)]
+
+
+@pytest.mark.parametrize("charset", ["utf-8", "windows-1251"])
+def test_bytes_outside_the_character_set_are_named_by_their_line(spark, tmp_path, charset):
+    (tmp_path / "bad.csv").write_bytes(b'n,text\n1,fine\n2,"\x98\nmore"\n')
+    with pytest.raises(MalformedCsv, match=f"Line 3 of .* is not {charset}"):
+        read_records(spark, f"{tmp_path}/bad.csv", 12, charset=charset)
+
+
+def test_dialects_that_cannot_be_cut_are_refused(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("n\n")
+    for options in ({"charset": "utf-16"}, {"charset": "shift_jis"}, {"separator": '"'}, {"separator": "::"}):
+        with pytest.raises(ValueError, match="single-byte|one character"):
+            read_records(spark, f"{tmp_path}/one.csv", **options)
+
+
+def test_unfit_records_stop_the_load_or_are_set_aside(spark, tmp_path):
+    (tmp_path / "news.csv").write_text('id,problem\n1,"a\nb"\nseven,c\n,d\n4,e,f\n')
+    options = {"out_dir": f"{tmp_path}/out", "types": "id INT"}
+    with pytest.raises(Exception, match="line 4 has no int in the column id"):
+        csv_file_load_job(spark, str(tmp_path), **options)
+    loaded = csv_file_load_job(spark, str(tmp_path), set_aside=True, **options)
+    assert tuples(loaded) == [(1, 2, 1, "a\nb"), (3, 5, None, "d")]
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/rejected_records.parquet")) == [
+        (2, 4, "seven,c", "has no int in the column id"),
+        (4, 6, "4,e,f", "has more fields than the header"),
+    ]
