@@ -70,13 +70,18 @@ def report_feeds(months: DataFrame, currencies: Sequence[str] = CURRENCIES) -> d
 
 
 def read_months(
-    spark: SparkSession, data_dir: str, folder: str, stored_months: str | None, currencies: Sequence[str] = CURRENCIES
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    stored_months: str | None,
+    currencies: Sequence[str] = CURRENCIES,
+    merged_cells: bool = False,
 ) -> DataFrame:
     """The month table of an earlier run, or else a new one in ``folder``. The feeds that it lacks are logged."""
     if stored_months:
         months = read_table(spark, stored_months)
     else:
-        months = macro_month_table(spark, data_dir, folder, currencies)
+        months = macro_month_table(spark, data_dir, folder, currencies, merged_cells)
     report_feeds(months, currencies)
     return months
 
@@ -104,18 +109,20 @@ def macro_enrich_job(
     currencies: Sequence[str] = CURRENCIES,
     stored_months: str | None = None,
     month_only: bool = False,
+    merged_cells: bool = False,
 ) -> DataFrame:
     """Add the month and the economic series to every article and write them as ``enriched.csv``.
 
     ``source`` is a file to enrich in place of the articles table; its dates may also be typed in other forms,
     day first. ``stored_months`` is the month table of an earlier run, which saves parsing the feeds;
-    ``month_only`` leaves the feeds out. The returned frame has the articles' identifying columns and the added ones.
+    ``month_only`` leaves the feeds out, and ``merged_cells`` lays out the spans of their HTML tables. The returned
+    frame has the articles' identifying columns and the added ones.
     """
     folder = output_folder(spark, out_dir, "macro-enrich")
     articles = read_input(spark, data_dir, "news_articles", source)
     enriched, added = with_month(articles, date_column, typed_date if source else article_time), ["month"]
     if not month_only:
-        months = read_months(spark, data_dir, folder, stored_months, currencies)
+        months = read_months(spark, data_dir, folder, stored_months, currencies, merged_cells)
         enriched, added = with_series(enriched, months), months.columns
     _write_enriched(enriched, folder)
     identifying = [name for name in ("article_id", date_column, "url") if name in articles.columns]

@@ -47,7 +47,9 @@ def _current(versions: DataFrame, order: str = BY_AGE) -> DataFrame:
     return versions.groupBy("series", "month").agg(*exprs(f"max_by(value, struct({order})) AS value"))
 
 
-def current_values(documents: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
+def current_values(
+    documents: DataFrame, currencies: Sequence[str] = CURRENCIES, merged_cells: bool = False
+) -> DataFrame:
     """The current ``value`` of every ``series`` and ``month``. An absent or unreadable feed gives no rows."""
 
     def closes() -> DataFrame:
@@ -62,25 +64,32 @@ def current_values(documents: DataFrame, currencies: Sequence[str] = CURRENCIES)
     feeds = concurrently(
         documents.sparkSession,
         lambda: checkpoint(closes()),
-        lambda: checkpoint(_current(page_series(documents))),
+        lambda: checkpoint(_current(page_series(documents, merged_cells=merged_cells))),
         lambda: checkpoint(_current(money_supply(documents).selectExpr("*", "'m2' AS series", "m2 AS value"))),
         lambda: checkpoint(rates()),
     )
     return reduce(DataFrame.unionByName, feeds)
 
 
-def month_table(documents: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
+def month_table(documents: DataFrame, currencies: Sequence[str] = CURRENCIES, merged_cells: bool = False) -> DataFrame:
     """``current_values`` with one row per month and one column per series."""
     names = [name for series in series_by_feed(currencies).values() for name in series]
     columns = (f"max(IF(series = {literal(name)}, value, NULL)) AS {quote(name)}" for name in names)
-    return current_values(documents, currencies).groupBy("month").agg(*exprs(*columns))
+    return current_values(documents, currencies, merged_cells).groupBy("month").agg(*exprs(*columns))
 
 
 def macro_month_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, currencies: Sequence[str] = CURRENCIES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    currencies: Sequence[str] = CURRENCIES,
+    merged_cells: bool = False,
 ) -> DataFrame:
-    """Merge the eleven feeds and store them as ``macro_months.parquet``, which later runs can reuse."""
-    table = month_table(read_documents(spark, data_dir), currencies)
+    """Merge the eleven feeds and store them as ``macro_months.parquet``, which later runs can reuse.
+
+    With ``merged_cells``, HTML tables that have spans are laid out before their columns are chosen.
+    """
+    table = month_table(read_documents(spark, data_dir), currencies, merged_cells)
     return publish(table, output_folder(spark, out_dir, "macro-months"), "macro_months.parquet")
 
 

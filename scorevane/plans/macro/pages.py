@@ -17,7 +17,7 @@ from scorevane.functions.sql import exprs, is_in, once
 from scorevane.functions.text import localized_number, mentions
 from scorevane.plans.macro.documents import of_feeds, read_documents
 from scorevane.sources.charsets import decode_documents
-from scorevane.sources.html_grids import grid_cells, keyword_series
+from scorevane.sources.html_grids import grid_cells, keyword_series, may_have_spans, unmerged_grids
 
 NOT_HTML = ("fx_daily", "index_history", "money_supply")
 
@@ -150,14 +150,24 @@ def table_cells(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_series(documents: DataFrame, kind: type[PageFeed] = PageFeed) -> DataFrame:
-    """One ``value`` per document, ``series`` and ``month`` of the feeds of the given kind, in one scan."""
+def _with_grids(pages: DataFrame, merged_cells: bool) -> DataFrame:
+    kept, is_merged = ("fetched_at", "feed"), may_have_spans("body") if merged_cells else "false"
+    plain = pages.where(f"NOT ({is_merged})").selectExpr("document_id", *kept, f"{once(html_tables('body'))} AS grids")
+    return plain.union(unmerged_grids(pages.where(is_merged), *kept)) if merged_cells else plain
+
+
+def page_series(documents: DataFrame, kind: type[PageFeed] = PageFeed, merged_cells: bool = False) -> DataFrame:
+    """One ``value`` per document, ``series`` and ``month`` of the feeds of the given kind.
+
+    A cell's column is its place in its row. With ``merged_cells``, pages that have spans are laid out on a grid
+    first, and keywords are sought in the joined texts of all header rows.
+    """
     feeds = {name: feed for name, feed in PAGE_FEEDS.items() if isinstance(feed, kind)}
     chosen = " ".join(f"WHEN '{name}' THEN {feed.tables()}" for name, feed in feeds.items())
     picks = " ".join(f"WHEN '{name}' THEN {feed.picks()}" for name, feed in feeds.items())
     page = ("document_id", "fetched_at")
 
-    pages = of_feeds(documents, feeds).selectExpr(*page, "feed", f"{once(html_tables('body'))} AS grids")
+    pages = _with_grids(of_feeds(documents, feeds), merged_cells)
     tables = pages.selectExpr(*page, "feed", f"posexplode(CASE feed {chosen} END) AS (table_no, grid)")
     columns = tables.selectExpr(*page, "table_no", "grid", f"inline(CASE feed {picks} END)")
     rows = columns.selectExpr("* EXCEPT (grid)", "posexplode(slice(grid, 2, size(grid))) AS (row_no, cells)")
@@ -195,17 +205,18 @@ def html_keyword_series(
     return keyword_series(read_html(spark, data_dir, source), date_words, value_words, header_rows)
 
 
-def daily_series_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_series_monthly(spark: SparkSession, data_dir: str, merged_cells: bool = False) -> DataFrame:
     """Each rate and reserve page by month: the mean overnight rate, and the last value of the others."""
-    return page_series(read_documents(spark, data_dir), DailyFeed).selectExpr("document_id", "month", "series", "value")
+    months = page_series(read_documents(spark, data_dir), DailyFeed, merged_cells)
+    return months.selectExpr("document_id", "month", "series", "value")
 
 
-def statistics_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def statistics_monthly(spark: SparkSession, data_dir: str, merged_cells: bool = False) -> DataFrame:
     """The trade, unemployment, income and production series of each statistics page."""
-    return page_series(read_documents(spark, data_dir), StatisticsFeed).drop("fetched_at")
+    return page_series(read_documents(spark, data_dir), StatisticsFeed, merged_cells).drop("fetched_at")
 
 
-def pmi_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def pmi_monthly(spark: SparkSession, data_dir: str, merged_cells: bool = False) -> DataFrame:
     """The manufacturing and services activity indices of each page, side by side per month."""
-    months = page_series(read_documents(spark, data_dir), ActivityFeed).groupBy("document_id", "month")
+    months = page_series(read_documents(spark, data_dir), ActivityFeed, merged_cells).groupBy("document_id", "month")
     return months.agg(*exprs(*(f"max(IF(series = '{s}', value, NULL)) AS {s}" for s in PAGE_FEEDS["pmi"].series)))

@@ -31,14 +31,14 @@ def _areas(heights: list[list[int]], widths: list[list[int]]) -> Iterator[tuple[
             yield top, bottom, first, column - 1
 
 
-def _laid_out(pages: DataFrame, header_rows: int | None) -> DataFrame:
+def _laid_out(pages: DataFrame, header_rows: int | None, *kept: str) -> DataFrame:
     """One row per table: its ``cells`` with their areas, its ``header_rows`` and the ``names`` of its columns."""
 
     @F.arrow_udf(from_arrow_type(_AREAS))
     def place(heights: pa.Array, widths: pa.Array) -> pa.Array:
         return pa.array([list(areas) for areas in map(_areas, heights.to_pylist(), widths.to_pylist())], _AREAS)
 
-    tables = pages.selectExpr("document_id", f"posexplode({html_spanned_tables('body')}) AS (t, grid)")
+    tables = pages.selectExpr("document_id", *kept, f"posexplode({html_spanned_tables('body')}) AS (t, grid)")
     spans = exprs("transform(grid, r -> r.rowspan)", "transform(grid, r -> r.colspan)")
     cells = "zip_with(flatten(grid), areas, (c, a) -> struct(c.text, c.is_header, a.top, a.bottom, a.first, a.last))"
     tables = tables.withColumn("areas", place(*spans)).selectExpr("*", f"{once(cells)} AS cells")
@@ -51,7 +51,7 @@ def _laid_out(pages: DataFrame, header_rows: int | None) -> DataFrame:
     above = "array_join(filter(heads, c -> n BETWEEN c.first AND c.last).text, ' / ')"
     heads = "array(filter(cells, c -> c.top <= header_rows AND c.text != ''))"
     names = f"explode(transform({heads}, heads -> transform(sequence(1, array_max(cells.last)), n -> {above})))"
-    return tables.selectExpr("document_id", "t + 1 AS table_no", "cells", "header_rows", f"{names} AS names")
+    return tables.selectExpr("document_id", *kept, "t + 1 AS table_no", "cells", "header_rows", f"{names} AS names")
 
 
 def _places(tables: DataFrame, *kept: str) -> DataFrame:
@@ -82,6 +82,26 @@ def grid_cells(pages: DataFrame, header_rows: int | None = None) -> DataFrame:
     )
 
 
+def may_have_spans(body: str) -> str:
+    """Whether a page names a span at all. One that doesn't needs no layout."""
+    return rf"({body} RLIKE r'(?i)(?:row|col)span\s*=') IS TRUE"
+
+
+def unmerged_grids(pages: DataFrame, *kept: str) -> DataFrame:
+    """Each page with a table cell: ``document_id``, the ``kept`` columns, and its tables as plain ``grids``.
+
+    They have the form of ``html_tables``, with one header row of the column names of ``grid_cells``. A merged cell's
+    text stands in each of its places, and null in a place that no cell fills. Pages are shuffled once, whole.
+    """
+    places = _places(_laid_out(pages.repartition("document_id"), None, *kept), *kept, "names")
+    texts = F.expr("map_from_entries(collect_list(struct(col_no, text))) AS texts")
+    rows = places.groupBy(*TABLE, *kept, "row_no").agg(texts, F.first("names").alias("names"))
+    row = "struct(row_no, transform(names, (name, place) -> try_element_at(texts, place + 1)) AS cells)"
+    grid = F.expr(f"array(first(names)) || sort_array(collect_list({row})).cells AS grid")
+    grids = F.expr("sort_array(collect_list(struct(table_no, grid))).grid AS grids")
+    return rows.groupBy(*TABLE, *kept).agg(grid).groupBy("document_id", *kept).agg(grids)
+
+
 def keyword_series(
     pages: DataFrame, date_words: Collection[str], value_words: Collection[str], header_rows: int | None = None
 ) -> DataFrame:

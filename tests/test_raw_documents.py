@@ -3,18 +3,22 @@
 import codecs
 import itertools
 import random
-from datetime import date
+from datetime import date, datetime
+from html import escape
 
 import pytest
 
 from scorevane.operators.layout import small_frame
 from scorevane.plans.macro.currency import fx_daily_rates
+from scorevane.plans.macro.enrich import macro_enrich_job
 from scorevane.plans.macro.pages import (
+    PAGE_FEEDS,
     PERIOD_WORDS,
     SERIES_WORDS,
     html_keyword_series,
     html_merged_tables,
     html_table_cells,
+    page_series,
 )
 from scorevane.plans.macro.raw_feeds import parse_raw_feeds, raw_feed_parse_job
 from scorevane.plans.news.collectors import rss_articles
@@ -135,3 +139,32 @@ def test_keyword_series_equal_brute_force(spark, tables):
                 found = ((n, grid[0][what], as_date(row[when]), as_number(row[what])) for n, row in rows)
                 expected += [(page["document_id"], table_no, *row) for row in found if None not in row]
     assert expected and tuples(html_keyword_series(spark, tables)) == sorted(expected)
+
+
+def test_news_is_enriched_from_the_columns_under_a_merged_header(spark, tmp_path):
+    merged = """<table><tr><th rowspan=2>Месяц<th colspan=2>Торговля<tr><th>Импорт<th>Экспорт
+        <tr><td>01.2024<td rowspan=2>1,5<td>2 000<tr><td>02.2024<td>7<tr><td>03.2024<td>3</table>"""
+    plain = "<table><tr><th>Месяц<th>Безработица<tr><td>02.2024<td>2,9</table>"
+    feeds, fetched = [("trade", merged), ("unemployment", plain), ("trade", None)], datetime(2024, 4, 1)
+    pages = [dict(document_id=n, feed=feed, fetched_at=fetched, body=body) for n, (feed, body) in enumerate(feeds)]
+    articles = [{"article_id": month, "date_text": f"15.0{month}.2024"} for month in (1, 2, 3)]
+    data = write_tables(tmp_path, macro_documents=pages, news_articles=articles)
+    enriched = macro_enrich_job(spark, data, merged_cells=True)
+    found = tuples(enriched, "article_id", "trade_import", "trade_export", "unemp_rate")
+    assert found == [(1, 1.5, 2000, None), (2, 1.5, 7, 2.9), (3, 3, None, None)]
+
+
+def test_a_spanning_title_above_every_header_changes_no_series(spark, small, tmp_path):
+    def row(texts: list[str], tag: str) -> str:
+        return "<tr>" + "".join(f"<{tag}>{escape(text)}</{tag}>" for text in texts)
+
+    def titled(head: list[str], *rows: list[str]) -> str:
+        body = "".join(row(texts, "td") for texts in rows)
+        return f"<table><tr><th colspan={len(head)}>Сводка</th>{row(head, 'th')}{body}</table>"
+
+    pages = [page for page in read_rows(small, "macro_documents") if page["feed"] in PAGE_FEEDS]
+    pages = [page | {"body": "".join(titled(*grid) for grid in Tables(page["body"]).grids)} for page in pages]
+    documents = read_input(spark, write_tables(tmp_path, macro_documents=pages), "macro_documents")
+    expected = page_series(read_input(spark, small, "macro_documents"))
+    assert_same(page_series(documents, merged_cells=True), expected)
+    assert page_series(documents).count() < expected.count()
