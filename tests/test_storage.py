@@ -12,7 +12,7 @@ from scorevane.session import session_settings
 from scorevane.sources import files
 from scorevane.sources.formats import format_of, read_table, write_table
 from scorevane.sources.growing_tables import Editions, Revisions
-from scorevane.sources.object_store import read_objects, s3_options, with_content
+from scorevane.sources.object_store import ENTRIES_PER_BATCH, read_objects, s3_options, with_content
 from scorevane.sources.sheets import read_sheets
 from tests.tables import file_states, tuples, workbook, write_tables
 
@@ -134,6 +134,13 @@ def test_every_file_of_a_folder_is_listed_and_fetched_intact(spark, tmp_path):
     assert tuples(runs.logged_prediction_metrics(spark, "", str(store)), "n_rows", "mae") == [(100_000, 1)]
 
 
+def test_a_flat_folder_of_several_batches_is_listed_whole(spark, tmp_path):
+    names = [*map(str, range(ENTRIES_PER_BATCH + 5)), ".of nothing.crc"]
+    for name in (*names, ".7.crc"):
+        (tmp_path / name).touch()
+    assert tuples(read_objects(spark, str(tmp_path)), "object_key") == sorted(zip(names))
+
+
 def test_a_file_that_cannot_be_read_is_named(spark, tmp_path):
     for name in ("params/gone", "metrics/loss"):
         files.write_text(spark, f"{tmp_path}/runs/1/a/{name}", "1 0.5 0")
