@@ -77,8 +77,7 @@ def count_links(documents: DataFrame, tokenizer_a: str, tokenizer_b: str, fan_in
     the texts that have no links. An empty table gives no pairs.
     """
     spark = documents.sparkSession
-    files = [(read_tokenizer(spark, name), name.endswith(".json")) for name in (tokenizer_a, tokenizer_b)]
-    models = share(spark, _Models(files))
+    models = _shared_models(spark, tokenizer_a, tokenizer_b)
 
     def find_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (aligned.pair_counts() for _, aligned in _aligned(batches, models))
@@ -100,6 +99,19 @@ def count_links(documents: DataFrame, tokenizer_a: str, tokenizer_b: str, fan_in
     return LinkCounts(models, index, counts)
 
 
+def links_from_table(pairs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> LinkCounts:
+    """The counts again from rows of ``LinkCounts.table``, which were counted with the same two tokenizers.
+
+    Rows of one pair add up, so the union of the tables of several corpora gives the counts of all together, and a
+    growing corpus needs only its new documents counted. Rows with a null are ignored; an empty table gives no pairs.
+    """
+    keyed = pairs.selectExpr(f"shiftleft(bigint(a_id), {ID_BITS}) + b_id AS pair", "n_links").dropna()
+    keys, totals = (column.to_numpy() for column in keyed.groupBy("pair").sum("n_links").toArrow().columns)
+    index, counts = PerfectHash(keys), np.zeros(len(keys), np.int64)
+    counts[index.slots(keys)] = totals
+    return LinkCounts(_shared_models(pairs.sparkSession, tokenizer_a, tokenizer_b), index, counts)
+
+
 def align_documents(documents: DataFrame, links: LinkCounts) -> DataFrame:
     """Align every row's ``text`` with the tokenizers of ``links``, and rate its links by those counts.
 
@@ -129,6 +141,10 @@ def align_documents(documents: DataFrame, links: LinkCounts) -> DataFrame:
     return map_batches(documents.selectExpr("bigint(doc_id) AS doc_id", "text"), align, ALIGNMENT)
 
 
+def _shared_models(spark: SparkSession, *names: str) -> Broadcast:
+    return share(spark, _Models([(read_tokenizer(spark, name), name.endswith(".json")) for name in names]))
+
+
 def _aligned(batches: Iterator[pa.RecordBatch], models: Broadcast) -> Iterator[tuple[pa.RecordBatch, AlignedTexts]]:
     for batch in text_portions(batches, "text", SHARING_BYTES):
         yield batch, AlignedTexts(batch["text"], *models.value.tokenizers)
