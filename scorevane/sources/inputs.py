@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorevane.functions.tone import TONE_SCORES
 from scorevane.sources.formats import read_table
@@ -49,7 +50,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str, source: str | None
     A workbook may name its sheet and the rows to skip above the header: ``prices.xlsx#01(2024)#6``.
     """
     if part := re.fullmatch(r"(?is)(.+\.xlsx?)#(.+?)(?:#(\d+))?", source or ""):
-        return read_table(spark, part[1], sheet=part[2], skip_rows=int(part[3] or 0))
+        return _with_days(read_table(spark, part[1], sheet=part[2], skip_rows=int(part[3] or 0)))
     if source:
-        return read_table(spark, source)
+        return _with_days(read_table(spark, source))
     return read_table(spark, input_path(data_dir, name), SCHEMAS[name])
+
+
+def _with_days(rows: DataFrame) -> DataFrame:
+    """The study takes ``start_date`` as a day, also where a sheet has the time of day with it."""
+    is_timed = ("start_date", "timestamp_ntz") in rows.dtypes
+    return rows.withColumn("start_date", F.to_date("start_date")) if is_timed else rows

@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from scorevane.functions.sql import exprs, literal, quote
+from scorevane.functions.sql import exprs, literal, once, quote
 from scorevane.functions.text import localized_number
 from scorevane.operators.layout import broadcast_if_small
 from scorevane.sources.workbooks import OLD_FORMAT, Sheet, parse_workbooks, refuse_old_format
+from scorevane.sources.xlsx import MAX_COLUMNS
 
 # What a number without a date format counts from, where a schema asks for a date.
 SERIAL_EPOCH = "TIMESTAMP_NTZ'1899-12-30 00:00:00'"
 # No double has more places after the point.
 _PLAIN_DECIMAL = "'0.' || repeat('#', 340)"
+# One bit for each kind of cell, and the number of their combinations.
+_TEXT, _NUMBER, _DATE, _TIME, _KINDS = 1, 2, 4, 8, 16
 
 
 def shown(cell: str) -> str:
@@ -47,14 +50,18 @@ def cell_headed(name: str) -> str:
     return cell_at(column_headed(name))
 
 
+def sheet_pieces(files: DataFrame, *kept: str) -> DataFrame:
+    """The pieces of parsed files: the ``kept`` columns, ``sheet_no``, ``sheet_name``, ``header`` and ``rows``."""
+    header = f"transform(parsed.head, c -> struct(c.col_no, {shown('c')} AS name)) AS header"
+    return files.selectExpr(*kept, "parsed.sheet_no", "parsed.sheet_name", header, "parsed.rows")
+
+
 def sheet_rows(files: DataFrame, *kept: str) -> DataFrame:
     """The rows of parsed files: the ``kept`` columns, ``sheet_no``, ``sheet_name``, ``header``, ``row_no``, ``cells``.
 
     ``header`` lists ``col_no`` and ``name``. Every piece of a sheet brings it along, so nothing is shuffled.
     """
-    header = f"transform(parsed.head, c -> struct(c.col_no, {shown('c')} AS name)) AS header"
-    pieces = files.selectExpr(*kept, "parsed.sheet_no", "parsed.sheet_name", header, "parsed.rows")
-    return pieces.selectExpr("* EXCEPT (rows)", "inline(rows)")
+    return sheet_pieces(files, *kept).selectExpr("* EXCEPT (rows)", "inline(rows)")
 
 
 def own_columns(rows: DataFrame) -> DataFrame:
@@ -84,13 +91,13 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     return files.selectExpr("xxhash64(path) AS workbook_id", "path AS file_name", "content AS workbook")
 
 
-def _rows_or_fail(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
+def _pieces_or_fail(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
     checked = f"""CASE problem WHEN 'not_a_workbook' THEN raise_error(file_name || ' is not a readable xlsx file')
         WHEN 'old_xls_format' THEN raise_error(file_name || ' {OLD_FORMAT}') ELSE problem IS NULL END"""
-    return sheet_rows(parse_workbooks(read_workbook_files(spark, path), sheet).where(checked), "file_name")
+    return sheet_pieces(parse_workbooks(read_workbook_files(spark, path), sheet).where(checked), "file_name")
 
 
-def _typed_cell(col_no: int, field: StructField) -> str:
+def _typed_cell(col_no: int | str, field: StructField) -> str:
     cell, kind = cell_at(col_no), field.dataType.simpleString()
     value = f"{cell}.cell_number"
     if kind.startswith(("date", "timestamp")):
@@ -110,7 +117,8 @@ def read_sheets(spark: SparkSession, path: str, schema: StructType | str, skip_r
 
     Columns are taken by position, and the first ``skip_rows`` rows of each sheet are left out.
     """
-    rows = _rows_or_fail(spark, path, Sheet(skip_rows=skip_rows, pattern=".*", headed=False))
+    pieces = _pieces_or_fail(spark, path, Sheet(skip_rows=skip_rows, pattern=".*", headed=False))
+    rows = pieces.selectExpr("sheet_name", "inline(rows)")
     return rows.selectExpr("sheet_name AS sheet", "bigint(row_no) AS row_no", *_typed_cells(schema))
 
 
@@ -124,23 +132,60 @@ def read_sheet(
 ) -> DataFrame:
     """One sheet, by name or number, of the workbooks at ``path``: ``row_no`` and a typed column per header.
 
-    Without a ``schema`` the header names the columns, and those of only dates or only numbers get that type.
+    A ``schema`` takes the columns by position. Without one they are those of ``sheet_columns``, found in each file by
+    their headers, wherever they stand; a file that lacks one has nulls there.
     """
-    rows = _rows_or_fail(spark, path, Sheet(sheet, skip_rows))
-    schema = schema or _infer_schema(rows)
-    if not schema:
+    pieces, own = _pieces_or_fail(spark, path, Sheet(sheet, skip_rows)), [*["file_name"] * with_file_name, "row_no"]
+    if schema:
+        return pieces.selectExpr("file_name", "inline(rows)").selectExpr(*own, *_typed_cells(schema))
+    columns = sheet_columns(pieces, "file_name").sort("first_seen").take(MAX_COLUMNS + 1)
+    if not columns:
         raise ValueError(f"Sheet {sheet!r} of {path} is absent or empty.")
-    return rows.selectExpr(*["file_name"] * with_file_name, "row_no", *_typed_cells(schema))
-
-
-def _infer_schema(rows: DataFrame) -> str:
-    typed = f"transform(cells, c -> struct(c.col_no, NULL AS name, {type_of('c')} AS type))"
-    named = "transform(header, h -> struct(h.col_no, h.name, NULL AS type))"
-    columns = rows.selectExpr(f"inline({typed} || {named})").groupBy("col_no")
-    columns = columns.agg(*exprs("min(name)", "IF(min(type) = max(type), min(type), NULL)"))
-    found, fields = {col_no: (name, kind) for col_no, name, kind in columns.collect()}, {"row_no": ""}
-    for col_no in range(1, max(found, default=0) + 1):
-        name, kind = found.get(col_no, (None, None))
-        name = name if name and name.lower() not in fields else f"Unnamed: {col_no - 1}"
-        fields[name.lower()] = f"{quote(name)} { {'number': 'DOUBLE', 'date': 'DATE'}.get(kind, 'STRING') }"
-    return ", ".join(filter(None, fields.values()))
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"The files at {path} have over {MAX_COLUMNS} different headers, so they aren't one table.")
+    keys = literal([column.key for column in columns])
+    places = once(f"transform({keys}, key -> int(array_position(keys, key)))")
+    rows = _with_names(pieces).selectExpr("file_name", "rows", f"{places} AS places")
+    fields = StructType.fromDDL(", ".join(f"{quote(column.name)} {column.type}" for column in columns))
+    typed = (_typed_cell(f"places[{place}]", field) for place, field in enumerate(fields))
+    return rows.selectExpr("file_name", "places", "inline(rows)").selectExpr(*own, *typed)
+
+
+def _with_names(pieces: DataFrame) -> DataFrame:
+    """Add the distinct ``names`` of a piece's columns from the first on, and the ``keys`` that they are matched by."""
+    width = "greatest(array_max(header.col_no), array_max(flatten(rows.cells).col_no))"
+    headed = "get(header.name, int(array_position(header.col_no, place + 1)) - 1)"
+    given = f"transform(array_repeat(0, coalesce({width}, 0)), (zero, place) -> {headed})"
+    is_usable = "array_position(keys, keys[place]) = place + 1 AND keys[place] NOT RLIKE '^(row_no|unnamed: [0-9]+)$'"
+    names = f"transform(given, (name, place) -> IF({is_usable}, name, 'Unnamed: ' || place))"
+    pieces = pieces.selectExpr("*", f"{once(given)} AS given").withColumn("keys", F.transform("given", F.lower))
+    return pieces.selectExpr("*", f"{once(names)} AS names").withColumn("keys", F.transform("names", F.lower))
+
+
+def sheet_columns(pieces: DataFrame, file: str) -> DataFrame:
+    """The columns of one sheet in all files together, from ``sheet_pieces`` whose column ``file`` tells those apart.
+
+    Columns are the same if their headers are, but for case. One without a header, with a repeated one or headed
+    ``row_no`` is called "Unnamed: <place from 0>". Each has a ``name``, its ``key``, the file and place in which it is
+    ``first_seen``, ``n_files``, the ``first_col`` and ``last_col`` in which it stands, and a ``type``: DOUBLE if it
+    holds only numbers, DATE if only dates, TIMESTAMP_NTZ if some of those have a time of day, and else STRING.
+    """
+    kind = f"""CASE WHEN c.cell_text IS NOT NULL THEN {_TEXT} WHEN c.cell_time IS NULL THEN {_NUMBER}
+                    WHEN c.cell_time = date(c.cell_time) THEN {_DATE} ELSE {_TIME} END"""
+    # A piece is reduced to one integer for each column and kind of cell before any row is made of it.
+    filled = f"array_distinct(transform(flatten(rows.cells), c -> c.col_no * {_KINDS} + {kind}))"
+    marks = f"explode({filled} || transform(names, (name, place) -> (place + 1) * {_KINDS})) AS mark"
+    seen = _with_names(pieces).selectExpr(file, "names", marks)
+    seen = seen.selectExpr(file, "mark", f"int(mark DIV {_KINDS}) AS col_no", "names[col_no - 1] AS name")
+    data_type = f"""CASE bit_or(mark % {_KINDS}) WHEN {_NUMBER} THEN 'DOUBLE' WHEN {_DATE} THEN 'DATE'
+        WHEN {_TIME} THEN 'TIMESTAMP_NTZ' WHEN {_DATE | _TIME} THEN 'TIMESTAMP_NTZ' ELSE 'STRING' END"""
+    return seen.groupBy(F.lower("name").alias("key")).agg(
+        *exprs(
+            f"min_by(name, {file}) AS name",
+            f"min(struct({file}, col_no)) AS first_seen",
+            f"count(DISTINCT {file}) AS n_files",
+            "min(col_no) AS first_col",
+            "max(col_no) AS last_col",
+            f"{data_type} AS type",
+        )
+    )

@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import pandas as pd
 import pytest
@@ -63,6 +63,22 @@ def test_a_named_sheet_is_a_typed_table(spark, tmp_path):
     assert tuples(read_input(spark, "", "survey", f"{tmp_path}/book.xlsx#data cleaned#1")) == [(DAY, 1.5, "x")]
 
 
+def test_the_columns_of_several_workbooks_are_matched_by_header(spark, tmp_path):
+    noon = (45336.5, "dd.mm.yyyy hh:mm")
+    (tmp_path / "a.xlsx").write_bytes(survey_book(["start_date", "amount", "note"], [DAY, 1, "x"]))
+    (tmp_path / "b.xlsx").write_bytes(survey_book(["Amount", "a.b `c`", "start_date"], [2, 7, noon, "bare"]))
+    (tmp_path / "c.xlsx").write_bytes(survey_book(["note", "Unnamed: 3", "row_no"], [5, 6, 8]))
+    table = read_sheet(spark, f"{tmp_path}/*.xlsx", sheet="data cleaned").drop("row_no")
+    assert table.columns == ["start_date", "amount", "note", "a.b `c`", "Unnamed: 3", "Unnamed: 1", "Unnamed: 2"]
+    assert {tuple(row) for row in table.collect()} == {
+        (datetime(2024, 2, 14), 1, "x", None, None, None, None),
+        (datetime(2024, 2, 14, 12), 2, None, 7, "bare", None, None),
+        (None, None, "5", None, None, 6, 8),
+    }
+    assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+    assert tuples(read_input(spark, "", "survey", f"{tmp_path}/b.xlsx#data cleaned"), "start_date") == [(DAY,)]
+
+
 def test_workbooks_give_the_feature_table_that_parquet_gives(spark, small, tmp_path):
     def cells(name: str, order: str) -> list[list]:
         rows = sorted(read_rows(small, name), key=lambda row: row.get(order, 0))
