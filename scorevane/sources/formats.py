@@ -55,15 +55,15 @@ def read_table(
 ) -> DataFrame:
     """Read a table. Without a ``schema``, text formats are scanned once more to infer one.
 
-    ``options`` go to Spark's reader; a workbook takes ``sheet`` and ``skip_rows``. CSV files that are large, and
-    too few to occupy the cores, are each shared among many tasks.
+    ``options`` go to Spark's reader; a workbook takes ``sheet`` and ``skip_rows``. CSV files are shared among many
+    tasks if they are large and too few to occupy the cores, or if one holds over twice a core's share of the bytes.
     """
     chosen = format_of(path, file_format)
     if chosen == "excel":
         return read_sheet(spark, path, schema, **options).drop("row_no")
     has_plain_options = options.keys() <= {"inferSchema", "sep"} and is_separator(options.get("sep", ","))
     options = _READ_OPTIONS.get(chosen, {}) | options
-    if chosen == "csv" and has_plain_options and _has_few_large_files(spark, path):
+    if chosen == "csv" and has_plain_options and _would_idle_cores(spark, path):
         try:
             return _read_shared_csv(spark, path, schema, options)
         except MalformedCsv as error:
@@ -71,10 +71,16 @@ def read_table(
     return spark.read.load(path, chosen, schema, **options)
 
 
-def _has_few_large_files(spark: SparkSession, path: str) -> bool:
-    count = files.file_count(spark, path) if files.exists(spark, path) else 0
-    are_few = 0 < count < spark.sparkContext.defaultParallelism
-    return are_few and files.total_bytes(spark, path) > count * usual_split_bytes(spark)
+def _would_idle_cores(spark: SparkSession, path: str) -> bool:
+    """Whether a task for each file would leave cores waiting. Only Spark's reader takes columns from folder names."""
+    split_bytes, cores = usual_split_bytes(spark), spark.sparkContext.defaultParallelism
+    if not files.exists(spark, path) or files.total_bytes(spark, path) <= split_bytes:
+        return False
+    listing = spark.read.load(path, "binaryFile")
+    if listing.drop("path", "modificationTime", "length", "content").columns:
+        return False
+    count, total, largest = listing.selectExpr("count(*)", "sum(length)", "max(length)").fillna(0).first()
+    return count < cores and total > count * split_bytes or largest > max(split_bytes, 2 * total / cores)
 
 
 def _read_shared_csv(spark: SparkSession, path: str, schema: StructType | str | None, options: dict) -> DataFrame:

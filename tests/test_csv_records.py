@@ -58,6 +58,24 @@ def test_a_quote_out_of_place_is_named_by_its_line(spark, tmp_path, bad):
         read_records(spark, f"{tmp_path}/bad.csv", 16)
 
 
+def test_one_large_file_among_many_small_ones_is_shared(spark, tmp_path):
+    rows, small = [(n, f"line\nof {n}") for n in range(3000)], 2 * spark.sparkContext.defaultParallelism
+    (tmp_path / "many.csv").mkdir()
+    for number, own in enumerate([*([row] for row in rows[:small]), rows[small:]]):
+        (tmp_path / f"many.csv/{number}.csv").write_text("".join(printed([("n", "text"), *own], "\n")))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8000", "spark.sql.adaptive.enabled": "false"}):
+        table = read_table(spark, f"{tmp_path}/many.csv")
+        shares = table.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert tuples(table) == rows and max(count for _, count in shares) < len(rows) / 2
+
+
+def test_a_large_partitioned_file_keeps_the_column_in_its_folder_name(spark, tmp_path):
+    (tmp_path / "parted.csv/year=2024").mkdir(parents=True)
+    (tmp_path / "parted.csv/year=2024/one.csv").write_text("".join(printed([["n"], *zip(range(50))], "\n")))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+        assert tuples(read_table(spark, f"{tmp_path}/parted.csv")) == [(n, 2024) for n in range(50)]
+
+
 def test_a_file_with_stray_quotes_is_still_read_as_a_table(spark, tmp_path):
     (tmp_path / "loose.csv").write_text('n,text\n1,a 5" disk\n2,fine\n')
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
