@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorevane.functions.sql import exprs
 from scorevane.plans.news.articles import first_records, with_link
 from scorevane.plans.news.collectors import crawled_records, read_pages
+from scorevane.sources import files
 from scorevane.sources.inputs import read_input
 from scorevane.sources.link_tables import BUCKETS, LinkRevisions, VisitedSet
 from scorevane.workspace import checkpoint, output_folder
@@ -38,18 +39,33 @@ def merge_into(archive: LinkRevisions, links: DataFrame) -> None:
 
 
 def news_archive_merge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = BUCKETS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    buckets: int = BUCKETS,
+    start_from: str | None = None,
 ) -> DataFrame:
     """Merge the news files and then the crawled records into the stored archive, and return it.
 
-    A new archive gets ``buckets``, of which it needs about one per ten million links.
+    A new archive gets ``buckets``, of which it needs about one per ten million links. It first takes the current rows
+    of the archive in the folder ``start_from``, which sheds outdated rows and small files or changes the buckets.
     """
+    if start_from and not files.exists(spark, f"{start_from}/news_archive"):
+        raise FileNotFoundError(f"There is no archive in {start_from}.")
     archive = open_archive(spark, output_folder(spark, out_dir, "news-archive"), buckets)
+    if start_from:
+        merge_into(archive, open_archive(spark, start_from).read())
     merge_into(archive, first_records(read_input(spark, data_dir, "news_articles")).selectExpr("*", "'file' AS origin"))
     merge_into(archive, best_known(crawled_records(read_pages(spark, data_dir))))
     return archive.read()
 
 
+def _existing_set(spark: SparkSession, folder: str) -> VisitedSet:
+    if not VisitedSet.exists(spark, folder):
+        raise FileNotFoundError(f"There is no visited set in {folder}.")
+    return VisitedSet(spark, folder)
+
+
 def visited_links_job(
     spark: SparkSession,
     data_dir: str,
@@ -57,13 +73,18 @@ def visited_links_job(
     source: str | None = None,
     buckets: int = BUCKETS,
     backfill_before: date = date(2024, 10, 1),
+    start_from: str | None = None,
 ) -> DataFrame:
     """Add the links of the news files, or of the file ``source``, to the visited set in ``out_dir``, and return it.
 
-    A new set is first filled with the articles loaded before ``backfill_before``. Each link has the number of the
-    run that added it. ``new_urls`` takes the folder as ``visited_dir``.
+    A new set is first filled with the set in the folder ``start_from``, which merges small files or changes the
+    buckets, or else with the articles loaded before ``backfill_before``. Each link has the number of the run that
+    added it. ``new_urls`` takes the folder as ``visited_dir``.
     """
+    earlier = start_from and _existing_set(spark, start_from)
     visited = VisitedSet(spark, output_folder(spark, out_dir, "visited-links"), buckets)
+    if earlier:
+        visited.take_over(earlier)
     articles = read_input(spark, data_dir, "news_articles", source)
     (runs,) = visited.rows().selectExpr("coalesce(max(run_no), 0)").first()
     if not runs and not source:
@@ -88,8 +109,6 @@ def new_urls(spark: SparkSession, data_dir: str, visited_dir: str | None = None)
         )
     )
     if visited_dir:
-        if not VisitedSet.exists(spark, visited_dir):
-            raise FileNotFoundError(f"There is no visited set in {visited_dir}.")
-        return VisitedSet(spark, visited_dir).unvisited(sighted)
+        return _existing_set(spark, visited_dir).unvisited(sighted)
     known = with_link(read_input(spark, data_dir, "news_articles")).select("url").distinct()
     return sighted.join(known, "url", "left_anti")

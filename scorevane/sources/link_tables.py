@@ -88,3 +88,7 @@ class VisitedSet(LinkTable):
         """Store the links that are new, but for null and empty ones. Adding them again changes nothing."""
         new = self.unvisited(rows.where("url != ''").select("url").distinct())
         self.append(new.selectExpr("url", f"{run_no} AS run_no"))
+
+    def take_over(self, other: "VisitedSet") -> None:
+        """Store the links that only ``other`` has, with their runs. That set stays as it is."""
+        self.append(self.unvisited(other.rows()))
