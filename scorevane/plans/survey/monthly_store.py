@@ -1,4 +1,7 @@
-"""The typed feature store: Parquet by month, in which a refresh rewrites only the months that gained responses."""
+"""The typed feature store: Parquet by month, in which a refresh rewrites only the months that gained responses.
+
+A sync also follows what a refresh doesn't look for: corrected and withdrawn responses, and revised side sources.
+"""
 
 import json
 import logging
@@ -10,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorevane.functions.sql import exprs, is_in, quote
+from scorevane.functions.sql import exprs, is_in, literal, quote
 from scorevane.operators.columns import distinct_names
 from scorevane.operators.layout import small_frame, spread
 from scorevane.plans.survey.features import SIDE_FEATURES, SideSources
@@ -25,8 +28,14 @@ from scorevane.workspace import output_folder
 log = logging.getLogger(__name__)
 
 MONTH = ["year", "month"]
+BACKFILL_BEFORE = date(2024, 12, 16)
 # The key under which a household column's metadata has the name of its indicator.
 INDICATOR = "indicator"
+# Responses that agree in these columns have the same features.
+FEATURE_KEY = [*MONTH, "state", "code"]
+CHANGES = "month DATE, n_added BIGINT, n_withdrawn BIGINT, n_corrected BIGINT, revised_features ARRAY<STRING>"
+# A mean that is computed again may differ by this share of its size, from the order of its terms alone.
+ROUNDING = 1e-12
 
 
 def _among(months: Iterable[date]) -> str:
@@ -83,7 +92,8 @@ class MonthlyStore:
             raise FileNotFoundError(f"There is no feature store in {self.folder}.")
         path = f"{self.folder}/features"
         rows = self.spark.read.schema(schema).parquet(*[path] * files.exists(self.spark, path))
-        return rows.where("true" if months is None else _among(months)).select(*map(quote, schema.names))
+        rows = rows.where("true" if months is None else _among(months))
+        return rows.where(f"NOT ({_among(self._emptied())})").select(*map(quote, schema.names))
 
     def runs(self) -> DataFrame:
         """Each ``month`` that a finished run wrote, with its ``n_rows``."""
@@ -96,7 +106,7 @@ class MonthlyStore:
         untouched. A run is recorded last, so a stopped one is completed by the next under the same number. Returns
         the months written.
         """
-        run_no, responses = self._runs.last_number() + 1, features.accepted(survey).select(*MONTH, "row_id")
+        responses = features.accepted(survey).select(*MONTH, "row_id")
         arrived, stored, _ = concurrently(
             self.spark,
             lambda: _fingerprints(responses),
@@ -105,18 +115,64 @@ class MonthlyStore:
         )
         named = {month.replace(day=1) for month in months}
         due = sorted(named & arrived.keys() if months else self._gaining(responses, arrived, stored))
+        self._write(survey, features, {month: arrived[month][0] for month in due})
+        return due
+
+    def changes(self, survey: DataFrame, features: Features) -> DataFrame:
+        """Each ``month`` in which the store differs from one that is built anew. Nothing is written.
+
+        ``n_added``, ``n_withdrawn`` and ``n_corrected`` count responses by ``row_id``; one that is no longer accepted,
+        or moved to another month, is withdrawn. ``revised_features`` lists the features that the side sources now give
+        otherwise for a state and code with stored and current responses.
+
+        Responses are shuffled, without their features, only in the months whose checksums differ.
+        """
+        current, stored = features.accepted(survey).select(*survey.columns), self.read()
+        now, before, revised = concurrently(
+            self.spark,
+            lambda: _fingerprints(current, survey.columns),
+            lambda: _fingerprints(stored, survey.columns),
+            lambda: _revised_features(stored, features.table(current.dropDuplicates(FEATURE_KEY)), survey.columns),
+        )
+        unequal = _among(month for month in now.keys() | before.keys() if now.get(month) != before.get(month))
+        counts = _changed_responses(stored.select(*survey.columns).where(unequal), current.where(unequal))
+        rows = ((month, *counts.get(month, (0, 0, 0)), revised.get(month, [])) for month in sorted(counts | revised))
+        return small_frame(self.spark, rows, CHANGES)
 
+    def sync(self, survey: DataFrame, features: Features) -> DataFrame:
+        """Write anew the months with any ``changes``, and return those. The store then equals one built in one run.
+
+        A month that lost all its responses is recorded with 0 rows and no longer read; its files are left in place.
+        A stopped sync is completed by the next.
+        """
+        changes = self.changes(survey, features)
+        due = [row.month for row in changes.collect()]
+        arrived, _ = concurrently(
+            self.spark,
+            lambda: _fingerprints(features.accepted(survey.where(_among(due)))),
+            lambda: quarantine_rejected(survey, features.sides.prices, self.folder),
+        )
+        self._write(survey, features, {month: arrived.get(month, [0])[0] for month in due})
+        return changes
+
+    def _write(self, survey: DataFrame, features: Features, due: dict[date, int]) -> None:
+        """Write the months of ``due``, and then record the run with their numbers of rows."""
+        run_no = self._runs.last_number() + 1
         # Sorting before the joins spares the writer a sort of the wide rows.
         narrow = spread(survey.where(_among(due)), *MONTH).sortWithinPartitions(*MONTH)
         table = features.table(narrow).withColumn("run_no", F.lit(run_no))
         self._extend_schema(table.schema)
-        if due:
+        if any(due.values()):
             writer = table.write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(f"{self.folder}/features", "overwrite", MONTH)
-        written = [(run_no, month, arrived[month][0]) for month in due]
+        written = [(run_no, month, n_rows) for month, n_rows in due.items()]
         self._runs.write(small_frame(self.spark, written, self._runs.schema).coalesce(1))
         log.info("Run %d of the feature store wrote the months %s.", run_no, [f"{month:%Y-%m}" for month in due])
-        return due
+
+    def _emptied(self) -> list[date]:
+        """The months that were last recorded without rows."""
+        last = self.runs().coalesce(1).groupBy("month").agg(F.max_by("n_rows", "run_no").alias("n_rows"))
+        return [row.month for row in last.where("n_rows = 0").collect()]
 
     def _gaining(self, responses: DataFrame, arrived: dict, stored: dict) -> set[date]:
         """The months with a response that isn't stored. Ids are joined only where the counts leave that open."""
@@ -139,12 +195,44 @@ class MonthlyStore:
             files.write_text(self.spark, f"{self.folder}/schema.json", extended.json())
 
 
-def _fingerprints(rows: DataFrame) -> dict[date, tuple[int, int]]:
-    """For each month the number of its rows and a checksum of their ids."""
-    months = rows.groupBy(*MONTH).agg(*exprs("count(*)", "bit_xor(xxhash64(row_id))"))
+def _checksum(columns: Sequence[str]) -> str:
+    # The hash skips nulls, so a value could move into an empty neighbour unnoticed.
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in map(quote, columns))})"
+
+
+def _fingerprints(rows: DataFrame, columns: Sequence[str] = ("row_id",)) -> dict[date, tuple[int, int]]:
+    """For each month the number of its rows and a checksum of their ``columns``."""
+    months = rows.groupBy(*MONTH).agg(*exprs("count(*)", f"bit_xor({_checksum(columns)})"))
     return {date(year, month, 1): (count, checksum) for year, month, count, checksum in months.collect()}
 
 
+def _changed_responses(stored: DataFrame, current: DataFrame) -> dict[date, list[int]]:
+    """For each month how many responses were added, withdrawn and corrected."""
+    key, checksum = [*MONTH, "row_id"], _checksum(current.columns)
+    old, new = stored.selectExpr(*key, f"{checksum} AS old"), current.selectExpr(*key, f"{checksum} AS new")
+    counts = exprs("count_if(old IS NULL)", "count_if(new IS NULL)", "count_if(old != new)")
+    months = old.join(new, key, "full").groupBy(*MONTH).agg(*counts)
+    return {date(year, month, 1): numbers for year, month, *numbers in months.collect()}
+
+
+def _revised_features(stored: DataFrame, current: DataFrame, own: Sequence[str]) -> dict[date, list[str]]:
+    """For each month the features that differ under some key. The responses' ``own`` columns aren't features."""
+    stored = stored.unionByName(current.limit(0), allowMissingColumns=True)
+    current = current.unionByName(stored.limit(0), allowMissingColumns=True)
+    names = [name for name in stored.columns if name not in (*own, "run_no")]
+
+    def by_key(rows: DataFrame, side: str) -> DataFrame:
+        values = ", ".join(f"double({quote(name)})" for name in names)
+        distinct = rows.select(*FEATURE_KEY, *map(quote, names)).distinct()
+        return distinct.selectExpr(f"struct({', '.join(FEATURE_KEY)}) AS key", f"array({values}) AS {side}")
+
+    agrees = f"old[n] <=> new[n] OR abs(old[n] - new[n]) <= {ROUNDING} * (1 + least(abs(old[n]), abs(new[n])))"
+    differing = f"explode(filter({literal(names)}, (name, n) -> ({agrees}) IS NOT TRUE)) AS name"
+    revised = by_key(stored, "old").join(by_key(current, "new"), "key").selectExpr("key.*", differing)
+    months = revised.groupBy(*MONTH).agg(F.collect_set("name"))
+    return {date(year, month, 1): sorted(found) for year, month, found in months.collect()}
+
+
 def _summary(rows: DataFrame) -> DataFrame:
     """The stored rows at a fixed width, with the household columns summed."""
     households = [field.name for field in rows.schema if INDICATOR in field.metadata]
@@ -153,12 +241,16 @@ def _summary(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*others, f"{total} AS household_sum", "run_no")
 
 
+def _begun_before(survey: DataFrame, day: date) -> DataFrame:
+    return survey.where(f"(start_date >= {literal(day)}) IS NOT TRUE")
+
+
 def feature_store_refresh_job(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     months: Sequence[date] = (),
-    backfill_before: date = date(2024, 12, 16),
+    backfill_before: date = BACKFILL_BEFORE,
 ) -> DataFrame:
     """Refresh the typed feature store in ``out_dir``: the months that gained responses, or the given ``months``.
 
@@ -169,6 +261,30 @@ def feature_store_refresh_job(
     survey = read_input(spark, data_dir, "survey")
     features = Features.read(spark, data_dir, survey)
     if not months and store.runs().isEmpty():
-        store.refresh(survey.where(f"(start_date >= DATE'{backfill_before}') IS NOT TRUE"), features)
+        store.refresh(_begun_before(survey, backfill_before), features)
     store.refresh(survey, features, months)
     return _summary(store.read())
+
+
+def feature_store_sync_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    dry_run: bool = False,
+    backfill_before: date = BACKFILL_BEFORE,
+) -> DataFrame:
+    """Rewrite the months of the feature store in ``out_dir`` whose responses or side sources have changed.
+
+    The result tells for each such month how many responses were added, withdrawn and corrected, and how many features
+    were revised; their names are logged. A ``dry_run`` only reports, on a store that must exist. Otherwise a new store
+    is first filled as by ``feature_store_refresh_job``.
+    """
+    store = MonthlyStore(spark, output_folder(spark, out_dir, "monthly-features"))
+    survey = read_input(spark, data_dir, "survey")
+    features = Features.read(spark, data_dir, survey)
+    if not dry_run and store.runs().isEmpty():
+        store.refresh(_begun_before(survey, backfill_before), features)
+    changes = store.changes(survey, features) if dry_run else store.sync(survey, features)
+    for row in changes.where("size(revised_features) > 0").collect():
+        log.info("Revised features of %s: %s", f"{row.month:%Y-%m}", row.revised_features)
+    return changes.selectExpr("* EXCEPT (revised_features)", "size(revised_features) AS n_revised_features")

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorevane.plans.survey.households import household_series
-from scorevane.plans.survey.monthly_store import INDICATOR, Features, MonthlyStore, feature_store_refresh_job
+from scorevane.plans.survey.monthly_store import (
+    INDICATOR,
+    Features,
+    MonthlyStore,
+    feature_store_refresh_job,
+    feature_store_sync_job,
+)
 from scorevane.sources.growing_tables import Editions
 from scorevane.sources.inputs import read_input
 from tests.tables import assert_same, file_states, tuples
@@ -74,3 +80,37 @@ def test_a_store_without_accepted_responses_is_empty(spark, survey, features, tm
     store = MonthlyStore(spark, str(tmp_path))
     assert store.refresh(survey.where("nps IS NULL"), features) == []
     assert store.read().count() == 0 and "cpi" in store.read().columns
+
+
+def test_a_sync_follows_corrections_withdrawals_and_revised_sources(spark, small, survey, features, tmp_path):
+    store, accepted = MonthlyStore(spark, str(tmp_path)), features.accepted(survey)
+    store.refresh(survey, features)
+    corrected, moved, spoiled = (row.row_id for row in accepted.where("month = 3").take(3))
+    edits = {
+        "nps": F.expr(f"CASE row_id WHEN {corrected} THEN nps / 2 + 0.01 WHEN {spoiled} THEN NULL ELSE nps END"),
+        "month": F.expr(f"IF(row_id = {moved}, 5, month)"),
+    }
+    edited = survey.where("NOT month <=> 7").withColumns(edits)
+    # September's balance is revised, and all others differ only as a sum in another order would.
+    balance = F.expr("IF(month = 9, -1.5D, household_0 * (1 + 1e-15))")
+    revised = Features(features.sides, features.balances.withColumn("household_0", balance), features.indicators)
+
+    before, july = file_states(tmp_path / "features"), accepted.where("month = 7").count()
+    assert [tuple(row) for row in store.sync(edited, revised).collect()] == [
+        (MARCH, 0, 2, 1, []),
+        (MAY, 1, 0, 0, []),
+        (date(2024, 7, 1), 0, july, 0, []),
+        (date(2024, 9, 1), 0, 0, 0, [features.indicators["household_0"]]),
+    ]
+    synced = file_states(tmp_path / "features")
+    assert {path.parent.name for path, _ in before.items() ^ synced.items()} == {"month=3", "month=5", "month=9"}
+    whole = revised.table(edited)
+    plain = [f"c{place}" for place in range(len(whole.columns))]
+    assert_same(store.read().drop("run_no").toDF(*plain), whole.toDF(*plain))
+    assert store.changes(edited, revised).isEmpty()
+
+    undone = feature_store_sync_job(spark, small, str(tmp_path), dry_run=True)
+    assert [row[1:] for row in tuples(undone)] == [(2, 0, 1, 0), (0, 1, 0, 0), (july, 0, 0, 0), (0, 0, 0, 1)]
+    assert file_states(tmp_path / "features") == synced
+    store.refresh(survey, features)
+    assert store.read([date(2024, 7, 1)]).count() == july
