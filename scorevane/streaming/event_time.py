@@ -2,7 +2,8 @@
 
 Whether a record is timely is decided from the record alone, not by the watermark, so it doesn't depend on batch
 boundaries. If records arrive in ``loaded_at`` order, the watermark then never passes a timely one, and a date in the
-future can't push it ahead. Spark drops what arrives out of order behind the watermark; the batch reports count that.
+future can't push it ahead. Spark drops what arrives out of order behind the watermark; the batch reports count that,
+and ``missed_links`` and ``audit_weeks`` find those records again among the landed ones.
 """
 
 import logging
@@ -12,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorevane.functions.dates import epoch_seconds
-from scorevane.operators.selection import thin_repeats
+from scorevane.functions.sql import exprs, literal
+from scorevane.operators.selection import first_per_key, thin_repeats
 from scorevane.plans.news.articles import COLLECTION_START, dated, with_link
+from scorevane.sources.inputs import SCHEMAS, input_path
+from scorevane.sources.quarantine import report
 from scorevane.streaming import runner
 from scorevane.streaming.replay import read_in_order
 from scorevane.streaming.runner import UNTIL_DRAINED, StreamJob, Trigger
@@ -82,6 +86,43 @@ def start_closed_weeks(
         return _with_set_aside(runner.publish_once(closed, f"{folder}/closed_weeks", trigger), judged, folder, trigger)
 
 
+def missed_links(passed: DataFrame, landed: DataFrame, horizon_days: int = DAYS) -> DataFrame:
+    """The first timely record of each ``landed`` link that never ``passed``, as it arrived behind the watermark."""
+    timely = _judged(with_link(landed), horizon_days).where("problem IS NULL").select(*RECORD)
+    return first_per_key(timely, ["url"], "loaded_at, article_id").join(passed.select("url"), "url", "left_anti")
+
+
+def audit_weeks(
+    published: DataFrame, landed: DataFrame, start: date = COLLECTION_START, wait_days: int = DAYS
+) -> DataFrame:
+    """Set the ``published`` counts of all closed tiles against a recount of the ``landed`` articles.
+
+    Of a source's ``n_articles`` in a tile, ``n_published`` are in its published count, ``n_too_late`` and
+    ``n_dated_ahead`` were set aside, and ``n_missed`` were timely but arrived behind the watermark. A source with only
+    such articles has a row too. Null is a source of its own.
+    """
+    judged = _judged(landed, wait_days).select("article_id", "published_at", "source", "problem")
+    (latest,) = judged.where("problem IS NULL").selectExpr("date(max(published_at))").first()
+    tile = f"date_sub(date(published_at), pmod(datediff(date(published_at), {literal(start)}), {TILE_DAYS}))"
+    recounted = judged.distinct().selectExpr(f"{tile} AS tile_start", "source", "problem", "1L AS landed")
+    closed = recounted.where(f"date_add(tile_start, {TILE_DAYS + wait_days}) <= {literal(latest)}")
+    counts = closed.unionByName(published, allowMissingColumns=True).groupBy("tile_start", "source")
+    counts = counts.agg(
+        *exprs(
+            "count(landed) AS n_articles",
+            "coalesce(sum(n_articles), 0) AS n_published",
+            "count_if(problem = 'too_late') AS n_too_late",
+            "count_if(problem = 'dated_ahead') AS n_dated_ahead",
+        )
+    )
+    return counts.selectExpr("*", "n_articles - n_published - n_too_late - n_dated_ahead AS n_missed")
+
+
+def _landed(spark: SparkSession, path: str) -> DataFrame:
+    """The articles that lie at ``path`` now. A stream that is started afterwards gets them all."""
+    return spark.read.schema(SCHEMAS["news_articles"]).parquet(path)
+
+
 def _set_aside(job: StreamJob) -> DataFrame:
     """The distinct records that a finished job set aside. Their number is logged."""
     records = job.read_rejected().select("url", "article_id", "problem").distinct()
@@ -96,17 +137,22 @@ def stream_fresh_links(
     horizon_days: int = DAYS,
     batch_days: int = 31,
     inbox: str | None = None,
+    audit: bool = False,
 ) -> DataFrame:
     """Stream the articles into a table of fresh links, and tell for each link what passed and what was set aside.
 
     The articles are replayed in ``loaded_at`` order, ``batch_days`` at a time, unless they land in a folder ``inbox``.
+    An ``audit`` reads them all again, and writes the links that only came behind the watermark to ``missed_links``.
     """
     folder = output_folder(spark, out_dir, "stream-fresh-links")
+    landed = _landed(spark, inbox or input_path(data_dir, "news_articles")) if audit else None
     articles = read_in_order(spark, data_dir, "news_articles", folder, "loaded_at", batch_days, inbox)
     job = start_fresh_links(articles, folder, horizon_days)
     # A link passes at most once per horizon, so its list is short, and later passes were published later.
     in_order = "sort_array(collect_list(struct(published_at, article_id))).article_id AS passed_ids"
     passed = job.result().groupBy("url").agg(F.expr(in_order))
+    if audit:
+        report(missed_links(passed, landed, horizon_days), folder, "missed links")
     return passed.join(_set_aside(job).groupBy("url").count(), "url", "full").selectExpr(
         "url", "coalesce(passed_ids, array()) AS passed_ids", "coalesce(count, 0) AS n_set_aside"
     )
@@ -131,3 +177,21 @@ def stream_closed_weeks(
     weeks = job.result()
     _set_aside(job)
     return weeks
+
+
+def closed_weeks_audit(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: date = COLLECTION_START,
+    wait_days: int = DAYS,
+    batch_days: int = 92,
+    inbox: str | None = None,
+) -> DataFrame:
+    """Tell for each closed week and source how many articles its published count lacks, and why.
+
+    The options are those of ``stream_closed_weeks``, which first catches up in ``out_dir``.
+    """
+    landed = _landed(spark, inbox or input_path(data_dir, "news_articles"))
+    published = stream_closed_weeks(spark, data_dir, out_dir, start, wait_days, batch_days, inbox)
+    return audit_weeks(published, landed, start, wait_days)

@@ -10,7 +10,12 @@ import pytest
 
 from scorevane.sources.inputs import SCHEMAS
 from scorevane.streaming import replay, runner
-from scorevane.streaming.event_time import start_closed_weeks, start_fresh_links, stream_fresh_links
+from scorevane.streaming.event_time import (
+    audit_weeks,
+    start_closed_weeks,
+    start_fresh_links,
+    stream_fresh_links,
+)
 from tests.tables import by_plain_sql, file_states, input_rows, read_rows, tuples
 
 # The clocks of the tests' session change within the days that follow.
@@ -41,7 +46,7 @@ def deliver(spark, tmp_path):
     return run
 
 
-def test_links_are_forgotten_after_two_horizons_across_restarts(deliver):
+def test_links_are_forgotten_after_two_horizons_across_restarts(spark, deliver, tmp_path):
     untimely = [article(4, "c", 0, delay=14), article(5, "c", 900, delay=-900), article(6, "", 0), article(7, None, 0)]
     job = deliver(start_fresh_links, *[article(1, "a", 0)] * 2, article(2, "b", 1), article(3, "d", 0), *untimely)
     assert job.state_reports()[-1].remembered == 3
@@ -54,9 +59,11 @@ def test_links_are_forgotten_after_two_horizons_across_restarts(deliver):
     job = deliver(start_fresh_links, article(11, "a", 15, delay=13.5), article(12, "b", 28.5), article(13, "e", 2))
     assert tuples(job.read(), "url", "article_id") == [("a", 1), ("a", 11), ("b", 2), ("d", 3)]
     assert sum(report.behind_watermark for report in job.state_reports()) == 1
+    stream_fresh_links(spark, "", str(tmp_path), inbox=f"{tmp_path}/inbox", audit=True)
+    assert tuples(spark.read.parquet(f"{tmp_path}/missed_links.parquet"), "url", "article_id") == [("e", 13)]
 
 
-def test_a_week_is_written_once_when_its_wait_is_over(deliver, tmp_path):
+def test_a_week_is_written_once_when_its_wait_is_over(spark, deliver, tmp_path):
     start, second = partial(start_closed_weeks, start=date(2024, 3, 11), wait_days=3), 1 / 86_400
     week = [*[article(1, "a", 0)] * 2, article(2, None, 3), article(3, "a", 1, delay=3), article(4, "a", 99, delay=-93)]
     almost = article(5, "b", 10 - 2 * second)
@@ -79,6 +86,17 @@ def test_a_week_is_written_once_when_its_wait_is_over(deliver, tmp_path):
     assert tuples(job.read_rejected(), "article_id") == [(3,), (4,)]
     assert written.items() <= file_states(tmp_path / "closed_weeks").items()
 
+    # Of the five articles of "a" in the first whole week, two were set aside and one landed after it had closed.
+    job = deliver(start, article(10, "a", 2, delay=-1))
+    landed = spark.read.parquet(f"{tmp_path}/inbox")
+    assert tuples(audit_weeks(job.read(), landed, date(2024, 3, 11), 3)) == [
+        (date(2024, 2, 26), "a", 1, 1, 0, 0, 0),
+        (START.date(), None, 1, 1, 0, 0, 0),
+        (START.date(), "a", 5, 2, 1, 1, 1),
+        (date(2024, 3, 11), "b", 2, 2, 0, 0, 0),
+    ]
+    assert tuples(audit_weeks(job.read().limit(0), landed.limit(0))) == []
+
 
 def test_fresh_links_equal_a_replay_by_hand(spark, tables, rough):
     published = {row["article_id"]: row["published_at"] for row in by_plain_sql(tables, "article_dates").to_pylist()}
