@@ -11,7 +11,7 @@ from scorevane.functions.dates import typed_date
 from scorevane.operators.layout import small_frame
 from scorevane.plans.macro.enrich import macro_enrich_job, uploaded_file_enrich_job
 from scorevane.plans.survey.households import header_date
-from scorevane.plans.survey.uploads import workbook_feature_job, workbook_sheet_table
+from scorevane.plans.survey.uploads import workbook_column_report, workbook_feature_job, workbook_sheet_table
 from scorevane.sources.inputs import read_input
 from scorevane.sources.sheets import read_sheet
 from tests.brute_force.workbooks import month_of, survey_cells
@@ -159,3 +159,19 @@ def test_uploads_get_the_series_of_their_own_month(spark, tmp_path):
     options = {"source": f"{tmp_path}/own.csv", "date_column": "day", "stored_months": months}
     assert tuples(uploaded_file_enrich_job(spark, "", month_first=True, **options)) == [("02/03/2024", february, 5)]
     assert tuples(macro_enrich_job(spark, "", **options), "month") == [(date(2024, 3, 1),)]
+
+
+def test_the_column_report_equals_a_count_by_hand(spark, medium):
+    places, kinds = defaultdict(list), defaultdict(set)
+    for cells in filter(None, (survey_cells(file["workbook"]) for file in read_rows(medium, "survey_workbooks"))):
+        keys = []
+        for place in range(max(column for _, column in cells)):
+            header = cells.get((1, place + 1), "").lower()
+            keys.append(header if header and header not in keys else f"unnamed: {place}")
+            places[keys[-1]].append(place + 1)
+        for (row, column), value in cells.items():
+            kinds[keys[column - 1]] |= {type(value)} if row > 1 else set()
+    types = {(float,): "double", (date,): "date"}
+    expected = [(key, len(own), min(own), max(own), types.get((*kinds[key],), "string")) for key, own in places.items()]
+    columns = "lower(column_name)", "n_files", "first_col", "last_col", "replace(column_type, 'timestamp_ntz', 'date')"
+    assert tuples(workbook_column_report(spark, medium), *columns) == sorted(expected)
