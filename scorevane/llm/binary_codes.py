@@ -96,9 +96,10 @@ class Cell:
         self.table, self.radius, self.shares, self.buckets = table, radius, shape.shares(radius), 1 << shape.bucket_bits
         self.prefix, own = int(codes[0, table]) // self.buckets, codes[:, table] % self.buckets
         self.rows = np.argsort(own, kind="stable")
-        self.substrings = np.ascontiguousarray(codes[self.rows].T)
+        self.substrings = np.ascontiguousarray(codes[self.rows].T, np.uint32)
         self.sizes = np.bincount(own, minlength=self.buckets)
-        self.starts = bounds_of(self.sizes)
+        self.starts, self.is_filled = bounds_of(self.sizes), self.sizes > 0
+        self.earlier_shares = self.shares[:table, None].astype(np.uint8)
         flipped = np.bitwise_count(np.arange(self.buckets))
         self.flips = [np.flatnonzero(flipped <= allowance) for allowance in range(self.shares[table] + 1)]
 
@@ -106,7 +107,8 @@ class Cell:
         """The rows within the radius of a visiting ``code`` that no earlier table gives, and the entries looked at."""
         prefix, bucket = divmod(int(code[self.table]), self.buckets)
         buckets = bucket ^ self.flips[self.shares[self.table] - (prefix ^ self.prefix).bit_count()]
-        met = expand(self.starts[buckets], self.sizes[buckets])
-        differences = np.bitwise_count(self.substrings.take(met, axis=1) ^ code[:, None])
-        is_new = (differences[: self.table] > self.shares[: self.table, None]).all(axis=0)
+        buckets = buckets.compress(self.is_filled.take(buckets))
+        met = expand(self.starts.take(buckets), self.sizes.take(buckets))
+        differences = np.bitwise_count(self.substrings.take(met, axis=1) ^ code.astype(np.uint32)[:, None])
+        is_new = (differences[: self.table] > self.earlier_shares).all(axis=0)
         return self.rows[met.compress(is_new & (differences.sum(axis=0, dtype=np.int16) <= self.radius))], len(met)

@@ -7,7 +7,7 @@ The radius is the least that reaches the wanted recall against a brute-force sea
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 RESULT = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE"
 CELL = ["table", "prefix"]
+# The queries whose candidates are scored in one matrix product.
+RERANK_QUERIES = 128
 VISITS = pa.schema(
     dict.fromkeys(("query_id", "entries", "reranked"), pa.int64())
     | {"vec_id": pa.list_(pa.int64()), "score": pa.list_(pa.float64())}
@@ -191,12 +193,31 @@ def _visits(
 def _search(part: pa.Table, block: pa.Table, shape: CodeShape, radius: int, neighbours: int) -> pa.Table:
     if not (len(part) and len(block)):
         return VISITS.empty_table()
-    (ids, matrix), visits = _arrays(part), []
+    (ids, matrix), (query_ids, queries), codes, visits = _arrays(part), _arrays(block), matrix_of(block["code"]), []
     cell = Cell(matrix_of(part["code"]), part["table"][0].as_py(), shape, radius)
-    for query_id, query, code in zip(*_arrays(block), matrix_of(block["code"])):
-        rows, entries = cell.probe(code)
-        rows = rows[ids[rows] != query_id]
-        scores = np.einsum("ij,j->i", matrix.take(rows, axis=0), query)
-        best = _top(scores, ids[rows], neighbours)
-        visits.append((query_id, entries, len(rows), ids[rows[best]], scores[best]))
+    for some in (slice(first, first + RERANK_QUERIES) for first in range(0, len(block), RERANK_QUERIES)):
+        found, entries = zip(*map(cell.probe, codes[some]))
+        # One more than wanted, as a query may have found itself.
+        shortlists = _shortlists(matrix, queries[some], found, neighbours + 1)
+        for query_id, query, rows, *work in zip(query_ids[some], queries[some], shortlists, entries, map(len, found)):
+            rows = rows[ids[rows] != query_id]
+            scores = np.einsum("ij,j->i", matrix.take(rows, axis=0), query)
+            best = _top(scores, ids[rows], neighbours)
+            visits.append((query_id, *work, ids[rows[best]], scores[best]))
     return pa.table(record_batch(list(zip(*visits)), VISITS))
+
+
+def _shortlists(matrix: np.ndarray, queries: np.ndarray, found: Sequence, count: int) -> Iterator[np.ndarray]:
+    """For each query those of its ``found`` rows that may be among its ``count`` best.
+
+    One matrix product scores them far faster than a product per query, but how it rounds depends on a row's place. So
+    all rows stay that come within that error of the best, and equal vectors can still get equal scores.
+    """
+    is_found = np.zeros(len(matrix), bool)
+    is_found[np.concatenate(found)] = True
+    candidates, column = matrix[is_found], np.cumsum(is_found) - 1
+    largest = max(candidates.max(initial=0), -candidates.min(initial=0))
+    errors = 4 * matrix.shape[1] * np.finfo(np.float64).eps * largest * np.abs(queries).sum(axis=1)
+    for rows, scores, error in zip(found, queries @ candidates.T, errors):
+        scores = scores.take(column.take(rows))
+        yield rows.compress(scores >= np.partition(scores, -count)[-count] - error) if len(rows) > count else rows
