@@ -30,7 +30,9 @@ def fit_by_context(
     contexts = broadcast_if_small(contexts.selectExpr("*", "monotonically_increasing_id() AS context_no"))
     rows = spread(responses, "row_id").join(contexts, "context").select("context_no", "row_id", "nps")
     rows = with_split(checkpoint(rows), split_seed)
-    forest = Forest.fit(rows.where("split = 'train'").join(contexts, "context_no"), inputs, settings)
+    train = rows.where("split = 'train'")
+    counted = train.groupBy("context_no", "nps").count().withColumnRenamed("count", "n")
+    forest = Forest.fit(train.join(contexts, "context_no"), inputs, settings, counted.join(contexts, "context_no"))
     predictions = broadcast_if_small(forest.score(contexts).select("context_no", "prediction"))
     return forest, report_test(rows.where("split = 'test'").join(predictions, "context_no"))
 
