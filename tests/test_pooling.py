@@ -49,7 +49,8 @@ def test_trees_differ_as_samples_of_the_rows_and_not_of_the_cells_do(rows, monke
     assert means.mean() == pytest.approx(-0.25, abs=0.01)
 
 
-def test_a_fine_feature_is_binned_alike_in_any_layout(rows):
+def test_a_fine_feature_is_binned_alike_in_any_layout(rows, monkeypatch):
+    monkeypatch.setattr("scorevane.models.pooling.PARTITION_VALUES", 12)
     fine = rows.selectExpr("row_id", "sin(row_id) AS x", "IF(x > 0, 5, 0) + pmod(hash(row_id), 3) AS nps")
     layouts = fine, fine.repartition(3)
     first, second = (Forest.fit(own, ForestInputs(["x"]), ForestSettings(1, 3)) for own in layouts)
@@ -61,3 +62,12 @@ def test_rows_that_share_few_cells_are_fitted_as_they_are(rows):
     varied = rows.selectExpr("*", "sin(row_id) AS x")
     with pytest.raises(pytest.fail.Exception, match="row by row"):
         Forest.fit(varied, ForestInputs([*"abcx"]))
+
+
+def test_the_study_of_a_large_table(spark, rows, tmp_path):
+    path = f"{tmp_path}/features.csv"
+    rows.write.csv(path, header=True, compression="gzip")
+    study = engineered.feature_study_job(spark, "nowhere", source=path, trees=2, max_depth=2).collect()
+    by_b = 4 / 7 * 2**2 * 6 / 11 * 5 / 11 / rows.selectExpr("var_pop(nps)").first()[0]
+    shares = {row.feature: row.importance for row in study}
+    assert shares == pytest.approx({"a": 1 - by_b, "b": by_b, "c": 0}, abs=0.01)
