@@ -71,3 +71,8 @@ def test_the_study_of_a_large_table(spark, rows, tmp_path):
     by_b = 4 / 7 * 2**2 * 6 / 11 * 5 / 11 / rows.selectExpr("var_pop(nps)").first()[0]
     shares = {row.feature: row.importance for row in study}
     assert shares == pytest.approx({"a": 1 - by_b, "b": by_b, "c": 0}, abs=0.01)
+
+
+def test_the_weather_experiment_on_a_large_survey(spark, medium, tmp_path):
+    (result,) = experiments.weather_experiment_job(spark, medium, str(tmp_path), trees=4).collect()
+    assert result.r2 >= 0.03
