@@ -76,3 +76,16 @@ def test_the_study_of_a_large_table(spark, rows, tmp_path):
 def test_the_weather_experiment_on_a_large_survey(spark, medium, tmp_path):
     (result,) = experiments.weather_experiment_job(spark, medium, str(tmp_path), trees=4).collect()
     assert result.r2 >= 0.03
+
+
+@pytest.fixture(scope="module")
+def saved(spark, rows, tmp_path_factory):
+    """A folder with the modelling table and its forest, and the test predictions."""
+    folder = str(tmp_path_factory.mktemp("pooled"))
+    rows.write.parquet(f"{folder}/feature_rows.parquet")
+    return folder, forest.forest_train_job(spark, folder, f"{folder}/model", trees=2, max_depth=2)
+
+
+def test_batch_scoring_needs_no_bins(spark, saved):
+    scored = forest.forest_batch_scoring(spark, saved[0], model_dir=f"{saved[0]}/model")
+    assert scored.where("prediction = nps").count() == 6000
