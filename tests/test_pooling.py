@@ -89,3 +89,9 @@ def saved(spark, rows, tmp_path_factory):
 def test_batch_scoring_needs_no_bins(spark, saved):
     scored = forest.forest_batch_scoring(spark, saved[0], model_dir=f"{saved[0]}/model")
     assert scored.where("prediction = nps").count() == 6000
+
+
+def test_importances_of_a_large_table(spark, saved):
+    ranking = forest.forest_importance_job(spark, saved[0], trees=2, max_depth=2).sort("rank").collect()
+    assert [row.feature for row in ranking] == [*"abc"] and ranking[0].test_r2 == 1
+    assert sum(row.importance for row in ranking[:2]) == pytest.approx(1)
