@@ -95,3 +95,8 @@ def test_importances_of_a_large_table(spark, saved):
     ranking = forest.forest_importance_job(spark, saved[0], trees=2, max_depth=2).sort("rank").collect()
     assert [row.feature for row in ranking] == [*"abc"] and ranking[0].test_r2 == 1
     assert sum(row.importance for row in ranking[:2]) == pytest.approx(1)
+
+
+def test_evaluation_counts_rows_and_not_cells(spark, saved):
+    metrics = forest.model_evaluation_job(spark, saved[0], model_dir=f"{saved[0]}/model").collect()
+    assert {(row.split, row.n_rows, row.rmse) for row in metrics} == {("train", 4800, 0), ("test", 1200, 0)}
