@@ -30,12 +30,13 @@ def write_back(rows: DataFrame, months: DataFrame, folder: str) -> str:
     records = rows.join(broadcast_if_small(months), "month", "left")
     records = records.selectExpr("workbook_id", "row_no", f"{csv_record(f'own_values || {series}')} AS line")
     names = csv_record(f"own_names || {literal(months.columns)}")
-    headers = rows.select("workbook_id", "own_names").distinct().selectExpr("workbook_id", "0", names)
+    headers = checkpoint(rows.select("workbook_id", "own_names").distinct()).selectExpr("workbook_id", "0", names)
     # A sheet has at most 1,048,576 rows, which bounds what one task writes.
     lines = records.union(headers).repartition("workbook_id").sortWithinPartitions("workbook_id", "row_no")
     writer = lines.drop("row_no").write.mode("overwrite").option("maxRecordsPerFile", 0)
     writer.partitionBy("workbook_id").text(path, "none", "\r\n")
-    files.rename_parts(rows.sparkSession, path, lambda task: "enriched.csv", depth=1)
+    folders = headers.selectExpr("'workbook_id=' || coalesce(string(workbook_id), '__HIVE_DEFAULT_PARTITION__')")
+    files.name_single_parts(folders, path, "enriched.csv")
     return path
 
 
