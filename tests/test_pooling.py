@@ -105,3 +105,9 @@ def test_evaluation_counts_rows_and_not_cells(spark, saved):
 def test_stream_scoring_needs_no_bins(spark, rows, saved):
     scored = stream_forest_scoring(spark, saved[0], model_dir=f"{saved[0]}/model", batches=2)
     assert scored.join(rows, "row_id").where("prediction = nps").count() == 6000
+
+
+def test_training_saves_an_ordinary_forest(spark, saved):
+    model = Forest.load(spark, f"{saved[0]}/model")
+    assert (model.model.getNumTrees, model.n_train, model.model.predict(Vectors.dense(3, 1.25, 0))) == (2, 4800, 2)
+    assert saved[1].where("prediction = nps").count() == 1200
