@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorevane.functions.dates import MONTH_START, VALID_MONTH
 from scorevane.functions.sql import exprs, is_in, literal, nan_to_null
-from scorevane.operators.layout import broadcast_if_small, spread
+from scorevane.operators.layout import broadcast_if_small, share_by_rows, spread
 from scorevane.plans.survey.scores import REGION_MONTH, SCORED
 from scorevane.plans.weather.codes import DESCRIPTIONS, DISRUPTIVE_CODES, RAIN_CODES, STORM_CODES
 from scorevane.plans.weather.days import MEASURES, PLACE, current_days, parse_responses
@@ -18,6 +18,9 @@ from scorevane.sources.quarantine import usable
 
 log = logging.getLogger(__name__)
 
+# A task's share of the responses that are expanded to days.
+EXPANDED_PER_TASK = 500_000
+
 WEATHER_KIND = f"""CASE
     WHEN weathercode IS NULL THEN 'unknown'
     WHEN {is_in('weathercode', STORM_CODES)} THEN 'storm'
@@ -68,11 +71,14 @@ def survey_daily_weather_job(spark: SparkSession, data_dir: str, out_dir: str |
     The result is thirty times the survey, so it is stored only if ``out_dir`` is given.
     """
     days = region_days(read_input(spark, data_dir, "weather_responses"), read_places(spark, data_dir))
-    days = broadcast_if_small(days.selectExpr("state", "year(day) AS year", "month(day) AS month", "day", *MEASURES))
-    survey = read_input(spark, data_dir, "survey")
-    left_out = survey.join(days.selectExpr(*REGION_MONTH), REGION_MONTH, "left_anti").count()
+    months = days.groupBy(*exprs("state", "year(day) AS year", "month(day) AS month"))
+    months = broadcast_if_small(months.agg(F.sort_array(F.collect_list(F.struct("day", *MEASURES))).alias("days")))
+    survey = read_input(spark, data_dir, "survey").select("row_id", *REGION_MONTH, "nps")
+    left_out = survey.join(months.select(*REGION_MONTH), REGION_MONTH, "left_anti").count()
     log.info("%d responses could not be expanded: a bad month, an unknown region or no weather", left_out)
-    expanded = spread(survey, "row_id").where(VALID_MONTH).join(days, REGION_MONTH)
+    # Neighbours share their month's weather, which makes it quicker to look up and to encode.
+    placed = share_by_rows(survey.where(VALID_MONTH), "row_id", survey.count() - left_out, EXPANDED_PER_TASK)
+    expanded = placed.sortWithinPartitions(*REGION_MONTH).join(months, REGION_MONTH).selectExpr("*", "inline(days)")
     expanded = expanded.selectExpr("row_id", "day", *REGION_MONTH, f"{nan_to_null('nps')} AS nps", *MEASURES)
     return publish(expanded, out_dir, "daily_weather.parquet") if out_dir else expanded
 
