@@ -61,12 +61,16 @@ def pearson(pairs: DataFrame, groups: Sequence[str], *aggregates: str) -> DataFr
     return centred.groupBy(*groups).agg(*exprs(defined, *aggregates))
 
 
-def pearson_with_target(frame: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+def pearson_with_target(frame: DataFrame, features: Sequence[str], target: str, n: str | None = None) -> DataFrame:
     """``n`` and ``pearson`` per ``feature_no``, over the rows where that feature is present.
 
     Spark's moments are updated around running means, so a large offset costs no precision. Features for
-    which either side is constant are left out.
+    which either side is constant are left out. With ``n``, each row stands for as many equal ones as that column says.
     """
+    if n:
+        pairs = melt(frame, features, f"double({quote(target)}) AS y", f"{quote(n)} AS n")
+        found = pearson(pairs.withColumnRenamed("value", "x"), ["feature_no"], "sum(n) AS n")
+        return found.where("pearson IS NOT NULL").select("feature_no", "n", "pearson")
     moments = melt(frame, features, f"double({quote(target)}) AS y").groupBy("feature_no")
     moments = moments.agg(
         *exprs(
