@@ -15,7 +15,7 @@ from scorevane.plans.training.forest import report_test
 from scorevane.plans.weather.regions import read_weather_by_month
 from scorevane.plans.weather.windows import WEATHER_FEATURES
 from scorevane.sources.inputs import read_input
-from scorevane.workspace import checkpoint, output_folder
+from scorevane.workspace import checkpoint, output_folder, stored
 
 EXAMPLE_ROWS = 5
 
@@ -29,9 +29,9 @@ def fit_by_context(
     """
     contexts = broadcast_if_small(contexts.selectExpr("*", "monotonically_increasing_id() AS context_no"))
     rows = spread(responses, "row_id").join(contexts, "context").select("context_no", "row_id", "nps")
-    rows = with_split(checkpoint(rows), split_seed)
+    rows = with_split(stored(rows), split_seed)
     train = rows.where("split = 'train'")
-    counted = train.groupBy("context_no", "nps").count().withColumnRenamed("count", "n")
+    counted = stored(train.groupBy("context_no", "nps").count().withColumnRenamed("count", "n"))
     forest = Forest.fit(train.join(contexts, "context_no"), inputs, settings, counted.join(contexts, "context_no"))
     predictions = broadcast_if_small(forest.score(contexts).select("context_no", "prediction"))
     return forest, report_test(rows.where("split = 'test'").join(predictions, "context_no"))
