@@ -56,4 +56,5 @@ def stream_forest_scoring(
     """Stream the modelling file through the saved forest, and return the stored predictions."""
     folder = output_folder(spark, out_dir, "stream-forest-scoring")
     forest = saved_forest(spark, data_dir, model_dir)
-    return start_scoring(read_stream(spark, data_dir, "feature_rows", folder, batches), forest, folder).result()
+    rows = read_stream(spark, data_dir, "feature_rows", folder, batches, spread_by="row_id")
+    return start_scoring(rows, forest, folder).result()
