@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from scorevane.models.forest import Forest, ForestInputs, ForestSettings
 from scorevane.operators.columns import columns_with_gaps
 from scorevane.plans.training import forest
+from scorevane.plans.training.split import read_sets, split_job
 from scorevane.session import session_settings
 from scorevane.sources.inputs import read_input
+from tests.tables import assert_same, tuples
 
 # The JVM interprets a method of more bytes.
 COMPILED_BYTES = 8000
@@ -43,3 +47,24 @@ def test_importances_are_tested_without_interpreted_code(spark, wide, monkeypatc
     ((scored, limit),) = seen
     assert "lambdafunction" not in scored._jdf.queryExecution().executedPlan().toString()
     assert limit < COMPILED_BYTES and method_limit(spark) == usual
+
+
+@pytest.mark.parametrize(("share", "sizes"), [(0.2, [("test", 40), ("train", 160)]), (0, [("train", 200)])])
+def test_both_sets_are_stored_whole_by_compiled_code_and_unsorted(spark, wide, tmp_path, monkeypatch, share, sizes):
+    model = Forest.fit(read_input(spark, wide, "feature_rows"), ForestInputs(["x1"]), ForestSettings(2, 1))
+    model.save(spark, f"{tmp_path}/model")
+    limits = []
+
+    def noted(write):
+        return lambda *given, **options: limits.append(method_limit(spark)) or write(*given, **options)
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, noted(getattr(DataFrameWriter, name)))
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *given: pytest.fail("sorted before writing"))
+    split_job(spark, wide, f"{tmp_path}/sets", test_share=share)
+    metrics = forest.model_evaluation_job(spark, wide, f"{tmp_path}/log", f"{tmp_path}/sets", f"{tmp_path}/model")
+    assert tuples(metrics.where("rmse = 0"), "split", "n_rows") == sizes
+    assert len(limits) == 4 and max(limits) < COMPILED_BYTES
+    (data,) = tmp_path.glob("log/runs/*/*/artifacts/data")
+    expected = model.score(read_sets(spark, f"{tmp_path}/sets"))
+    assert_same(spark.read.parquet(str(data)).select(expected.columns), expected, tolerance=0)
