feature_store_refresh_job: write the months without sorting wide rows

Symptom: Each task that writes the store held all its rows with all their features in memory, so larger splits spill to disk.
Evidence: The optimizer drops the sort under the joins, and the writer then sorts the wide rows: 470 and 386 MB in one task of the two writes, on 4 million responses.
Fix: A task keeps one file open per month, and those files share one row group's memory. A run over more than 24 months first deals the narrow responses into bounded ranges. feature_store_sync_job writes the same way.
Effect: at 1 GB of input CPU 969 -> 1029 s, shuffle 0.01 -> 0.01 GB, spill 2.03 -> 0.00 GB, read 2.02 -> 2.03 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 1745 -> 109 MB; at 6 GB of input CPU 3885 -> 3615 s, shuffle 0.02 -> 0.02 GB, spill 16.31 -> 0.00 GB, read 12.10 -> 12.13 GB, longest task 57 -> 53 s, peak JVM execution memory of a task 1242 -> 201 MB; with hot keys, at 1 GB of input CPU 1008 -> 920 s, shuffle 0.01 -> 0.01 GB, spill 2.03 -> 0.00 GB, read 2.02 -> 2.03 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 1745 -> 109 MB.

@@ -5,6 +5,7 @@ A sync also follows what a refresh doesn't look for: corrected and withdrawn res
 
 import json
 import logging
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -19,7 +20,7 @@ from scorevane.operators.layout import small_frame, spread
 from scorevane.plans.survey.features import SIDE_FEATURES, SideSources
 from scorevane.plans.survey.households import household_series, households_by_month
 from scorevane.plans.survey.validation import accepted, quarantine_rejected, with_verdict
-from scorevane.session import concurrently
+from scorevane.session import concurrently, session_settings
 from scorevane.sources import files
 from scorevane.sources.growing_tables import Editions
 from scorevane.sources.inputs import read_input
@@ -36,6 +37,11 @@ FEATURE_KEY = [*MONTH, "state", "code"]
 CHANGES = "month DATE, n_added BIGINT, n_withdrawn BIGINT, n_corrected BIGINT, revised_features ARRAY<STRING>"
 # A mean that is computed again may differ by this share of its size, from the order of its terms alone.
 ROUNDING = 1e-12
+# The months that a task writes side by side, and the bytes that their files buffer in all: one usual row group.
+OPEN_MONTHS = 24
+BUFFERED_BYTES = 128 * 1024 * 1024
+# A task's share of the responses in a run over more months than that.
+RESPONSES_PER_TASK = 250_000
 
 
 def _among(months: Iterable[date]) -> str:
@@ -158,13 +164,14 @@ class MonthlyStore:
     def _write(self, survey: DataFrame, features: Features, due: dict[date, int]) -> None:
         """Write the months of ``due``, and then record the run with their numbers of rows."""
         run_no = self._runs.last_number() + 1
-        # Sorting before the joins spares the writer a sort of the wide rows.
-        narrow = spread(survey.where(_among(due)), *MONTH).sortWithinPartitions(*MONTH)
+        narrow = spread(survey.where(_among(due)), *MONTH)
+        if len(due) > OPEN_MONTHS and (tasks := math.ceil(sum(due.values()) / RESPONSES_PER_TASK)) > 1:
+            # Each task gets a few neighbouring months, or a part of a large one, before the features widen the rows.
+            narrow = narrow.repartitionByRange(tasks, *MONTH, "row_id")
         table = features.table(narrow).withColumn("run_no", F.lit(run_no))
         self._extend_schema(table.schema)
         if any(due.values()):
-            writer = table.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(f"{self.folder}/features", "overwrite", MONTH)
+            _replace_months(table, f"{self.folder}/features", min(len(due), OPEN_MONTHS))
         written = [(run_no, month, n_rows) for month, n_rows in due.items()]
         self._runs.write(small_frame(self.spark, written, self._runs.schema).coalesce(1))
         log.info("Run %d of the feature store wrote the months %s.", run_no, [f"{month:%Y-%m}" for month in due])
@@ -195,6 +202,18 @@ class MonthlyStore:
             files.write_text(self.spark, f"{self.folder}/schema.json", extended.json())
 
 
+def _replace_months(table: DataFrame, path: str, open_months: int) -> None:
+    """Write anew the months that ``table`` holds. A task keeps a file open for each, up to ``open_months``.
+
+    Spark would otherwise sort all of a task's wide rows by month. Sorting them before the joins doesn't spare that,
+    as the optimizer drops a sort under a join.
+    """
+    options = {"partitionOverwriteMode": "dynamic", "parquet.block.size": BUFFERED_BYTES // open_months}
+    # Spark goes back to sorting as soon as this many files are open.
+    with session_settings(table.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(open_months + 1)}):
+        table.write.options(**options).parquet(path, "overwrite", MONTH)
+
+
 def _checksum(columns: Sequence[str]) -> str:
     # The hash skips nulls, so a value could move into an empty neighbour unnoticed.
     return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in map(quote, columns))})"

@@ -2,9 +2,12 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from scorevane.plans.survey import monthly_store
 from scorevane.plans.survey.households import household_series
 from scorevane.plans.survey.monthly_store import (
     INDICATOR,
@@ -82,6 +85,48 @@ def test_a_store_without_accepted_responses_is_empty(spark, survey, features, tm
     assert store.read().count() == 0 and "cpi" in store.read().columns
 
 
+def test_the_wide_rows_are_written_without_a_sort(spark, survey, features, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained(writer, path, mode=None, partitions=None, **options):
+        if partitions:
+            writer._df.limit(0).write.saveAsTable("like_the_store", partitionBy=partitions, path=f"{tmp_path}/like")
+            insert = "EXPLAIN INSERT INTO like_the_store BY NAME SELECT * FROM {rows}"
+            plans.append(spark.sql(insert, rows=writer._df).first().plan)
+            spark.sql("DROP TABLE like_the_store")
+        write(writer, path, mode, partitions, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    settings = spark.conf.getAll
+    MonthlyStore(spark, f"{tmp_path}/store").refresh(survey, features)
+    assert len(plans) == 1 and "WriteFiles" in plans[0] and "Sort" not in plans[0]
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("open_months", [13, 2])
+def test_odd_rows_in_any_order_are_stored_whole(spark, survey, features, tmp_path, monkeypatch, open_months):
+    monkeypatch.setattr(monthly_store, "OPEN_MONTHS", open_months, raising=False)
+    monkeypatch.setattr(monthly_store, "RESPONSES_PER_TASK", 800, raising=False)
+    # Made up for the test: half of the responses in March, some without a region or year, and some twice.
+    edits = {
+        "month": F.expr("IF(row_id % 2 = 0, 3, month)"),
+        "state": F.expr("IF(row_id % 31 = 0, NULL, state)"),
+        "year": F.expr("IF(row_id % 37 = 0, NULL, year)"),
+    }
+    odd = survey.union(survey.where("row_id % 9 = 0")).withColumns(edits).repartition(2, "row_id")
+    store = MonthlyStore(spark, str(tmp_path))
+    assert len(store.refresh(odd, features)) == 13
+
+    whole = features.table(odd)
+    plain = [f"c{place}" for place in range(len(whole.columns))]
+    assert_same(store.read().drop("run_no").toDF(*plain), whole.toDF(*plain))
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantine.parquet").select("row_id")
+    assert_same(quarantined.union(store.read().select("row_id")), odd.select("row_id"))
+    if open_months < 13:
+        march = [pq.read_metadata(path).num_rows for path in file_states(tmp_path / "features/year=2024/month=3")]
+        assert max(march) < 1200 < sum(march)
+
+
 def test_a_sync_follows_corrections_withdrawals_and_revised_sources(spark, small, survey, features, tmp_path):
     store, accepted = MonthlyStore(spark, str(tmp_path)), features.accepted(survey)
     store.refresh(survey, features)
