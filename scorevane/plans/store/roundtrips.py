@@ -15,14 +15,16 @@ NEWS_TEXTS = ("date_text", "source", "title", "url", "text")
 
 
 def table_format_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the survey as CSV, Parquet and JSON, each chosen by its extension, and read all three back."""
+    """Write the survey as CSV, Parquet and JSON, each chosen by its extension, and read all three back.
+
+    The survey is read, spread and cleaned once, for Parquet. The text formats are written from that exact copy.
+    """
     folder = output_folder(spark, out_dir, "table-formats")
     survey = without_nan(spread(read_input(spark, data_dir, "survey"), "row_id"))
-
-    def export(extension: str) -> DataFrame:
-        return publish(survey, folder, f"survey.{extension}").selectExpr(f"'{extension}' AS file_format", "*")
-
-    return reduce(DataFrame.union, concurrently(spark, *(partial(export, e) for e in ("csv", "parquet", "json"))))
+    parquet = publish(survey, folder, "survey.parquet")
+    csv, json = concurrently(spark, *(partial(publish, parquet, folder, f"survey.{e}") for e in ("csv", "json")))
+    copies = {"csv": csv, "parquet": parquet, "json": json}
+    return reduce(DataFrame.union, (rows.selectExpr(f"'{name}' AS file_format", "*") for name, rows in copies.items()))
 
 
 def article_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from scorevane.plans.survey.scores import nps_region_trend
 from scorevane.plans.weather import regions
 from scorevane.plans.weather.days import MEASURES, weather_days
 from scorevane.plans.weather.windows import weather_window_stats
+from scorevane.sources import formats
 from tests.tables import tuples, write_tables
 
 EARLY, LATE = datetime(2024, 6, 1), datetime(2024, 6, 2)
@@ -199,6 +200,33 @@ def test_every_format_keeps_empty_texts_padding_and_leading_zeros(spark, tmp_pat
     assert tuples(table_format_roundtrip(spark, folder)) == expected
 
 
+def test_the_survey_is_read_once_for_all_formats(spark, region, tmp_path, monkeypatch):
+    scanned, write = [], formats.write_table
+
+    def watched(frame, *args):
+        scanned.extend(frame.inputFiles())
+        write(frame, *args)
+
+    monkeypatch.setattr(formats, "write_table", watched)
+    copies = table_format_roundtrip(spark, region, str(tmp_path)).inputFiles()
+    assert sum(path.endswith(f"{region}/survey.parquet") for path in scanned) == 1
+    assert {path.split("/")[-2] for path in copies} == {"survey.csv", "survey.json", "survey.parquet"}
+
+
+# Made up for the test: a row that comes twice, an id with two different rows, and a row of nulls.
+ODD_RESPONSES = [
+    (None,) * 7,
+    *[(1, date(1500, 1, 1), -1, 0, 'a,"b"\nc', "", float("inf"))] * 2,
+    (1, date(2024, 1, 1), 2024, 1, None, "00", 1e-300),
+]
+
+
+@pytest.mark.parametrize("rows", [ODD_RESPONSES, []], ids=["odd", "empty"])
+def test_no_format_loses_or_adds_a_row(spark, tmp_path, rows):
+    expected = [(kind, *row) for kind in ("csv", "json", "parquet") for row in rows]
+    assert tuples(table_format_roundtrip(spark, write_tables(tmp_path, survey=rows))) == expected
+
+
 def test_a_record_of_several_lines_stays_one_row_of_a_news_file(spark, tmp_path):
     tricky = "1.1.2024", " a, b ", 'say "no" \\', "u", 'one\r\narticle_id,date_text\n"😀\r'
     folder = write_tables(tmp_path, news_articles=[(1, EARLY, *tricky), (1, EARLY, *tricky), (2, LATE, "", None, "t")])
